@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from cutline.estimators.folds import MAX_FOLDS, for_training, level
 from cutline.execution import collect_levels, materialize, run_together, small_table, stack
+from cutline.functions.numeric import clip, or_zero
 
 # A split must remove this fraction of the target's variance. Weaker ones fit noise, and MLlib pays for every node.
 MIN_GAIN = 0.01
 _BINS = 32
+_FEWEST_TO_RESAMPLE = 20
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
@@ -51,55 +54,54 @@ class _Trainer:
 
     def __init__(self, rows: DataFrame, key: Sequence[str], forests: Sequence[Forest], seed: int):
         self.key, self.seed = key, seed
-        numeric = sorted({name for forest in forests for name in forest.numeric})
-        categories = sorted({name for forest in forests for name in forest.categories})
-        self.rows = materialize(
-            rows.withColumns(
-                {
-                    **{f"{name}_input": F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in numeric},
-                    **{f"{name}_level": level(name) for name in categories},
-                }
-            )
-        )
-        self.folds = collect_levels(self.rows, "fold", MAX_FOLDS)
-        self.indexer = StringIndexer(
-            inputCols=[f"{name}_level" for name in categories],
-            outputCols=[f"{name}_index" for name in categories],
-            stringOrderType="alphabetAsc",
-        ).fit(self.rows)
-
-    def _fit(self, forest: Forest, assembler: VectorAssembler, training: DataFrame) -> Model | None:
-        """Rows with equal inputs become one weighted row first, which leaves the gain of every split as it was."""
-        alike = [*forest.columns, *(["actual"] if forest.is_classifier else [])]
-        merged = materialize(training.groupBy(*alike).agg(F.round(F.avg("actual"), 12).alias("label"), F.count("*").alias("weight")))
-        n_rows, variance = merged.agg(F.count("*"), F.var_pop("label")).first()
-        if not n_rows:
-            return None
-        estimator = (RandomForestClassifier if forest.is_classifier else RandomForestRegressor)(
+        numbers = {f"{name}_input": or_zero(F.col(name)).cast("double") for one in forests for name in one.numeric}
+        categories = sorted({name for one in forests for name in one.categories})
+        levels = {f"{name}_level": level(name) for name in categories}
+        stored = materialize(rows.withColumns(numbers | levels))
+        indexer = StringIndexer(
+            inputCols=list(levels), outputCols=[f"{name}_index" for name in categories], stringOrderType="alphabetAsc"
+        ).fit(stored)
+        self.rows = indexer.transform(stored)
+        self.folds = collect_levels(stored, "fold", MAX_FOLDS)
+        self.bins = max(_BINS, *map(len, indexer.labelsArray))
+
+    def _estimator(self, forest: Forest, n_rows: int, variance: float) -> Estimator:
+        return (RandomForestClassifier if forest.is_classifier else RandomForestRegressor)(
             numTrees=forest.n_trees,
             maxDepth=forest.max_depth,
             minInstancesPerNode=forest.min_leaf,
             minInfoGain=MIN_GAIN * variance,
-            maxBins=max(_BINS, *map(len, self.indexer.labelsArray)),
+            maxBins=self.bins,
+            # From very few rows, some trees would draw none at all.
+            bootstrap=n_rows >= _FEWEST_TO_RESAMPLE,
             weightCol="weight",
             cacheNodeIds=True,
             checkpointInterval=-1,
             seed=self.seed,
         )
-        return estimator.fit(assembler.transform(for_training(merged, n_rows, alike)))
 
     def run(self, forest: Forest, fold: int | None) -> tuple[DataFrame, list[float]]:
-        """Predicts one fold from the others, or all rows from all rows; also gives the inputs' importances."""
-        examples = self.indexer.transform(self.rows).withColumn("actual", F.col(forest.target).cast("double")).dropna(subset="actual")
+        """Predicts one fold from the others, or all rows from all rows; also gives the inputs' importances.
+
+        Training rows with equal inputs become one weighted row, which leaves the gain of every split as it was.
+        """
+        examples = self.rows.withColumn("actual", F.col(forest.target).cast("double")).dropna(subset="actual")
         training = examples if fold is None else examples.where(F.col("fold") != fold)
         test = examples if fold is None else examples.where(F.col("fold") == fold)
         labelled = [F.lit(forest.target).alias("target_name"), *self.key, "fold", "actual"]
-        assembler = VectorAssembler(inputCols=forest.columns, outputCol="features")
-        model = self._fit(forest, assembler, training)
-        if model is None:
+
+        alike = [*forest.columns, *(["actual"] if forest.is_classifier else [])]
+        label = F.round(F.avg("actual"), 12).alias("label", metadata=_TWO_CLASSES if forest.is_classifier else {})
+        extremes = [F.min("actual").alias("low"), F.max("actual").alias("high")]
+        merged = materialize(training.groupBy(*alike).agg(label, F.count("*").alias("weight"), *extremes))
+        n_rows, variance, low, high = merged.agg(F.count("*"), F.var_pop("label"), F.min("low"), F.max("high")).first()
+        if not n_rows:
             return test.select(*labelled, F.lit(None).cast("double").alias("predicted")), []
+
+        assemble = VectorAssembler(inputCols=forest.columns, outputCol="features").transform
+        model = self._estimator(forest, n_rows, variance).fit(assemble(for_training(merged, n_rows, alike)))
         predicted = vector_to_array(F.col("probability"))[1] if forest.is_classifier else F.col("prediction")
-        predictions = model.transform(assembler.transform(test)).select(*labelled, predicted.alias("predicted"))
+        predictions = model.transform(assemble(test)).select(*labelled, clip(predicted, low, high).alias("predicted"))
         return materialize(predictions), model.featureImportances.toArray().tolist()
 
 
@@ -108,16 +110,20 @@ def train_forests(
 ) -> ForestResults:
     """Trains all forests side by side on rows with a `fold`. No model outlives the storing of its predictions."""
     spark, trainer = rows.sparkSession, _Trainer(rows, key, forests, seed)
-    runs = [(forest, fold) for forest in forests for fold in (None, *(trainer.folds if cross_validate else ()))]
+    folds = [None, *(trainer.folds if cross_validate else [])]
     # The forests with the most inputs take longest, so they start first.
-    runs.sort(key=lambda run: -len(run[0].columns))
-    outcomes = list(zip(runs, run_together(spark, [partial(trainer.run, *run) for run in runs]), strict=True))
-    whole = [(forest, *outcome) for (forest, fold), outcome in outcomes if fold is None]
-    in_sample = stack(predictions for _, predictions, _ in whole)
-    held_out = stack([in_sample.limit(0), *(predictions for (_, fold), (predictions, _) in outcomes if fold is not None)])
-    importances = [
-        (forest.target, feature, importance)
-        for forest, _, weights in whole
-        for feature, importance in zip([*forest.numeric, *forest.categories], weights)
-    ]
-    return ForestResults(held_out, in_sample, small_table(spark, importances, "target_name string, feature string, importance double"))
+    runs = [(forest, fold) for forest in sorted(forests, key=lambda one: -len(one.columns)) for fold in folds]
+    outcomes = run_together(spark, [partial(trainer.run, *run) for run in runs])
+
+    held_out, in_sample, importances = [], [], []
+    for (forest, fold), (predictions, weights) in zip(runs, outcomes, strict=True):
+        if fold is None:
+            in_sample.append(predictions)
+            importances += [(forest.target, *pair) for pair in zip([*forest.numeric, *forest.categories], weights)]
+        else:
+            held_out.append(predictions)
+    return ForestResults(
+        stack(held_out or [in_sample[0].limit(0)]),
+        stack(in_sample),
+        small_table(spark, importances, "target_name string, feature string, importance double"),
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_ACTIONS_AT_ONCE = 12
 _folder_lock = threading.Lock()
 
 
@@ -81,9 +82,9 @@ def widen(table: DataFrame, *keys: str) -> DataFrame:
     return spread(table, *keys) if has_few_files else table
 
 
-def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
+def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Runs independent Spark actions side by side, so that the tail of one does not leave the cluster idle."""
-    with ThreadPoolExecutor(at_once) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [task.result() for task in running]
 

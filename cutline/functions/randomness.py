@@ -9,17 +9,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def keyed_seed(seed: int, purpose: str, *keys: Column | str) -> Column:
-    """A non-negative 63-bit number; different purposes give independent streams."""
+def random_stream(seed: int, purpose: str, *keys: Column | str) -> Column:
+    """A non-negative number that names a sequence of draws; different purposes and keys give independent ones."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), F.lit(purpose), *keys), 1)
 
 
-def keyed_uniform(seed: int, purpose: str, *keys: Column | str) -> Column:
-    """Uniform on the open interval from 0 to 1."""
-    return (F.shiftright(keyed_seed(seed, purpose, *keys), 11) + 0.5) / 2.0**52
+def uniform(stream: Column | str, draw: Column | int = 1) -> Column:
+    """The stream's draw of that number, uniform on the open interval from 0 to 1."""
+    return (F.shiftrightunsigned(F.xxhash64(stream, F.lit(draw).cast("int")), 12) + 0.5) / 2.0**52
 
 
-def keyed_normal(seed: int, purpose: str, *keys: Column | str) -> Column:
-    """Standard normal, by the Box-Muller transform."""
-    radius = F.sqrt(-2 * F.log(keyed_uniform(seed, f"{purpose} radius", *keys)))
-    return radius * F.cos(math.tau * keyed_uniform(seed, f"{purpose} angle", *keys))
+def normal(stream: Column | str, draw: Column) -> Column:
+    """The stream's draw of that positive number, standard normal by the Box-Muller transform."""
+    return F.sqrt(-2 * F.log(uniform(stream, draw))) * F.cos(math.tau * uniform(stream, -draw))

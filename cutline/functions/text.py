@@ -3,22 +3,30 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cutline.functions.numeric import or_zero
+
 INTEGER = r"\A *[+-]?[0-9]+ *\z"
 PLAIN_DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+) *\z"
-# Marks are added as decimals, so that equal totals tie exactly.
-EXACT = "decimal(36,18)"
+# Marks are added as whole numbers of trillionths, so that equal totals tie exactly, in whatever order they are added.
+UNITS_PER_MARK = 1e12
 
 
-def mark(cell: Column, data_type: str = "double") -> Column:
+def mark(cell: Column) -> Column:
     """A judge's mark: digits with an optional sign and point. `N/A`, `NaN`, `8,5` and exponents are not marks."""
-    return F.when(cell.rlike(PLAIN_DECIMAL), cell.try_cast(data_type))
+    return F.when(cell.rlike(PLAIN_DECIMAL), cell.cast("double"))
+
+
+def in_units(marks: Column) -> Column:
+    return F.rint(marks * UNITS_PER_MARK)
 
 
 def sum_of_marks(cells: Column) -> Column:
-    """The exact sum of the marks in an array of cells, null if there is none."""
-    marks = F.transform(cells, lambda cell: mark(cell, EXACT))
-    total = F.aggregate(marks, F.lit(None).cast(EXACT), lambda a, b: F.coalesce((a + b).try_cast(EXACT), a, b))
-    return total.cast("double")
+    """The sum of the marks in an array of cells, exact to twelve decimals; null if there is none."""
+
+    def add(units: Column, cell: Column) -> Column:
+        return F.when(cell.rlike(PLAIN_DECIMAL), or_zero(units) + in_units(cell.cast("double"))).otherwise(units)
+
+    return F.aggregate(cells, F.lit(None).cast("double"), add) / UNITS_PER_MARK
 
 
 def whole_number(cell: Column, data_type: str) -> Column:

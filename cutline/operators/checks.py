@@ -70,7 +70,10 @@ def check_contestants(panel: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"),
         *(F.count_if(flag).alias(f"n_{kind}_flags") for kind, flag in EXIT_FLAGS.items()),
         # Sets of week numbers: no longer than a season, however often rows repeat.
-        *(F.collect_set(F.when(F.col(flag), F.col("week"))).alias(f"{kind}_weeks") for kind, flag in EXIT_FLAGS.items()),
+        *(
+            F.collect_set(F.when(F.col(flag), F.col("week"))).alias(f"{kind}_weeks")
+            for kind, flag in EXIT_FLAGS.items()
+        ),
     )
     left_as = {kind: F.col("exit_type").eqNullSafe(kind) for kind in EXIT_FLAGS}
     flags = {kind: F.col(f"n_{kind}_flags") for kind in EXIT_FLAGS}

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from cutline.execution import materialize
 from cutline.functions.numeric import correlation, or_zero, varies
 from cutline.functions.text import joined_names
+from cutline.functions.windows import whole
 from cutline.keys import MECHANISMS, NAME, VOTE
 from cutline.operators.rules import loses_judges_vote, percent_score, rank_score, worst_first
 from cutline.operators.scenarios import for_each
-from cutline.functions.windows import whole
 from cutline.settings import EQUAL_WEIGHT
 
 POLICY = ["mechanism", "count_withdraw_as_exit"]
@@ -134,7 +134,9 @@ def headline_deltas(seasons: DataFrame) -> DataFrame:
         F.stddev_samp("diff_weeks_percent_vs_rank").alias("diff_weeks_std"),
         F.avg(controversy_rate()).alias("disagreement_rate_mean"),
         *(
-            F.avg(F.col(f"match_rate_{rule}_judge_save") - F.col(f"match_rate_{rule}")).alias(f"judge_save_delta_{rule}")
+            F.avg(
+                F.col(f"match_rate_{rule}_judge_save") - F.col(f"match_rate_{rule}")
+            ).alias(f"judge_save_delta_{rule}")
             for rule in ("percent", "rank")
         ),
     )

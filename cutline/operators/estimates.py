@@ -29,12 +29,13 @@ def with_vote_index(estimates: DataFrame) -> DataFrame:
     return estimates.withColumns({f"index_{figure}": logit(F.col(f"share_{figure}")) for figure in FIGURES})
 
 
-def from_posterior(posterior: DataFrame) -> DataFrame:
+def from_posterior(posterior: DataFrame, *kept: str) -> DataFrame:
     """Inferred shares as an estimates table. Their index was taken draw by draw, so it is kept as it stands."""
     return posterior.select(
         *ESTIMATE,
         *(F.col(f"fan_share_{figure}").alias(f"share_{figure}") for figure in FIGURES),
         *(F.col(f"fan_vote_index_{figure}").alias(f"index_{figure}") for figure in FIGURES),
+        *kept,
     )
 
 
@@ -71,7 +72,9 @@ def divergent(panel: DataFrame, estimates: DataFrame, low: float = 0.3, high: fl
     judges, fans, floor, ceiling = (
         at_decimals(share, 12) for share in (F.col("judge_score_pct"), F.col("share_mean"), F.lit(low), F.lit(high))
     )
-    favoured_by = F.when((judges > ceiling) & (fans < floor), "judges").when((judges < floor) & (fans > ceiling), "fans")
+    favoured_by = F.when((judges > ceiling) & (fans < floor), "judges").when(
+        (judges < floor) & (fans > ceiling), "fans"
+    )
     return (
         panel.where("active_flag")
         .join(estimates.where(F.col("mechanism") == "percent"), APPEARANCE)

@@ -77,5 +77,7 @@ def wide_scores(records: DataFrame) -> DataFrame:
         records.where(F.col("status") == "ok")
         .withColumn("scores", scores)
         .withColumn("other_scores", others)
-        .selectExpr(*RECORD, *ATTRIBUTE_TYPES, *(f"scores['{name}'] as {name}" for name in SCORE_COLUMNS), "other_scores")
+        .selectExpr(
+            *RECORD, *ATTRIBUTE_TYPES, *(f"scores['{name}'] as {name}" for name in SCORE_COLUMNS), "other_scores"
+        )
     )

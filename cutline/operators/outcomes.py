@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutline.execution import spread
-from cutline.functions.numeric import Z_95, clip, entropy, proportion_se, zero_below
-from cutline.functions.randomness import keyed_seed
+from cutline.functions.numeric import Z_95, clip, entropy, or_zero, proportion_se, zero_below
+from cutline.functions.randomness import random_stream
 from cutline.keys import ATTACKS, NAME, SCENARIO, SETTING
 from cutline.operators.panel import final_leaders, merit
 from cutline.operators.quantiles import summarize
@@ -33,12 +33,26 @@ HEADLINE_METRICS = [
     "fan_vs_uniform_contrast",
     "robust_fail_rate",
 ]
+_WORDS_PER_BITMAP = 8
 
 
-def logged_trials(log: DataFrame, attacks: Sequence[str] = ()) -> DataFrame:
-    """The trials that produced a winner, each once, with the winners of the named further attacks."""
+def count_each_once(log: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and `id_block`, `n_trials`: how many distinct trials produced a winner. Also works on a stream.
+
+    A block of neighbouring ids shares one small bitmap. Repeats set the same bit, and since a scenario's trials are
+    logged close together, far fewer rows are shuffled or kept as state than a distinct on the id would need.
+    """
+    word, bit = F.shiftright("trial_id", 6), F.expr("shiftleft(1L, int(trial_id & 63))")
+    slot = F.pmod(word, F.lit(_WORDS_PER_BITMAP))
+    n_trials = sum(F.bit_count(F.bit_or(F.when(slot == at, bit).otherwise(0))) for at in range(_WORDS_PER_BITMAP))
+    won = log.where(F.col("winner").isNotNull())
+    return won.groupBy(*by, (word - slot).alias("id_block")).agg(n_trials.alias("n_trials"))
+
+
+def count_logged_trials(log: DataFrame, attacks: Sequence[str] = (), by: Sequence[str] = tuple(SCENARIO)) -> DataFrame:
+    """The log as `scorecard` takes it, with the winners of the named further attacks."""
     winners = ["winner", "uniform_winner", "shocked_winner", *(f"{attack}_winner" for attack in attacks)]
-    return log.where(F.col("winner").isNotNull()).select("trial_id", *SCENARIO, "replicate", *winners).distinct()
+    return count_each_once(log, [*by, *winners])
 
 
 def _concentration() -> list[Column]:
@@ -46,28 +60,31 @@ def _concentration() -> list[Column]:
     n_sims = F.sum("wins")
     frequency = F.max("wins") / n_sims
     return [
-        F.min(F.struct(-F.col("wins"), "winner"))["winner"].alias("champion_mode"),
+        F.min(F.struct(-or_zero(F.col("wins")), "winner"))["winner"].alias("champion_mode"),
         frequency.alias("champion_mode_prob"),
         proportion_se(frequency, n_sims).alias("champion_mode_prob_se"),
         entropy(F.col("wins")).alias("champion_entropy"),
     ]
 
 
-def winner_concentration(winners: DataFrame) -> DataFrame:
-    """Per scenario, from each winner's number of `wins`: how many winners there are and how evenly they win."""
-    return winners.groupBy(*SCENARIO).agg(
-        F.sum("wins").alias("n_sims"), F.count("*").alias("n_winners"), *_concentration()
+def winner_concentration(trials: DataFrame) -> DataFrame:
+    """Per scenario, from rows that stand for `n_trials` each: how many winners there are and how evenly they win."""
+    return (
+        trials.groupBy(*SCENARIO, "winner")
+        .agg(F.sum("n_trials").alias("wins"))
+        .groupBy(*SCENARIO)
+        .agg(F.sum("wins").alias("n_sims"), F.count("*").alias("n_winners"), *_concentration())
     )
 
 
 def _winner_merit() -> list[Column]:
     """Aggregates of `tpi`, weighted by `wins`. Only members of the cast have one, which bounds `merits`."""
-    has_merit = F.col("tpi").isNotNull()
+    has_merit = F.col("tpi").isNotNull() & F.col("wins").isNotNull()
     merits = F.sort_array(F.collect_list(F.when(has_merit, F.struct("tpi", "wins"))))
     count = F.sum(F.when(has_merit, F.col("wins")).otherwise(0))
     mean = F.try_divide(F.sum(F.col("tpi") * F.col("wins")), count)
     squares = F.aggregate(merits, F.lit(0.0), lambda total, one: total + one["wins"] * (one["tpi"] - mean) ** 2)
-    interval = F.percentile("tpi", [0.05, 0.95], F.col("wins"))
+    interval = F.percentile("tpi", [0.05, 0.95], or_zero(F.col("wins")))
     return [
         count.alias("tpi_n"),
         mean.alias("tpi_season_avg"),
@@ -78,44 +95,57 @@ def _winner_merit() -> list[Column]:
     ]
 
 
-def _rate(name: str) -> list[Column]:
-    count = F.sum(f"{name}_trials")
-    rate = F.sum(f"{name}_hits") / count
-    return [rate.alias(name), proportion_se(rate, count).alias(f"{name}_se")]
+def _rate(name: str, hits: Column, trials: Column) -> list[Column]:
+    rate = F.try_divide(F.sum(hits), F.sum(trials))
+    return [rate.alias(name), proportion_se(rate, F.sum(trials)).alias(f"{name}_se")]
+
+
+def _wins_by_name(trials: DataFrame, by: Sequence[str], attacks: Sequence[str]) -> DataFrame:
+    """Per scenario and name: its plain `wins`, and its wins under each attack in the column of that attack."""
+    roles = ["winner", *attacks]
+    named = trials.select(
+        *by,
+        "n_trials",
+        (F.col("winner") != F.col("uniform_winner")).cast("int").alias("differs"),
+        F.posexplode(F.array(*roles)).alias("role", "winner"),
+    )
+    plain, *attacked = (F.when(F.col("role") == index, F.col("n_trials")) for index in range(len(roles)))
+    return (
+        named.where(F.col("winner").isNotNull())
+        .groupBy(*by, "winner")
+        .agg(
+            F.sum(plain).alias("wins"),
+            F.sum(F.when(F.col("differs").isNotNull(), plain)).alias("compared_with_uniform"),
+            F.sum(plain * F.col("differs")).alias("unlike_uniform"),
+            *(F.sum(wins).alias(attack) for attack, wins in zip(attacks, attacked, strict=True)),
+        )
+    )
 
 
 def scorecard(trials: DataFrame, panel: DataFrame, by: Sequence[str] = tuple(SCENARIO)) -> DataFrame:
     """One row per scenario, with a failure rate for each attack that the trials have a column for.
 
-    `merits` holds the distribution behind the merit figures, for `with_merit_interval`.
+    Each input row stands for `n_trials` trials. `merits` holds the distribution behind the merit figures, for
+    `with_merit_interval`.
     """
     attacks = {winner: rate for winner, rate in FAIL_RATES.items() if winner in trials.columns}
-    events = {
-        "fan_vs_uniform_contrast": F.col("fans_mattered"),
-        **{rate: F.col(winner) != F.col("top_judge_final") for winner, rate in attacks.items()},
-    }
-    count = F.col("count")
-    winners = (
-        trials.groupBy(*by, "winner", (F.col("winner") != F.col("uniform_winner")).alias("fans_mattered"), *attacks)
-        .count()
+    is_upset = (F.col("winner") != F.col("top_judge_final")).cast("int")
+    return (
+        _wins_by_name(trials, by, list(attacks))
+        .join(merit(panel).select("season", F.col(NAME).alias("winner"), "tpi"), ["season", "winner"], "left")
         .join(final_leaders(panel), "season", "left")
-        .groupBy(*by, "n_finalists", "top_judge_final", "winner")
+        .groupBy(*by)
         .agg(
-            F.sum(count).alias("wins"),
-            *(F.sum(count * event.cast("int")).alias(f"{name}_hits") for name, event in events.items()),
-            *(F.sum(F.when(event.isNotNull(), count)).alias(f"{name}_trials") for name, event in events.items()),
+            F.sum("wins").alias("n_sims"),
+            F.max("n_finalists").alias("n_finalists"),
+            F.max("top_judge_final").alias("top_judge_final"),
+            *_concentration(),
+            *_winner_merit(),
+            *_rate("fan_vs_uniform_contrast", F.col("unlike_uniform"), F.col("compared_with_uniform")),
+            *(figure for wins, name in attacks.items() for figure in _rate(name, F.col(wins) * is_upset, F.col(wins))),
         )
-        .join(merit(panel).select("season", F.col(NAME).alias("winner"), "tpi"), ["season", "winner"], "left")
-    )
-    scores = winners.groupBy(*by, "n_finalists", "top_judge_final").agg(
-        F.sum("wins").alias("n_sims"),
-        *_concentration(),
-        *_winner_merit(),
-        *(figure for name in events for figure in _rate(name)),
+        .withColumn("robust_fail_rate_worst", F.array_max(F.array(*attacks.values())))
     )
-    leading = [*by, "n_sims"]
-    worst = F.array_max(F.array(*attacks.values())).alias("robust_fail_rate_worst")
-    return scores.select(*leading, *(name for name in scores.columns if name not in leading), worst)
 
 
 def with_merit_interval(scores: DataFrame, resamples: int = 200, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -139,7 +169,7 @@ def with_merit_interval(scores: DataFrame, resamples: int = 200, seed: int = DEF
         return pa.array(np.quantile(means, [0.025, 0.975], axis=1).T.tolist())
 
     # Shock sizes share their unshocked winners, so they share the resamples too.
-    stream = keyed_seed(seed, "bootstrap", "season", "rule_name", "alpha", "sigma_scale")
+    stream = random_stream(seed, "bootstrap", "season", "rule_name", "alpha", "sigma_scale")
     ends = F.when(F.col("tpi_n") > 1, F.col("ends"))
     return (
         spread(scores, *SCENARIO)
@@ -187,13 +217,17 @@ def pool_over_seasons(scores: DataFrame) -> DataFrame:
     )
 
 
-def sweep_designs(trials: DataFrame, panel: DataFrame, cuts: DesignGrid) -> DataFrame:
-    """Mean scorecard metrics per judges' weight, number of replicates, set of shock sizes and rule."""
-    trials = trials.where((F.col("sigma_scale") == cuts.sigma_scale) & (F.col("replicate") <= max(cuts.n_sims)))
+def sweep_designs(log: DataFrame, panel: DataFrame, cuts: DesignGrid) -> DataFrame:
+    """Mean scorecard metrics of logged trials per judges' weight, number of replicates, set of shock sizes and rule."""
+    replicate = F.col("replicate")
+    log = log.where((F.col("sigma_scale") == cuts.sigma_scale) & (replicate <= max(cuts.n_sims)))
     for column, wanted in (("alpha", cuts.alphas), ("rule_name", cuts.rules)):
         if wanted is not None:
-            trials = trials.where(F.col(column).isin(*wanted))
-    within_budget = for_each(trials, grid(budget=cuts.n_sims)).where(F.col("replicate") <= F.col("budget"))
+            log = log.where(F.col(column).isin(*wanted))
+    # Trials are counted once, under the smallest budget that holds them, and the counts are reused by the larger ones.
+    needs = F.coalesce(*(F.when(replicate <= budget, budget) for budget in sorted(cuts.n_sims)))
+    trials = count_logged_trials(log.withColumn("needs", needs), by=[*SCENARIO, "needs"])
+    within_budget = for_each(trials, grid(budget=cuts.n_sims)).where(F.col("needs") <= F.col("budget"))
     shock_sets = [
         {"outlier_mults": "+".join(str(float(size)) for size in sizes), "included": F.col("outlier_mult").isin(*sizes)}
         for sizes in cuts.shock_sets

@@ -12,6 +12,7 @@ from cutline.functions import text
 from cutline.functions.windows import average_rank, whole
 from cutline.keys import CONTESTANT, NAME, ROUND
 from cutline.operators.revisions import latest
+from cutline.operators.scenarios import computed_once
 from cutline.sources.schemas import SCORE_COLUMN_PATTERN
 
 # Home states as they are typed on sheets, and their names in the population table.
@@ -33,7 +34,9 @@ def score_columns(columns: Iterable[str]) -> list[tuple[str, int, int]]:
 
 def current_sheets(sheets: DataFrame) -> DataFrame:
     """Each contestant's last correction. Sheets without a season or a name belong to nobody."""
-    return latest(sheets.where(_has_key()), CONTESTANT, ["sheet_id"])
+    content = F.struct(*(name for name in sheets.columns if name not in CONTESTANT)).alias("content")
+    packed = sheets.where(_has_key()).select(*CONTESTANT, "sheet_id", content)
+    return latest(packed, CONTESTANT, ["sheet_id"]).select(*CONTESTANT, "content.*")
 
 
 def contestants(sheets: DataFrame) -> DataFrame:
@@ -44,14 +47,18 @@ def _has_key() -> Column:
     return F.col("season").isNotNull() & F.col(NAME).isNotNull()
 
 
+def _text_array(columns: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(f'string({column})' for column in columns)})")
+
+
 def long_scores(sheets: DataFrame) -> DataFrame:
     """One row per contestant and score column; a cell that holds no mark gives a null score."""
-    cells = score_columns(sheets.columns)
-    unpivot = ", ".join(f"{week}, {judge}, cast({column} as string)" for column, week, judge in cells)
+    columns, weeks, judges = zip(*score_columns(sheets.columns), strict=True)
+    week, judge = (F.get(F.lit(list(numbers)), "position") for numbers in (weeks, judges))
     return (
-        current_sheets(sheets)
-        .selectExpr(*CONTESTANT, f"stack({len(cells)}, {unpivot}) as (week, judge, cell)")
-        .select(*ROUND, NAME, "judge", text.mark(F.col("cell")).alias("judge_score"))
+        current_sheets(sheets.select(*CONTESTANT, "sheet_id", _text_array(columns).alias("cells")))
+        .select(*CONTESTANT, F.posexplode_outer("cells").alias("position", "cell"))
+        .select("season", week.alias("week"), NAME, judge.alias("judge"), text.mark(F.col("cell")).alias("judge_score"))
     )
 
 
@@ -62,14 +69,14 @@ def sheet_totals(sheets: DataFrame) -> DataFrame:
     """
     cells = defaultdict(list)
     for column, week, _ in score_columns(sheets.columns):
-        cells[week].append(f"cast({column} as string)")
-    weeks = ", ".join(f"struct({week} as week, array({', '.join(marks)}) as cells)" for week, marks in cells.items())
-    totals = F.transform(
-        F.expr(f"array({weeks})"),
-        lambda week: F.struct(week["week"].alias("week"), text.sum_of_marks(week["cells"]).alias("judge_score_total")),
+        cells[week].append(column)
+    totals = F.zip_with(
+        F.lit(list(cells)),
+        "cells",
+        lambda week, marks: F.struct(week.alias("week"), text.sum_of_marks(marks).alias("judge_score_total")),
     )
     return current_sheets(
-        sheets.select(
+        computed_once(sheets, cells=F.array(*map(_text_array, cells.values()))).select(
             *CONTESTANT,
             "sheet_id",
             F.col("ballroom_partner").alias("pro_name"),
@@ -105,7 +112,7 @@ def panel_from_totals(totals: DataFrame) -> DataFrame:
     leaves_now = week.eqNullSafe(F.col("exit_week_inferred"))
     # Inactive rows sort last, so they do not shift anyone's rank.
     best_first = Window.partitionBy(*ROUND).orderBy(total.desc())
-    round_total = F.sum(F.when(active, total.try_cast(text.EXACT))).over(whole(best_first)).cast("double")
+    round_total = F.sum(F.when(active, text.in_units(total))).over(whole(best_first)) / text.UNITS_PER_MARK
     return appearances.select(
         *ROUND,
         NAME,

@@ -26,6 +26,12 @@ def rank_score(alpha: float) -> Column:
     return blend(F.col("judge_rank"), F.col("fan_rank"), alpha)
 
 
+def dynamic_weight(alpha: float | Column) -> Column:
+    """A judges' weight that rises evenly over the season's weeks; `alpha` if it has only one."""
+    progress = F.try_divide("week_index", F.col("n_weeks") - 1)
+    return F.coalesce(FIRST_WEEK_WEIGHT + (LAST_WEEK_WEIGHT - FIRST_WEEK_WEIGHT) * progress, F.lit(alpha))
+
+
 def worst_first(danger: Column, *by: str) -> WindowSpec:
     """A round in order of leaving; of two equally endangered contestants the first name leaves first."""
     return Window.partitionBy(*VOTE, *by).orderBy(at_decimals(danger, SCORE_DECIMALS).desc(), NAME)
@@ -57,13 +63,11 @@ def _under_each_rule(shares: DataFrame, rules: Sequence[str], alpha: float, dyna
 
 def exits(shares: DataFrame, rules: Sequence[str] = RULES, alpha: float = EQUAL_WEIGHT) -> DataFrame:
     """Who would leave each round under each rule, as many as really left. The shares need week positions."""
-    progress = F.try_divide("week_index", F.col("n_weeks") - 1)
-    dynamic_alpha = F.coalesce(FIRST_WEEK_WEIGHT + (LAST_WEEK_WEIGHT - FIRST_WEEK_WEIGHT) * progress, F.lit(alpha))
     order = worst_first(F.col("danger"), "rule_name")
     judges_decide = (F.col("rule_name") == "percent_judge_save") & (F.col("n_exit") == 1)
     exit_order = F.when(judges_decide, F.when(loses_judges_vote(order), 1)).otherwise(F.row_number().over(order))
     return (
-        _under_each_rule(shares.where(F.col("n_exit") > 0), rules, alpha, dynamic_alpha)
+        _under_each_rule(shares.where(F.col("n_exit") > 0), rules, alpha, dynamic_weight(alpha))
         .withColumn("exit_order", exit_order)
         .where(F.col("exit_order") <= F.col("n_exit"))
         .select(*VOTE, "rule_name", NAME, "exit_order", "score")

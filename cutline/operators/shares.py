@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cutline.execution import spread
 from cutline.functions.numeric import SMALLEST_SHARE, WIDTH_90, clip, or_zero
-from cutline.functions.randomness import keyed_normal, keyed_uniform
+from cutline.functions.randomness import normal, random_stream, uniform
 from cutline.functions.windows import average_rank, share_of_total, whole
 from cutline.keys import APPEARANCE, MECHANISMS, NAME, ROUND, VOTE
 from cutline.operators.estimates import ESTIMATE
@@ -21,25 +21,26 @@ MAX_SIGMA = 5.0
 
 
 def attach(panel: DataFrame, estimates: DataFrame, mechanisms: Sequence[str] = MECHANISMS) -> DataFrame:
-    """The active panel rows, once per mechanism, with their estimates and a `fan_share` that sums to one per round.
+    """The active panel rows, once per mechanism, with their estimates and the columns of `complete`."""
+    require_known("mechanism", mechanisms, MECHANISMS)
+    votes = for_each(panel.where("active_flag"), grid(mechanism=mechanisms))
+    return complete(votes.join(estimates.where(F.col("mechanism").isin(*mechanisms)), ESTIMATE, "left"))
+
+
+def complete(estimated: DataFrame) -> DataFrame:
+    """Adds a `fan_share` that sums to one per round and mechanism, its rank, and who left and how many.
 
     A contestant without a usable estimate enters with 1/n_active and is marked `was_missing`.
     """
-    require_known("mechanism", mechanisms, MECHANISMS)
     most_popular_first = Window.partitionBy(*VOTE).orderBy(F.desc("raw_share"))
-    return (
-        for_each(panel.where("active_flag"), grid(mechanism=mechanisms))
-        .join(estimates.where(F.col("mechanism").isin(*mechanisms)), ESTIMATE, "left")
-        .withColumn("raw_share", F.coalesce("share_mean", 1 / F.col("n_active")))
-        .withColumns(
-            {
-                "is_exit": is_exit(),
-                "n_exit": F.count_if(is_exit()).over(whole(most_popular_first)),
-                "was_missing": F.col("share_mean").isNull(),
-                "fan_share": share_of_total(F.col("raw_share"), whole(most_popular_first)),
-                "fan_rank": average_rank(most_popular_first),
-            }
-        )
+    return estimated.withColumn("raw_share", F.coalesce("share_mean", 1 / F.col("n_active"))).withColumns(
+        {
+            "is_exit": is_exit(),
+            "n_exit": F.count_if(is_exit()).over(whole(most_popular_first)),
+            "was_missing": F.col("share_mean").isNull(),
+            "fan_share": share_of_total(F.col("raw_share"), whole(most_popular_first)),
+            "fan_rank": average_rank(most_popular_first),
+        }
     )
 
 
@@ -61,24 +62,44 @@ def log_sigma() -> Column:
     return or_zero(clip((high - low) / WIDTH_90, 0.0, MAX_SIGMA))
 
 
-def noisy_votes(sigma: Column, replicate: Column, seed: int) -> Column:
-    """One replicate's draw of a contestant's votes, not yet rescaled within the round."""
-    noise = keyed_normal(seed, "votes", *APPEARANCE, replicate.cast("int"))
-    return F.greatest("fan_share", F.lit(SMALLEST_SHARE)) * F.exp(sigma * noise)
+def with_noisy_votes(shares: DataFrame, replicates: Column, seed: int) -> DataFrame:
+    """Adds `votes`: for each of the numbered replicates, a draw around the share by its `sigma`, not yet rescaled."""
+    prepared = shares.withColumns(
+        {"stream": random_stream(seed, "votes", *APPEARANCE), "center": F.greatest("fan_share", F.lit(SMALLEST_SHARE))}
+    )
+    votes = F.transform(replicates, lambda number: F.col("center") * F.exp(F.col("sigma") * normal("stream", number)))
+    return prepared.withColumn("votes", votes)
 
 
 def impute(shares: DataFrame, replicates: int = 50, sigma_scale: float = 1.0, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Plausible share vectors for multiple imputation: one per round and replicate."""
+    """Plausible share vectors for multiple imputation: one per round and replicate.
+
+    The draws stay in arrays until their totals are known, so the many result rows are never sorted or shuffled.
+    """
     require_positive("replicates", replicates)
     require_at_least("sigma_scale", 0, sigma_scale)
-    draws = (
-        spread(shares.select(*VOTE, NAME, "fan_share", (log_sigma() * sigma_scale).alias("sigma")), *ROUND)
-        .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-        .withColumn("votes", noisy_votes(F.col("sigma"), F.col("replicate"), seed))
+    uncertain = spread(shares.withColumn("sigma", log_sigma() * sigma_scale), *ROUND)
+    totals = F.aggregate(
+        "field.votes",
+        F.array_repeat(F.lit(0.0), replicates),
+        lambda sums, votes: F.zip_with(sums, votes, lambda total, vote: total + vote),
+    )
+    position = F.col("position")
+    return (
+        with_noisy_votes(uncertain, F.sequence(F.lit(1), F.lit(replicates)), seed)
+        .groupBy(*VOTE)
+        .agg(F.sort_array(F.collect_list(F.struct(NAME, "sigma", "votes"))).alias("field"))
+        .withColumn("totals", totals)
+        .select(*VOTE, "totals", F.inline_outer("field"))
+        .select("*", F.posexplode_outer("votes").alias("position", "vote"))
+        .select(
+            *VOTE,
+            NAME,
+            (position + 1).alias("replicate"),
+            "sigma",
+            (F.col("vote") / F.get("totals", position)).alias("imputed_share"),
+        )
     )
-    peers = whole(Window.partitionBy(*VOTE, "replicate").orderBy("votes"))
-    imputed = F.col("votes") / F.sum("votes").over(peers)
-    return draws.select(*VOTE, NAME, "replicate", "sigma", imputed.alias("imputed_share"))
 
 
 def _is_target(shock: Shock, seed: int) -> Column:
@@ -86,7 +107,7 @@ def _is_target(shock: Shock, seed: int) -> Column:
         return F.col(NAME) == shock.name
     if shock.target == "bottom_k":
         depth = F.least("n_active", F.lit(shock.bottom_k))
-        return F.col("from_bottom") == F.floor(keyed_uniform(seed, "shock target", *ROUND) * depth)
+        return F.col("from_bottom") == F.floor(uniform(random_stream(seed, "shock target", *ROUND)) * depth)
     return F.col("from_bottom") == 0
 
 

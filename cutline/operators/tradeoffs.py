@@ -81,7 +81,9 @@ def consistency(scores: DataFrame) -> DataFrame:
     variation = F.try_divide(F.stddev_samp("tpi_season_avg"), F.avg("tpi_season_avg"))
     seasons = materialize(
         scores.groupBy("season", "rule_name").agg(
-            F.round(or_zero(variation), 9).alias("tpi_cv"), *(F.avg(metric).alias(metric) for metric in metrics.values())
+            F.round(or_zero(variation), 9).alias("tpi_cv"), *(
+                F.avg(metric).alias(metric) for metric in metrics.values()
+            )
         )
     )
     rules = seasons.groupBy("rule_name").agg(

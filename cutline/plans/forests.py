@@ -21,11 +21,15 @@ SWEEP_ROW = ["season", *comparison.POLICY]
 def _comparison_forest(target: str, *revealing: str, is_classifier: bool = False) -> Forest:
     """The inputs leave out the target and the `revealing` measures that it was computed from."""
     numeric = [name for name in features.COMPARISON_MEASURES if name not in (target, *revealing)]
-    return Forest(target, numeric, [*comparison.POLICY, "season_era"], max_depth=10, min_leaf=2, is_classifier=is_classifier)
+    return Forest(
+        target, numeric, [*comparison.POLICY, "season_era"], max_depth=10, min_leaf=2, is_classifier=is_classifier
+    )
 
 
 def _design_forest(target: str, *measures: str) -> Forest:
-    return Forest(target, ["alpha", "n_sims", "outlier_mult", *measures], ["rule_name", "season_era"], max_depth=15, min_leaf=1)
+    return Forest(
+        target, ["alpha", "n_sims", "outlier_mult", *measures], ["rule_name", "season_era"], max_depth=15, min_leaf=1
+    )
 
 
 COMPARISON_FORESTS = [
@@ -60,7 +64,9 @@ def design_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.design_features(inputs.scorecard(), inputs.table("season_pages"))
 
 
-def _train_on_sweep(inputs: Inputs, seasons: DataFrame, forests: Sequence[Forest], seed: int, cross_validate: bool = True) -> ForestResults:
+def _train_on_sweep(
+    inputs: Inputs, seasons: DataFrame, forests: Sequence[Forest], seed: int, cross_validate: bool = True
+) -> ForestResults:
     pages = inputs.table("season_pages")
     rows = features.with_fold(features.comparison_features(seasons, pages), pages, N_FOLDS)
     return train_forests(rows, SWEEP_ROW, forests, seed, cross_validate)
@@ -78,7 +84,10 @@ def _regression_scores(trained: ForestResults) -> DataFrame:
     return (
         folds.groupBy("target_name")
         .agg(F.avg("r2").alias("cv_r2_mean"), F.stddev_pop("r2").alias("cv_r2_std"))
-        .join(fitted.select("target_name", F.col("r2").alias("train_r2"), F.col("rmse").alias("train_rmse")), "target_name")
+        .join(
+            fitted.select("target_name", F.col("r2").alias("train_r2"), F.col("rmse").alias("train_rmse")),
+            "target_name",
+        )
     )
 
 
@@ -142,7 +151,9 @@ def rule_design_forests(
     tables = {
         name: trained.held_out,
         f"{name}_scores": _regression_scores(trained),
-        f"{name}_importances": trained.importances.groupBy(pooled_target, "feature").agg(F.avg("importance").alias("importance")),
+        f"{name}_importances": trained.importances.groupBy(pooled_target, "feature").agg(
+            F.avg("importance").alias("importance")
+        ),
         "pareto_frontier": tradeoffs.frontier(marked),
         "frontier_summary": tradeoffs.frontier_summary(marked),
     }
@@ -153,7 +164,9 @@ def forest_feature_importances(spark: SparkSession, data_dir: str, seed: int = D
     """The inputs of every comparison and design forest, ranked by their importance in a fit on all rows."""
     inputs = Inputs(spark, data_dir)
     studies = {
-        "rule_comparison": lambda: _train_on_sweep(inputs, sweep_seasons(inputs), COMPARISON_FORESTS, seed, cross_validate=False),
+        "rule_comparison": lambda: _train_on_sweep(
+            inputs, sweep_seasons(inputs), COMPARISON_FORESTS, seed, cross_validate=False
+        ),
         "rule_design": lambda: _train_on_scorecard(inputs, inputs.scorecard(), seed, cross_validate=False),
     }
     importances = stack(

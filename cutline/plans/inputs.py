@@ -46,4 +46,4 @@ class Inputs:
         return features.contestant_dataset(self.panel, self.attributes, self.estimates, mechanism)
 
     def scorecard(self, attacks: Sequence[str] = ()) -> DataFrame:
-        return outcomes.scorecard(outcomes.logged_trials(self.table("trial_log"), attacks), self.panel)
+        return outcomes.scorecard(outcomes.count_logged_trials(self.table("trial_log"), attacks), self.panel)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutline.execution import cached, materialize
+from cutline.execution import cached, materialize, run_together
 from cutline.keys import CONTESTANT, NAME
 from cutline.operators import panel, signals
 from cutline.plans.inputs import Inputs
@@ -44,9 +44,11 @@ def _page_views(inputs: Inputs, requests: DataFrame, settings: SignalSettings) -
 
 
 def _publish(results: ResultFolder, name: str, rows: DataFrame, source: str, settings: SignalSettings) -> DataFrame:
-    stored = results.publish(name, rows, CONTESTANT)
-    results.describe(name, source=source, **vars(settings))
-    return stored
+    writes = [
+        lambda: results.publish(name, rows, CONTESTANT),
+        lambda: results.describe(name, source=source, **vars(settings)),
+    ]
+    return run_together(results.spark, writes)[0]
 
 
 def page_view_signals(
@@ -86,7 +88,9 @@ def page_view_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     A count gives way only to a later fetch, so merging the same input again changes nothing.
     """
     stored = signals.stored_counts(read_table(spark, data_dir, "page_views"))
-    daily = UpsertTable(spark, ResultFolder(spark, output_dir).path_of("daily_views"), stored.schema, signals.ARTICLE_DAY)
+    daily = UpsertTable(
+        spark, ResultFolder(spark, output_dir).path_of("daily_views"), stored.schema, signals.ARTICLE_DAY
+    )
     daily.upsert_newer(daily.next_version(), stored, signals.LATEST_COUNT)
     with cached(signals.response_counts(read_table(spark, data_dir, "api_responses"))) as fetched:
         daily.upsert_newer(daily.next_version(), fetched, signals.LATEST_COUNT)

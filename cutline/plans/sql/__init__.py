@@ -26,5 +26,7 @@ def statement(name: str) -> str:
         part = pending.pop()
         needs[part] = sorted(set(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", texts[part])) & texts.keys())
         pending.extend(other for other in needs[part] if other not in needs)
-    parts = ",\n".join(f"{part} AS MATERIALIZED (\n{texts[part]}\n)" for part in TopologicalSorter(needs).static_order())
+    parts = ",\n".join(
+        f"{part} AS MATERIALIZED (\n{texts[part]}\n)" for part in TopologicalSorter(needs).static_order()
+    )
     return f"WITH {parts}\nSELECT * FROM {name}"

@@ -16,7 +16,8 @@ WITH slots AS (
     SELECT
         *,
         regexp_replace(raw_value, '<!--.*?-->', '', 'g') AS uncommented,
-        regexp_replace(regexp_replace(uncommented, '<ref[^>]*/>', '', 'gi'), '<ref[^>]*>.*?</ref>', '', 'gi') AS uncited,
+        regexp_replace(uncommented, '<ref[^>]*/>', '', 'gi') AS untagged,
+        regexp_replace(untagged, '<ref[^>]*>.*?</ref>', '', 'gi') AS uncited,
         replace(replace(replace(uncited, '<br>', ' '), '<br/>', ' '), '<br />', ' ') AS unbroken,
         regexp_replace(unbroken, '\[\[([^\]|]*\|)?([^\]]+)\]\]', '\2', 'g') AS unlinked,
         replace(regexp_replace(unlinked, '\{\{.*?\}\}', '', 'g'), '&nbsp;', ' ') AS plain

@@ -3,7 +3,7 @@
 Every stage replaces its own tables, so a run that stopped midway is simply started again.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,7 @@ STUDY_OUTPUTS = (
 )
 
 
-def _manifest(results: ResultFolder, stage_numbers: Mapping[str, int]) -> DataFrame:
+def _manifest(results: ResultFolder, stages: Iterable[tuple[int, str]]) -> DataFrame:
     """One row per output, with the number of rows that its stored table holds."""
     return stack(
         results.spark.read.parquet(results.path_of(name)).agg(
@@ -44,7 +44,7 @@ def _manifest(results: ResultFolder, stage_numbers: Mapping[str, int]) -> DataFr
             F.count("*").alias("n_rows"),
             F.lit(results.path_of(name)).alias("output_path"),
         )
-        for name, number in stage_numbers.items()
+        for number, name in stages
     )
 
 
@@ -69,15 +69,20 @@ def full_study_run(
     write_comparison(inputs, results, settings.comparison)
     write_effects(inputs, results, settings.effects)
     write_evaluation(inputs, results, settings.design)
-    return _manifest(results, {name: number for number, name in enumerate(STUDY_OUTPUTS, 1)})
+    return _manifest(results, enumerate(STUDY_OUTPUTS, 1))
 
 
-def write_starting_tables(spark: SparkSession, data_dir: str, study_dir: str | None = None) -> ResultFolder:
-    """Stores the three tables that the appendix starts from."""
-    inputs, study = Inputs(spark, data_dir), ResultFolder(spark, study_dir)
+def appendix_tables(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Stores the three tables that the appendix starts from, and lists them."""
+    study = ResultFolder(spark, output_dir)
+    return _manifest(study, enumerate(_write_appendix_tables(Inputs(spark, data_dir), study), 1))
+
+
+def _write_appendix_tables(inputs: Inputs, study: ResultFolder) -> dict[str, DataFrame]:
     current = estimates.current(inputs.table("share_estimates"))
-    study.write_all({"weekly_panel": inputs.panel, "season_features": inputs.attributes, "current_estimates": current})
-    return study
+    return study.write_all(
+        {"weekly_panel": inputs.panel, "season_features": inputs.attributes, "current_estimates": current}
+    )
 
 
 def appendix_run(
@@ -94,8 +99,9 @@ def appendix_run(
     Without that folder they are first stored in a new one. The settings choose the grids and the stages.
     """
     settings = load_settings(config_file, **overrides)
-    study = write_starting_tables(spark, data_dir) if study_dir is None else ResultFolder(spark, study_dir)
-    inputs, results = Inputs(spark, data_dir), ResultFolder(spark, output_dir)
+    inputs, study, results = Inputs(spark, data_dir), ResultFolder(spark, study_dir), ResultFolder(spark, output_dir)
+    if study_dir is None:
+        _write_appendix_tables(inputs, study)
     inputs.panel, inputs.attributes = study.read("weekly_panel"), study.read("season_features")
     inputs.estimates = estimates.with_vote_index(study.read("current_estimates"))
 
@@ -111,7 +117,7 @@ def appendix_run(
         "refit_count_sweep": lambda: write_refit_sweep(inputs, results, settings.refit_grid, seed, mechanism),
         "rule_design_sweep": lambda: write_design_sweep(inputs, results, settings.design_grid),
     }
-    chosen = {name: number for number, name in enumerate(APPENDIX_STAGES, 1) if name in settings.appendix.stages}
-    for name in chosen:
+    chosen = [(number, name) for number, name in enumerate(APPENDIX_STAGES, 1) if name in settings.appendix.stages]
+    for _, name in chosen:
         stages[name]()
     return _manifest(results, chosen)

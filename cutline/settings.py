@@ -262,7 +262,7 @@ class SignalSettings:
 
 @dataclass(frozen=True)
 class StudySettings:
-    """Everything the two entry points can be told; each field is a table of the configuration file."""
+    """Everything that can be configured; each field is a table of the configuration file."""
 
     inference: InferenceSettings = InferenceSettings()
     comparison: ComparisonSettings = ComparisonSettings()
@@ -273,6 +273,7 @@ class StudySettings:
     comparison_grid: ComparisonGrid = ComparisonGrid()
     refit_grid: RefitGrid = RefitGrid()
     design_grid: DesignGrid = DesignGrid()
+    signals: SignalSettings = SignalSettings()
 
 
 def load_settings(config_file: str | None = None, **overrides: Mapping[str, Any]) -> StudySettings:
@@ -285,5 +286,8 @@ def load_settings(config_file: str | None = None, **overrides: Mapping[str, Any]
     if named := {*configured, *overrides}:
         require_known("settings section", sorted(named), sections)
     return StudySettings(
-        **{name: section(**{**configured.get(name, {}), **overrides.get(name, {})}) for name, section in sections.items()}
+        **{
+            name: section(**{**configured.get(name, {}), **overrides.get(name, {})})
+            for name, section in sections.items()
+        }
     )

@@ -50,7 +50,9 @@ def view_entries(responses: DataFrame) -> DataFrame:
     """One row per dated entry of a successful page-view response; an entry without a count has 0."""
     items = _parsed(F.col("payload"), "items array<struct<timestamp: string, views: bigint>>")["items"]
     stamp = F.col("entry.timestamp")
-    day = F.when(stamp.rlike(r"\A[0-9]{8}00\z"), F.concat_ws("-", stamp.substr(1, 4), stamp.substr(5, 2), stamp.substr(7, 2)))
+    day = F.when(
+        stamp.rlike(r"\A[0-9]{8}00\z"), F.concat_ws("-", stamp.substr(1, 4), stamp.substr(5, 2), stamp.substr(7, 2))
+    )
     return (
         _answered(responses, "views")
         .select("response_id", "subject", "fetched_at", F.posexplode(items).alias("entry_no", "entry"))

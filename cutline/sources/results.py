@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cutline.execution import new_run_folder, run_together, small_table
 from cutline.sources.schemas import STAGE_SCHEMAS
-from cutline.sources.tables import find_paths
+from cutline.sources.tables import find_paths, holds_foreign_files
 
 # Readers take `_SUCCESS` as the proof that a table is whole, so it is asked for whatever the cluster's default.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -38,9 +38,15 @@ class ResultFolder:
         if taken := find_paths(self.spark, self.path, f"{{{name},{name}.csv,{name}.meta}}"):
             raise FileExistsError(f"{taken[0]} already exists; pass overwrite=True to replace it")
 
+    def _target(self, name: str) -> str:
+        """Where to write. Only an earlier write of a table is ever replaced, never something else of that name."""
+        if holds_foreign_files(self.spark, self.path_of(name)):
+            raise FileExistsError(f"{self.path_of(name)} is not a result table, so it is left alone")
+        return self.path_of(name)
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Stores the rows as Parquet and returns the stored table."""
-        rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(self.path_of(name))
+        rows.write.mode("overwrite").options(**MARK_SUCCESS).parquet(self._target(name))
         return self.spark.read.schema(STAGE_SCHEMAS.get(name, rows.schema)).parquet(self.path_of(name))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -57,7 +63,7 @@ class ResultFolder:
     def export(self, name: str, rows: DataFrame, order: Sequence[str]) -> None:
         """Writes `NAME.csv` for people and spreadsheets: files with headers, sorted within and across files."""
         rows.orderBy(*order).write.csv(
-            self.path_of(f"{name}.csv"),
+            self._target(f"{name}.csv"),
             mode="overwrite",
             header=True,
             escape='"',
@@ -75,4 +81,4 @@ class ResultFolder:
         """Records how a table was made, and when, as one line of JSON in `NAME.meta`."""
         note = json.dumps({"table": name, **facts, "run_time": datetime.now(UTC).isoformat()}, default=str)
         line = small_table(self.spark, [(note,)], "note string")
-        line.coalesce(1).write.mode("overwrite").text(self.path_of(f"{name}.meta"))
+        line.coalesce(1).write.mode("overwrite").text(self._target(f"{name}.meta"))

@@ -5,7 +5,6 @@ that mentions it. A folder counts once Spark has marked it complete, so an inter
 repeating it is harmless.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -51,8 +50,9 @@ class UpsertTable:
     def _folders(self, before: int | None = None) -> dict[int, str]:
         """The complete folders by version, from the last snapshot on."""
         folders = {}
-        markers = sorted(find_paths(self.spark, self.path, "*-{changes,snapshot}/_SUCCESS"))
-        for folder, version, kind in (re.fullmatch(r"(.*/([0-9]+)-(\w+))/_SUCCESS", marker).groups() for marker in markers):
+        for marker in sorted(find_paths(self.spark, self.path, "*-{changes,snapshot}/_SUCCESS")):
+            folder = marker.removesuffix("/_SUCCESS")
+            version, kind = folder.rpartition("/")[2].split("-")
             if before is None or int(version) < before:
                 folders = {**({} if kind == "snapshot" else folders), int(version): folder}
         return folders

@@ -58,7 +58,7 @@ class IncrementalJob(ABC):
         self.refresh(batch_id + 1, changed)
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Starts or resumes the stream. It polls at an interval such as "1 minute", or else ends when it has caught up."""
+        """Starts or resumes the stream. It polls `every` so often, or else ends when it has caught up."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
             self.stream.writeStream.outputMode(self.output_mode)

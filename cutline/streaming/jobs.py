@@ -63,7 +63,9 @@ class ComparisonJob(IncrementalJob):
 
     record_key, revision = estimates.ESTIMATE, ["estimate_id"]
 
-    def __init__(self, published: DataFrame, folder: ResultFolder, weekly_panel: DataFrame, settings: ComparisonSettings):
+    def __init__(
+        self, published: DataFrame, folder: ResultFolder, weekly_panel: DataFrame, settings: ComparisonSettings
+    ):
         self.settings, self.panel = settings, materialize(weekly_panel.where("active_flag"))
         super().__init__(published, folder)
         baseline = self._compare(self.panel, self.no_records)
@@ -80,7 +82,9 @@ class ComparisonJob(IncrementalJob):
 
     def refresh(self, version: int, changed: DataFrame) -> None:
         rounds = changed.select(*ROUND).distinct()
-        self.results.replace(version, self._compare(self.panel.join(rounds, ROUND, "left_semi"), self.records_of(rounds)))
+        self.results.replace(
+            version, self._compare(self.panel.join(rounds, ROUND, "left_semi"), self.records_of(rounds))
+        )
 
 
 class PageViewJob(IncrementalJob):
@@ -109,16 +113,15 @@ class PageViewJob(IncrementalJob):
 class ConcentrationJob(IncrementalJob):
     """Winner concentration from a stream of trials.
 
-    Spark's state store drops repeated trials and keeps each winner's count. A count only grows, so it serves as its
-    own revision number.
+    Spark's state store remembers the ids of the trials and emits the counts that a batch has touched. A count only
+    grows, so it serves as its own revision number.
     """
 
-    record_key, revision = [*SCENARIO, "winner"], ["wins"]
+    record_key, revision = [*SCENARIO, "winner", "id_block"], ["n_trials"]
     output_mode = "update"
 
     def __init__(self, trials: DataFrame, folder: ResultFolder):
-        won = trials.where(F.col("winner").isNotNull()).select("trial_id", *self.record_key)
-        super().__init__(won.dropDuplicates(["trial_id"]).groupBy(*self.record_key).agg(F.count("*").alias("wins")), folder)
+        super().__init__(outcomes.count_each_once(trials, [*SCENARIO, "winner"]), folder)
         self.results = self.table("winner_concentration", outcomes.winner_concentration(self.no_records), SCENARIO)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
