@@ -1,0 +1,19 @@
+"""Every deterministic query against its plain SQL statement."""
+
+import pytest
+
+from cutline.catalog import catalog
+from cutline.plans import sql
+from tests.support import assert_same_rows, by_sql
+
+QUERIES = {name: query for name, query in catalog().items() if name in sql.names()}
+
+
+@pytest.mark.parametrize("tables", ["medium_data", "awkward_data"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_agrees_with_its_sql(spark, request, name, tables):
+    data_dir = request.getfixturevalue(tables)
+    actual, expected = QUERIES[name](spark, data_dir).toArrow(), by_sql(name, data_dir)
+    assert len(actual) > 0
+    assert {field.name: field.type for field in actual.schema} == {field.name: field.type for field in expected.schema}
+    assert_same_rows(actual, expected)
