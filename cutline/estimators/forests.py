@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +16,9 @@ from cutline.estimators.folds import MAX_FOLDS, for_training, level
 from cutline.execution import collect_levels, materialize, run_together, small_table, stack
 from cutline.functions.numeric import clip, or_zero
 
-# A split must remove this fraction of the target's variance. Weaker ones fit noise, and MLlib pays for every node.
-MIN_GAIN = 0.01
+# A split must remove this fraction of the target's variance: weaker ones fit noise, and MLlib pays for every node.
+# If that leaves most trees without any split, the next fraction is tried.
+MIN_GAINS = (0.01, 0.001, 0.0)
 _BINS = 32
 _FEWEST_TO_RESAMPLE = 20
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -49,6 +50,24 @@ class ForestResults:
     importances: DataFrame
 
 
+# While PySpark looks for a new model's parameters, it also evaluates `trees` and builds a Python object for every
+# tree. That takes seconds per forest and holds up the other threads, so these models go without the attribute.
+class _Regressor(RandomForestRegressor):
+    class Model(RandomForestRegressionModel):
+        trees = None
+
+    def _create_model(self, java_model) -> Model:
+        return self.Model(java_model)
+
+
+class _Classifier(RandomForestClassifier):
+    class Model(RandomForestClassificationModel):
+        trees = None
+
+    def _create_model(self, java_model) -> Model:
+        return self.Model(java_model)
+
+
 class _Trainer:
     """Rows that are encoded and stored once for all forests and folds."""
 
@@ -65,12 +84,13 @@ class _Trainer:
         self.folds = collect_levels(stored, "fold", MAX_FOLDS)
         self.bins = max(_BINS, *map(len, indexer.labelsArray))
 
-    def _estimator(self, forest: Forest, n_rows: int, variance: float) -> Estimator:
-        return (RandomForestClassifier if forest.is_classifier else RandomForestRegressor)(
+    def _estimator(self, forest: Forest, n_rows: int, min_gain: float) -> Estimator:
+        return (_Classifier if forest.is_classifier else _Regressor)(
             numTrees=forest.n_trees,
             maxDepth=forest.max_depth,
             minInstancesPerNode=forest.min_leaf,
-            minInfoGain=MIN_GAIN * variance,
+            minInfoGain=min_gain,
+            featureSubsetStrategy="sqrt" if forest.is_classifier else "all",
             maxBins=self.bins,
             # From very few rows, some trees would draw none at all.
             bootstrap=n_rows >= _FEWEST_TO_RESAMPLE,
@@ -81,7 +101,7 @@ class _Trainer:
         )
 
     def run(self, forest: Forest, fold: int | None) -> tuple[DataFrame, list[float]]:
-        """Predicts one fold from the others, or all rows from all rows; also gives the inputs' importances.
+        """Predicts one fold from the others, or all rows from all rows, which also gives the inputs' importances.
 
         Training rows with equal inputs become one weighted row, which leaves the gain of every split as it was.
         """
@@ -99,10 +119,14 @@ class _Trainer:
             return test.select(*labelled, F.lit(None).cast("double").alias("predicted")), []
 
         assemble = VectorAssembler(inputCols=forest.columns, outputCol="features").transform
-        model = self._estimator(forest, n_rows, variance).fit(assemble(for_training(merged, n_rows, alike)))
+        vectors = assemble(for_training(merged, n_rows, alike))
+        for fraction in MIN_GAINS:
+            model = self._estimator(forest, n_rows, fraction * variance).fit(vectors)
+            if model.totalNumNodes > 2 * forest.n_trees or low == high:
+                break
         predicted = vector_to_array(F.col("probability"))[1] if forest.is_classifier else F.col("prediction")
         predictions = model.transform(assemble(test)).select(*labelled, clip(predicted, low, high).alias("predicted"))
-        return materialize(predictions), model.featureImportances.toArray().tolist()
+        return materialize(predictions), model.featureImportances.toArray().tolist() if fold is None else []
 
 
 def train_forests(

@@ -63,8 +63,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many partitions a step that should use the whole cluster gets."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many partitions a step that should use the whole cluster gets: the shuffle partitions, or else the cores.
+
+    Spark's default of 200 is meant for a cluster, so a local session that never set its own goes by its cores.
+    """
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    partitions = spark.conf.get(setting, "1") if context.master.startswith("local") else spark.conf.get(setting)
+    return max(int(partitions), context.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutline.execution import cached, materialize, run_together
+from cutline.execution import materialize, run_together
 from cutline.keys import CONTESTANT, NAME
 from cutline.operators import panel, signals
 from cutline.plans.inputs import Inputs
@@ -91,9 +91,8 @@ def page_view_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     daily = UpsertTable(
         spark, ResultFolder(spark, output_dir).path_of("daily_views"), stored.schema, signals.ARTICLE_DAY
     )
-    daily.upsert_newer(daily.next_version(), stored, signals.LATEST_COUNT)
-    with cached(signals.response_counts(read_table(spark, data_dir, "api_responses"))) as fetched:
-        daily.upsert_newer(daily.next_version(), fetched, signals.LATEST_COUNT)
+    for counts in (stored, signals.response_counts(read_table(spark, data_dir, "api_responses"))):
+        daily.upsert_newer(daily.next_version(), counts, signals.LATEST_COUNT)
     origin = F.when(F.col("is_response"), "response").otherwise("stored")
     return daily.read().select(*signals.ARTICLE_DAY, "view_count", origin.alias("origin"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from cutline.execution import collect_at_most, small_table
+from cutline.execution import cached, collect_at_most, small_table
 from cutline.operators.revisions import revision_of
 from cutline.sources.results import MARK_SUCCESS
 from cutline.sources.tables import find_paths
@@ -105,6 +105,7 @@ class UpsertTable:
         if not self._folders(version):
             return self.replace(version, rows)
         revision = revision_of(order)
-        known = restrict(self.read(version), rows.select(*self.key)).select(*self.key, revision.alias("_known"))
-        newer = rows.join(known, self.key, "left").where(F.col("_known").isNull() | (revision > F.col("_known")))
-        return self.replace(version, newer)
+        with cached(rows):
+            known = restrict(self.read(version), rows.select(*self.key)).select(*self.key, revision.alias("_known"))
+            newer = rows.join(known, self.key, "left").where(F.col("_known").isNull() | (revision > F.col("_known")))
+            return self.replace(version, newer)

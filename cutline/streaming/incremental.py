@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cutline.execution import cached, small_table
+from cutline.execution import small_table
 from cutline.sources.results import ResultFolder
 from cutline.sources.upserts import UpsertTable, restrict
 
@@ -53,9 +53,8 @@ class IncrementalJob(ABC):
         """Replaces the results that depend on the changed records."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.reduce(batch)) as arrived:
-            changed = self.records.upsert_newer(batch_id + 1, arrived, self.revision)
-        self.refresh(batch_id + 1, changed)
+        version = batch_id + 1
+        self.refresh(version, self.records.upsert_newer(version, self.reduce(batch), self.revision))
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Starts or resumes the stream. It polls `every` so often, or else ends when it has caught up."""
