@@ -26,6 +26,16 @@ def positions_in(values: pa.Array, levels: Sequence) -> np.ndarray:
     return np.array([index[level] for level in encoded.dictionary.to_pylist()], int)[encoded.indices.to_numpy()]
 
 
+def parent_rows(lists: pa.Array) -> np.ndarray:
+    """For each element of the flattened lists, the row that it belongs to."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths())
+
+
+def sum_by_parent(values: np.ndarray, parents: np.ndarray) -> np.ndarray:
+    """One sum per row of non-empty lists, from values for their flattened elements."""
+    return np.add.reduceat(values, np.flatnonzero(np.diff(parents, prepend=-1)))
+
+
 def indicators(category: str, levels: list[str]) -> Column:
     """An array with 1 for the row's level and 0 for the others."""
     return F.transform(F.lit(levels).cast("array<string>"), lambda level: (level == F.col(category)).cast("double"))

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -27,8 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _folder_lock:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if context.getCheckpointDir() is None:
+        configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+        if in_use is None or (configured and urlsplit(configured).path not in in_use):
             context.setCheckpointDir(configured or _local_folder(context.master))
         return configured or context.getCheckpointDir()
 

@@ -3,6 +3,8 @@
 Every class refuses bad values when it is built, so a job fails before it has read or written anything.
 """
 
+import hashlib
+import json
 import tomllib
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, fields
@@ -276,6 +278,11 @@ class StudySettings:
     signals: SignalSettings = SignalSettings()
 
 
+def fingerprint(settings: object) -> str:
+    """A short name that is the same for equal settings."""
+    return hashlib.sha256(json.dumps(vars(settings), sort_keys=True, default=str).encode()).hexdigest()[:12]
+
+
 def load_settings(config_file: str | None = None, **overrides: Mapping[str, Any]) -> StudySettings:
     """Defaults, overridden by a TOML file, overridden in turn by arguments such as `inference={"tau": 0.05}`."""
     configured = {}

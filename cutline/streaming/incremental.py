@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cutline.execution import small_table
+from cutline.settings import fingerprint
 from cutline.sources.results import ResultFolder
+from cutline.sources.tables import find_paths
 from cutline.sources.upserts import UpsertTable, restrict
 
 
@@ -26,6 +28,7 @@ class IncrementalJob(ABC):
     record_key: Sequence[str]
     revision: Sequence[str]
     output_mode = "append"
+    settings: object | None = None
     results: UpsertTable
 
     def __init__(self, stream: DataFrame, folder: ResultFolder):
@@ -56,13 +59,20 @@ class IncrementalJob(ABC):
         version = batch_id + 1
         self.refresh(version, self.records.upsert_newer(version, self.reduce(batch), self.revision))
 
+    def _progress_folder(self) -> str:
+        """Spark's record of what was read. It is named after the settings, since results of two must not mix."""
+        name = "progress" if self.settings is None else f"progress-{fingerprint(self.settings)}"
+        if not all(path.endswith(name) for path in find_paths(self.folder.spark, self.folder.path, "progress*")):
+            raise ValueError(f"the stream in {self.folder.path} was started with other settings")
+        return self.folder.path_of(name)
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Starts or resumes the stream. It polls `every` so often, or else ends when it has caught up."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
             self.stream.writeStream.outputMode(self.output_mode)
             .foreachBatch(self.process)
-            .option("checkpointLocation", self.folder.path_of("progress"))
+            .option("checkpointLocation", self._progress_folder())
             .trigger(**trigger)
             .start()
         )

@@ -93,6 +93,13 @@ def test_only_changed_seasons_are_redone_and_rows_can_vanish(spark, small_data,
     assert set(pq.read_table(last_change)["season"].to_pylist()) == {1, 2}
 
 
+def test_a_stream_cannot_resume_with_other_settings(spark, small_data, tmp_path):
+    arrivals = landing(tmp_path / "data", small_data, "score_sheets")
+    streams.stream_fan_share_inference(spark, arrivals.parent, tmp_path)
+    with pytest.raises(ValueError, match="other settings"):
+        streams.stream_fan_share_inference(spark, arrivals.parent, tmp_path, settings=InferenceSettings(seed=1))
+
+
 def test_a_running_stream_keeps_its_result_readable(spark, small_data, tmp_path):
     arrivals = landing(tmp_path / "data", small_data, "score_sheets")
     job = PanelJob(stream_table(spark, arrivals.parent, "score_sheets"), ResultFolder(spark, tmp_path / "output"))
