@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import tomllib
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -69,6 +70,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     except (OSError, TypeError, ValueError) as error:
         parser.error(str(error))
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("cutline").setLevel(logging.INFO)
     spark = build_session(options.master)
     result = jobs[options.job](spark, options.data, **arguments)
     if options.output is not None and "output_dir" not in arguments:

@@ -14,6 +14,7 @@ from urllib.parse import urlsplit
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -95,6 +96,12 @@ def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
         return [task.result() for task in running]
 
 
+def broadcast_if_few(rows: DataFrame, limit: int) -> DataFrame:
+    """Stores one side of a join and counts it; it is marked for broadcast only if it has at most `limit` rows."""
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= limit else stored
+
+
 def collect_at_most(rows: DataFrame, limit: int) -> list[Row] | None:
     """All the rows if there are no more than `limit`, else None."""
     found = rows.limit(limit + 1).collect()

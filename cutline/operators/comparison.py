@@ -128,17 +128,16 @@ def source_performance(seasons: DataFrame) -> DataFrame:
 
 def headline_deltas(seasons: DataFrame) -> DataFrame:
     """One row: how often the rules disagree, and what a judges' save does to their match rates."""
+
+    def gain_from_save(rule: str) -> Column:
+        return F.col(f"match_rate_{rule}_judge_save") - F.col(f"match_rate_{rule}")
+
     return seasons.agg(
         F.count("*").alias("n_seasons"),
         F.avg("diff_weeks_percent_vs_rank").alias("diff_weeks_mean"),
         F.stddev_samp("diff_weeks_percent_vs_rank").alias("diff_weeks_std"),
         F.avg(controversy_rate()).alias("disagreement_rate_mean"),
-        *(
-            F.avg(
-                F.col(f"match_rate_{rule}_judge_save") - F.col(f"match_rate_{rule}")
-            ).alias(f"judge_save_delta_{rule}")
-            for rule in ("percent", "rank")
-        ),
+        *(F.avg(gain_from_save(rule)).alias(f"judge_save_delta_{rule}") for rule in ("percent", "rank")),
     )
 
 

@@ -1,16 +1,15 @@
-"""Published estimates of the audience's shares, and how they are distributed.
+"""Published estimates of the audience's shares, and how far they differ from each other and from the judges.
 
 An *estimates* table has one row per round, contestant and mechanism, with `share_mean`, `share_p05` and `share_p95`,
 and the same three on the logit scale as `index_mean`, `index_p05` and `index_p95`.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutline.functions.numeric import at_decimals, correlation, logit, or_zero
 from cutline.functions.windows import average_rank, whole
 from cutline.keys import APPEARANCE, MECHANISMS, ROUND
-from cutline.operators.quantiles import summarize
 from cutline.operators.revisions import latest
 
 ESTIMATE = [*APPEARANCE, "mechanism"]
@@ -81,58 +80,3 @@ def divergent(panel: DataFrame, estimates: DataFrame, low: float = 0.3, high: fl
         .select(*APPEARANCE, favoured_by.alias("favoured_by"), "judge_score_pct", "share_mean", "eliminated_this_week")
         .where(F.col("favoured_by").isNotNull())
     )
-
-
-def _share_values(estimates: DataFrame, *by: str) -> DataFrame:
-    known = F.col("share_mean").isNotNull() & F.col("mechanism").isin(*MECHANISMS)
-    return estimates.where(known).select("mechanism", *by, "share_mean")
-
-
-def histogram(estimates: DataFrame, bins: int = 30) -> DataFrame:
-    """Per mechanism, equal-width bins from the smallest to the largest share, empty ones included."""
-    counts = _share_values(estimates).groupBy("mechanism", "share_mean").count()
-    smallest, largest = F.min("share_mean"), F.max("share_mean")
-    margin = F.when(smallest == largest, 0.5).otherwise(0.0)
-    ranges = counts.groupBy("mechanism").agg(
-        (smallest - margin).alias("low"), (largest + margin).alias("high"), F.sum("count").alias("total")
-    )
-
-    def edge(index: Column) -> Column:
-        return F.col("low") + (F.col("high") - F.col("low")) * index / bins
-
-    inner_edges = F.transform(F.sequence(F.lit(1), F.lit(bins)), lambda index: at_decimals(edge(index), 9))
-    edges_passed = F.size(F.filter("edges", lambda bound: bound <= F.col("rounded")))
-    filled = (
-        counts.withColumn("rounded", at_decimals(F.col("share_mean"), 9))
-        # One row per mechanism.
-        .join(F.broadcast(ranges.withColumn("edges", inner_edges)), "mechanism")
-        .groupBy("mechanism", "low", "high", "total", F.least(edges_passed + 1, F.lit(bins)).alias("bin_no"))
-        .agg(F.sum("count").alias("count"))
-        .groupBy("mechanism", "low", "high")
-        .agg(F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("counts"))
-    )
-    bin_no = F.col("bin_no")
-    return filled.withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.lit(bins)))).select(
-        "mechanism",
-        bin_no,
-        edge(bin_no - 1).alias("bin_low"),
-        edge(bin_no).alias("bin_high"),
-        or_zero(F.try_element_at("counts", bin_no)).alias("n_values"),
-    )
-
-
-def distribution_by_week(estimates: DataFrame) -> DataFrame:
-    """Moments, extremes and exact quantiles of the shares of each mechanism and week, over all seasons."""
-    return summarize(
-        _share_values(estimates, "week"),
-        ["mechanism", "week"],
-        "share_mean",
-        levels={"q05": 0.05, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q95": 0.95},
-        aggregates={
-            "n_values": F.count("*"),
-            "share_avg": F.avg("share_mean"),
-            "share_std": F.stddev_samp("share_mean"),
-            "share_min": F.min("share_mean"),
-            "share_max": F.max("share_mean"),
-        },
-    )

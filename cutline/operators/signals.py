@@ -11,6 +11,7 @@ from cutline.functions.numeric import at_decimals, correlation, or_zero
 from cutline.functions.text import calendar_date
 from cutline.functions.windows import average_rank
 from cutline.keys import CONTESTANT, NAME
+from cutline.operators.distributions import QUANTILES
 from cutline.operators.revisions import latest
 from cutline.operators.scenarios import computed_once, for_each
 from cutline.settings import SignalSettings
@@ -181,14 +182,13 @@ def response_counts(responses: DataFrame) -> DataFrame:
 
 def monthly_profile(page_views: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per month of the stored rows: counts, extremes, and quantiles whose rank is off by at most 1/accuracy."""
-    levels = {"q05": 0.05, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q95": 0.95}
-    quantiles = F.percentile_approx("view_count", list(levels.values()), accuracy)
+    quantiles = F.percentile_approx("view_count", list(QUANTILES.values()), accuracy)
     return page_views.groupBy(F.trunc("view_date", "month").alias("month_start")).agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.isnull("view_count")).alias("n_missing"),
         F.min("view_count").alias("views_min"),
         F.max("view_count").alias("views_max"),
-        *(quantiles[index].alias(name) for index, name in enumerate(levels)),
+        *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)),
     )
 
 

@@ -53,11 +53,15 @@ def rule_comparison_by_season(
     return write_comparison(Inputs(spark, data_dir), ResultFolder(spark, output_dir), settings)
 
 
+def write_comparison_sweep(inputs: Inputs, results: ResultFolder, grid: ComparisonGrid, alpha: float) -> DataFrame:
+    return results.write("rule_comparison_sweep", sweep_seasons(inputs, grid, alpha))
+
+
 def rule_comparison_sweep(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: ComparisonGrid = ComparisonGrid()
 ) -> DataFrame:
     """Writes the season comparison for every estimate mechanism and withdrawal policy as one table."""
-    return ResultFolder(spark, output_dir).write("rule_comparison_sweep", sweep_seasons(Inputs(spark, data_dir), grid))
+    return write_comparison_sweep(Inputs(spark, data_dir), ResultFolder(spark, output_dir), grid, EQUAL_WEIGHT)
 
 
 def estimate_source_deltas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,18 +116,18 @@ def best_setting_classifier(
 ) -> DataFrame:
     """Writes each sweep row's held-out chance of being labelled best.
 
-    Also writes `best_setting_classifier_importances`, and `best_setting_classifier_scores` with one row per fold and,
-    under a null fold, the fit on all rows. Only a handful of rows are best, so accuracy alone says little.
+    Also writes `best_setting_classifier_importances`, and `best_setting_classifier_scores` with one row per fold and
+    one for the fit on all rows. Only a handful of rows are best, so accuracy alone says little.
     """
     name, inputs = "best_setting_classifier", Inputs(spark, data_dir)
     trained = _train_on_sweep(inputs, sweep_seasons(inputs), [BEST_SETTING_FOREST], seed)
+    folds = trained.held_out.withColumn("scope", F.format_string("fold %d", "fold"))
+    scored = stack([folds, trained.in_sample.withColumn("scope", F.lit("training"))])
     tables = {
         name: trained.held_out.select(
             *SWEEP_ROW, "fold", (F.col("actual") == 1).alias("is_best"), F.col("predicted").alias("probability")
         ),
-        f"{name}_scores": metrics.classification_metrics(
-            stack([trained.held_out, trained.in_sample.withColumn("fold", F.lit(-1))]), ["fold"]
-        ).withColumn("fold", F.nullif("fold", F.lit(-1))),
+        f"{name}_scores": metrics.classification_metrics(scored, ["scope"]),
         f"{name}_importances": trained.importances,
     }
     return ResultFolder(spark, output_dir).write_all(tables)[name]

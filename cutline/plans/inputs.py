@@ -7,15 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cutline.keys import MECHANISMS
 from cutline.operators import estimates, features, outcomes, panel, shares
+from cutline.sources.results import ResultFolder
 from cutline.sources.tables import read_table
 
 
 class Inputs:
-    """Lazy views of one folder of input tables.
-
-    `panel`, `attributes` and `estimates` are derived on demand. A job that has stored them, or has inferred the
-    estimates, assigns its own, and everything below follows.
-    """
+    """Lazy views of one folder of input tables. All others follow from `panel`, `attributes` and `estimates`."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark, self.data_dir = spark, data_dir
@@ -47,3 +44,30 @@ class Inputs:
 
     def scorecard(self, attacks: Sequence[str] = ()) -> DataFrame:
         return outcomes.scorecard(outcomes.count_logged_trials(self.table("trial_log"), attacks), self.panel)
+
+
+class StoredInputs(Inputs):
+    """The same views, resting on the tables that a study has stored; `shares` are `published` or `inferred`."""
+
+    def __init__(self, data_dir: str, study: ResultFolder, shares: str):
+        super().__init__(study.spark, data_dir)
+        self.study, self.is_inferred = study, shares == "inferred"
+        self.share_table = "fan_share_inference" if self.is_inferred else "current_estimates"
+
+    def require_all(self) -> None:
+        """Raises now, naming the table, if any is missing."""
+        for name in ("weekly_panel", "season_features", self.share_table):
+            self.study.read(name)
+
+    @cached_property
+    def panel(self) -> DataFrame:
+        return self.study.read("weekly_panel")
+
+    @cached_property
+    def attributes(self) -> DataFrame:
+        return self.study.read("season_features")
+
+    @cached_property
+    def estimates(self) -> DataFrame:
+        stored = self.study.read(self.share_table)
+        return estimates.from_posterior(stored) if self.is_inferred else estimates.with_vote_index(stored)

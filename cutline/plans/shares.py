@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cutline.keys import APPEARANCE, SHOCK_MODES
-from cutline.operators import estimates, risk, shares
+from cutline.operators import distributions, estimates, risk, shares
 from cutline.plans.inputs import Inputs
 from cutline.settings import DEFAULT_SEED, SHOCK_SIZES, Shock
 from cutline.sources.tables import read_table
@@ -81,9 +81,10 @@ def divergent_contestants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def share_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """A histogram of the current estimates under each mechanism."""
-    return estimates.histogram(current_estimates(spark, data_dir), bins)
+    return distributions.histogram(current_estimates(spark, data_dir), ["mechanism"], "share_mean", bins)
 
 
 def share_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread and exact quantiles of the estimates for each week of the season."""
-    return estimates.distribution_by_week(current_estimates(spark, data_dir))
+    current = current_estimates(spark, data_dir).withColumnRenamed("share_mean", "share")
+    return distributions.describe(current, ["mechanism", "week"], "share")

@@ -68,9 +68,8 @@ def stream_page_view_signals(
     """Keeps each contestant's page-view totals current as fetches arrive late, twice or revised."""
     page_views = stream_table(spark, data_dir, "page_views", files_per_batch)
     requests = article_windows(Inputs(spark, data_dir), settings)
-    return PageViewJob(
-        page_views, _folder(spark, output_dir, "stream_page_view_signals"), requests, settings
-    ).run(every)
+    folder = _folder(spark, output_dir, "stream_page_view_signals")
+    return PageViewJob(page_views, folder, requests, settings).run(every)
 
 
 def stream_winner_concentration(

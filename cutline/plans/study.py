@@ -3,37 +3,27 @@
 Every stage replaces its own tables, so a run that stopped midway is simply started again.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.execution import stack
-from cutline.keys import APPEARANCE, CONTESTANT
 from cutline.operators import estimates
-from cutline.plans.comparison import sweep_seasons, write_comparison
+from cutline.plans.comparison import write_comparison, write_comparison_sweep
 from cutline.plans.design import write_evaluation
 from cutline.plans.effects import write_effects, write_refit_sweep
 from cutline.plans.inference import write_inference, write_inference_sweep
-from cutline.plans.inputs import Inputs
+from cutline.plans.inputs import Inputs, StoredInputs
 from cutline.plans.landing import write_file_audit
 from cutline.plans.models import write_exit_logistic, write_exit_perceptron, write_fan_index_ridge
+from cutline.plans.panel import write_attributes, write_panel
 from cutline.plans.trials import write_design_sweep
-from cutline.settings import APPENDIX_STAGES, load_settings
+from cutline.settings import APPENDIX_STAGES, STUDY_STAGES, load_settings
 from cutline.sources.results import ResultFolder
 
-STUDY_OUTPUTS = (
-    "raw_file_audit",
-    "season_features",
-    "weekly_panel",
-    "fan_share_inference",
-    "fan_share_uncertainty",
-    "rule_comparison_by_season",
-    "attribute_effects",
-    "rule_design_evaluation",
-)
-
 
 def _manifest(results: ResultFolder, stages: Iterable[tuple[int, str]]) -> DataFrame:
     """One row per output, with the number of rows that its stored table holds."""
@@ -48,6 +38,16 @@ def _manifest(results: ResultFolder, stages: Iterable[tuple[int, str]]) -> DataF
     )
 
 
+def _run(
+    stages: Mapping[str, Callable[[], object]], order: Sequence[str], wanted: Sequence[str], results: ResultFolder
+) -> DataFrame:
+    """Runs the wanted stages in order; outputs that come from the same step share one run of it."""
+    chosen = [(number, name) for number, name in enumerate(order, 1) if name in wanted]
+    for step in dict.fromkeys(stages[name] for _, name in chosen):
+        step()
+    return _manifest(results, chosen)
+
+
 def full_study_run(
     spark: SparkSession,
     data_dir: str,
@@ -61,15 +61,20 @@ def full_study_run(
     from the TOML file and then from arguments such as `inference={"tau": 0.05}`.
     """
     settings = load_settings(config_file, **overrides)
-    inputs, results = Inputs(spark, data_dir), ResultFolder(spark, output_dir)
-    write_file_audit(inputs, results)
-    inputs.attributes = results.publish("season_features", inputs.attributes, CONTESTANT)
-    inputs.panel = results.publish("weekly_panel", inputs.panel, APPEARANCE)
-    inputs.estimates = estimates.from_posterior(write_inference(inputs, results, settings.inference))
-    write_comparison(inputs, results, settings.comparison)
-    write_effects(inputs, results, settings.effects)
-    write_evaluation(inputs, results, settings.design)
-    return _manifest(results, enumerate(STUDY_OUTPUTS, 1))
+    raw, results = Inputs(spark, data_dir), ResultFolder(spark, output_dir)
+    stored = StoredInputs(data_dir, results, shares="inferred")
+    infer = partial(write_inference, stored, results, settings.inference)
+    stages = {
+        "raw_file_audit": partial(write_file_audit, raw, results),
+        "season_features": partial(write_attributes, raw, results),
+        "weekly_panel": partial(write_panel, raw, results),
+        "fan_share_inference": infer,
+        "fan_share_uncertainty": infer,
+        "rule_comparison_by_season": partial(write_comparison, stored, results, settings.comparison),
+        "attribute_effects": partial(write_effects, stored, results, settings.effects),
+        "rule_design_evaluation": partial(write_evaluation, stored, results, settings.design),
+    }
+    return _run(stages, STUDY_STAGES, settings.study.stages, results)
 
 
 def appendix_tables(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -96,28 +101,24 @@ def appendix_run(
     """Runs the baseline models and the four sweeps with one seed, and lists their outputs.
 
     It reads `weekly_panel`, `season_features` and `current_estimates` from `study_dir` and leaves them as they are.
-    Without that folder they are first stored in a new one. The settings choose the grids and the stages.
+    Without that folder they are first stored in a new one. The settings choose the grids and the stages, and can put
+    the main study's inferred shares in the place of the estimates.
     """
     settings = load_settings(config_file, **overrides)
-    inputs, study, results = Inputs(spark, data_dir), ResultFolder(spark, study_dir), ResultFolder(spark, output_dir)
+    study, results = ResultFolder(spark, study_dir), ResultFolder(spark, output_dir)
     if study_dir is None:
-        _write_appendix_tables(inputs, study)
-    inputs.panel, inputs.attributes = study.read("weekly_panel"), study.read("season_features")
-    inputs.estimates = estimates.with_vote_index(study.read("current_estimates"))
+        _write_appendix_tables(Inputs(spark, data_dir), study)
+    stored = StoredInputs(data_dir, study, settings.appendix.shares)
+    stored.require_all()
 
-    seed, mechanism = settings.appendix.seed, settings.effects.mechanism
+    seed, mechanism, alpha = settings.appendix.seed, settings.effects.mechanism, settings.comparison.alpha
     stages = {
-        "exit_logistic_cv": lambda: write_exit_logistic(inputs, results),
-        "exit_perceptron_cv": lambda: write_exit_perceptron(inputs, results, seed),
-        "inference_sweep": lambda: write_inference_sweep(inputs, results, settings.inference_grid, seed),
-        "rule_comparison_sweep": lambda: results.write(
-            "rule_comparison_sweep", sweep_seasons(inputs, settings.comparison_grid, settings.comparison.alpha)
-        ),
-        "fan_index_ridge_cv": lambda: write_fan_index_ridge(inputs, results, mechanism),
-        "refit_count_sweep": lambda: write_refit_sweep(inputs, results, settings.refit_grid, seed, mechanism),
-        "rule_design_sweep": lambda: write_design_sweep(inputs, results, settings.design_grid),
+        "exit_logistic_cv": partial(write_exit_logistic, stored, results),
+        "exit_perceptron_cv": partial(write_exit_perceptron, stored, results, seed),
+        "inference_sweep": partial(write_inference_sweep, stored, results, settings.inference_grid, seed),
+        "rule_comparison_sweep": partial(write_comparison_sweep, stored, results, settings.comparison_grid, alpha),
+        "fan_index_ridge_cv": partial(write_fan_index_ridge, stored, results, mechanism),
+        "refit_count_sweep": partial(write_refit_sweep, stored, results, settings.refit_grid, seed, mechanism),
+        "rule_design_sweep": partial(write_design_sweep, stored, results, settings.design_grid),
     }
-    chosen = [(number, name) for number, name in enumerate(APPENDIX_STAGES, 1) if name in settings.appendix.stages]
-    for _, name in chosen:
-        stages[name]()
-    return _manifest(results, chosen)
+    return _run(stages, APPENDIX_STAGES, settings.appendix.stages, results)

@@ -17,6 +17,16 @@ DEFAULT_SEED = 7
 EQUAL_WEIGHT = 0.5
 TEMPERATURE = 0.03
 SHOCK_SIZES = (2.0, 5.0, 10.0)
+STUDY_STAGES = (
+    "raw_file_audit",
+    "season_features",
+    "weekly_panel",
+    "fan_share_inference",
+    "fan_share_uncertainty",
+    "rule_comparison_by_season",
+    "attribute_effects",
+    "rule_design_evaluation",
+)
 APPENDIX_STAGES = (
     "exit_logistic_cv",
     "exit_perceptron_cv",
@@ -235,13 +245,27 @@ class DesignGrid:
             require_known("rule", self.rules, RULES)
 
 
+@dataclass(frozen=True)
+class StudyStages:
+    """Which stages of the main study run; they take the tables of the others from an earlier run."""
+
+    stages: tuple[str, ...] = STUDY_STAGES
+
+    def __post_init__(self) -> None:
+        require_known("study stage", self.stages, STUDY_STAGES)
+
+
 @dataclass(frozen=True)
 class AppendixSettings:
+    """Which stages of the appendix run, with which seed, and whether on `published` or on `inferred` shares."""
+
     stages: tuple[str, ...] = APPENDIX_STAGES
     seed: int = DEFAULT_SEED
+    shares: str = "published"
 
     def __post_init__(self) -> None:
         require_known("appendix stage", self.stages, APPENDIX_STAGES)
+        require_known("source of shares", [self.shares], ("published", "inferred"))
 
 
 @dataclass(frozen=True)
@@ -266,6 +290,7 @@ class SignalSettings:
 class StudySettings:
     """Everything that can be configured; each field is a table of the configuration file."""
 
+    study: StudyStages = StudyStages()
     inference: InferenceSettings = InferenceSettings()
     comparison: ComparisonSettings = ComparisonSettings()
     effects: EffectSettings = EffectSettings()

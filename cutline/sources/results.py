@@ -1,6 +1,7 @@
 """The folder that a job writes its tables to."""
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
@@ -15,6 +16,8 @@ from cutline.sources.tables import find_paths, holds_foreign_files
 # Readers take `_SUCCESS` as the proof that a table is whole, so it is asked for whatever the cluster's default.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_log = logging.getLogger(__name__)
+
 
 class ResultFolder:
     """Named tables under one path. Writing a table replaces that table alone, so reruns never double rows.
@@ -42,6 +45,7 @@ class ResultFolder:
         """Where to write. Only an earlier write of a table is ever replaced, never something else of that name."""
         if holds_foreign_files(self.spark, self.path_of(name)):
             raise FileExistsError(f"{self.path_of(name)} is not a result table, so it is left alone")
+        _log.info("writing %s", self.path_of(name))
         return self.path_of(name)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:

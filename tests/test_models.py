@@ -198,7 +198,8 @@ def test_best_setting_classifier_scores_every_row(spark, small_data, tmp_path):
     labels = keyed(by_sql("comparison_features", small_data), *key)
     assert {at: row["is_best"] for at, row in predicted.items()} == {at: row["is_best"] for at, row in labels.items()}
     assert all(0 <= row["probability"] <= 1 for row in predicted.values())
-    assert keyed(pq.read_table(tmp_path / "best_setting_classifier_scores"), "fold")[None]["n_test"] == len(labels)
+    scores = keyed(pq.read_table(tmp_path / "best_setting_classifier_scores"), "scope")
+    assert scores["training"]["n_test"] == len(labels)
 
 
 def test_importances_are_ranked_within_each_forest(spark, small_data):
