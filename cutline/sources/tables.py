@@ -24,7 +24,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
-def _locate(spark: SparkSession, path: str) -> tuple:
+def locate(spark: SparkSession, path: str) -> tuple:
     """Hadoop's handles for the path and for whichever file system holds it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -33,13 +33,13 @@ def _locate(spark: SparkSession, path: str) -> tuple:
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths within a folder that match a glob pattern."""
     literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    location, files = _locate(spark, f"{literal}/{pattern}")
+    location, files = locate(spark, f"{literal}/{pattern}")
     return [match.getPath().toString() for match in files.globStatus(location) or []]
 
 
 def holds_foreign_files(spark: SparkSession, path: str) -> bool:
     """Whether the path is a plain file, or a folder with anything but the parts and markers of a Spark write."""
-    location, files = _locate(spark, path)
+    location, files = locate(spark, path)
     if not files.exists(location):
         return False
     return not all(entry.getPath().getName().startswith(("part-", "_", ".")) for entry in files.listStatus(location))

@@ -24,16 +24,28 @@ def spark(tmp_path_factory):
     return session
 
 
+def _generated(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     """Ten seasons."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _generated("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     """A hundred seasons."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _generated("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    """A thousand seasons."""
+    return _generated("sf0.1")
 
 
 @pytest.fixture(scope="session")
