@@ -39,12 +39,13 @@ def url_key(url: Column) -> Column:
     def rewritten(plain: Column) -> Column:
         pattern = r"://(?:[^/?#@]*+@)?(?:www[0-9]*\.)?([^/?#:]*)([^/?#]*)([^?#]*)\??([^#]*)"
         host, port, path, query = (F.regexp_extract(plain, pattern, group) for group in (1, 2, 3, 4))
+        parameters = F.array_join(F.sort_array(F.split(query, "&")), "&")
         key = F.concat(
             F.array_join(F.reverse(F.split(host, r"\.")), ","),
             F.when(port.isin(":80", ":443"), "").otherwise(port),
             F.lit(")"),
             F.when(path == "", "/").otherwise(path),
-            F.when(query == "", "").otherwise(F.concat(F.lit("?"), F.array_join(F.sort_array(F.split(query, "&")), "&"))),
+            F.when(query == "", "").otherwise(F.concat(F.lit("?"), parameters)),
         )
         return F.when(plain.contains("://"), key).otherwise(plain)
 
@@ -115,7 +116,8 @@ def capture_histories(captures: DataFrame, fan_in: int = FAN_IN, memory_bytes: i
     lines = captures.select(line.alias("line")).sortWithinPartitions("line")
     runs = settle(lines.select(F.monotonically_increasing_id().alias("place"), "line"))
 
-    merge = partial(_merge_range, folder=full_uri(spark, shared_folder(spark)), memory_bytes=memory_bytes, fan_in=fan_in)
+    folder = full_uri(spark, shared_folder(spark))
+    merge = partial(_merge_range, folder=folder, memory_bytes=memory_bytes, fan_in=fan_in)
     # A shuffle keeps no order, so the shares of the runs are lined up again by their place.
     ranges = runs.repartitionByRange(task_count(spark), "line", "place").sortWithinPartitions("place")
     schema = "shard long, position long, url_key string, timestamp string, json string, capture_no long"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.execution import widen
-from cutline.llm.staging import join_side, settle
+from cutline.llm.staging import join_side, one_wave, settle
 from cutline.sources.tables import table_path
 
 
@@ -34,7 +34,7 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     column is read to find out whether there are any, so a sound table is not shuffled.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if not rows.groupBy(key).count().where("count > 1").count():
+    if not one_wave(rows.groupBy(key).count().where("count > 1")).count():
         return rows
     precedence = F.struct(text_of(content), F.md5(F.to_json(F.struct("*"))))
     return settle(rows.groupBy(key).agg(F.max_by(F.struct("*"), precedence).alias("row")).select("row.*"))
@@ -46,7 +46,8 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
 
 
 def keep_marked(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents with all their columns, one row for each id, less those whose verdict is not `kept`."""
-    docs = one_per_id(docs)
+    """The documents with all their columns, one row for each id, less those whose one verdict is not `kept`."""
+    if docs.count() != verdicts.count():
+        docs = one_per_id(docs)
     dropped = join_side(verdicts.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")))
     return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")

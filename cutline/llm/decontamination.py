@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cutline.llm.corpus import keep_marked, text_of
 from cutline.llm.postings import PositionalIndex, words
-from cutline.llm.staging import attach, folder_or_scratch, settle
+from cutline.llm.staging import attach, folder_or_scratch, settle_narrow
 
 WINDOW_WORDS = 10
 
@@ -14,7 +14,7 @@ def _windows(benchmark: DataFrame, size: int) -> DataFrame:
     """One query for each distinct window, with the items that have it."""
     items = benchmark.select("item_id", words(text_of()).alias("words")).where(F.size("words") > 0)
     first = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))).alias("first")
-    return settle(
+    return settle_narrow(
         items.select("*", first)
         .groupBy(F.slice("words", "first", size).alias("words"))
         .agg(F.collect_set(F.col("item_id").cast("string")).alias("item_ids"))
@@ -52,7 +52,7 @@ def find_overlap(
     Document ids follow `corpus.one_per_id`. The index is kept, as `postings`, only if `index_dir` is given.
     """
     with folder_or_scratch(docs.sparkSession, index_dir) as folder:
-        return settle(overlap_in_index(PositionalIndex.build(docs, f"{folder}/postings"), benchmark, window_words))
+        return settle_narrow(overlap_in_index(PositionalIndex.build(docs, f"{folder}/postings"), benchmark, window_words))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:

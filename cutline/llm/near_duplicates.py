@@ -26,7 +26,7 @@ from cutline.llm.batches import groups_of
 from cutline.llm.components import LINKS, connected_components, smallest_linked
 from cutline.llm.corpus import keep_marked, texts_by_id
 from cutline.llm.shingles import PROFILES, SIGNATURE_TOKENS, overlaps, profiles, shingle_sets
-from cutline.llm.staging import attach, join_side, one_wave, settle
+from cutline.llm.staging import attach, join_side, settle, settle_narrow
 
 # Nodes are first looked at after this many tokens, and then after every stride; each look costs a shuffle.
 _TRUNK, _STRIDE, _BRANCHINGS = 4, 3, 3
@@ -153,7 +153,7 @@ def _compare_sets(batches: Iterable[pa.RecordBatch], similarity: Similarity) ->
 
 def _pivot_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document beside the pivot that it meets in most trees, if that is often enough to suggest a link."""
-    followers = settle(
+    followers = settle_narrow(
         members.where(F.col("doc_id") != F.col("pivot"))
         .repartition("doc_id")
         .groupBy("doc_id", "weight", "pivot")
@@ -182,12 +182,13 @@ def _leaves(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
                 (F.sum("weight") - F.max("weight")).alias("rim"),
             )
         )
-        mixed = settle(attach(members, nodes.where("rim > 0"), "node", "doc_id"))
+        mixed = settle_narrow(attach(members, nodes.where("rim > 0"), "node", "doc_id"))
         large = mixed.where(F.col("rim") > similarity.leaf_size).select(*_MEMBER, "class")
-        if not rounds_left or not one_wave(large).count():
+        if not rounds_left or not large.count():
             break
         leaves.append(mixed.where(F.col("rim") <= similarity.leaf_size))
-        members = settle(_descend(large.join(sets.select("doc_id", "signature"), "doc_id"), similarity.fanout, _STRIDE))
+        signed = large.join(sets.select("doc_id", "signature"), "doc_id")
+        members = settle_narrow(_descend(signed, similarity.fanout, _STRIDE))
     return stack([*leaves, mixed]).withColumn("in_bulk", F.col("class") == F.col("bulk_class"))
 
 
@@ -202,7 +203,7 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     roots = sets.withColumns({"node": F.lit(similarity.seed).cast("long"), "weight": weight})
     trunks = _descend(roots, similarity.n_trees, _TRUNK).select(*_MEMBER)
     pivots = trunks.groupBy("node").agg(F.when(F.count("*") > 1, F.min("doc_id")).alias("pivot")).dropna()
-    members = settle(attach(trunks, pivots, "node", "doc_id"))
+    members = settle_narrow(attach(trunks, pivots, "node", "doc_id"))
     to_pivots = confirmed(_pivot_tiles(members, similarity))
 
     parents = join_side(to_pivots.groupBy("doc_id").agg(F.min("parent").alias("parent")))
@@ -226,7 +227,8 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     once. Ids follow `corpus.one_per_id`.
     """
     texts = texts_by_id(docs)
-    profiled = settle(texts.mapInArrow(partial(profiles, size=similarity.shingle_words, seed=similarity.seed), PROFILES))
+    profile = partial(profiles, size=similarity.shingle_words, seed=similarity.seed)
+    profiled = settle(texts.mapInArrow(profile, PROFILES))
     first_id = F.when(F.count("*") > 1, F.min("doc_id")).alias("set_id")
     repeated = profiled.where("n_shingles > 0").groupBy("digest").agg(first_id).dropna()
     profiled = attach(profiled, repeated, "digest", "doc_id", "left")

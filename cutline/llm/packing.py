@@ -85,14 +85,15 @@ def pack(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, n_sizes: int
 
 
 def sequences(packed: DataFrame, pad_id: int, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """From packed pieces with their `ids`: each `sequence_id`, its `input_ids`, and the pieces' `doc_ids` and `lengths`.
+    """From packed pieces with `ids`: each `sequence_id`, its `input_ids`, and the pieces' `doc_ids` and `lengths`.
 
     A sequence is padded to the full length, unless its own length is a power of two.
     """
 
     def padded(parts: list[bytes]) -> np.ndarray:
         ids = np.frombuffer(b"".join(parts), "<i4")
-        return ids if len(ids).bit_count() == 1 else np.pad(ids, (0, sequence_length - len(ids)), constant_values=pad_id)
+        n_pads = 0 if len(ids).bit_count() == 1 else sequence_length - len(ids)
+        return np.pad(ids, (0, n_pads), constant_values=pad_id)
 
     def join_parts(rows: pa.Array) -> pa.Array:
         return pa.array([padded(parts) for parts in rows.to_pylist()], pa.list_(pa.int32()))

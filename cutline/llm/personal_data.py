@@ -56,6 +56,10 @@ def _is_card(match: Column) -> Column:
     return let(_digits(match), lambda digits: F.length(digits).between(13, 19) & passes_luhn(digits))
 
 
+def _is_phone(match: Column) -> Column:
+    return F.length(_digits(match)).between(9, 15)
+
+
 def _is_iban(match: Column) -> Column:
     return let(F.translate(match, " ", ""), lambda account: F.length(account).between(15, 34) & passes_mod97(account))
 
@@ -81,9 +85,7 @@ CORE_RECOGNIZERS = (
     Recognizer(
         "card", r"[0-9](?:[ -]?[0-9]){12,}+", _is_card, 0.7, ("amex", "card", "credit", "debit", "mastercard", "visa")
     ),
-    Recognizer(
-        "phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda match: F.length(_digits(match)).between(9, 15), 0.6, _PHONE_WORDS, "+"
-    ),
+    Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, 0.6, _PHONE_WORDS, "+"),
 )
 # The last two are ordinary numbers unless a word nearby says otherwise.
 FURTHER_RECOGNIZERS = (

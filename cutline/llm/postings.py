@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cutline.llm.corpus import texts_by_id
-from cutline.llm.staging import attach, join_side, settle
+from cutline.llm.staging import attach, join_side, settle_narrow
 
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 # No word is empty, so this term can mark the end of each document.
@@ -76,16 +76,16 @@ class PositionalIndex:
         frequencies = self._lists(terms).groupBy("term").count()
         rarest_first = Window.partitionBy("query_id").orderBy(F.asc_nulls_first("count"), "term", "offset")
         counted = attach(terms.distinct(), frequencies, "term", "query_id", "left")
-        ranked = settle(counted.withColumn("rarity", F.row_number().over(rarest_first)).drop("count"))
+        ranked = settle_narrow(counted.withColumn("rarity", F.row_number().over(rarest_first)).drop("count"))
 
         rarest = ranked.where((F.col("rarity") == 1) & (F.col("term") != _END))
         proposed = slackened(attach(self.postings, rarest, "term", "doc_id"))
         start = (F.col("position") - F.col("offset")).alias("start")
-        matches = settle(proposed.select("query_id", "doc_id", start).where(F.col("start") >= 0))
+        matches = settle_narrow(proposed.select("query_id", "doc_id", start).where(F.col("start") >= 0))
         for step in (ranked.where("rarity = 2"), ranked.where("rarity > 2")):
             lists = slackened(self._lists(step, matches)).withColumn("is_there", F.lit(True))
             probes = attach(matches, step, "query_id", "doc_id", "left")
-            matches = settle(
+            matches = settle_narrow(
                 probes.withColumn("position", F.col("start") + F.col("offset"))
                 .join(lists, ["doc_id", "position", "term"], "left")
                 .groupBy(*_MATCH)

@@ -30,9 +30,14 @@ def settle(rows: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def one_wave(stored: DataFrame) -> DataFrame:
-    """Stored rows in one task per core, for reading that costs less than starting a task per partition would."""
-    return stored.coalesce(stored.sparkSession.sparkContext.defaultParallelism)
+def one_wave(rows: DataFrame) -> DataFrame:
+    """Narrow rows in one task per core. Shuffle partitions are sized for texts, and would be mostly overhead."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def settle_narrow(rows: DataFrame) -> DataFrame:
+    """`settle` for ids, keys and counts, in one file per core."""
+    return settle(one_wave(rows))
 
 
 def are_few(stored: DataFrame) -> bool:
@@ -42,8 +47,8 @@ def are_few(stored: DataFrame) -> bool:
 
 def join_side(rows: DataFrame) -> DataFrame:
     """Stores narrow rows for a join on keys that are not hot; they are broadcast only if they prove to be few."""
-    stored = settle(rows)
-    return F.broadcast(one_wave(stored)) if are_few(stored) else stored
+    stored = settle_narrow(rows)
+    return F.broadcast(stored) if are_few(stored) else stored
 
 
 def attach(rows: DataFrame, facts: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
@@ -52,9 +57,9 @@ def attach(rows: DataFrame, facts: DataFrame, key: str, spread_by: str, how: str
     Few facts are broadcast. Otherwise the rows of a key are salted by their `spread_by` column, and each fact goes
     to just the salts that its key has.
     """
-    stored = settle(facts)
+    stored = settle_narrow(facts)
     if are_few(stored):
-        return rows.join(F.broadcast(one_wave(stored)), key, how)
+        return rows.join(F.broadcast(stored), key, how)
     salt = unused_name(rows, "salt")
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(task_count(rows.sparkSession))))
     salted_facts = salted.select(key, salt).distinct().join(stored, key)

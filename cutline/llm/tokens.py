@@ -20,7 +20,7 @@ _VOCABULARY_BYTES, _BATCH_BYTES = 2**25, 2**21
 _WORDS_PER_CALL, _TEXTS_PER_CALL = 50, 1000
 # Latin letters, which need no normalizing but for their case, and the signs that often follow a word.
 _PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<signs>[!-&(-/:;?]*)$"
-_PROBE = " It's\tÉté,  ÞORN!!\n(naïve) 12 straße. " + " ".join(f"a{chr(code)} {chr(code)}a" for code in range(33, 256))
+_PROBE = " It's\tÉté,  ÞORN!!\n(naïve) 12 straße. " + " ".join(f"a{c} {c}a" for c in map(chr, range(33, 256)))
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
@@ -99,7 +99,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str | Path, end_id: int) -> DataFr
                 bounds = lists.offsets.to_numpy()
                 ids = np.insert(lists.values.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False)
                 offsets = ((bounds + np.arange(len(bounds))) * ID_BYTES).astype(np.int32)
-                buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
-                yield pa.record_batch({"doc_id": doc_ids, "ids": pa.Array.from_buffers(pa.binary(), len(lists), buffers)})
+                rows = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+                yield pa.record_batch({"doc_id": doc_ids, "ids": rows})
 
     return texts_by_id(docs).mapInArrow(encode, "doc_id long, ids binary")

@@ -32,7 +32,9 @@ def _parsed(rows: DataFrame, *carried: Column | str) -> DataFrame:
     """The URL and its parts. The suffixes are the host's last one and two labels, and the site's first folder."""
     url = text_of("url")
     host, path, query = (F.regexp_extract(url, _AFTER_SCHEME, group) for group in (1, 2, 3))
-    parts = rows.select(*carried, url.alias("url"), lower_ascii(host).alias("host"), path.alias("path"), query.alias("query"))
+    parts = rows.select(
+        *carried, url.alias("url"), lower_ascii(host).alias("host"), path.alias("path"), query.alias("query")
+    )
     site = F.substring_index("host", ".", -2)
     section = F.concat(site, F.substring_index("path", "/", 2))
     return parts.withColumns({"top_level": F.substring_index("host", ".", -1), "site": site, "section": section})
@@ -80,7 +82,7 @@ class UrlClassifier:
     """
 
     def __init__(
-        self, labelled: DataFrame, n_trees: int = 20, max_depth: int = 4, max_examples: int = MAX_EXAMPLES, seed: int = 0
+        self, labelled: DataFrame, n_trees: int = 20, depth: int = 4, max_examples: int = MAX_EXAMPLES, seed: int = 0
     ):
         labelled = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna(subset="label")
         examples = settle(_parsed(labelled.distinct(), "label"))
@@ -98,7 +100,7 @@ class UrlClassifier:
             sample = self._with_features(sample_at_most(examples, "url", max_examples, seed))
             sample = for_training(sample, min(n_examples, max_examples), ["url", "label"])
             training = settle(sample.select("features", F.col("label").alias("label", metadata=_TWO_CLASSES)))
-            self._model = GBTClassifier(maxIter=n_trees, maxDepth=max_depth, stepSize=0.2, seed=seed).fit(training)
+            self._model = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.2, seed=seed).fit(training)
 
     def _with_features(self, parsed: DataFrame) -> DataFrame:
         features = list(_lexical_features().values())
@@ -146,4 +148,5 @@ def judge_urls(
     if classifier is None:
         classifier = UrlClassifier(_parsed(pages).select("url", (ruling["verdict"] == "block").alias("blocked")))
     learned = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
-    return classifier.score(pages).withColumns({"rule": ruling["rule"], "verdict": F.coalesce(ruling["verdict"], learned)})
+    verdict = F.coalesce(ruling["verdict"], learned)
+    return classifier.score(pages).withColumns({"rule": ruling["rule"], "verdict": verdict})

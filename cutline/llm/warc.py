@@ -47,7 +47,7 @@ def _member(headers: Mapping[str, str], block: bytes) -> bytes:
     return gzip.compress(b"".join(["\r\n".join(lines).encode(), _BLANK_LINE, block, _BLANK_LINE]), 1, mtime=0)
 
 
-def _capture(page_id: int, url: str | None, date: str, payload: bytes, digest: str, original: int | None) -> bytes:
+def _capture(page_id: int, url: str, date: str, payload: bytes, digest: str, original: int | None) -> bytes:
     """A response, or a revisit of the original, which keeps the HTTP headers alone."""
     headers = {
         "WARC-Type": "response" if original is None else "revisit",
@@ -92,9 +92,10 @@ def write_archives(
     `corpus.one_per_id`. A folder that has a manifest already is refused.
     """
     spark, folder = pages.sparkSession, str(folder).rstrip("/")
-    captured = F.coalesce(F.col(time_column).cast("timestamp") if time_column else F.lit(None), F.timestamp_seconds(F.lit(0)))
+    epoch = F.timestamp_seconds(F.lit(0))
+    captured = F.coalesce(F.col(time_column).cast("timestamp"), epoch) if time_column else epoch
     date = F.date_format(F.to_utc_timestamp(captured, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date")
-    pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), date, text_of("html").alias("html"))
+    pages = pages.select(F.col("page_id").cast("long"), date, *(text_of(name).alias(name) for name in ("url", "html")))
     pages = one_per_id(pages, "page_id", "html").withColumn("digest", F.sha2("html", 256))
     repeated = (
         pages.where(F.octet_length("html") >= min_revisit_bytes)

@@ -18,7 +18,7 @@ CLASHING = (
     "probability row rule salt secrets size start term url_key verdict weight words"
 ).split()
 # A row twice, two texts under one id, and a row without an id.
-UNSOUND_IDS = [(900, "twice the same"), (900, "twice the same"), (901, "a draft"), (901, "the last word"), (None, "stray")]
+UNSOUND_IDS = [(900, "same again"), (900, "same again"), (901, "a draft"), (901, "the last word"), (None, "stray")]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

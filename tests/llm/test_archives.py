@@ -50,7 +50,7 @@ def test_url_keys_bring_spellings_of_one_url_together(spark):
 def test_histories_are_in_global_order_also_for_a_url_that_spans_ranges(spark):
     draws = random.Random(0)
     hosts = ["a", "b", "y", "z", *["hot"] * 20]
-    rows = [(f"http://{draws.choice(hosts)}.test/", f"20{draws.randint(10, 30)}-01-01T00:00:00Z", n) for n in range(600)]
+    rows = [(f"http://{draws.choice(hosts)}.test/", f"202{draws.randrange(9)}-01-01T00:00:00Z", n) for n in range(600)]
     rows += [rows[0], (None, None, None), ("http://a.test/", None, 1)]
     captures = with_clashing_columns(small_table(spark, rows, "url string, date string, n long")).repartition(7)
     index = records(capture_histories(captures, fan_in=2, memory_bytes=1000))

@@ -8,7 +8,7 @@ from tests.llm.corpora import UNSOUND_IDS, by_id, by_statement, documents, prose
 from tests.support import assert_same_rows, grouped
 
 LONG = prose(0, 100_000)
-TEXTS = [*(prose(seed % 150, 5) for seed in range(200)), *["hot"] * 150, "Hot", "hot ", None, "", LONG, LONG, LONG + "!"]
+TEXTS = [*(prose(n % 150, 5) for n in range(200)), *["hot"] * 150, "Hot", "hot ", None, "", LONG, LONG, LONG + "!"]
 ROWS = [*enumerate(TEXTS), *UNSOUND_IDS]
 
 

@@ -113,5 +113,6 @@ def test_lexical_features_of_a_worked_example(spark):
 def test_the_url_query_judges_every_page_and_its_trees_learn_the_rules(spark, medium_data):
     found = keyed(queries.url_verdicts(spark, medium_data), "page_id")
     assert sorted(found) == sorted(page_id for (page_id,) in stored_rows(medium_data, "pages", "page_id"))
-    agreeing = [(row["block_probability"] > 0.5) == (row["verdict"] == "block") for row in found.values() if row["rule"]]
+    ruled = [row for row in found.values() if row["rule"]]
+    agreeing = [(row["block_probability"] > 0.5) == (row["verdict"] == "block") for row in ruled]
     assert sum(agreeing) > 0.9 * len(agreeing)

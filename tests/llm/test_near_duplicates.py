@@ -37,7 +37,8 @@ def edited(text, n_edits, seed):
 
 def test_awkward_documents_equal_brute_force(spark, without_broadcasts):
     long, numbered = prose(0, 40_000), [f"w{number}" for number in range(200)]
-    texts = [long, edited(long, 300, 1), edited(long, 3000, 2), None, "", " \t\n", " ", "One two", "one\x0bTWO", "É", "é"]
+    texts = [long, edited(long, 300, 1), edited(long, 3000, 2), None, "", " \t\n", " "]
+    texts += ["One two", "one\x0bTWO", "É", "é"]
     # A tie with the threshold, a pair just below it, and a chain whose ends share nothing.
     texts += ["a b c d e f g h", "a b c d e f g h i", "k l m n o p q", "k l m n o p q r"]
     texts += [" ".join(numbered[first : first + 60]) for first in range(0, 140, 5)]

@@ -75,7 +75,7 @@ def test_awkward_documents_equal_brute_force(spark, without_broadcasts):
 
 def test_crowded_passages_and_spilling_queues_change_nothing(spark):
     draws, passage = random.Random(0), prose(1, 12)
-    texts = [f"{prose(seed // 2, 3)} {passage} {'=' * draws.randint(0, 50)} {prose(seed // 3, 3)}" for seed in range(300)]
+    texts = [f"{prose(n // 2, 3)} {passage} {'=' * draws.randint(0, 50)} {prose(n // 3, 3)}" for n in range(300)]
     texts += ["".join(draws.choices("ab", [5, 1], k=200)) for _ in range(40)] + [passage] * 50
     rows = list(zip(draws.sample(range(-500, 500), len(texts)), texts))
     assert_like_brute_force(spark, rows, 20, crowd=4, shard_bytes=3000, memory_bytes=2000)

@@ -59,7 +59,8 @@ def jumbles(fragments):
 
 
 def test_generic_secrets_equal_a_plain_search_of_the_whole_text(spark):
-    fragments = ["Token", "secre", "token=", "API_key: ", "passwd' = '", "ſecret=", "toKen=", " ", "=", "😀", "é", "\n"]
+    fragments = ["Token", "secre", "token=", "API_key: ", "passwd' = '", "ſecret=", "toKen="]
+    fragments += [" ", "=", "😀", "é", "\n"]
     fragments += ["AKIA", "akia", "ABCDEF123456", "0123456789abcdef", "0123456789abcdef" * 2, "x", "short"]
     texts = [*jumbles(fragments), None, "", "word " * 200_000 + "password=lastofall", "f" * 50_000]
     rows = [*enumerate(texts, 1000), *UNSOUND_IDS]
@@ -90,8 +91,8 @@ def test_tokens_count_only_with_the_right_checksum(spark):
 
 
 def test_core_personal_data_equals_a_plain_search_of_the_whole_text(spark):
-    fragments = ["ann", "@", "@mail.example", ".", "_", "+", "-", " ", "😀", "(", ")", "1", "25", "256", "000", " order "]
-    fragments += ["10.0.", "1.2.3.4", "4111 1111 1111 1111", "4222222222222", "+1 (555) 010", "\n"]
+    fragments = ["ann", "@", "@mail.example", ".", "_", "+", "-", " ", "😀", "(", ")", "1", "25", "256", "000"]
+    fragments += [" order ", "10.0.", "1.2.3.4", "4111 1111 1111 1111", "4222222222222", "+1 (555) 010", "\n"]
     texts = [*jumbles(fragments), None, "", "1 " * 100_000, "a@b" + ".c" * 50_000, "é x@y.example, " * 700]
     rows = [*enumerate(texts, 1000), *UNSOUND_IDS]
     docs = documents(spark, rows)
@@ -128,7 +129,8 @@ def test_empty_tables_have_no_findings(spark):
 
 def test_the_reports_count_and_digest_the_spans(spark, medium_data):
     texts = dict(stored_rows(medium_data, "documents", "doc_id", "text"))
-    for query, kinds, ordered in ((queries.secret_scan, SECRETS, by_start), (queries.personal_data_scan, PERSONAL, list)):
+    scans = [(queries.secret_scan, SECRETS, by_start), (queries.personal_data_scan, PERSONAL, list)]
+    for query, kinds, ordered in scans:
         report = keyed(query(spark, medium_data), "doc_id")
         assert report.keys() == texts.keys()
         for doc_id, row in report.items():
