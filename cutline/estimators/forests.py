@@ -1,26 +1,30 @@
 """Random forests from MLlib: held-out predictions by fold, and a fit on all rows for its importances."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.ml import Estimator
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutline.estimators.folds import MAX_FOLDS, for_training, level
+from cutline.estimators.folds import for_training, level
+from cutline.estimators.sums import indicators
 from cutline.execution import collect_levels, materialize, run_together, small_table, stack
 from cutline.functions.numeric import clip, or_zero
 
-# A split must remove this fraction of the target's variance: weaker ones fit noise, and MLlib pays for every node.
-# If that leaves most trees without any split, the next fraction is tried.
-MIN_GAINS = (0.01, 0.001, 0.0)
+# MLlib holds a growing forest in one process and ships it with every pass. The trees are independent, so a large
+# forest is grown in groves of at most this many nodes, whose predictions are averaged.
+GROVE_NODES = 500_000
+_FITS_AT_ONCE = 6
+_HISTOGRAM_MEGABYTES = 64
+_LEVELS_PER_CHECKPOINT = 8
 _BINS = 32
-_FEWEST_TO_RESAMPLE = 20
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -38,7 +42,7 @@ class Forest:
 
     @property
     def columns(self) -> list[str]:
-        return [*(f"{name}_input" for name in self.numeric), *(f"{name}_index" for name in self.categories)]
+        return [*self.numeric, *self.categories]
 
 
 @dataclass(frozen=True)
@@ -50,83 +54,63 @@ class ForestResults:
     importances: DataFrame
 
 
-# While PySpark looks for a new model's parameters, it also evaluates `trees` and builds a Python object for every
-# tree. That takes seconds per forest and holds up the other threads, so these models go without the attribute.
-class _Regressor(RandomForestRegressor):
-    class Model(RandomForestRegressionModel):
-        trees = None
-
-    def _create_model(self, java_model) -> Model:
-        return self.Model(java_model)
-
-
-class _Classifier(RandomForestClassifier):
-    class Model(RandomForestClassificationModel):
-        trees = None
-
-    def _create_model(self, java_model) -> Model:
-        return self.Model(java_model)
-
-
 class _Trainer:
-    """Rows that are encoded and stored once for all forests and folds."""
+    """Rows that are stored once for all forests and folds. A category enters as one indicator per value."""
 
     def __init__(self, rows: DataFrame, key: Sequence[str], forests: Sequence[Forest], seed: int):
         self.key, self.seed = key, seed
-        numbers = {f"{name}_input": or_zero(F.col(name)).cast("double") for one in forests for name in one.numeric}
         categories = sorted({name for one in forests for name in one.categories})
-        levels = {f"{name}_level": level(name) for name in categories}
-        stored = materialize(rows.withColumns(numbers | levels))
-        indexer = StringIndexer(
-            inputCols=list(levels), outputCols=[f"{name}_index" for name in categories], stringOrderType="alphabetAsc"
-        ).fit(stored)
-        self.rows = indexer.transform(stored)
-        self.folds = collect_levels(stored, "fold", MAX_FOLDS)
-        self.bins = max(_BINS, *map(len, indexer.labelsArray))
-
-    def _estimator(self, forest: Forest, n_rows: int, min_gain: float) -> Estimator:
-        return (_Classifier if forest.is_classifier else _Regressor)(
-            numTrees=forest.n_trees,
+        self.rows = materialize(rows.withColumns({f"{name}_level": level(name) for name in categories}))
+        self.levels = {name: collect_levels(self.rows, f"{name}_level") for name in categories}
+        self.folds = collect_levels(self.rows, "fold")
+
+    def _estimator(self, forest: Forest, trees: np.ndarray) -> Estimator:
+        return (RandomForestClassifier if forest.is_classifier else RandomForestRegressor)(
+            numTrees=len(trees),
             maxDepth=forest.max_depth,
             minInstancesPerNode=forest.min_leaf,
-            minInfoGain=min_gain,
             featureSubsetStrategy="sqrt" if forest.is_classifier else "all",
-            maxBins=self.bins,
-            # From very few rows, some trees would draw none at all.
-            bootstrap=n_rows >= _FEWEST_TO_RESAMPLE,
-            weightCol="weight",
+            maxBins=_BINS,
+            maxMemoryInMB=_HISTOGRAM_MEGABYTES,
             cacheNodeIds=True,
-            checkpointInterval=-1,
-            seed=self.seed,
+            checkpointInterval=_LEVELS_PER_CHECKPOINT,
+            seed=self.seed + (int(trees[0]) << 32),
         )
 
     def run(self, forest: Forest, fold: int | None) -> tuple[DataFrame, list[float]]:
-        """Predicts one fold from the others, or all rows from all rows, which also gives the inputs' importances.
-
-        Training rows with equal inputs become one weighted row, which leaves the gain of every split as it was.
-        """
-        examples = self.rows.withColumn("actual", F.col(forest.target).cast("double")).dropna(subset="actual")
+        """Votes on one fold from the others, or on all rows from all rows, which also gives the importances."""
+        actual = F.col(forest.target).cast("double")
+        label = F.round(actual, 12).alias("label", metadata=_TWO_CLASSES if forest.is_classifier else {})
+        numbers = F.array(*(or_zero(F.col(name)).cast("double") for name in forest.numeric))
+        inputs = F.concat(numbers, *(indicators(f"{name}_level", self.levels[name]) for name in forest.categories))
+        encoded = [actual.alias("actual"), label, array_to_vector(inputs).alias("features")]
+        examples = self.rows.select(*self.key, "fold", *encoded).dropna(subset="actual")
         training = examples if fold is None else examples.where(F.col("fold") != fold)
         test = examples if fold is None else examples.where(F.col("fold") == fold)
-        labelled = [F.lit(forest.target).alias("target_name"), *self.key, "fold", "actual"]
 
-        alike = [*forest.columns, *(["actual"] if forest.is_classifier else [])]
-        label = F.round(F.avg("actual"), 12).alias("label", metadata=_TWO_CLASSES if forest.is_classifier else {})
-        extremes = [F.min("actual").alias("low"), F.max("actual").alias("high")]
-        merged = materialize(training.groupBy(*alike).agg(label, F.count("*").alias("weight"), *extremes))
-        n_rows, variance, low, high = merged.agg(F.count("*"), F.var_pop("label"), F.min("low"), F.max("high")).first()
+        extent = [F.count("*"), F.count_distinct(F.xxhash64("features")), F.min("actual"), F.max("actual")]
+        n_rows, n_distinct, low, high = training.agg(*extent).first()
+        limits = [F.lit(low).cast("double").alias("low"), F.lit(high).cast("double").alias("high")]
+        row = [F.lit(forest.target).alias("target_name"), *self.key, "fold", "actual", *limits]
         if not n_rows:
-            return test.select(*labelled, F.lit(None).cast("double").alias("predicted")), []
-
-        assemble = VectorAssembler(inputCols=forest.columns, outputCol="features").transform
-        vectors = assemble(for_training(merged, n_rows, alike))
-        for fraction in MIN_GAINS:
-            model = self._estimator(forest, n_rows, fraction * variance).fit(vectors)
-            if model.totalNumNodes > 2 * forest.n_trees or low == high:
-                break
+            return test.select(*row, F.lit(None).cast("double").alias("vote")), []
+
+        widths = [len(self.levels[name]) if name in forest.categories else 1 for name in forest.columns]
+        vectors, votes, importances = for_training(training, n_rows, self.key), [], np.zeros(len(forest.columns))
         predicted = vector_to_array(F.col("probability"))[1] if forest.is_classifier else F.col("prediction")
-        predictions = model.transform(assemble(test)).select(*labelled, clip(predicted, low, high).alias("predicted"))
-        return materialize(predictions), model.featureImportances.toArray().tolist() if fold is None else []
+        trees_per_grove = max(1, GROVE_NODES // (2 * min(2**forest.max_depth, n_distinct)))
+        for trees in np.array_split(np.arange(forest.n_trees), math.ceil(forest.n_trees / trees_per_grove)):
+            grove, weight = self._estimator(forest, trees).fit(vectors), len(trees) / forest.n_trees
+            votes.append(materialize(grove.transform(test).select(*row, (weight * predicted).alias("vote"))))
+            if fold is None:
+                importances += weight * np.add.reduceat(grove.featureImportances.toArray(), np.cumsum(widths) - widths)
+        return stack(votes), (importances / (importances.sum() or 1)).tolist()
+
+
+def _tally(votes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The sum of the groves' weighted votes, within the range of the targets that they were trained on."""
+    predicted = clip(F.sum("vote"), F.min("low"), F.max("high")).alias("predicted")
+    return votes.groupBy("target_name", *key, "fold", "actual").agg(predicted)
 
 
 def train_forests(
@@ -137,17 +121,17 @@ def train_forests(
     folds = [None, *(trainer.folds if cross_validate else [])]
     # The forests with the most inputs take longest, so they start first.
     runs = [(forest, fold) for forest in sorted(forests, key=lambda one: -len(one.columns)) for fold in folds]
-    outcomes = run_together(spark, [partial(trainer.run, *run) for run in runs])
+    outcomes = run_together(spark, [partial(trainer.run, *run) for run in runs], _FITS_AT_ONCE)
 
     held_out, in_sample, importances = [], [], []
     for (forest, fold), (predictions, weights) in zip(runs, outcomes, strict=True):
         if fold is None:
             in_sample.append(predictions)
-            importances += [(forest.target, *pair) for pair in zip([*forest.numeric, *forest.categories], weights)]
+            importances += [(forest.target, *pair) for pair in zip(forest.columns, weights)]
         else:
             held_out.append(predictions)
     return ForestResults(
-        stack(held_out or [in_sample[0].limit(0)]),
-        stack(in_sample),
+        _tally(stack(held_out or [in_sample[0].limit(0)]), key),
+        _tally(stack(in_sample), key),
         small_table(spark, importances, "target_name string, feature string, importance double"),
     )

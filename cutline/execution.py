@@ -89,9 +89,11 @@ def widen(table: DataFrame, *keys: str) -> DataFrame:
     return spread(table, *keys) if has_few_files else table
 
 
-def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together[T](
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = _ACTIONS_AT_ONCE
+) -> list[T]:
     """Runs independent Spark actions side by side, so that the tail of one does not leave the cluster idle."""
-    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [task.result() for task in running]
 
@@ -108,12 +110,9 @@ def collect_at_most(rows: DataFrame, limit: int) -> list[Row] | None:
     return found if len(found) <= limit else None
 
 
-def collect_levels(rows: DataFrame, column: str, limit: int) -> list:
-    """The sorted distinct values of a column that sets the size of a model; too many of them are an error."""
-    found = collect_at_most(rows.select(column).dropna().distinct(), limit)
-    if found is None:
-        raise ValueError(f"{column} has more than {limit} distinct values, too many for this model")
-    return sorted(row[0] for row in found)
+def collect_levels(rows: DataFrame, column: str) -> list:
+    """The sorted distinct values of a column for each of which a model, or a term of one, is fitted."""
+    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -17,7 +17,7 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
-def clip(value: Column, low: float = 0.0, high: float = 1.0) -> Column:
+def clip(value: Column, low: Column | float = 0.0, high: Column | float = 1.0) -> Column:
     """The nearest value within the bounds; null for null, NaN and infinities."""
     return F.when(is_finite(value), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
 

@@ -76,13 +76,22 @@ def test_ridge_equals_a_dense_fit_per_fold(spark):
     )
 
 
-@pytest.mark.parametrize(("joint_coefficients", "tolerance"), [(1000, 1e-7), (0, 1e-3)])
-def test_logistic_equals_a_dense_fit_per_fold(spark, joint_coefficients, tolerance):
+@pytest.mark.parametrize("many", ["industry", "fold"])
+def test_ridge_takes_six_hundred_industries_or_folds(spark, many):
+    rows = examples(1200).assign(fold=lambda rows: (rows.id % 13).astype("int32"))
+    rows[many] = (rows.id % 600).astype(str if many == "industry" else "int32")
+    predicted = column(cross_validate_ridge(frame(spark, rows), ["id"], ["signal"]), "predicted")
+    expected = fold_by_fold(rows, "actual", ["signal"], ["industry", "pro_name"], dense_ridge)
+    np.testing.assert_allclose(predicted, expected, atol=1e-9)
+
+
+@pytest.mark.parametrize("joint_coefficients", [1000, 0])
+def test_logistic_equals_a_dense_fit_per_fold(spark, joint_coefficients):
     rows, numeric = examples(), ["signal", "noise", "constant"]
     rows.loc[10:40, "pro_name"] = None
     fitted = cross_validate_logistic(frame(spark, rows), ["id"], numeric, "pro_name", joint_coefficients)
     expected = fold_by_fold(rows, "label", numeric, ["pro_name"], dense_logistic)
-    np.testing.assert_allclose(column(fitted, "probability"), expected, atol=tolerance)
+    np.testing.assert_allclose(column(fitted, "probability"), expected, atol=1e-7)
 
 
 def test_a_fold_without_usable_training_rows_gets_no_prediction(spark):
@@ -153,10 +162,7 @@ def test_logistic_job_writes_exact_predictions_and_their_metrics(spark, small_da
     )
 
 
-def test_perceptron_ranks_as_well_as_the_judges_and_beats_the_base_rate(spark, medium_data, tmp_path):
-    predictions = models.exit_perceptron_cv(spark, medium_data, tmp_path)
-    rows = with_inputs(predictions, "exit_features", medium_data, ["season", "week", "celebrity_name"], n_folds=5)
-
+def assert_beats_the_baselines(rows: pd.DataFrame) -> None:
     def auc(score: pd.Series) -> float:
         return (score.rank()[rows.label == 1].mean() - (rows.label.sum() + 1) / 2) / (1 - rows.label).sum()
 
@@ -165,6 +171,12 @@ def test_perceptron_ranks_as_well_as_the_judges_and_beats_the_base_rate(spark, m
 
     assert auc(rows.probability) >= auc(rows.judge_rank_norm) - 0.02
     assert log_loss(rows.probability) < log_loss(rows.label.mean())
+
+
+def test_perceptron_ranks_as_well_as_the_judges_and_beats_the_base_rate(spark, medium_data, tmp_path):
+    predictions = models.exit_perceptron_cv(spark, medium_data, tmp_path)
+    rows = with_inputs(predictions, "exit_features", medium_data, ["season", "week", "celebrity_name"], n_folds=5)
+    assert_beats_the_baselines(rows)
     assert len(pq.read_table(tmp_path / "exit_perceptron_cv_folds")) == 5
 
 
