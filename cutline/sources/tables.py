@@ -1,27 +1,71 @@
 """The input tables: `NAME.parquet`, a file or a folder of files, read with its declared schema."""
 
 import re
+from collections.abc import Iterable
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from cutline.sources.schemas import INPUT_SCHEMAS
+from cutline.sources.schemas import INPUT_SCHEMAS, SCORE_COLUMN_PATTERN, SCORE_COLUMNS
+
+_SHEETS = "score_sheets"
+# By default Spark passes over, without a word, any file that is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def sheet_schema(delivered: Iterable[StructField]) -> str:
+    """The declared columns of the score sheets, and those of any further weeks and judges that were delivered."""
+    further = (
+        f"{field.name} {field.dataType.simpleString()}"
+        for field in delivered
+        if re.fullmatch(SCORE_COLUMN_PATTERN, field.name) and field.name not in SCORE_COLUMNS
+    )
+    return ", ".join([INPUT_SCHEMAS[_SHEETS], *further])
+
+
+def _read_sheets(spark: SparkSession, *paths: str) -> DataFrame:
+    try:
+        delivered = spark.read.option("mergeSchema", True).parquet(*paths).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        delivered = []
+    return spark.read.schema(sheet_schema(delivered)).parquet(*paths)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return _read_sheets(spark, path) if name == _SHEETS else spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The table as a stream of its files, those present now and those that land later."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    """The table as a stream of its files, those present now and those that land later, however old they are.
+
+    Score sheets also name their `source_file`, for `with_all_scores`.
+    """
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", _ANY_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder, but a pattern may also match a single file.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    rows = reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return rows.withColumn("source_file", F.col("_metadata.file_path")) if name == _SHEETS else rows
+
+
+def with_all_scores(batch: DataFrame) -> DataFrame:
+    """A streamed batch of sheets with every score column of its files; a stream's own schema is fixed at its start."""
+    files = [_literal(unquote(path)) for (path,) in batch.select("source_file").distinct().collect()]
+    return _read_sheets(batch.sparkSession, *files) if files else batch
+
+
+def _literal(path: str) -> str:
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
 def locate(spark: SparkSession, path: str) -> tuple:
@@ -32,8 +76,7 @@ def locate(spark: SparkSession, path: str) -> tuple:
 
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths within a folder that match a glob pattern."""
-    literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    location, files = locate(spark, f"{literal}/{pattern}")
+    location, files = locate(spark, f"{_literal(folder)}/{pattern}")
     return [match.getPath().toString() for match in files.globStatus(location) or []]
 
 

@@ -1,17 +1,18 @@
 """Upserts into plain Parquet, at a cost that follows the size of the change.
 
-Each write adds a numbered folder holding only the changed keys, and a reader takes each key from the newest folder
-that mentions it. A folder counts once Spark has marked it complete, so an interrupted write is invisible and
-repeating it is harmless.
+Keys are hashed into buckets by their leading column. Each write adds a numbered folder holding only the changed keys,
+bucket by bucket, and a reader takes each key from the newest folder that mentions it. A lookup opens only the buckets
+of its keys, and only a bucket that has gathered many changes is rewritten. A folder counts once Spark has marked it
+complete, so an interrupted write is invisible and repeating it is harmless.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from cutline.execution import cached, collect_at_most, small_table
+from cutline.execution import cached, collect_at_most, small_table, task_count
 from cutline.operators.revisions import revision_of
 from cutline.sources.results import MARK_SUCCESS
 from cutline.sources.tables import find_paths
@@ -21,19 +22,11 @@ _PUSHED_DOWN_KEYS = 200
 _BOOKKEEPING = [StructField("_version", LongType()), StructField("_present", BooleanType())]
 
 
-def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match one of the keys. Few keys also become a filter, which lets Parquet skip most of a file."""
-    leading = keys.columns[0]
-    few = collect_at_most(keys.select(leading).distinct(), _PUSHED_DOWN_KEYS)
-    if few is not None:
-        rows = rows.where(F.col(leading).isin([row[0] for row in few]))
-    return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
-
-
 class UpsertTable:
     """A table whose rows are replaced key by key. Keys are never null; one key may own several rows.
 
-    There is one writer at a time, and its version numbers rise.
+    There is one writer at a time, and its version numbers rise. The first write fixes the number of buckets, by
+    default one per task of the cluster.
     """
 
     def __init__(
@@ -43,69 +36,111 @@ class UpsertTable:
         schema: StructType,
         key: Sequence[str],
         changes_per_snapshot: int = CHANGES_PER_SNAPSHOT,
+        n_buckets: int | None = None,
     ):
         self.spark, self.path, self.schema, self.key = spark, path, schema, list(key)
         self.changes_per_snapshot = changes_per_snapshot
-
-    def _folders(self, before: int | None = None) -> dict[int, str]:
-        """The complete folders by version, from the last snapshot on."""
-        folders = {}
-        for marker in sorted(find_paths(self.spark, self.path, "*-{changes,snapshot}/_SUCCESS")):
+        written = (int(folder.rpartition("-")[2]) for _, _, folder in self._folders())
+        self.n_buckets = next(written, n_buckets or task_count(spark))
+        self._listings: dict[tuple[int, str], list[str]] = {}
+
+    def _folders(self) -> list[tuple[int, str, str]]:
+        """The version, kind and path of each complete folder, in the order in which they were written."""
+        folders = []
+        for marker in sorted(find_paths(self.spark, self.path, "*-*/_SUCCESS")):
             folder = marker.removesuffix("/_SUCCESS")
-            version, kind = folder.rpartition("/")[2].split("-")
-            if before is None or int(version) < before:
-                folders = {**({} if kind == "snapshot" else folders), int(version): folder}
+            version, kind, *n_buckets = folder.rpartition("/")[2].split("-")
+            if not n_buckets:
+                raise ValueError(f"{self.path} was written without buckets; start again in a new folder")
+            folders.append((int(version), kind, folder))
         return folders
 
-    def next_version(self) -> int:
-        return max(self._folders(), default=-1) + 1
+    def _buckets(self, before: int | None = None) -> dict[int, list[str]]:
+        """Per bucket its folders, from its last snapshot on."""
+        buckets = {}
+        for version, kind, folder in self._folders():
+            if before is None or version < before:
+                if (version, kind) not in self._listings:
+                    self._listings[version, kind] = find_paths(self.spark, folder, "key_bucket=*")
+                for part in self._listings[version, kind]:
+                    bucket = int(part.rpartition("=")[2])
+                    buckets[bucket] = [*([] if kind == "snapshot" else buckets.get(bucket, [])), part]
+        return buckets
+
+    def _bucket(self) -> Column:
+        leading = F.col(self.key[0]).cast(self.schema[self.key[0]].dataType)
+        return F.pmod(F.xxhash64(leading), F.lit(self.n_buckets)).alias("key_bucket")
 
-    def _scan(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING])).parquet(*folders)
+    def next_version(self) -> int:
+        return max((version for version, _, _ in self._folders()), default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before a version."""
-        folders = list(self._folders(before).values())
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        stored = StructType([*self.schema, *_BOOKKEEPING])
         if not folders:
-            return small_table(self.spark, [], self.schema.simpleString())
-        rows = self._scan(folders[0])
-        if folders[1:]:
-            changes = self._scan(*folders[1:])
+            return small_table(self.spark, [], stored.simpleString())
+        return self.spark.read.schema(stored).option("recursiveFileLookup", True).parquet(*folders)
+
+    def _current(self, buckets: Collection[list[str]]) -> DataFrame:
+        rows = self._scan([folders[0] for folders in buckets])
+        if later := [folder for folders in buckets for folder in folders[1:]]:
+            changes = self._scan(later)
             untouched = rows.join(changes, self.key, "left_anti")
-            if folders[2:]:
+            if any(folders[2:] for folders in buckets):
                 newest = F.max("_version").over(Window.partitionBy(*self.key))
                 changes = changes.withColumn("_present", F.col("_present") & (F.col("_version") == newest))
             rows = untouched.unionByName(changes)
         return rows.where("_present").select(*self.schema.names)
 
-    def _write(self, version: int, kind: str, rows: DataFrame, emptied: DataFrame | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self._buckets().values())
+
+    def matching(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that agree with one of the keys in its columns, which must include the leading one.
+
+        With `before`, the rows are those that were current before that version. Few keys also become a filter, which
+        lets Parquet skip most of a bucket.
+        """
+        leading = keys.select(self.key[0], self._bucket()).distinct()
+        few = collect_at_most(leading, _PUSHED_DOWN_KEYS)
+        touched = {row.key_bucket for row in few or leading.select("key_bucket").distinct().collect()}
+        rows = self._current([folders for bucket, folders in self._buckets(before).items() if bucket in touched])
+        if few is not None:
+            rows = rows.where(F.col(self.key[0]).isin([row[0] for row in few]))
+        return rows.join(keys, keys.columns, "left_semi").select(*self.schema.names)
+
+    def _write(self, version: int, kind: str, rows: DataFrame, emptied: DataFrame | None) -> DataFrame:
         rows = rows.select(*self.schema.names, F.lit(True).alias("_present"))
         if emptied is not None:
             rows = rows.unionByName(emptied.withColumn("_present", F.lit(False)), allowMissingColumns=True)
-        folder = f"{self.path}/{version:012d}-{kind}"
-        stamped = rows.withColumn("_version", F.lit(version).cast("bigint")).sortWithinPartitions(self.key[0])
-        stamped.write.mode("overwrite").options(**MARK_SUCCESS).parquet(folder)
-        return self._scan(folder).where("_present").select(*self.schema.names)
+        folder = f"{self.path}/{version:012d}-{kind}-{self.n_buckets}"
+        stamped = rows.select("*", F.lit(version).cast("bigint").alias("_version"), self._bucket())
+        arranged = stamped.hint("rebalance", "key_bucket").sortWithinPartitions("key_bucket", self.key[0])
+        writer = arranged.write.mode("overwrite").options(partitionOverwriteMode="static", **MARK_SUCCESS)
+        writer.partitionBy("key_bucket").parquet(folder)
+        self._listings.pop((version, kind), None)
+        return self._current([[folder]])
 
     def replace(self, version: int, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Lets the rows take the place of all rows with their keys, and returns them as stored.
 
-        Any of `keys` that none of the rows has is left without rows. Now and then the whole table is written as a
-        snapshot, which bounds the number of folders that a reader opens; older folders are no longer read.
+        Any of `keys` that none of the rows has is left without rows. A bucket with many changes is then written as a
+        snapshot, which bounds the number of folders that a reader opens; its older folders are no longer read.
         """
         stored = self._write(version, "changes", rows, keys)
-        if len(self._folders(version)) >= self.changes_per_snapshot:
-            replaced = stored if keys is None else keys
-            kept = self.read(version).join(replaced, self.key, "left_anti")
-            self._write(version, "snapshot", kept.unionByName(stored))
+        buckets = self._buckets(version + 1)
+        if due := {bucket: folders for bucket, folders in buckets.items() if len(folders) > self.changes_per_snapshot}:
+            # The changed keys are marked again, so that a bucket which lost all its rows still gets its snapshot.
+            emptied = None if keys is None else keys.where(self._bucket().isin(*due))
+            self._write(version, "snapshot", self._current(due.values()), emptied)
         return stored
 
     def upsert_newer(self, version: int, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Stores and returns those of the rows, one per key, that are new or rank above the stored row."""
-        if not self._folders(version):
+        if not self._buckets(version):
             return self.replace(version, rows)
         revision = revision_of(order)
         with cached(rows):
-            known = restrict(self.read(version), rows.select(*self.key)).select(*self.key, revision.alias("_known"))
+            known = self.matching(rows.select(*self.key), version).select(*self.key, revision.alias("_known"))
             newer = rows.join(known, self.key, "left").where(F.col("_known").isNull() | (revision > F.col("_known")))
             return self.replace(version, newer)

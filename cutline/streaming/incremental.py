@@ -18,7 +18,7 @@ from cutline.execution import small_table
 from cutline.settings import fingerprint
 from cutline.sources.results import ResultFolder
 from cutline.sources.tables import find_paths
-from cutline.sources.upserts import UpsertTable, restrict
+from cutline.sources.upserts import UpsertTable
 
 
 class IncrementalJob(ABC):
@@ -45,7 +45,7 @@ class IncrementalJob(ABC):
             self.results.replace(0, baseline)
 
     def records_of(self, groups: DataFrame) -> DataFrame:
-        return restrict(self.records.read(), groups)
+        return self.records.matching(groups)
 
     @abstractmethod
     def reduce(self, batch: DataFrame) -> DataFrame:

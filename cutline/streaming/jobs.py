@@ -8,6 +8,7 @@ from cutline.keys import CONTESTANT, ROUND, SCENARIO
 from cutline.operators import comparison, estimates, inference, outcomes, panel, shares, signals
 from cutline.settings import ComparisonSettings, InferenceSettings, SignalSettings
 from cutline.sources.results import ResultFolder
+from cutline.sources.tables import with_all_scores
 from cutline.streaming.incremental import IncrementalJob
 
 
@@ -21,7 +22,7 @@ class PanelJob(IncrementalJob):
         self.results = self.table("weekly_panel", panel.panel_from_totals(self.no_records), ["season"])
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        return panel.sheet_totals(batch)
+        return panel.sheet_totals(with_all_scores(batch))
 
     def refresh(self, version: int, changed: DataFrame) -> None:
         seasons = changed.select("season").distinct()
@@ -44,7 +45,7 @@ class InferenceJob(IncrementalJob):
         return inference.infer_rounds(panel.panel_from_totals(totals), self.settings)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        return panel.sheet_totals(batch)
+        return panel.sheet_totals(with_all_scores(batch))
 
     def refresh(self, version: int, changed: DataFrame) -> None:
         seasons = changed.select("season").distinct()

@@ -1,6 +1,8 @@
 """Streams must end where the batch queries do, however the rows are batched and wherever a run breaks off."""
 
+import os
 import time
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -38,7 +40,7 @@ def landing(folder: Path, data_dir: str, streamed: str) -> Path:
         (streams.stream_winner_concentration, "trial_log"),
     ],
 )
-def test_shuffled_repeated_batches_and_a_crash_change_nothing(spark, small_data, tmp_path, monkeypatch, job, streamed):
+def test_shuffled_repeated_old_files_and_a_crash_lose_nothing(spark, small_data, tmp_path, monkeypatch, job, streamed):
     arrivals, output = landing(tmp_path / "data", small_data, streamed), tmp_path / "output"
     rows = pq.read_table(f"{small_data}/{streamed}.parquet")
     order = np.random.default_rng(0).permutation(len(rows))
@@ -48,6 +50,8 @@ def test_shuffled_repeated_batches_and_a_crash_change_nothing(spark, small_data,
     assert job(spark, arrivals.parent, output).count() > 0
     for number in (1, 2):
         pq.write_table(deliveries[number], arrivals / f"{number}.parquet")
+    a_year_ago = time.time() - 365 * 86400
+    os.utime(arrivals / "1.parquet", (a_year_ago, a_year_ago))
 
     def replace_then_crash(table: UpsertTable, *arguments):
         stored = replace(table, *arguments)
@@ -93,6 +97,22 @@ def test_only_changed_seasons_are_redone_and_rows_can_vanish(spark, small_data,
     assert set(pq.read_table(last_change)["season"].to_pylist()) == {1, 2}
 
 
+def test_only_the_buckets_of_changed_keys_are_read_and_rewritten(spark, tmp_path):
+    rows = spark.range(2000).selectExpr("id AS key", "0 AS value")
+    UpsertTable(spark, str(tmp_path), rows.schema, ["key"], n_buckets=8).replace(0, rows)
+    table = UpsertTable(spark, str(tmp_path), rows.schema, ["key"], changes_per_snapshot=1)
+    changed = rows.where("pmod(xxhash64(key), 8) < 2").selectExpr("key", "1 AS value")
+    untouched = {path: path.read_bytes() for path in tmp_path.glob("*/key_bucket=[2-7]/part-*")}
+    for path in untouched:
+        path.write_text("unreadable, made up for the test")
+    assert table.upsert_newer(1, changed, ["value"]).count() == changed.count() > 200 and len(untouched) == 6
+    for kind in ("changes", "snapshot"):
+        assert {path.name for path in tmp_path.glob(f"*1-{kind}-8/key_*")} == {"key_bucket=0", "key_bucket=1"}
+    for path, content in untouched.items():
+        path.write_bytes(content)
+    assert dict(table.read().collect()) == dict(rows.collect()) | dict(changed.collect())
+
+
 def test_a_stream_cannot_resume_with_other_settings(spark, small_data, tmp_path):
     arrivals = landing(tmp_path / "data", small_data, "score_sheets")
     streams.stream_fan_share_inference(spark, arrivals.parent, tmp_path)
@@ -100,17 +120,22 @@ def test_a_stream_cannot_resume_with_other_settings(spark, small_data, tmp_path)
         streams.stream_fan_share_inference(spark, arrivals.parent, tmp_path, settings=InferenceSettings(seed=1))
 
 
-def test_a_running_stream_keeps_its_result_readable(spark, small_data, tmp_path):
-    arrivals = landing(tmp_path / "data", small_data, "score_sheets")
+def test_a_running_stream_stays_readable_and_takes_wider_sheets(spark, small_data, tmp_path):
+    arrivals = landing(tmp_path / "the data", small_data, "score_sheets")
     job = PanelJob(stream_table(spark, arrivals.parent, "score_sheets"), ResultFolder(spark, tmp_path / "output"))
     query = job.start(every="200 milliseconds")
     try:
         for season in (1, 2):
-            pq.write_table(arrow_table("score_sheets", [sheet(season, "Ann", None, 5)]), tmp_path / "incoming")
+            sheets = arrow_table("score_sheets", [sheet(season, "Ann", None, 5)])
+            if season == 2:
+                sheets = sheets.append_column("week1_judge5_score", [["4"]])
+                sheets = sheets.append_column("week12_judge1_score", [["7"]])
+            pq.write_table(sheets, tmp_path / "incoming")
             (tmp_path / "incoming").rename(arrivals / f"{season}.parquet")
             time.sleep(0.5)
             query.processAllAvailable()
-            assert job.results.read().count() == season
+            totals = sorted(job.results.read().select("season", "week", "judge_score_total").collect())
+            assert totals == [row for row in [(1, 1, 5), (2, 1, 9), (2, 12, 7)] if row[0] <= season]
     finally:
         query.stop()
 
@@ -128,10 +153,10 @@ def test_upserts_follow_a_dictionary_through_snapshots_and_retries(spark, tmp_pa
         assert_same_rows(
             table.read(), [{"key": key, "value": value} for key, values in expected.items() for value in values]
         )
-    assert len({path.rsplit("/", 2)[1] for path in table.read().inputFiles()}) <= 3
+    assert max(Counter(path.rsplit("/", 2)[1] for path in table.read().inputFiles()).values()) <= 3
 
     before = records(table.read())
-    unfinished = tmp_path / f"{8:012d}-changes"
+    unfinished = tmp_path / f"{8:012d}-changes-3"
     unfinished.mkdir()
     (unfinished / "part-0.parquet").write_text("half of a file, made up for the test")
     assert table.next_version() == 8
