@@ -130,10 +130,11 @@ def scorecard(trials: DataFrame, panel: DataFrame, by: Sequence[str] = tuple(SCE
     """
     attacks = {winner: rate for winner, rate in FAIL_RATES.items() if winner in trials.columns}
     is_upset = (F.col("winner") != F.col("top_judge_final")).cast("int")
+    casts = merit(panel).groupBy("season").agg(F.map_from_entries(F.collect_list(F.struct(NAME, "tpi"))).alias("cast"))
     return (
         _wins_by_name(trials, by, list(attacks))
-        .join(merit(panel).select("season", F.col(NAME).alias("winner"), "tpi"), ["season", "winner"], "left")
-        .join(final_leaders(panel), "season", "left")
+        .join(final_leaders(panel).join(casts, "season"), "season", "left")
+        .withColumn("tpi", F.try_element_at("cast", "winner"))
         .groupBy(*by)
         .agg(
             F.sum("wins").alias("n_sims"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cutline.execution import spread
+from cutline.execution import spread, stack
 from cutline.functions.numeric import SMALLEST_SHARE, WIDTH_90, clip, or_zero
 from cutline.functions.randomness import normal, random_stream, uniform
 from cutline.functions.windows import average_rank, share_of_total, whole
@@ -21,10 +21,18 @@ MAX_SIGMA = 5.0
 
 
 def attach(panel: DataFrame, estimates: DataFrame, mechanisms: Sequence[str] = MECHANISMS) -> DataFrame:
-    """The active panel rows, once per mechanism, with their estimates and the columns of `complete`."""
+    """The active panel rows, once per mechanism, with their estimates and the columns of `complete`.
+
+    A join would shuffle both sides by the whole key. Stacked, they stay partitioned by season, as a fresh panel is
+    already, and every later window over a round or a season reuses that.
+    """
     require_known("mechanism", mechanisms, MECHANISMS)
-    votes = for_each(panel.where("active_flag"), grid(mechanism=mechanisms))
-    return complete(votes.join(estimates.where(F.col("mechanism").isin(*mechanisms)), ESTIMATE, "left"))
+    votes = for_each(spread(panel.where("active_flag"), "season"), grid(mechanism=mechanisms))
+    wanted = spread(estimates.where(F.col("mechanism").isin(*mechanisms) & F.col("season").isNotNull()), "season")
+    alike = Window.partitionBy(*ESTIMATE)
+    figures = {name: F.max(name).over(alike) for name in estimates.columns if name not in ESTIMATE}
+    # The side whose keys are nullable goes first; otherwise Spark loses track of them in a later checkpoint.
+    return complete(stack([wanted, votes]).withColumns(figures).where("active_flag").select(*votes.columns, *figures))
 
 
 def complete(estimated: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cutline.execution import stack
 from cutline.functions import markup
 from cutline.functions.numeric import at_decimals, correlation, or_zero
 from cutline.functions.text import calendar_date
@@ -119,7 +120,9 @@ def _summarize_windows(
         .groupBy(subject, *WINDOW)
         .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     )
-    return requests.join(totals, [subject, *WINDOW], "left")
+    # Requests that lack a subject or a window can match nothing, and would all meet on a few keys.
+    can_match = F.col(subject).isNotNull() & F.col("window_end").isNotNull()
+    return stack([requests.where(can_match).join(totals, [subject, *WINDOW], "left"), requests.where(~can_match)])
 
 
 def daily_views(page_views: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cutline.execution import materialize
+from cutline.execution import broadcast_if_few, materialize
 from cutline.functions.numeric import Z_95, at_decimals, or_zero, root_mean_square
 from cutline.keys import SCENARIO
 from cutline.operators.outcomes import merit_se
 from cutline.operators.pareto import mark_frontier
 from cutline.operators.quantiles import summarize
 
+_BROADCAST_RULES = 100_000
 OBJECTIVES = ["champion_mode_prob", "robustness_score", "tpi_season_avg"]
 
 
@@ -89,4 +90,5 @@ def consistency(scores: DataFrame) -> DataFrame:
     rules = seasons.groupBy("rule_name").agg(
         *((1 / (F.stddev_samp(metric) + 0.01)).alias(f"{name}_consistency") for name, metric in metrics.items())
     )
-    return seasons.join(rules, "rule_name").select("season", "rule_name", "tpi_cv", *rules.columns[1:])
+    with_rules = seasons.join(broadcast_if_few(rules, _BROADCAST_RULES), "rule_name")
+    return with_rules.select("season", "rule_name", "tpi_cv", *rules.columns[1:])

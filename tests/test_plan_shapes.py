@@ -5,7 +5,10 @@ import re
 import pytest
 
 from cutline.catalog import catalog
+from cutline.execution import materialize
+from cutline.operators import panel, signals
 from cutline.plans.inputs import Inputs
+from cutline.settings import SignalSettings
 
 # Queries that build one lazy plan: the most shuffles that they may need, and their number of Python steps.
 BUDGETS = {
@@ -16,16 +19,16 @@ BUDGETS = {
     "exit_features": (2, 0),
     "current_estimates": (1, 0),
     "estimate_source_distance": (2, 0),
-    "round_shares": (5, 0),
-    "share_fit_diagnostics": (5, 0),
-    "shocked_shares": (5, 0),
-    "imputed_shares": (6, 0),
-    "rule_comparison_by_round": (5, 0),
-    "rule_exits": (5, 0),
-    "fan_share_uncertainty": (3, 1),
-    "uncertainty_matrix": (4, 1),
-    "season_replay_stress": (6, 1),
-    "winner_merit_bootstrap": (11, 1),
+    "round_shares": (3, 0),
+    "share_fit_diagnostics": (3, 0),
+    "shocked_shares": (3, 0),
+    "imputed_shares": (4, 0),
+    "rule_comparison_by_round": (3, 0),
+    "rule_exits": (3, 0),
+    "fan_share_uncertainty": (2, 1),
+    "uncertainty_matrix": (3, 1),
+    "season_replay_stress": (3, 1),
+    "winner_merit_bootstrap": (9, 1),
     "exit_prediction_metrics": (9, 0),
     "season_windows": (0, 0),
     "approx_view_quantiles": (1, 0),
@@ -60,10 +63,18 @@ def test_scans_read_only_what_is_needed(spark, small_data, plan_at_scale):
     )
     pushed, schemas = (re.findall(f"{label}: (.*)", plan) for label in ("PushedFilters", "ReadSchema"))
     assert len(pushed) == 2 and all("EqualTo(season,3)" in filters for filters in pushed)
-    assert "EqualTo(mechanism,rank)" in pushed[1]
+    assert "EqualTo(mechanism,rank)" in pushed[0]
     assert not re.search("celebrity_industry|sent_at|share_p05|published_at", " ".join(schemas))
 
 
+def test_contestants_without_a_window_go_around_the_join(spark, small_data, plan_at_scale):
+    inputs = Inputs(spark, small_data)
+    contestants = panel.contestants(inputs.table("score_sheets"))
+    requests = materialize(signals.with_windows(contestants, inputs.table("season_pages"), SignalSettings()))
+    plan = plan_at_scale(signals.search_trend_signals(requests, inputs.table("trend_points"), "US"))
+    assert re.search(r"Filter .*isnull\(window_end[^\n]*\n[ +-]*Scan ExistingRDD", plan)
+
+
 def test_copies_are_merged_before_they_are_shuffled(spark, small_data, plan_at_scale):
     inputs = Inputs(spark, small_data)
     for rows in (inputs.panel, inputs.estimates):
