@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.execution import stack
+from cutline.keys import SCENARIO, VOTE
 from cutline.operators import estimates
 from cutline.plans.comparison import write_comparison, write_comparison_sweep
 from cutline.plans.design import write_evaluation
@@ -24,6 +25,14 @@ from cutline.plans.trials import write_design_sweep
 from cutline.settings import APPENDIX_STAGES, STUDY_STAGES, load_settings
 from cutline.sources.results import ResultFolder
 
+_EXPORT_ORDERS = {
+    "fan_share_inference": estimates.ESTIMATE,
+    "fan_share_uncertainty": VOTE,
+    "rule_comparison_by_season": ["season"],
+    "attribute_effects": ["outcome", "term"],
+    "rule_design_evaluation": SCENARIO,
+}
+
 
 def _manifest(results: ResultFolder, stages: Iterable[tuple[int, str]]) -> DataFrame:
     """One row per output, with the number of rows that its stored table holds."""
@@ -74,7 +83,11 @@ def full_study_run(
         "attribute_effects": partial(write_effects, stored, results, settings.effects),
         "rule_design_evaluation": partial(write_evaluation, stored, results, settings.design),
     }
-    return _run(stages, STUDY_STAGES, settings.study.stages, results)
+    manifest = _run(stages, STUDY_STAGES, settings.study.stages, results)
+    for name, order in _EXPORT_ORDERS.items():
+        if settings.study.export_csv and name in settings.study.stages:
+            results.export(name, spark.read.parquet(results.path_of(name)), order)
+    return manifest
 
 
 def appendix_tables(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass, fields
 from datetime import date
 from typing import Any
 
-from cutline.keys import ATTACKS, MECHANISMS, RULES, SHOCK_MODES, SHOCK_TARGETS
+from cutline.keys import MECHANISMS, RULES, SHOCK_MODES, SHOCK_TARGETS
 
 DEFAULT_SEED = 7
 EQUAL_WEIGHT = 0.5
@@ -153,7 +153,7 @@ class Shock:
 
 @dataclass(frozen=True)
 class DesignSettings:
-    """Rule evaluation: the grid of scenarios, and the further `attacks` to try besides multiplying votes."""
+    """Rule evaluation: the grid of scenarios, and how many draws of the shares each one gets."""
 
     mechanism: str = "percent"
     rules: tuple[str, ...] = RULES
@@ -164,11 +164,6 @@ class DesignSettings:
     n_sims: int = 50
     bootstrap_resamples: int = 200
     seed: int = DEFAULT_SEED
-    attacks: tuple[str, ...] = ()
-    fixed_contestant: str | None = None
-    bottom_k: int = Shock.bottom_k
-    add_step: float = Shock.add_step
-    move_step: float = Shock.move_step
 
     def __post_init__(self) -> None:
         require_known("mechanism", [self.mechanism], MECHANISMS)
@@ -178,20 +173,6 @@ class DesignSettings:
         require_at_least("outlier_mults", 1, *self.outlier_mults)
         require_positive("n_sims", self.n_sims)
         require_positive("bootstrap_resamples", self.bootstrap_resamples)
-        if self.attacks:
-            require_known("attack", self.attacks, ATTACKS)
-            self.shocks(self.outlier_mults[0])
-
-    def shocks(self, size: float) -> dict[str, Shock]:
-        """The shocks of one size, by the trial column that holds their winner."""
-        options = {
-            "fixed": {"mode": "multiply", "target": "named", "name": self.fixed_contestant},
-            "bottom_k": {"mode": "multiply", "target": "bottom_k", "bottom_k": self.bottom_k},
-            "add": {"mode": "add", "add_step": self.add_step},
-            "redistribute": {"mode": "redistribute", "move_step": self.move_step},
-        }
-        further = {f"{attack}_winner": Shock(size=size, **options[attack]) for attack in self.attacks}
-        return {"shocked_winner": Shock("multiply", size), **further}
 
 
 @dataclass(frozen=True)
@@ -247,9 +228,13 @@ class DesignGrid:
 
 @dataclass(frozen=True)
 class StudyStages:
-    """Which stages of the main study run; they take the tables of the others from an earlier run."""
+    """Which stages of the main study run; they take the tables of the others from an earlier run.
+
+    `export_csv` adds CSV copies of the shares, the rule comparison, the effects and the rule metrics, at a sort each.
+    """
 
     stages: tuple[str, ...] = STUDY_STAGES
+    export_csv: bool = False
 
     def __post_init__(self) -> None:
         require_known("study stage", self.stages, STUDY_STAGES)

@@ -22,7 +22,7 @@ from cutline.settings import Shock, StudySettings, load_settings
         {"effects": {"n_refits": 0}},
         {"design": {"rules": []}},
         {"design": {"outlier_mults": [0.5]}},
-        {"design": {"attacks": ["fixed"]}},
+        {"design": {"outlier_mults": [0.25]}},
         {"appendix": {"stages": ["charts"]}},
         {"signals": {"first_season": 5, "last_season": 4}},
         {"unheard_of": {}},
