@@ -18,13 +18,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cutline.llm.batches import at_every_byte, changes, steps_within
+from cutline.llm.batches import changes, steps_within
 from cutline.llm.spill import Spill
 
 # A tuple is one number: the position in the upper half, and the value that travels with it in the lower.
 _VALUE = _UNKNOWN = 2**32 - 1
 MAX_BYTES = 2**31 - 1
-PADDING = np.zeros(8, np.uint8)
+_COMPARED_AT_ONCE = 32
+PADDING = np.zeros(_COMPARED_AT_ONCE, np.uint8)
 
 Suffixes = Iterator[tuple[np.ndarray, np.ndarray]]
 
@@ -71,12 +72,13 @@ class _Level(NamedTuple):
     origins: np.ndarray | None
 
     def offsets(self, positions: np.ndarray) -> np.ndarray:
-        return positions if self.origins is None else self.origins[positions].astype(np.int64)
+        return positions if self.origins is None else self.origins.take(positions).astype(np.int64)
 
     def priorities(self, positions: np.ndarray, downward: bool) -> np.ndarray:
         """The sweep's order of first symbols: even for suffixes that it induces, odd for others and for none."""
-        codes = self.codes[positions].astype(np.int64)
-        return (~codes if downward else codes) | (positions < 0)
+        codes = self.codes.take(positions, mode="clip").astype(np.int32)
+        codes[positions < 0] = not downward
+        return ~codes if downward else codes
 
 
 class _Batch(NamedTuple):
@@ -93,18 +95,19 @@ def _stable_order(priorities: np.ndarray) -> np.ndarray:
     """By radix sort if the priorities lie close together, else by sorting them with their indices attached."""
     if len(priorities) and (reach := np.ptp(priorities)) < 2**16:
         return np.argsort((priorities - priorities.min()).astype(np.min_scalar_type(reach)), kind="stable")
-    return np.sort(priorities << 31 | np.arange(len(priorities))) & (2**31 - 1)
+    return np.sort(priorities.astype(np.int64) << 31 | np.arange(len(priorities))) & (2**31 - 1)
 
 
 def _shared_bytes(array: np.ndarray, left: np.ndarray, right: np.ndarray, most: np.ndarray) -> np.ndarray:
     """For pairs of byte offsets into a padded array, how many bytes agree, up to `most`."""
-    eights, shared = at_every_byte(array, 8), np.zeros(len(left), np.int64)
-    pairs, done = np.flatnonzero(most > 0), 0
+    chunks = np.ndarray(array.nbytes - _COMPARED_AT_ONCE + 1, f"V{_COMPARED_AT_ONCE}", array, 0, (1,))
+    shared, pairs, done = np.zeros(len(left), np.int64), np.flatnonzero(most > 0), np.int64(0)
     while len(pairs):
-        differing = eights[left[pairs] + done] ^ eights[right[pairs] + done]
-        shared[pairs] += np.bitwise_count(~differing & (differing - 1)) >> 3
-        done += 8
-        pairs = pairs[(differing == 0) & (most[pairs] > done)]
+        ours, theirs = (chunks[side.take(pairs) + done].view(np.uint8) for side in (left, right))
+        differing = np.packbits(ours != theirs, bitorder="little").view("<u4")
+        shared[pairs] = done + np.bitwise_count(~differing & (differing - 1))
+        done += _COMPARED_AT_ONCE
+        pairs = pairs.compress((differing == 0) & (most.take(pairs) > done))
     return np.minimum(shared, most)
 
 
@@ -116,7 +119,7 @@ def _range_minima(values: np.ndarray, after: np.ndarray, upto: np.ndarray) -> np
     for power in range(len(table) - 1):
         np.minimum(table[power, : -(2**power)], table[power, 2**power :], out=table[power + 1, : -(2**power)])
     rows, cells = powers * len(values) + 1, table.ravel()
-    return np.minimum(cells[rows + after], cells[rows + upto - (1 << powers)])
+    return np.minimum(cells.take(rows + after), cells.take(rows + upto - (1 << powers)))
 
 
 class SuffixSorter:
@@ -240,11 +243,11 @@ class SuffixSorter:
         previous = level.size
         for tuples, lane, frontier in queue.drain():
             if len(lane) == 1:
-                own = np.full(len(tuples), lane.start)
+                own = np.full(len(tuples), lane.start, np.int32)
             else:
                 own = level.priorities(tuples >> 32, downward)
                 order = _stable_order(own)
-                tuples, own = tuples[order], own[order]
+                tuples, own = tuples.take(order), own.take(order)
             longer = level.priorities((tuples >> 32) - 1, downward)
             induces = longer & 1 == 0
 
@@ -259,13 +262,13 @@ class SuffixSorter:
 
             positions, values = tuples >> 32, tuples & _VALUE
             sources = np.flatnonzero(induces)
-            sources = sources[_stable_order(longer[sources])]
-            priorities, induced = longer[sources], positions[sources] - 1
+            sources = sources.take(_stable_order(longer.take(sources)))
+            priorities, induced = longer.take(sources), positions.take(sources) - 1
             if measure:
                 self._measure(level, positions, values, np.flatnonzero(changes(own) | (values == _UNKNOWN)), previous)
                 carried = self._carry(level, values, sources, induced, priorities)
             else:
-                carried = values[sources]
+                carried = values.take(sources)
             queue.push(priorities, induced << 32 | carried)
             previous = positions[-1]
             yield _Batch(positions, values, own & 1 == 0, longer & 1 == 1)
@@ -303,7 +306,7 @@ class SuffixSorter:
 
         root, steps = np.repeat(np.arange(len(roots)), lengths + 1), steps_within(lengths + 1)
         tuples = roots[root] - (steps << 32)
-        keys = level.priorities(tuples >> 32, downward) * (len(roots) + 1) + np.where(steps, len(roots), root)
+        keys = level.priorities(tuples >> 32, downward) * np.int64(len(roots) + 1) + np.where(steps, len(roots), root)
         for power in range(int(lengths.max()).bit_length()):
             ranks = np.unique(keys, return_inverse=True)[1]
             keys = ranks * len(ranks) + ranks[np.arange(len(ranks)) - np.minimum(steps, 2**power)]

@@ -22,7 +22,7 @@ from cutline.llm.batches import at_every_byte, binary_values, by_bytes, changes,
 from cutline.llm.corpus import texts_by_id
 from cutline.llm.induced_sort import PADDING, SuffixSorter
 from cutline.llm.spill import Spill
-from cutline.llm.staging import are_few, full_uri, one_wave, settle
+from cutline.llm.staging import are_few, full_uri, one_wave, settle, settle_narrow
 
 # An anchor that occurs more often than this, in all or in one batch, is crowded.
 CROWD, _LOCAL_CROWD = 256, 32
@@ -144,8 +144,8 @@ def _regions(pieces: DataFrame, length: int, choices: int, crowd: int) -> tuple[
         .agg(F.min(F.struct("doc_id", start)).alias("earliest"))
         .select("owner", "earliest.*", "data")
     )
-    spans = cuts.select(*_PIECE, F.inline("cuts")).select("doc_id", start, "size")
-    return distinct, spans.join(distinct.select(*_PIECE).hint("merge"), _PIECE, "left_anti")
+    spans = one_wave(cuts).select(*_PIECE, F.inline("cuts")).select("doc_id", start, "size")
+    return distinct, spans.join(one_wave(distinct).select(*_PIECE).hint("merge"), _PIECE, "left_anti")
 
 
 def _later_windows(sorter: SuffixSorter, ends: np.ndarray, length: int) -> Iterator[np.ndarray]:
@@ -224,7 +224,7 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
 
 
 def repeated_spans(
-    docs: DataFrame, length: int = 100, shard_bytes: int = 2**22, memory_bytes: int = 2**26, crowd: int = CROWD
+    docs: DataFrame, length: int = 100, shard_bytes: int = 2**21, memory_bytes: int = 2**26, crowd: int = CROWD
 ) -> DataFrame:
     """The maximal runs of bytes that are covered by a window of `length` bytes which also starts earlier.
 
@@ -250,7 +250,8 @@ def repeated_spans(
     folder = full_uri(spark, shared_folder(spark))
     search = partial(_search, length=length, shard_bytes=shard_bytes, folder=folder, memory_bytes=memory_bytes)
     shards = spread(stretches, "owner").sortWithinPartitions("owner", *_PIECE)
-    return settle(_merge_spans(stack([shards.mapInArrow(search, "doc_id long, start int, size int"), copies])))
+    found = shards.mapInArrow(search, "doc_id long, start int, size int")
+    return settle_narrow(_merge_spans(stack([found, one_wave(copies)])))
 
 
 def _cut_out(texts: pa.Array, bounds: pa.Array) -> pa.Array:
