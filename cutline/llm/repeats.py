@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cutline.execution import shared_folder, spread, stack
 from cutline.llm.batches import at_every_byte, binary_values, by_bytes, changes, mix, rows_of
@@ -29,7 +30,11 @@ CROWD, _LOCAL_CROWD = 256, 32
 _PIECE_WINDOWS = 2**15
 _BATCH_BYTES = 2**22
 _SCAN_BYTES = 2**15
+_REMEMBERED_BYTES = 2**24
 _PIECE = ["doc_id", "start"]
+_STRETCHES = pa.schema(
+    {"owner": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(), "size": pa.int32(), "data": pa.binary()}
+)
 
 
 def _pieces(texts: DataFrame, length: int) -> DataFrame:
@@ -109,6 +114,32 @@ def _scatter_crowds(hashes: np.ndarray, weights: np.ndarray, crowd: int) -> None
         hashes[salted] = mix(hashes[salted] + salted.astype(np.uint64))
 
 
+def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cuts the planned stretches from pieces that arrive in corpus order.
+
+    One that this task has met before is a copy. It goes on without its bytes, and as one span with the copies next to
+    it, so a common passage costs one row per document.
+    """
+    seen, seen_bytes = set(), 0
+    for batch in by_bytes(batches, "data", _BATCH_BYTES):
+        rows = []
+        for doc_id, start, data, *cuts in rows_of([batch]):
+            copy = None
+            for first, size, owner in zip(*cuts, strict=True):
+                stretch, span = data[first : first + size], {"doc_id": doc_id, "start": start + first, "size": size}
+                if stretch not in seen:
+                    seen.add(stretch)
+                    seen_bytes += size
+                    rows.append(span | {"owner": owner, "data": stretch})
+                elif copy and span["start"] <= copy["start"] + copy["size"]:
+                    copy["size"] = span["start"] + size - copy["start"]
+                else:
+                    rows.append(copy := span)
+        yield pa.RecordBatch.from_pylist(rows, _STRETCHES)
+        if seen_bytes > _REMEMBERED_BYTES:
+            seen, seen_bytes = set(), 0
+
+
 def _regions(pieces: DataFrame, length: int, choices: int, crowd: int) -> tuple[DataFrame, DataFrame]:
     """The distinct stretches of text that may hold a repeat, and the spans of their later copies.
 
@@ -134,18 +165,16 @@ def _regions(pieces: DataFrame, length: int, choices: int, crowd: int) -> tuple[
         .groupBy(*_PIECE, "first", "owner")
         .agg((F.sum("windows") + length - 1).cast("int").alias("size"))
         .groupBy(*_PIECE)
-        .agg(F.collect_list(F.struct("first", "size", "owner")).alias("cuts"))
+        .agg(F.sort_array(F.collect_list(F.struct("first", "size", "owner"))).alias("cuts"))
     )
-    start = (F.col("start") + first).alias("start")
-    distinct = settle(
-        pieces.join(cuts.hint("merge"), _PIECE)
-        .select(*_PIECE, "data", F.inline("cuts"))
-        .groupBy("owner", F.substring("data", first + 1, F.col("size")).alias("data"))
-        .agg(F.min(F.struct("doc_id", start)).alias("earliest"))
-        .select("owner", "earliest.*", "data")
+    planned = pieces.join(cuts.hint("merge"), _PIECE).sortWithinPartitions(*_PIECE)
+    stretches = planned.select(*_PIECE, "data", "cuts.first", "cuts.size", "cuts.owner").mapInArrow(
+        _cut, from_arrow_schema(_STRETCHES)
     )
-    spans = one_wave(cuts).select(*_PIECE, F.inline("cuts")).select("doc_id", start, "size")
-    return distinct, spans.join(one_wave(distinct).select(*_PIECE).hint("merge"), _PIECE, "left_anti")
+    # A stretch now has at most `crowd` rows, or about one per task. Known copies each stay by themselves.
+    same = Window.partitionBy("owner", F.coalesce("data", F.concat_ws(" ", *_PIECE).cast("binary"))).orderBy(*_PIECE)
+    stretches = settle(stretches.withColumn("data", F.when(F.count("data").over(same) == 1, F.col("data"))))
+    return stretches.dropna(subset="data").drop("size"), stretches.where("data IS NULL").select(*_PIECE, "size")
 
 
 def _later_windows(sorter: SuffixSorter, ends: np.ndarray, length: int) -> Iterator[np.ndarray]:
@@ -269,7 +298,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, **tuning: int) -> DataFra
     texts = texts_by_id(docs)
     spans = repeated_spans(texts, length, **tuning)
     removed = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
-    marked = texts.join(removed.hint("broadcast" if are_few(spans) else "merge"), "doc_id", "left")
+    marked = texts.join(F.broadcast(one_wave(removed)) if are_few(spans) else removed.hint("merge"), "doc_id", "left")
     marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
     bounds = F.flatten(F.transform("removed", lambda span: F.array(span["start"], span["end"])))
     kept = F.arrow_udf(_cut_out, "binary")("text", bounds).alias("kept")
