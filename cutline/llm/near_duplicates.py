@@ -26,7 +26,7 @@ from cutline.llm.batches import groups_of
 from cutline.llm.components import LINKS, connected_components, smallest_linked
 from cutline.llm.corpus import keep_marked, texts_by_id
 from cutline.llm.shingles import PROFILES, SIGNATURE_TOKENS, overlaps, profiles, shingle_sets
-from cutline.llm.staging import attach, join_side, settle, settle_narrow
+from cutline.llm.staging import attach, join_side, one_wave, salt_of, settle, settle_narrow
 
 # Nodes are first looked at after this many tokens, and then after every stride; each look costs a shuffle.
 _TRUNK, _STRIDE, _BRANCHINGS = 4, 3, 3
@@ -111,29 +111,38 @@ def _tiles(members: DataFrame, leaf_size: int) -> DataFrame:
 
 def _deal(tiles: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows of each distinct tile's documents, together and by id."""
-    places = tiles.distinct().select(F.xxhash64("ids").alias("tile"), "ids")
+    places = one_wave(tiles).distinct().select(F.xxhash64("ids").alias("tile"), "ids")
     places = join_side(places.select("tile", F.explode("ids").alias("doc_id")))
     dealt = spread(rows.join(places, "doc_id").select("tile", *rows.columns), "tile")
     return dealt.sortWithinPartitions("tile", "doc_id")
 
 
 def _compare_signatures(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """Shrinks tiles to the groups in which members of different classes may be similar, before any text moves."""
+    """Shrinks tiles to the groups in which members of different classes may be similar, before any text moves.
+
+    A group is named after its largest class. What many trees find around one class thus becomes one node, whose texts
+    move once.
+    """
     fewest, threshold = similarity.fewest_agreeing, similarity.threshold - 1e-9
 
-    def groups() -> Iterator[np.ndarray]:
+    def commonest(classes: np.ndarray) -> int:
+        names, counts = np.unique(classes, return_counts=True)
+        return names[counts.argmax()]
+
+    def members() -> Iterator[list[int]]:
         for columns in groups_of(batches):
-            ids, classes, sizes, signatures = map(np.array, columns)
-            names, counts = np.unique(classes, return_counts=True)
-            rim, signatures = np.flatnonzero(classes != names[counts.argmax()]), signatures.astype(np.int16)
+            ids, weights, classes, sizes, signatures = map(np.array, columns)
+            rim, signatures = np.flatnonzero(classes != commonest(classes)), signatures.astype(np.int16)
             agreeing = np.array([(signatures == signatures[row]).sum(axis=1) for row in rim])
             ratio = np.minimum(sizes[rim, None], sizes) / np.maximum(sizes[rim, None], sizes)
             rows, others = np.nonzero((agreeing >= fewest) & (ratio >= threshold) & (classes[rim, None] != classes))
             roots = smallest_linked(len(ids), rim[rows], others)
-            yield from (ids[roots == root] for root in np.unique(roots[others]))
+            for root in np.unique(roots[others]):
+                group = np.column_stack([ids, weights, classes])[roots == root]
+                yield from np.insert(group, 0, commonest(group[:, -1]), axis=1).tolist()
 
-    for part in batched(groups(), _ROWS_PER_BATCH):
-        yield pa.record_batch({"ids": pa.array(part, pa.list_(pa.int64()))})
+    for part in batched(members(), _ROWS_PER_BATCH):
+        yield pa.record_batch(list(zip(*part, strict=True)), [*_MEMBER, "class"])
 
 
 def _compare_sets(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -151,6 +160,14 @@ def _compare_sets(batches: Iterable[pa.RecordBatch], similarity: Similarity) ->
         yield pa.record_batch(list(zip(*part, strict=True)), ["doc_id", "parent"])
 
 
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """The members that are not alone in their node, with its `pivot`; salted, since a node may be hot."""
+    salted = members.withColumn("salt", salt_of(members, "doc_id"))
+    pivot = F.when(F.count("*") > 1, F.min("doc_id")).alias("pivot")
+    pivots = salted.groupBy("node").agg(pivot, F.collect_set("salt").alias("salt")).dropna(subset="pivot")
+    return salted.join(pivots.withColumn("salt", F.explode("salt")), ["node", "salt"]).drop("salt")
+
+
 def _pivot_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document beside the pivot that it meets in most trees, if that is often enough to suggest a link."""
     followers = settle_narrow(
@@ -162,34 +179,39 @@ def _pivot_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("doc_id", "weight")
         .agg(F.min_by("pivot", F.struct(-F.col("count"), "pivot")).alias("node"))
     )
-    stars = followers.groupBy("node").agg(F.sum("weight").alias("bulk"), F.lit(1).alias("rim"))
+    stars = one_wave(followers.groupBy("node").agg(F.sum("weight").alias("bulk"), F.lit(1).alias("rim")))
     pivots = stars.withColumns({"doc_id": F.col("node"), "in_bulk": F.lit(False)})
     followers = attach(followers, stars, "node", "doc_id").withColumn("in_bulk", F.lit(True))
     return _tiles(stack([followers, pivots]), similarity.leaf_size)
 
 
+def _of_mixed_nodes(members: DataFrame) -> DataFrame:
+    """The members of nodes that have several classes, with the weights of `bulk` and `rim`, and `in_bulk`."""
+    nodes = (
+        one_wave(members.groupBy("node", "class").agg(F.sum("weight").alias("weight")))
+        .groupBy("node")
+        .agg(
+            F.max_by("class", F.struct("weight", "class")).alias("bulk_class"),
+            F.max("weight").alias("bulk"),
+            (F.sum("weight") - F.max("weight")).alias("rim"),
+        )
+    )
+    mixed = attach(members, nodes.where("rim > 0"), "node", "doc_id")
+    return mixed.withColumn("in_bulk", F.col("class") == F.col("bulk_class"))
+
+
 def _leaves(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Branches until the nodes are small or hold a single class; what is large after the last round is tiled whole."""
     leaves = []
     for rounds_left in range(_BRANCHINGS, -1, -1):
-        nodes = (
-            members.groupBy("node", "class")
-            .agg(F.sum("weight").alias("weight"))
-            .groupBy("node")
-            .agg(
-                F.max_by("class", F.struct("weight", "class")).alias("bulk_class"),
-                F.max("weight").alias("bulk"),
-                (F.sum("weight") - F.max("weight")).alias("rim"),
-            )
-        )
-        mixed = settle_narrow(attach(members, nodes.where("rim > 0"), "node", "doc_id"))
+        mixed = settle_narrow(_of_mixed_nodes(members))
         large = mixed.where(F.col("rim") > similarity.leaf_size).select(*_MEMBER, "class")
         if not rounds_left or not large.count():
             break
         leaves.append(mixed.where(F.col("rim") <= similarity.leaf_size))
         signed = large.join(sets.select("doc_id", "signature"), "doc_id")
         members = settle_narrow(_descend(signed, similarity.fanout, _STRIDE))
-    return stack([*leaves, mixed]).withColumn("in_bulk", F.col("class") == F.col("bulk_class"))
+    return stack([*leaves, mixed])
 
 
 def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -197,13 +219,12 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
 
     def confirmed(tiles: DataFrame) -> DataFrame:
         dealt = _deal(tiles, texts.withColumn("text", F.col("text").cast("binary")))
-        return settle(dealt.mapInArrow(partial(_compare_sets, similarity=similarity), LINKS))
+        return one_wave(settle(dealt.mapInArrow(partial(_compare_sets, similarity=similarity), LINKS)))
 
     weight = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT), F.lit(similarity.leaf_size))
-    roots = sets.withColumns({"node": F.lit(similarity.seed).cast("long"), "weight": weight})
-    trunks = _descend(roots, similarity.n_trees, _TRUNK).select(*_MEMBER)
-    pivots = trunks.groupBy("node").agg(F.when(F.count("*") > 1, F.min("doc_id")).alias("pivot")).dropna()
-    members = settle_narrow(attach(trunks, pivots, "node", "doc_id"))
+    sets = sets.withColumns({"node": F.lit(similarity.seed).cast("long"), "weight": weight})
+    trunks = _descend(sets, similarity.n_trees, _TRUNK).select(*_MEMBER)
+    members = settle_narrow(_with_pivots(trunks))
     to_pivots = confirmed(_pivot_tiles(members, similarity))
 
     parents = join_side(to_pivots.groupBy("doc_id").agg(F.min("parent").alias("parent")))
@@ -212,10 +233,11 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
         return rows.join(parents, "doc_id", "left").withColumn("class", F.coalesce("parent", "doc_id"))
 
     leaves = _leaves(classified(members).select(*_MEMBER, "class"), sets, similarity)
-    signatures = classified(sets).select("doc_id", "class", "n_shingles", "signature")
+    signatures = classified(sets).select("doc_id", "weight", "class", "n_shingles", "signature")
     dealt = _deal(_tiles(leaves, similarity.leaf_size), signatures)
-    plausible = dealt.mapInArrow(partial(_compare_signatures, similarity=similarity), "ids array<long>")
-    return stack([to_pivots, confirmed(plausible)])
+    compare = partial(_compare_signatures, similarity=similarity)
+    plausible = settle_narrow(dealt.mapInArrow(compare, "node long, doc_id long, weight long, class long").distinct())
+    return stack([to_pivots, confirmed(_tiles(_of_mixed_nodes(plausible), similarity.leaf_size))])
 
 
 def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.execution import materialize, new_run_folder, task_count
@@ -51,6 +51,11 @@ def join_side(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if are_few(stored) else stored
 
 
+def salt_of(rows: DataFrame, column: str) -> Column:
+    """A number that spreads the rows of one key over all tasks, fixed by another of their columns."""
+    return F.pmod(F.xxhash64(column), F.lit(task_count(rows.sparkSession)))
+
+
 def attach(rows: DataFrame, facts: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Joins narrow facts to rows on a key that may be hot.
 
@@ -61,7 +66,7 @@ def attach(rows: DataFrame, facts: DataFrame, key: str, spread_by: str, how: str
     if are_few(stored):
         return rows.join(F.broadcast(stored), key, how)
     salt = unused_name(rows, "salt")
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(task_count(rows.sparkSession))))
+    salted = rows.withColumn(salt, salt_of(rows, spread_by))
     salted_facts = salted.select(key, salt).distinct().join(stored, key)
     return salted.join(salted_facts, [key, salt], how).drop(salt)
 
