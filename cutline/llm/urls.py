@@ -8,10 +8,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutline.estimators.folds import for_training
 from cutline.llm.corpus import lower_ascii, text_of
 from cutline.llm.spans import let
-from cutline.llm.staging import attach, sample_at_most, settle
+from cutline.llm.staging import attach, sample_at_most, settle, settle_narrow
 
 MAX_EXAMPLES = 100_000
 # A suffix needs this many labelled URLs for figures of its own; with fewer, they would give its own label away.
@@ -85,11 +84,10 @@ class UrlClassifier:
         self, labelled: DataFrame, n_trees: int = 20, depth: int = 4, max_examples: int = MAX_EXAMPLES, seed: int = 0
     ):
         labelled = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna(subset="label")
-        examples = settle(_parsed(labelled.distinct(), "label"))
-        n_examples, prior = examples.agg(F.count("*"), F.avg("label")).first()
-        self._prior, self._model = prior or 0.0, None
+        examples = settle_narrow(_parsed(labelled.distinct(), "label"))
+        self._prior, self._model = examples.agg(F.avg("label")).first()[0] or 0.0, None
         self._suffixes = {
-            suffix: settle(
+            suffix: settle_narrow(
                 examples.groupBy(suffix)
                 .agg(F.count("*").alias(f"{suffix}_urls"), F.avg("label").alias(f"{suffix}_blocked"))
                 .where(F.col(f"{suffix}_urls") >= _FEWEST_PER_SUFFIX)
@@ -98,7 +96,8 @@ class UrlClassifier:
         }
         if 0 < self._prior < 1:
             sample = self._with_features(sample_at_most(examples, "url", max_examples, seed))
-            sample = for_training(sample, min(n_examples, max_examples), ["url", "label"])
+            # Boosting passes over the bounded sample once per level of every tree, so more tasks only add overhead.
+            sample = sample.repartition(1).sortWithinPartitions("url", "label")
             training = settle(sample.select("features", F.col("label").alias("label", metadata=_TWO_CLASSES)))
             self._model = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.2, seed=seed).fit(training)
 
