@@ -52,7 +52,8 @@ def find_overlap(
     Document ids follow `corpus.one_per_id`. The index is kept, as `postings`, only if `index_dir` is given.
     """
     with folder_or_scratch(docs.sparkSession, index_dir) as folder:
-        return settle_narrow(overlap_in_index(PositionalIndex.build(docs, f"{folder}/postings"), benchmark, window_words))
+        index = PositionalIndex.build(docs, f"{folder}/postings")
+        return settle_narrow(overlap_in_index(index, benchmark, window_words))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
