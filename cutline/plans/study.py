@@ -1,4 +1,4 @@
-"""The two entry points: the main study from raw inputs to results, and its appendix of baselines and sweeps.
+"""The entry points: the main study from raw inputs to results, its export, and its appendix of baselines and sweeps.
 
 Every stage replaces its own tables, so a run that stopped midway is simply started again.
 """
@@ -10,8 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutline.execution import stack
-from cutline.keys import SCENARIO, VOTE
+from cutline.execution import materialize, stack
 from cutline.operators import estimates
 from cutline.plans.comparison import write_comparison, write_comparison_sweep
 from cutline.plans.design import write_evaluation
@@ -21,18 +20,11 @@ from cutline.plans.inputs import Inputs, StoredInputs
 from cutline.plans.landing import write_file_audit
 from cutline.plans.models import write_exit_logistic, write_exit_perceptron, write_fan_index_ridge
 from cutline.plans.panel import write_attributes, write_panel
+from cutline.plans.publishing import export_stages, verify_stages
 from cutline.plans.trials import write_design_sweep
 from cutline.settings import APPENDIX_STAGES, STUDY_STAGES, load_settings
 from cutline.sources.results import ResultFolder
 
-_EXPORT_ORDERS = {
-    "fan_share_inference": estimates.ESTIMATE,
-    "fan_share_uncertainty": VOTE,
-    "rule_comparison_by_season": ["season"],
-    "attribute_effects": ["outcome", "term"],
-    "rule_design_evaluation": SCENARIO,
-}
-
 
 def _manifest(results: ResultFolder, stages: Iterable[tuple[int, str]]) -> DataFrame:
     """One row per output, with the number of rows that its stored table holds."""
@@ -84,12 +76,32 @@ def full_study_run(
         "rule_design_evaluation": partial(write_evaluation, stored, results, settings.design),
     }
     manifest = _run(stages, STUDY_STAGES, settings.study.stages, results)
-    for name, order in _EXPORT_ORDERS.items():
-        if settings.study.export_csv and name in settings.study.stages:
-            results.export(name, spark.read.parquet(results.path_of(name)), order)
+    if settings.study.export_csv:
+        export_stages(results, results, settings.study.stages)
     return manifest
 
 
+def study_results_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    study_dir: str | None = None,
+    config_file: str | None = None,
+    **overrides: Mapping[str, Any],
+) -> DataFrame:
+    """Writes a study's tables as ordered CSV copies, and reports whether the eight main ones read back unchanged.
+
+    It reads the study from `study_dir` and leaves its tables as they are. Without that folder the study is first run,
+    with the given settings, into the folder of the copies. A sound copy has `n_differing` 0.
+    """
+    copies = ResultFolder(spark, output_dir)
+    if study_dir is None:
+        full_study_run(spark, data_dir, copies.path, config_file, **overrides)
+    study = ResultFolder(spark, study_dir or copies.path)
+    export_stages(study, copies)
+    return materialize(verify_stages(study, copies))
+
+
 def appendix_tables(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Stores the three tables that the appendix starts from, and lists them."""
     study = ResultFolder(spark, output_dir)

@@ -230,7 +230,7 @@ class DesignGrid:
 class StudyStages:
     """Which stages of the main study run; they take the tables of the others from an earlier run.
 
-    `export_csv` adds CSV copies of the shares, the rule comparison, the effects and the rule metrics, at a sort each.
+    `export_csv` adds an ordered CSV copy of every table of these stages, at a sort each.
     """
 
     stages: tuple[str, ...] = STUDY_STAGES

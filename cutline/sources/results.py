@@ -15,6 +15,14 @@ from cutline.sources.tables import find_paths, holds_foreign_files
 
 # Readers take `_SUCCESS` as the proof that a table is whole, so it is asked for whatever the cluster's default.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Quotes are doubled, as spreadsheets expect, and spaces and line breaks within a field stay as they are.
+CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 _log = logging.getLogger(__name__)
 
@@ -59,21 +67,15 @@ class ResultFolder:
         return dict(zip(tables, stored, strict=True))
 
     def read(self, name: str) -> DataFrame:
-        """A table that an earlier stage wrote, with its declared schema."""
+        """A table that an earlier stage wrote, with its declared schema if it has one."""
         if not self.holds(name):
             raise FileNotFoundError(f"table {name} is missing or incomplete in {self.path}")
-        return self.spark.read.schema(STAGE_SCHEMAS[name]).parquet(self.path_of(name))
+        reader = self.spark.read.schema(STAGE_SCHEMAS[name]) if name in STAGE_SCHEMAS else self.spark.read
+        return reader.parquet(self.path_of(name))
 
     def export(self, name: str, rows: DataFrame, order: Sequence[str]) -> None:
         """Writes `NAME.csv` for people and spreadsheets: files with headers, sorted within and across files."""
-        rows.orderBy(*order).write.csv(
-            self._target(f"{name}.csv"),
-            mode="overwrite",
-            header=True,
-            escape='"',
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
+        rows.orderBy(*order).write.mode("overwrite").options(**CSV_DIALECT).csv(self._target(f"{name}.csv"))
 
     def publish(self, name: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Stores the rows for later stages, and exports the stored table."""
