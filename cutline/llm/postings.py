@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cutline.llm.corpus import texts_by_id
-from cutline.llm.staging import attach, join_side, settle_narrow
+from cutline.llm.staging import are_few, attach, settle_narrow
 
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 # No word is empty, so this term can mark the end of each document.
@@ -36,8 +36,9 @@ class PositionalIndex:
         """Indexes every word of every text in a new folder. Null has no words; ids follow `corpus.one_per_id`."""
         terms = F.concat(words(F.col("text")), F.array(F.lit(_END)))
         postings = texts_by_id(docs).select("doc_id", F.posexplode(terms).alias("position", "term"))
-        # Sorting by one number is several times faster than sorting by the words.
-        postings.sortWithinPartitions(F.hash("term")).write.parquet(path)
+        # One number sorts several times faster than the words, and without a sign in half as many radix passes.
+        order = F.shiftrightunsigned(F.xxhash64("term"), 32)
+        postings.sortWithinPartitions(order).write.parquet(path)
         return cls(docs.sparkSession, path)
 
     def lengths(self) -> DataFrame:
@@ -57,10 +58,21 @@ class PositionalIndex:
         return self._intersect(terms, span - 1)
 
     def _lists(self, terms: DataFrame, within: DataFrame | None = None) -> DataFrame:
-        """The postings of the terms, if wanted only in some documents."""
-        postings = self.postings.where(F.col("term") != _END)
-        lists = attach(postings, terms.select("term").distinct(), "term", "doc_id", "left_semi")
-        return lists if within is None else lists.join(join_side(within.select("doc_id").distinct()), "doc_id", "semi")
+        """The postings of the terms, if wanted only in some documents.
+
+        Ids are cheaper to look up than terms, so they go first, unless they are so many that they need a shuffle.
+        """
+
+        def of_terms(postings: DataFrame) -> DataFrame:
+            wanted = terms.where(F.col("term") != _END).select("term").distinct()
+            return attach(postings, wanted, "term", "doc_id", "left_semi")
+
+        if within is None:
+            return of_terms(self.postings)
+        ids = settle_narrow(within.select("doc_id").distinct())
+        if are_few(ids):
+            return of_terms(self.postings.join(F.broadcast(ids), "doc_id", "semi"))
+        return of_terms(self.postings).join(ids, "doc_id", "semi")
 
     def _intersect(self, terms: DataFrame, slack: int) -> DataFrame:
         """The starts from which each term of a query lies at its offset, or up to `slack` words further on.
