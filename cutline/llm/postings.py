@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cutline.llm.corpus import texts_by_id
-from cutline.llm.staging import are_few, attach, settle_narrow
+from cutline.llm.staging import are_few, attach, setting, settle_narrow
 
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 # No word is empty, so this term can mark the end of each document.
 _END = ""
+_TERM_SHARDS, _END_SHARD = 8, -1
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _MATCH = ["query_id", "doc_id", "start"]
 
 
@@ -21,29 +23,34 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(plain, " "), "")
 
 
+def _shard() -> Column:
+    return F.when(F.col("term") == _END, _END_SHARD).otherwise(F.pmod(F.hash("term"), F.lit(_TERM_SHARDS)))
+
+
 class PositionalIndex:
     """Stored postings: `term`, `doc_id` and the word's `position` from 0.
 
-    Each file is the index of some documents, with every term's list in one piece. Building it needs no shuffle, and
-    the list of a frequent word is spread over all files.
+    A term's list lies in the shard that its hash names, and a search reads only the shards of its terms. Each task
+    streams its documents into one file per shard, so building needs neither a shuffle nor a sort, and the list of a
+    frequent word is spread over many files. The ends of documents have a shard of their own.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.postings = spark.read.schema("term string, doc_id long, position int").parquet(path)
+        self.postings = spark.read.schema("term string, doc_id long, position int, shard int").parquet(path)
 
     @classmethod
     def build(cls, docs: DataFrame, path: str) -> Self:
         """Indexes every word of every text in a new folder. Null has no words; ids follow `corpus.one_per_id`."""
         terms = F.concat(words(F.col("text")), F.array(F.lit(_END)))
         postings = texts_by_id(docs).select("doc_id", F.posexplode(terms).alias("position", "term"))
-        # One number sorts several times faster than the words, and without a sign in half as many radix passes.
-        order = F.shiftrightunsigned(F.xxhash64("term"), 32)
-        postings.sortWithinPartitions(order).write.parquet(path)
+        # Spark falls back to sorting once a task has this many files open, so the limit lies above the shards.
+        with setting(docs.sparkSession, _OPEN_FILES, str(_TERM_SHARDS + 2)):
+            postings.withColumn("shard", _shard()).write.partitionBy("shard").parquet(path)
         return cls(docs.sparkSession, path)
 
     def lengths(self) -> DataFrame:
         """`doc_id` and `n_words` of every document, also of those without words."""
-        ends = self.postings.where(F.col("term") == _END)
+        ends = self.postings.where(F.col("shard") == _END_SHARD)
         return ends.select("doc_id", F.col("position").cast("long").alias("n_words"))
 
     def phrase_matches(self, queries: DataFrame) -> DataFrame:
@@ -57,6 +64,11 @@ class PositionalIndex:
         terms = queries.select("query_id", F.lit(0).alias("offset"), F.explode("words").alias("term"))
         return self._intersect(terms, span - 1)
 
+    def _shards_of(self, terms: DataFrame) -> DataFrame:
+        """The postings of the shards that hold any of the terms."""
+        shards = terms.where(F.col("term") != _END).agg(F.collect_set(_shard())).first()[0]
+        return self.postings.where(F.col("shard").isin(shards)).drop("shard")
+
     def _lists(self, terms: DataFrame, within: DataFrame | None = None) -> DataFrame:
         """The postings of the terms, if wanted only in some documents.
 
@@ -67,12 +79,13 @@ class PositionalIndex:
             wanted = terms.where(F.col("term") != _END).select("term").distinct()
             return attach(postings, wanted, "term", "doc_id", "left_semi")
 
+        stored = self._shards_of(terms)
         if within is None:
-            return of_terms(self.postings)
+            return of_terms(stored)
         ids = settle_narrow(within.select("doc_id").distinct())
         if are_few(ids):
-            return of_terms(self.postings.join(F.broadcast(ids), "doc_id", "semi"))
-        return of_terms(self.postings).join(ids, "doc_id", "semi")
+            return of_terms(stored.join(F.broadcast(ids), "doc_id", "semi"))
+        return of_terms(stored).join(ids, "doc_id", "semi")
 
     def _intersect(self, terms: DataFrame, slack: int) -> DataFrame:
         """The starts from which each term of a query lies at its offset, or up to `slack` words further on.
@@ -91,7 +104,7 @@ class PositionalIndex:
         ranked = settle_narrow(counted.withColumn("rarity", F.row_number().over(rarest_first)).drop("count"))
 
         rarest = ranked.where((F.col("rarity") == 1) & (F.col("term") != _END))
-        proposed = slackened(attach(self.postings, rarest, "term", "doc_id"))
+        proposed = slackened(attach(self._shards_of(rarest), rarest, "term", "doc_id"))
         start = (F.col("position") - F.col("offset")).alias("start")
         matches = settle_narrow(proposed.select("query_id", "doc_id", start).where(F.col("start") >= 0))
         for step in (ranked.where("rarity = 2"), ranked.where("rarity > 2")):

@@ -15,19 +15,25 @@ BROADCAST_ROWS = 300_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Changes a setting of the session for the length of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Computes the rows into a reliable checkpoint, and has Spark free the shuffles that led there at once.
 
     A job of many steps then needs the disk of its largest step, not that of all steps together.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         # Spark reads the setting when a DataFrame is made, hence a new one.
         return materialize(rows.select("*"))
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def one_wave(rows: DataFrame) -> DataFrame:

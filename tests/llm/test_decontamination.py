@@ -65,6 +65,19 @@ def test_a_kept_index_answers_phrase_and_proximity_queries(spark, tmp_path):
     assert sorted(index.proximity_matches(table, 5).collect()) == starts(lambda query, rest: {*query} <= {*rest[:5]})
 
 
+def test_a_search_reads_only_the_shards_of_its_terms(spark, tmp_path):
+    folder = tmp_path / "index"
+    index = PositionalIndex.build(documents(spark, [(1, f"rare phrase {prose(5, 200)}")]), str(folder))
+    needed = {f"shard={row.shard}" for row in index.postings.where("term IN ('rare', 'phrase')").collect()}
+    others = [file for file in folder.glob("*/*.parquet") if file.parent.name not in needed]
+    assert len({file.parent for file in others}) > 1
+    for file in others:
+        # Damage made up for the test: reading such a file fails.
+        file.write_bytes(b"unreadable")
+    asked = small_table(spark, [(7, ["rare", "phrase"])], "query_id long, words array<string>")
+    assert index.phrase_matches(asked).collect() == [(7, 1, 0)]
+
+
 def test_empty_tables(spark):
     no_items = small_table(spark, [], ITEMS)
     assert find_overlap(documents(spark, []), small_table(spark, [(1, "a b")], ITEMS)).count() == 0
