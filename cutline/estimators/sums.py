@@ -79,12 +79,3 @@ def accumulate(
         count = math.ceil(count / fan_in)
         partials = partials.repartition(count).mapInArrow(add_partials, "sums binary")
     return unpack(sum((np.frombuffer(row["sums"]) for row in partials.collect()), np.zeros(ends[-1])))
-
-
-def cross_products(rows: DataFrame, left: str, right: str, width: int) -> np.ndarray:
-    """The sum over the rows of the outer product of two array columns."""
-
-    def add(batch: pa.RecordBatch, total: np.ndarray) -> None:
-        total += as_matrix(batch[left], width).T @ as_matrix(batch[right], width)
-
-    return accumulate(rows.select(*{left, right}), [(width, width)], add)[0]

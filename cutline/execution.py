@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_LEVELS = 1_000_000
 _ACTIONS_AT_ONCE = 12
 _folder_lock = threading.Lock()
 
@@ -110,9 +111,11 @@ def collect_at_most(rows: DataFrame, limit: int) -> list[Row] | None:
     return found if len(found) <= limit else None
 
 
-def collect_levels(rows: DataFrame, column: str) -> list:
+def collect_levels(rows: DataFrame, column: str, limit: int = MAX_LEVELS) -> list:
     """The sorted distinct values of a column for each of which a model, or a term of one, is fitted."""
-    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
+    if (found := collect_at_most(rows.select(column).dropna().distinct(), limit)) is None:
+        raise ValueError(f"{column} has more than {limit} distinct values, too many for this model")
+    return sorted(row[0] for row in found)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
