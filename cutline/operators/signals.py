@@ -13,6 +13,7 @@ from cutline.functions.text import calendar_date
 from cutline.functions.windows import average_rank
 from cutline.keys import CONTESTANT, NAME
 from cutline.operators.distributions import QUANTILES
+from cutline.operators.membership import keep_requested
 from cutline.operators.revisions import latest
 from cutline.operators.scenarios import computed_once, for_each
 from cutline.settings import SignalSettings
@@ -24,7 +25,7 @@ LATEST_FETCH = ["fetched_at", "fetch_id"]
 LATEST_COUNT = ["fetched_at", "is_response", "fetch_id", "entry_no"]
 WINDOW = ["window_start", "window_end"]
 _AIRED = ("first_aired", "last_aired")
-_DAYS_PER_BUCKET = 32
+_DAYS_PER_BUCKET = 8
 
 
 def infobox_fields(pages: DataFrame) -> DataFrame:
@@ -99,27 +100,44 @@ def _bucket(day: str) -> Column:
     return F.floor(F.unix_date(day) / _DAYS_PER_BUCKET)
 
 
+def _stretches(requests: DataFrame, subject: str) -> DataFrame:
+    """Each distinct window of a subject, once for every `bucket` of days that it touches."""
+    windows = requests.select(subject, *WINDOW).where(F.col("window_start") <= F.col("window_end")).distinct()
+    return windows.withColumn("bucket", F.explode(F.sequence(*map(_bucket, WINDOW))))
+
+
 def points_in_windows(requests: DataFrame, points: DataFrame, subject: str, day: str) -> DataFrame:
-    """Joins dated points to the distinct windows that were requested for their subject.
+    """Joins dated points to the distinct windows that were requested for their subject."""
+    near = _stretches(requests, subject).join(points.withColumn("bucket", _bucket(day)), [subject, "bucket"])
+    return near.where(F.col(day).between(*map(F.col, WINDOW)))
+
+
+def _latest_in_windows(requests: DataFrame, fetched: DataFrame, subject: str, day: str, value: str) -> DataFrame:
+    """For each distinct window of a subject, the value of the latest fetch of each of its days.
 
-    Contestants who share a subject and a window share the work. The join key includes a stretch of days, so the
-    points of a much-requested subject spread over many tasks and meet only the windows near them.
+    Fetches of subjects and days that nobody asked for go while they are scanned. The others shrink, before their one
+    shuffle, to a row per subject and bucket of days, which is also the key of the join. The days of a much-requested
+    subject thus spread over many tasks, and meet only the windows near them.
     """
-    windows = requests.select(subject, *WINDOW).where(F.col("window_start") <= F.col("window_end")).distinct()
-    stretches = windows.withColumn("bucket", F.explode(F.sequence(*map(_bucket, WINDOW))))
-    return stretches.join(points.withColumn("bucket", _bucket(day)), [subject, "bucket"]).where(
-        F.col(day).between(*map(F.col, WINDOW))
+    stretches, key = _stretches(requests, subject), [subject, "bucket"]
+    place, fetch = F.pmod(F.unix_date(day), F.lit(_DAYS_PER_BUCKET)), F.struct(*LATEST_FETCH, value)
+    days = F.array(*(F.max(F.when(place == at, fetch)) for at in range(_DAYS_PER_BUCKET))).alias("days")
+    date = F.date_from_unix_date((F.col("bucket") * _DAYS_PER_BUCKET + F.col("place")).cast("int"))
+    return (
+        keep_requested(fetched.withColumn("bucket", _bucket(day)), stretches.select(*key))
+        .groupBy(*key)
+        .agg(days)
+        .join(stretches, key)
+        .select(*key, *WINDOW, F.posexplode("days").alias("place", "fetch"))
+        .where(F.col("fetch").isNotNull() & date.between(*map(F.col, WINDOW)))
+        .select(subject, *WINDOW, f"fetch.{value}")
     )
 
 
 def _summarize_windows(
-    requests: DataFrame, points: DataFrame, subject: str, day: str, aggregates: Mapping[str, Column]
+    requests: DataFrame, values: DataFrame, subject: str, aggregates: Mapping[str, Column]
 ) -> DataFrame:
-    totals = (
-        points_in_windows(requests, points, subject, day)
-        .groupBy(subject, *WINDOW)
-        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    )
+    totals = values.groupBy(subject, *WINDOW).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     # Requests that lack a subject or a window can match nothing, and would all meet on a few keys.
     can_match = F.col(subject).isNotNull() & F.col("window_end").isNotNull()
     return stack([requests.where(can_match).join(totals, [subject, *WINDOW], "left"), requests.where(~can_match)])
@@ -130,18 +148,22 @@ def daily_views(page_views: DataFrame) -> DataFrame:
     return latest(page_views, ARTICLE_DAY, LATEST_FETCH)
 
 
-def page_view_signals(requests: DataFrame, daily: DataFrame, settings: SignalSettings) -> DataFrame:
-    """Each contestant's views over the covered days of their window. `requests` have an article and a window."""
+def page_view_signals(requests: DataFrame, page_views: DataFrame, settings: SignalSettings) -> DataFrame:
+    """Each contestant's views over the covered days of their window, by the latest fetch of each day.
+
+    `requests` have an article and a window, and should be stored.
+    """
     views = or_zero(F.col("view_count"))
     figures = {"pageviews_sum": F.sum(views), "pageviews_mean": F.avg(views), "pageviews_max": F.max(views)}
-    covered = daily.where(F.col("view_date") >= settings.coverage_start)
+    covered = page_views.where(F.col("view_date") >= settings.coverage_start)
+    daily = _latest_in_windows(requests, covered, *ARTICLE_DAY, "view_count")
     status = (
         F.when(F.col("article").isNull() | F.col("window_end").isNull(), "missing_title_or_window")
         .when(F.col("window_end") < settings.coverage_start, "out_of_coverage")
         .when(F.col("days").isNull(), "no_items")
         .otherwise("ok")
     )
-    return _summarize_windows(requests, covered, *ARTICLE_DAY, {**figures, "days": F.count("*")}).select(
+    return _summarize_windows(requests, daily, "article", {**figures, "days": F.count("*")}).select(
         *CONTESTANT,
         "article",
         *WINDOW,
@@ -154,13 +176,13 @@ def page_view_signals(requests: DataFrame, daily: DataFrame, settings: SignalSet
 def search_trend_signals(requests: DataFrame, trend_points: DataFrame, geo: str) -> DataFrame:
     """The interest in each contestant's name in one region over their window. `requests` have a window."""
     regional = trend_points.where(F.col("geo") == geo).withColumnRenamed("keyword", NAME)
-    points = latest(regional, [NAME, "point_date"], LATEST_FETCH)
+    points = _latest_in_windows(requests, regional, NAME, "point_date", "interest")
     interest = F.col("interest").cast("double")
     figures = {"trends_sum": F.sum(interest), "trends_mean": F.avg(interest), "trends_max": F.max(interest)}
     status = (
         F.when(F.col("window_end").isNull(), "missing_window").when(F.col("points").isNull(), "empty").otherwise("ok")
     )
-    return _summarize_windows(requests, points, NAME, "point_date", {**figures, "points": F.count("*")}).select(
+    return _summarize_windows(requests, points, NAME, {**figures, "points": F.count("*")}).select(
         *CONTESTANT, *WINDOW, status.alias("trends_status"), or_zero(F.col("points")).alias("n_points"), *figures
     )
 

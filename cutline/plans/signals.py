@@ -40,7 +40,7 @@ def article_windows(inputs: Inputs, settings: SignalSettings) -> DataFrame:
 
 
 def _page_views(inputs: Inputs, requests: DataFrame, settings: SignalSettings) -> DataFrame:
-    return signals.page_view_signals(requests, signals.daily_views(inputs.table("page_views")), settings)
+    return signals.page_view_signals(requests, inputs.table("page_views"), settings)
 
 
 def _publish(results: ResultFolder, name: str, rows: DataFrame, source: str, settings: SignalSettings) -> DataFrame:

@@ -1,7 +1,7 @@
 """Building small input tables, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -72,6 +72,23 @@ def by_sql(name: str, data_dir: str) -> pa.Table:
         return database.sql(sql.statement(name)).to_arrow_table()
 
 
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Runs the plan, and returns how many rows each of its shuffles wrote."""
+
+    def counts(node) -> Iterator[int]:
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from counts(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from counts(node.plan())
+        for at in range(node.children().size()):
+            yield from counts(node.children().apply(at))
+
+    rows.collect()
+    return list(counts(rows._jdf.queryExecution().executedPlan()))
+
+
 def records(rows: DataFrame | pa.Table | list) -> list[dict]:
     if isinstance(rows, DataFrame):
         return [row.asDict(recursive=True) for row in rows.collect()]
