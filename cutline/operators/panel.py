@@ -51,14 +51,39 @@ def _text_array(columns: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(f'string({column})' for column in columns)})")
 
 
-def long_scores(sheets: DataFrame) -> DataFrame:
-    """One row per contestant and score column; a cell that holds no mark gives a null score."""
+def _cells(sheets: DataFrame) -> DataFrame:
     columns, weeks, judges = zip(*score_columns(sheets.columns), strict=True)
     week, judge = (F.get(F.lit(list(numbers)), "position") for numbers in (weeks, judges))
     return (
         current_sheets(sheets.select(*CONTESTANT, "sheet_id", _text_array(columns).alias("cells")))
         .select(*CONTESTANT, F.posexplode_outer("cells").alias("position", "cell"))
-        .select("season", week.alias("week"), NAME, judge.alias("judge"), text.mark(F.col("cell")).alias("judge_score"))
+        .select("season", week.alias("week"), NAME, judge.alias("judge"), "cell")
+    )
+
+
+def long_scores(sheets: DataFrame) -> DataFrame:
+    """One row per contestant and score column; a cell that holds no mark gives a null score."""
+    return _cells(sheets).withColumn("judge_score", text.mark(F.col("cell"))).drop("cell")
+
+
+def profile_scores(sheets: DataFrame) -> DataFrame:
+    """Per week and judge, how many current sheets hold a mark, a zero, nothing or `N/A`, and anything else."""
+    mark, is_blank = F.col("mark"), F.coalesce(F.trim("cell"), F.lit("")).isin("", "N/A")
+    given, unreadable = F.when(mark != 0, mark), F.when(mark.isNull() & ~is_blank, F.col("cell"))
+    return (
+        _cells(sheets)
+        .withColumn("mark", text.mark(F.col("cell")))
+        .groupBy("week", "judge")
+        .agg(
+            F.count("*").alias("n_sheets"),
+            F.count(given).alias("n_marks"),
+            F.count_if(mark == 0).alias("n_zeros"),
+            F.count_if(is_blank).alias("n_blank"),
+            F.count(unreadable).alias("n_unreadable"),
+            F.min(unreadable).alias("unreadable_example"),
+            F.min(given).alias("lowest_mark"),
+            F.max(given).alias("highest_mark"),
+        )
     )
 
 

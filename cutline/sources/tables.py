@@ -1,14 +1,14 @@
 """The input tables: `NAME.parquet`, a file or a folder of files, read with its declared schema."""
 
 import re
-from collections.abc import Iterable
-from urllib.parse import unquote
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
+from cutline.execution import small_table, stack
+from cutline.sources.footers import escape_glob, files_by_layout, literal_path
 from cutline.sources.schemas import INPUT_SCHEMAS, SCORE_COLUMN_PATTERN, SCORE_COLUMNS
 
 _SHEETS = "score_sheets"
@@ -20,24 +20,40 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def sheet_schema(delivered: Iterable[StructField]) -> str:
-    """The declared columns of the score sheets, and those of any further weeks and judges that were delivered."""
-    further = (
-        f"{field.name} {field.dataType.simpleString()}"
-        for field in delivered
-        if re.fullmatch(SCORE_COLUMN_PATTERN, field.name) and field.name not in SCORE_COLUMNS
-    )
-    return ", ".join([INPUT_SCHEMAS[_SHEETS], *further])
+def sheet_schema(delivered: Iterable[str], types: Mapping[str, str] | None = None) -> str:
+    """The declared columns of the score sheets, and those of any further weeks and judges that were delivered.
+
+    Score cells are text unless `types` says otherwise.
+    """
+    further = {name for name in delivered if re.fullmatch(SCORE_COLUMN_PATTERN, name)} - set(SCORE_COLUMNS)
+    schema = ", ".join([INPUT_SCHEMAS[_SHEETS], *(f"{name} string" for name in sorted(further))])
+    for name, kind in (types or {}).items():
+        schema = schema.replace(f"{name} string", f"{name} {kind}")
+    return schema
 
 
 def _read_sheets(spark: SparkSession, *paths: str) -> DataFrame:
-    try:
-        delivered = spark.read.option("mergeSchema", True).parquet(*paths).schema
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        delivered = []
-    return spark.read.schema(sheet_schema(delivered)).parquet(*paths)
+    """The declared columns and the score columns of all files, as text. Any other column is never looked at.
+
+    Files that store some marks as numbers get a scan of their own, one for each way of doing so.
+    """
+    declared = spark.read.schema(INPUT_SCHEMAS[_SHEETS]).parquet(*paths)
+    layouts, scans = files_by_layout(spark, declared.inputFiles(), SCORE_COLUMN_PATTERN), defaultdict(list)
+    names = {name for layout in layouts for name, _ in layout}
+    for layout, files in layouts.items():
+        scans[frozenset(cell for cell in layout if cell[1] != "string")] += files
+    if not any(scans):
+        return declared if names <= set(SCORE_COLUMNS) else spark.read.schema(sheet_schema(names)).parquet(*paths)
+
+    def scan(types: dict[str, str], files: list[str]) -> DataFrame:
+        reader = spark.read.schema(sheet_schema(names, types))
+        if len(scans) > 1 and len(paths) == 1:
+            # The folder's own path keeps the values that stand in the names of its subfolders.
+            reader = reader.option("basePath", paths[0])
+        rows = reader.parquet(*(paths if len(scans) == 1 else map(literal_path, files)))
+        return rows.select(*(F.col(name).cast("string") if name in types else name for name in rows.columns))
+
+    return stack(scan(dict(types), files) for types, files in scans.items())
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,24 +64,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table as a stream of its files, those present now and those that land later, however old they are.
 
-    Score sheets also name their `source_file`, for `with_all_scores`.
+    A stream's schema is fixed at its start, so score sheets only name their `source_file`, for `with_all_scores`.
     """
     reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", _ANY_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder, but a pattern may also match a single file.
     rows = reader.parquet(table_path(data_dir, f"{{{name}}}"))
-    return rows.withColumn("source_file", F.col("_metadata.file_path")) if name == _SHEETS else rows
+    return rows.select(F.col("_metadata.file_path").alias("source_file")) if name == _SHEETS else rows
 
 
 def with_all_scores(batch: DataFrame) -> DataFrame:
-    """A streamed batch of sheets with every score column of its files; a stream's own schema is fixed at its start."""
-    files = [_literal(unquote(path)) for (path,) in batch.select("source_file").distinct().collect()]
-    return _read_sheets(batch.sparkSession, *files) if files else batch
+    """The sheets of a streamed batch, with every score column of its files.
 
-
-def _literal(path: str) -> str:
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+    The names of the batch's files are collected, a list that the stream's own log holds on the driver already.
+    """
+    files = [literal_path(path) for (path,) in batch.select("source_file").distinct().collect()]
+    spark = batch.sparkSession
+    return _read_sheets(spark, *files) if files else small_table(spark, [], INPUT_SCHEMAS[_SHEETS])
 
 
 def locate(spark: SparkSession, path: str) -> tuple:
@@ -76,7 +92,7 @@ def locate(spark: SparkSession, path: str) -> tuple:
 
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths within a folder that match a glob pattern."""
-    location, files = locate(spark, f"{_literal(folder)}/{pattern}")
+    location, files = locate(spark, f"{escape_glob(folder)}/{pattern}")
     return [match.getPath().toString() for match in files.globStatus(location) or []]
 
 
