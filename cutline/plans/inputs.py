@@ -5,7 +5,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cutline.execution import spread
 from cutline.keys import MECHANISMS
 from cutline.operators import estimates, features, outcomes, panel, shares
 from cutline.sources.results import ResultFolder
@@ -16,10 +15,13 @@ class Inputs:
     """Lazy views of one folder of input tables. All others follow from `panel`, `attributes` and `estimates`."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark, self.data_dir = spark, data_dir
+        self.spark, self.data_dir, self._tables = spark, data_dir, {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        """The table's files are listed, and its footers read, once; all views then rest on the same files."""
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.data_dir, name)
+        return self._tables[name]
 
     @cached_property
     def panel(self) -> DataFrame:
@@ -33,17 +35,12 @@ class Inputs:
     def estimates(self) -> DataFrame:
         return estimates.with_vote_index(estimates.current(self.table("share_estimates")))
 
-    @cached_property
-    def season_estimates(self) -> DataFrame:
-        """The estimates as they meet the panel: revisions are merged after the one shuffle by season."""
-        return estimates.with_vote_index(estimates.current(spread(self.table("share_estimates"), "season")))
-
     def shares(self, mechanisms: Sequence[str] = MECHANISMS) -> DataFrame:
-        return shares.attach(self.panel, self.season_estimates, mechanisms)
+        return shares.attach(self.panel, self.estimates, mechanisms)
 
     def season_shares(self, mechanism: str = "percent") -> DataFrame:
         """One mechanism's shares with each week's position in its season, for rules that look beyond the round."""
-        return shares.attach(panel.with_week_positions(self.panel), self.season_estimates, [mechanism])
+        return shares.attach(panel.with_week_positions(self.panel), self.estimates, [mechanism])
 
     def contestant_dataset(self, mechanism: str = "percent") -> DataFrame:
         return features.contestant_dataset(self.panel, self.attributes, self.estimates, mechanism)
@@ -77,7 +74,3 @@ class StoredInputs(Inputs):
     def estimates(self) -> DataFrame:
         stored = self.study.read(self.share_table)
         return estimates.from_posterior(stored) if self.is_inferred else estimates.with_vote_index(stored)
-
-    @cached_property
-    def season_estimates(self) -> DataFrame:
-        return self.estimates

@@ -9,25 +9,27 @@ from cutline.execution import materialize
 from cutline.operators import panel, signals
 from cutline.plans.inputs import Inputs
 from cutline.settings import SignalSettings
+from tests.support import estimate, sheet, shuffled_rows, write_tables
 
 # Queries that build one lazy plan: the most shuffles that they may need, and their number of Python steps.
 BUDGETS = {
     "judge_scores_long": (1, 0),
+    "score_column_profile": (2, 0),
     "attrition_curve": (2, 0),
     "contestant_merit": (2, 0),
     "final_round_leaders": (2, 0),
     "exit_features": (2, 0),
     "current_estimates": (1, 0),
     "estimate_source_distance": (2, 0),
-    "round_shares": (3, 0),
-    "share_fit_diagnostics": (3, 0),
-    "shocked_shares": (3, 0),
-    "imputed_shares": (4, 0),
-    "rule_comparison_by_round": (3, 0),
-    "rule_exits": (3, 0),
+    "round_shares": (4, 0),
+    "share_fit_diagnostics": (4, 0),
+    "shocked_shares": (4, 0),
+    "imputed_shares": (5, 0),
+    "rule_comparison_by_round": (4, 0),
+    "rule_exits": (4, 0),
     "fan_share_uncertainty": (2, 1),
     "uncertainty_matrix": (3, 1),
-    "season_replay_stress": (3, 1),
+    "season_replay_stress": (4, 1),
     "winner_merit_bootstrap": (9, 1),
     "exit_prediction_metrics": (9, 0),
     "season_windows": (0, 0),
@@ -79,3 +81,13 @@ def test_copies_are_merged_before_they_are_shuffled(spark, small_data, plan_at_s
     inputs = Inputs(spark, small_data)
     for rows in (inputs.panel, inputs.estimates):
         assert "partial_max_by" in plan_at_scale(rows).rpartition("Exchange")[2]
+
+
+def test_a_much_revised_estimate_shrinks_before_its_first_shuffle(spark, tmp_path):
+    revisions = [estimate(1, 1, "Ann", number / 40_000) for number in range(1, 30_001)]
+    sheets = [sheet(1, name, None, 5) for name in ("Ann", "Ben")]
+    estimates = [*revisions, *revisions[:10_000], estimate(1, 1, "Ben", 0.25)]
+    shares = catalog()["round_shares"](spark, write_tables(tmp_path, score_sheets=sheets, share_estimates=estimates))
+    assert max(shuffled_rows(shares)) <= 4
+    found = shares.where("mechanism = 'percent'").select("celebrity_name", "fan_share")
+    assert dict(found.collect()) == {"Ann": 0.75, "Ben": 0.25}
