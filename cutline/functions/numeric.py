@@ -1,6 +1,7 @@
 """Arithmetic on columns. Null stays null, and nothing raises in ANSI mode."""
 
 from collections.abc import Mapping
+from statistics import NormalDist
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,9 +42,12 @@ def logit(share: Column, eps: float = SMALLEST_SHARE) -> Column:
     return F.log(inside) - F.log1p(-inside)
 
 
-def interval_sd(p05: Column, p95: Column) -> Column:
-    """The normal standard deviation behind a 90% interval; 0 for an inverted or incomplete one."""
-    return F.greatest((p95 - p05) / WIDTH_90, F.lit(0.0))
+def interval_sd(low: Column, high: Column, level: float) -> Column:
+    """The normal standard deviation behind a central interval of that level; 0 if inverted, null if an end is."""
+    if not 0 < level < 1:
+        raise ValueError(f"the level of an interval must lie between 0 and 1, got {level}")
+    width = {0.9: WIDTH_90, 0.95: 2 * Z_95}.get(level) or 2 * NormalDist().inv_cdf((1 + level) / 2)
+    return clip((high - low) / width, 0.0, float("inf"))
 
 
 def blend(judges: Column, fans: Column, alpha: float | Column) -> Column:

@@ -51,13 +51,12 @@ def with_fold(rows: DataFrame, pages: DataFrame, n_folds: int | None = None) ->
     return _with_season_no(rows, pages).select(*rows.columns, fold.alias("fold"))
 
 
-def contestant_dataset(panel: DataFrame, attributes: DataFrame, estimates: DataFrame, mechanism: str) -> DataFrame:
-    """Per contestant with a partner, an industry and an estimate: attributes, judges' share and fan index."""
+def _season_outcomes(panel: DataFrame, estimates: DataFrame, mechanism: str) -> DataFrame:
     require_known("mechanism", [mechanism], MECHANISMS)
     usable = estimates.where((F.col("mechanism") == mechanism) & F.col("share_mean").isNotNull())
     n_estimated = F.count("share_mean")
-    variance = F.sum(interval_sd(F.col("index_p05"), F.col("index_p95")) ** 2)
-    outcomes = (
+    variance = F.sum(or_zero(interval_sd(F.col("index_p05"), F.col("index_p95"), 0.9)) ** 2)
+    return (
         panel.where("active_flag")
         .join(usable, APPEARANCE, "left")
         .groupBy(*CONTESTANT)
@@ -69,10 +68,12 @@ def contestant_dataset(panel: DataFrame, attributes: DataFrame, estimates: DataF
             F.try_divide(F.sqrt(variance), n_estimated).alias("fan_vote_index_sd_mean"),
             n_estimated.alias("n_weeks_estimated"),
         )
-        .where(F.col("n_weeks_estimated") > 0)
     )
+
+
+def _covariates(attributes: DataFrame) -> DataFrame:
     age = F.col("celebrity_age_during_season").cast("double")
-    covariates = attributes.dropna(subset=["pro_name", "celebrity_industry"]).select(
+    return attributes.select(
         *CONTESTANT,
         "pro_name",
         F.col("celebrity_industry").alias("industry"),
@@ -81,7 +82,19 @@ def contestant_dataset(panel: DataFrame, attributes: DataFrame, estimates: DataF
         F.col("is_us").cast("int").alias("is_us"),
         F.log1p(or_zero(F.col("state_population_2020"))).alias("log_state_pop"),
     )
-    return covariates.join(outcomes, CONTESTANT)
+
+
+def contestant_dataset(panel: DataFrame, attributes: DataFrame, estimates: DataFrame, mechanism: str) -> DataFrame:
+    """Per contestant with a partner, an industry and an estimate: attributes, judges' share and fan index."""
+    outcomes = _season_outcomes(panel, estimates, mechanism).where(F.col("n_weeks_estimated") > 0)
+    return _covariates(attributes).dropna(subset=["pro_name", "industry"]).join(outcomes, CONTESTANT)
+
+
+def contestant_inputs(panel: DataFrame, attributes: DataFrame, estimates: DataFrame, mechanism: str) -> DataFrame:
+    """The inputs of `contestant_dataset` for every contestant, with their gaps; one who never scored has 0 weeks."""
+    counts = ["n_weeks_active", "n_weeks_estimated"]
+    weeks = _season_outcomes(panel, estimates, mechanism).select(*CONTESTANT, *counts)
+    return _covariates(attributes).join(weeks, CONTESTANT, "left").fillna(0, counts)
 
 
 def exit_features(panel: DataFrame) -> DataFrame:

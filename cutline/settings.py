@@ -226,6 +226,20 @@ class DesignGrid:
             require_known("rule", self.rules, RULES)
 
 
+@dataclass(frozen=True)
+class ModelSettings:
+    """The cross-validated models: whether a missing partner or industry is its `own` level or the `most_frequent`."""
+
+    missing_category: str = "own"
+
+    def __post_init__(self) -> None:
+        require_known("treatment of missing categories", [self.missing_category], ("own", "most_frequent"))
+
+    @property
+    def fills_categories(self) -> bool:
+        return self.missing_category == "most_frequent"
+
+
 @dataclass(frozen=True)
 class StudyStages:
     """Which stages of the main study run; they take the tables of the others from an earlier run.
@@ -280,6 +294,7 @@ class StudySettings:
     comparison: ComparisonSettings = ComparisonSettings()
     effects: EffectSettings = EffectSettings()
     design: DesignSettings = DesignSettings()
+    models: ModelSettings = ModelSettings()
     appendix: AppendixSettings = AppendixSettings()
     inference_grid: InferenceGrid = InferenceGrid()
     comparison_grid: ComparisonGrid = ComparisonGrid()
