@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutline.execution import spread
-from cutline.functions.numeric import Z_95, clip, entropy, or_zero, proportion_se, zero_below
+from cutline.functions.numeric import Z_95, clip, entropy, interval_sd, or_zero, proportion_se, zero_below
 from cutline.functions.randomness import random_stream
 from cutline.keys import ATTACKS, NAME, SCENARIO, SETTING
 from cutline.operators.panel import final_leaders, merit
@@ -184,6 +184,11 @@ def merit_se() -> Column:
     return F.try_divide("tpi_std", F.sqrt("tpi_n"))
 
 
+def bootstrap_merit_se() -> Column:
+    """The standard error behind the interval of `with_merit_interval`; null where that lacks an end."""
+    return interval_sd(F.col("tpi_boot_p025"), F.col("tpi_boot_p975"), 0.95)
+
+
 def pool_over_seasons(scores: DataFrame) -> DataFrame:
     """Four metrics per rule and setting, with an error that adds the spread of the seasons to their own errors."""
     metrics = {

@@ -1,6 +1,6 @@
 """Reports that weigh the scoring rules against each other, from a scorecard."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutline.execution import broadcast_if_few, materialize
@@ -38,8 +38,12 @@ def frontier_summary(marked: DataFrame) -> DataFrame:
     )
 
 
-def bands(scores: DataFrame) -> DataFrame:
-    """Per rule and shock size: merit, fan influence and failure rate with 95% bands, and the rank by robustness."""
+def bands(scores: DataFrame, merit_error: Column | None = None) -> DataFrame:
+    """Per rule and shock size: merit, fan influence and failure rate with 95% bands, and the rank by robustness.
+
+    `merit_error` is each row's standard error of merit, by default that of a mean of its trials.
+    """
+    merit_error = merit_se() if merit_error is None else merit_error
     failure = F.col("robust_fail_rate")
     between_seasons = or_zero(F.try_divide(F.var_samp(failure), F.count(failure)))
     within_seasons = or_zero(F.avg(F.col("robust_fail_rate_se") ** 2))
@@ -50,7 +54,7 @@ def bands(scores: DataFrame) -> DataFrame:
         scores.groupBy("rule_name", "outlier_mult")
         .agg(
             F.avg("tpi_season_avg").alias("tpi_mean"),
-            (Z_95 * or_zero(F.avg(merit_se()))).alias("tpi_band"),
+            (Z_95 * or_zero(F.avg(merit_error))).alias("tpi_band"),
             F.avg("fan_vs_uniform_contrast").alias("fan_mean"),
             (Z_95 * or_zero(root_mean_square(F.col("fan_vs_uniform_contrast_se")))).alias("fan_band"),
             F.avg(failure).alias("fail_mean"),

@@ -1,4 +1,4 @@
-"""The entry points: the main study from raw inputs to results, its export, and its appendix of baselines and sweeps.
+"""The entry points: the main study from raw inputs to results, its export, its reports, and its appendix.
 
 Every stage replaces its own tables, so a run that stopped midway is simply started again.
 """
@@ -21,6 +21,7 @@ from cutline.plans.landing import write_file_audit
 from cutline.plans.models import write_exit_logistic, write_exit_perceptron, write_fan_index_ridge
 from cutline.plans.panel import write_attributes, write_panel
 from cutline.plans.publishing import export_stages, verify_stages
+from cutline.plans.reports import REPORTS, write_reports
 from cutline.plans.trials import write_design_sweep
 from cutline.settings import APPENDIX_STAGES, STUDY_STAGES, load_settings
 from cutline.sources.results import ResultFolder
@@ -102,6 +103,28 @@ def study_results_export(
     return materialize(verify_stages(study, copies))
 
 
+def study_report_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    study_dir: str | None = None,
+    config_file: str | None = None,
+    **overrides: Mapping[str, Any],
+) -> DataFrame:
+    """Writes the ten tables behind a study's figures from its own stored results, and lists them.
+
+    They rest on the inferred shares and on the study's effects and rule evaluation, whose bootstrap intervals give the
+    merit bands. `example_rounds` and `divergent_contestants` are written too. The study is read from `study_dir` and
+    left as it is. Without that folder it is first run, with the given settings, into the subfolder `study`.
+    """
+    reports = ResultFolder(spark, output_dir)
+    study = ResultFolder(spark, study_dir or reports.path_of("study"))
+    if study_dir is None:
+        full_study_run(spark, data_dir, study.path, config_file, **overrides)
+    write_reports(study, reports)
+    return _manifest(reports, enumerate(REPORTS, 1))
+
+
 def appendix_tables(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Stores the three tables that the appendix starts from, and lists them."""
     study = ResultFolder(spark, output_dir)
@@ -138,8 +161,8 @@ def appendix_run(
 
     seed, mechanism, alpha = settings.appendix.seed, settings.effects.mechanism, settings.comparison.alpha
     stages = {
-        "exit_logistic_cv": partial(write_exit_logistic, stored, results),
-        "exit_perceptron_cv": partial(write_exit_perceptron, stored, results, seed),
+        "exit_logistic_cv": partial(write_exit_logistic, stored, results, settings.models),
+        "exit_perceptron_cv": partial(write_exit_perceptron, stored, results, seed, settings.models),
         "inference_sweep": partial(write_inference_sweep, stored, results, settings.inference_grid, seed),
         "rule_comparison_sweep": partial(write_comparison_sweep, stored, results, settings.comparison_grid, alpha),
         "fan_index_ridge_cv": partial(write_fan_index_ridge, stored, results, mechanism),
