@@ -1,26 +1,28 @@
 """Random forests from MLlib: held-out predictions by fold, and a fit on all rows for its importances."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutline.estimators.folds import for_training, level
+from cutline.estimators.folds import MAX_FOLDS, for_training, level
 from cutline.estimators.sums import indicators
-from cutline.execution import collect_levels, materialize, run_together, small_table, stack
+from cutline.execution import cached, collect_levels, materialize, run_together, small_table, stack
 from cutline.functions.numeric import clip, or_zero
 
 # MLlib holds a growing forest in one process and ships it with every pass. The trees are independent, so a large
 # forest is grown in groves of at most this many nodes, whose predictions are averaged.
 GROVE_NODES = 500_000
+# MLlib's trees keep a bin for every input of every row, so each level of a category widens all rows.
+MAX_LEVELS = 10_000
 _FITS_AT_ONCE = 6
 _HISTOGRAM_MEGABYTES = 64
 _LEVELS_PER_CHECKPOINT = 8
@@ -55,14 +57,18 @@ class ForestResults:
 
 
 class _Trainer:
-    """Rows that are stored once for all forests and folds. A category enters as one indicator per value."""
+    """Rows that are laid out and stored once, for all forests, folds and groves.
+
+    A category enters as one indicator per value.
+    """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], forests: Sequence[Forest], seed: int):
         self.key, self.seed = key, seed
         categories = sorted({name for one in forests for name in one.categories})
-        self.rows = materialize(rows.withColumns({f"{name}_level": level(name) for name in categories}))
-        self.levels = {name: collect_levels(self.rows, f"{name}_level") for name in categories}
-        self.folds = collect_levels(self.rows, "fold")
+        rows = materialize(rows.withColumns({f"{name}_level": level(name) for name in categories}))
+        self.rows = materialize(for_training(rows, rows.count(), key))
+        self.levels = {name: collect_levels(rows, f"{name}_level", MAX_LEVELS) for name in categories}
+        self.folds = collect_levels(rows, "fold", MAX_FOLDS)
 
     def _estimator(self, forest: Forest, trees: np.ndarray) -> Estimator:
         return (RandomForestClassifier if forest.is_classifier else RandomForestRegressor)(
@@ -77,40 +83,47 @@ class _Trainer:
             seed=self.seed + (int(trees[0]) << 32),
         )
 
-    def run(self, forest: Forest, fold: int | None) -> tuple[DataFrame, list[float]]:
-        """Votes on one fold from the others, or on all rows from all rows, which also gives the importances."""
-        actual = F.col(forest.target).cast("double")
-        label = F.round(actual, 12).alias("label", metadata=_TWO_CLASSES if forest.is_classifier else {})
+    def _examples(self, forest: Forest) -> DataFrame:
         numbers = F.array(*(or_zero(F.col(name)).cast("double") for name in forest.numeric))
         inputs = F.concat(numbers, *(indicators(f"{name}_level", self.levels[name]) for name in forest.categories))
-        encoded = [actual.alias("actual"), label, array_to_vector(inputs).alias("features")]
-        examples = self.rows.select(*self.key, "fold", *encoded).dropna(subset="actual")
+        name, actual = F.lit(forest.target).alias("target_name"), F.col(forest.target).cast("double").alias("actual")
+        return self.rows.select(name, *self.key, "fold", actual, inputs.alias("x")).dropna(subset="actual")
+
+    def _grow(self, forest: Forest, training: DataFrame, n_distinct: int) -> Iterator[tuple[Model, float]]:
+        """Each grove with its share of the trees. All of them read the same cached vectors."""
+        label = F.round("actual", 12).alias("label", metadata=_TWO_CLASSES if forest.is_classifier else {})
+        trees_per_grove = max(1, GROVE_NODES // (2 * min(2**forest.max_depth, n_distinct)))
+        with cached(training.select(label, array_to_vector(F.col("x")).alias("features"))) as vectors:
+            for trees in np.array_split(np.arange(forest.n_trees), math.ceil(forest.n_trees / trees_per_grove)):
+                yield self._estimator(forest, trees).fit(vectors), len(trees) / forest.n_trees
+
+    def run(self, forest: Forest, fold: int | None) -> tuple[DataFrame, list[float]]:
+        """Predicts one fold from the others, or all rows from all rows, which also gives the importances.
+
+        A grove votes once on each distinct vector of inputs, and only a number and that vote are stored for it.
+        Predictions stay within the range of the training targets.
+        """
+        examples = self._examples(forest)
         training = examples if fold is None else examples.where(F.col("fold") != fold)
         test = examples if fold is None else examples.where(F.col("fold") == fold)
+        extent = [F.count_distinct(F.xxhash64("x")), F.min("actual"), F.max("actual")]
+        n_distinct, low, high = training.agg(*extent).first()
+        if not n_distinct:
+            return test.drop("x").withColumn("predicted", F.lit(None).cast("double")), []
 
-        extent = [F.count("*"), F.count_distinct(F.xxhash64("features")), F.min("actual"), F.max("actual")]
-        n_rows, n_distinct, low, high = training.agg(*extent).first()
-        limits = [F.lit(low).cast("double").alias("low"), F.lit(high).cast("double").alias("high")]
-        row = [F.lit(forest.target).alias("target_name"), *self.key, "fold", "actual", *limits]
-        if not n_rows:
-            return test.select(*row, F.lit(None).cast("double").alias("vote")), []
-
+        asked = materialize(test.select("x").distinct().withColumn("vector_no", F.monotonically_increasing_id()))
+        vote = vector_to_array(F.col("probability"))[1] if forest.is_classifier else F.col("prediction")
         widths = [len(self.levels[name]) if name in forest.categories else 1 for name in forest.columns]
-        vectors, votes, importances = for_training(training, n_rows, self.key), [], np.zeros(len(forest.columns))
-        predicted = vector_to_array(F.col("probability"))[1] if forest.is_classifier else F.col("prediction")
-        trees_per_grove = max(1, GROVE_NODES // (2 * min(2**forest.max_depth, n_distinct)))
-        for trees in np.array_split(np.arange(forest.n_trees), math.ceil(forest.n_trees / trees_per_grove)):
-            grove, weight = self._estimator(forest, trees).fit(vectors), len(trees) / forest.n_trees
-            votes.append(materialize(grove.transform(test).select(*row, (weight * predicted).alias("vote"))))
+        votes, importances = [], np.zeros(len(forest.columns))
+        for grove, weight in self._grow(forest, training, n_distinct):
+            voted = grove.transform(asked.withColumn("features", array_to_vector(F.col("x"))))
+            votes.append(materialize(voted.select("vector_no", (weight * vote).alias("vote"))))
             if fold is None:
                 importances += weight * np.add.reduceat(grove.featureImportances.toArray(), np.cumsum(widths) - widths)
-        return stack(votes), (importances / (importances.sum() or 1)).tolist()
-
 
-def _tally(votes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The sum of the groves' weighted votes, within the range of the targets that they were trained on."""
-    predicted = clip(F.sum("vote"), F.min("low"), F.max("high")).alias("predicted")
-    return votes.groupBy("target_name", *key, "fold", "actual").agg(predicted)
+        tally = stack(votes).groupBy("vector_no").agg(clip(F.sum("vote"), low, high).alias("predicted"))
+        predictions = materialize(test.join(asked.join(tally, "vector_no"), "x").drop("x", "vector_no"))
+        return predictions, (importances / (importances.sum() or 1)).tolist()
 
 
 def train_forests(
@@ -131,7 +144,7 @@ def train_forests(
         else:
             held_out.append(predictions)
     return ForestResults(
-        _tally(stack(held_out or [in_sample[0].limit(0)]), key),
-        _tally(stack(in_sample), key),
+        stack(held_out or [in_sample[0].limit(0)]),
+        stack(in_sample),
         small_table(spark, importances, "target_name string, feature string, importance double"),
     )

@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 
 from cutline.estimators import forests as trainer
 from cutline.estimators.forests import Forest, train_forests
@@ -33,6 +34,21 @@ def test_leaves_count_rows_and_weak_inputs_are_found(spark, monkeypatch):
     assert keyed(trained.importances, "target_name", "feature")["mixed", "b"]["importance"] > 0.001
 
 
+def test_all_groves_read_vectors_that_were_laid_out_once(spark, monkeypatch, capsys):
+    def explained_fit(estimator, vectors):
+        vectors.explain()
+        return fit(estimator, vectors)
+
+    fit = RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit", explained_fit)
+    monkeypatch.setattr(trainer, "GROVE_NODES", 20)
+    rows = pd.DataFrame({"id": range(90), "fold": 0, "x": np.arange(90) % 5, "y": np.arange(90) % 5 * 2.0})
+    trained = train_forests(frame(spark, rows), ["id"], [Forest("y", ["x"], [], 5, 1, n_trees=6)], 1, False)
+    plans = capsys.readouterr().out
+    assert plans.count("InMemoryTableScan") == 3 and "Exchange" not in plans and "Sort" not in plans
+    np.testing.assert_allclose(column(trained.in_sample, "predicted"), rows.y)
+
+
 def test_two_rows_are_enough_for_a_forest(spark):
     rows = pd.DataFrame({"id": [0, 1], "fold": [0, 1], "x": [1.0, 2.0], "y": [3.0, 5.0], "is_high": [0, 1]})
     specs = [Forest("y", ["x"], ["fold"], 3, 1, n_trees=20), Forest("is_high", ["x"], ["fold"], 3, 1, True, n_trees=20)]
