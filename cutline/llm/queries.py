@@ -1,5 +1,6 @@
 """Each operator applied to its whole table with production settings, with digests in place of bulky results."""
 
+import hashlib
 import os
 from collections.abc import Sequence
 from pathlib import Path
@@ -8,11 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.execution import widen
-from cutline.llm import credentials, importance, packing, personal_data, spans, warc
+from cutline.llm import conversations, credentials, importance, manifest, packing, personal_data, spans, warc
 from cutline.llm.capture_index import capture_histories
 from cutline.llm.corpus import read, read_documents
 from cutline.llm.decontamination import find_overlap
 from cutline.llm.exact_duplicates import find_copies
+from cutline.llm.interval_trees import combined
+from cutline.llm.main_text import extract_main_text
 from cutline.llm.near_duplicates import Similarity, find_near_copies
 from cutline.llm.repeats import remove_repeats
 from cutline.llm.staging import folder_or_scratch
@@ -104,8 +107,8 @@ def archived_captures(spark: SparkSession, data_dir: str, output_dir: str | None
         return F.regexp_extract(record_id, "-?[0-9]+", 0).cast("long")
 
     with folder_or_scratch(spark, output_dir) as folder:
-        manifest = warc.write_archives(widen(read(spark, data_dir, "pages"), "page_id"), folder)
-        index = capture_histories(warc.read_captures(manifest, with_payload=False))
+        archives = warc.write_archives(widen(read(spark, data_dir, "pages"), "page_id"), folder)
+        index = capture_histories(warc.read_captures(archives, with_payload=False))
     return index.select(
         page_id("record_id").alias("page_id"),
         "payload_bytes",
@@ -128,3 +131,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text, without its menus, adverts and other boilerplate, and that text's length."""
+    extracted = extract_main_text(widen(read(spark, data_dir, "pages"), "page_id"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def manifest_report(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each document's entry in the manifest, with a digest of its proof, and whether its row in a copy is verified."""
+    checked = manifest.verify(manifest.Manifest(docs).entries(), copy)
+    proof_digest = combined(manifest.siblings(F.col("proof"))).alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof_digest, "folded_root", "verified")
+
+
+def repair_report(turns: DataFrame, expected: DataFrame) -> DataFrame:
+    """The summary of the repair for every `conv_id` that is expected; one without any turn is empty and sound."""
+    summary = conversations.summarize(conversations.repair_conversations(turns))
+    empty = {**dict.fromkeys(conversations.COUNTS, 0), "audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    return expected.select("conv_id").dropna().distinct().join(summary, "conv_id", "left").fillna(empty)
