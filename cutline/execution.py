@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 MAX_LEVELS = 1_000_000
 _ACTIONS_AT_ONCE = 12
+_UNREAL_BYTES = 10**60
 _folder_lock = threading.Lock()
 
 
@@ -50,9 +51,16 @@ def new_run_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Computes the rows once into a reliable checkpoint, which outlives any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Computes the rows once into a reliable checkpoint, which outlives any executor.
+
+    A checkpoint keeps the size that Spark guessed for it, and a join multiplies such guesses. In a loop their digits
+    would soon take longer to multiply than the job takes to run, so a guess beyond any real size is forgotten.
+    """
+    shared_folder(spark := rows.sparkSession)
+    stored = rows.checkpoint()
+    if stored._jdf.queryExecution().analyzed().stats().sizeInBytes() < _UNREAL_BYTES:
+        return stored
+    return DataFrame(spark._jsparkSession.createDataFrame(stored._jdf.rdd(), stored._jdf.schema()), spark)
 
 
 @contextmanager

@@ -91,3 +91,10 @@ def test_a_much_revised_estimate_shrinks_before_its_first_shuffle(spark, tmp_pat
     assert max(shuffled_rows(shares)) <= 4
     found = shares.where("mechanism = 'percent'").select("celebrity_name", "fan_share")
     assert dict(found.collect()) == {"Ann": 0.75, "Ben": 0.25}
+
+
+def test_size_guesses_do_not_compound_over_a_loop_of_stored_joins(spark):
+    rows = materialize(spark.range(10))
+    for _ in range(12):
+        rows = materialize(rows.join(rows.groupBy("id").count(), "id").select("id"))
+    assert rows.count() == 10 and rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < 10**60
