@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutline.llm.staging import attach, one_wave, settle_narrow
+from cutline.llm.staging import attach, settle_narrow
 
 LINKS = "doc_id long, parent long"
 LINKS_PER_TASK = 500_000
@@ -35,7 +35,7 @@ def _are_stars(links: DataFrame) -> bool:
     """Whether no document has two parents, or both a parent and a child."""
     ends = links.select(F.posexplode(F.array("doc_id", "parent")).alias("is_parent", "id"))
     unsettled = (F.count("*") > 1) & (F.min("is_parent") == 0)
-    return not one_wave(ends.groupBy("id").agg(unsettled.alias("unsettled")).where("unsettled")).count()
+    return not ends.groupBy("id").agg(unsettled.alias("unsettled")).where("unsettled").count()
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -43,7 +43,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     Links are dealt by their larger end, so a component's root is never a hot key.
     """
-    n_tasks = one_wave(links).count() // links_per_task + 1
+    n_tasks = links.count() // links_per_task + 1
     while True:
         links = settle_narrow(links.repartition(n_tasks, "doc_id").mapInArrow(_contract, LINKS))
         if _are_stars(links):

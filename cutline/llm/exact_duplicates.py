@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cutline.execution import spread, stack, task_count
 from cutline.llm.corpus import keep_marked, texts_by_id
-from cutline.llm.staging import attach, folder_or_scratch, one_wave, settle, settle_narrow
+from cutline.llm.staging import attach, folder_or_scratch, settle, settle_narrow
 
 BUCKET_BYTES = 2**18
 _ENTRY_BYTES = 64
@@ -66,7 +66,7 @@ def _grow_directory(entries: DataFrame, bucket_bytes: int, key_bits: int) -> Dir
         .select("local_depth", (F.col("prefix") * n_slots).alias("bucket"))
         .withColumn("slot", F.explode(F.sequence("bucket", F.col("bucket") + n_slots - 1)))
     )
-    return Directory(one_wave(slots), depth, key_bits)
+    return Directory(slots, depth, key_bits)
 
 
 def _probes(texts: DataFrame, bucket_bytes: int, key_bits: int) -> DataFrame:

@@ -26,7 +26,7 @@ from cutline.llm.batches import groups_of
 from cutline.llm.components import LINKS, connected_components, smallest_linked
 from cutline.llm.corpus import keep_marked, texts_by_id
 from cutline.llm.shingles import PROFILES, SIGNATURE_TOKENS, overlaps, profiles, shingle_sets
-from cutline.llm.staging import attach, join_side, one_wave, salt_of, settle, settle_narrow
+from cutline.llm.staging import attach, join_side, salt_of, settle, settle_narrow
 
 # Nodes are first looked at after this many tokens, and then after every stride; each look costs a shuffle.
 _TRUNK, _STRIDE, _BRANCHINGS = 4, 3, 3
@@ -111,7 +111,7 @@ def _tiles(members: DataFrame, leaf_size: int) -> DataFrame:
 
 def _deal(tiles: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows of each distinct tile's documents, together and by id."""
-    places = one_wave(tiles).distinct().select(F.xxhash64("ids").alias("tile"), "ids")
+    places = tiles.distinct().select(F.xxhash64("ids").alias("tile"), "ids")
     places = join_side(places.select("tile", F.explode("ids").alias("doc_id")))
     dealt = spread(rows.join(places, "doc_id").select("tile", *rows.columns), "tile")
     return dealt.sortWithinPartitions("tile", "doc_id")
@@ -179,7 +179,7 @@ def _pivot_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("doc_id", "weight")
         .agg(F.min_by("pivot", F.struct(-F.col("count"), "pivot")).alias("node"))
     )
-    stars = one_wave(followers.groupBy("node").agg(F.sum("weight").alias("bulk"), F.lit(1).alias("rim")))
+    stars = followers.groupBy("node").agg(F.sum("weight").alias("bulk"), F.lit(1).alias("rim"))
     pivots = stars.withColumns({"doc_id": F.col("node"), "in_bulk": F.lit(False)})
     followers = attach(followers, stars, "node", "doc_id").withColumn("in_bulk", F.lit(True))
     return _tiles(stack([followers, pivots]), similarity.leaf_size)
@@ -188,7 +188,8 @@ def _pivot_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
 def _of_mixed_nodes(members: DataFrame) -> DataFrame:
     """The members of nodes that have several classes, with the weights of `bulk` and `rim`, and `in_bulk`."""
     nodes = (
-        one_wave(members.groupBy("node", "class").agg(F.sum("weight").alias("weight")))
+        members.groupBy("node", "class")
+        .agg(F.sum("weight").alias("weight"))
         .groupBy("node")
         .agg(
             F.max_by("class", F.struct("weight", "class")).alias("bulk_class"),
@@ -219,7 +220,7 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
 
     def confirmed(tiles: DataFrame) -> DataFrame:
         dealt = _deal(tiles, texts.withColumn("text", F.col("text").cast("binary")))
-        return one_wave(settle(dealt.mapInArrow(partial(_compare_sets, similarity=similarity), LINKS)))
+        return settle_narrow(dealt.mapInArrow(partial(_compare_sets, similarity=similarity), LINKS))
 
     weight = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT), F.lit(similarity.leaf_size))
     sets = sets.withColumns({"node": F.lit(similarity.seed).cast("long"), "weight": weight})

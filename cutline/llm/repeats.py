@@ -23,7 +23,7 @@ from cutline.llm.batches import at_every_byte, binary_values, by_bytes, changes,
 from cutline.llm.corpus import texts_by_id
 from cutline.llm.induced_sort import PADDING, SuffixSorter
 from cutline.llm.spill import Spill
-from cutline.llm.staging import are_few, full_uri, one_wave, settle, settle_narrow
+from cutline.llm.staging import are_few, full_uri, settle, settle_narrow
 
 # An anchor that occurs more often than this, in all or in one batch, is crowded.
 CROWD, _LOCAL_CROWD = 256, 32
@@ -270,7 +270,7 @@ def repeated_spans(
     spark = docs.sparkSession
     stretches, copies = _regions(_pieces(texts_by_id(docs), length), length, (length - 3) // 3, crowd)
     crowded = stretches.where(F.col("owner").isNull()).drop("owner")
-    if one_wave(crowded).count():
+    if crowded.count():
         finer, finer_copies = _regions(crowded, length, 1, crowd)
         by_window = F.coalesce("owner", F.xxhash64(F.substring("data", 1, length)))
         stretches = stack([stretches.dropna(subset="owner"), finer.withColumn("owner", by_window)])
@@ -280,7 +280,7 @@ def repeated_spans(
     search = partial(_search, length=length, shard_bytes=shard_bytes, folder=folder, memory_bytes=memory_bytes)
     shards = spread(stretches, "owner").sortWithinPartitions("owner", *_PIECE)
     found = shards.mapInArrow(search, "doc_id long, start int, size int")
-    return settle_narrow(_merge_spans(stack([found, one_wave(copies)])))
+    return settle_narrow(_merge_spans(stack([found, copies])))
 
 
 def _cut_out(texts: pa.Array, bounds: pa.Array) -> pa.Array:
@@ -298,7 +298,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, **tuning: int) -> DataFra
     texts = texts_by_id(docs)
     spans = repeated_spans(texts, length, **tuning)
     removed = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
-    marked = texts.join(F.broadcast(one_wave(removed)) if are_few(spans) else removed.hint("merge"), "doc_id", "left")
+    marked = texts.join(F.broadcast(removed) if are_few(spans) else removed.hint("merge"), "doc_id", "left")
     marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
     bounds = F.flatten(F.transform("removed", lambda span: F.array(span["start"], span["end"])))
     kept = F.arrow_udf(_cut_out, "binary")("text", bounds).alias("kept")

@@ -1,5 +1,7 @@
 """Storing intermediate results, and joins that stay balanced when one key holds much of a table."""
 
+import threading
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,18 +14,22 @@ from cutline.sources.tables import locate
 
 # Narrow rows of this number take some tens of megabytes in a hash table.
 BROADCAST_ROWS = 300_000
+# Stored narrow rows are read about this many to a task, if they were written with fewer.
+ROWS_PER_TASK = 20_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_setting_locks = defaultdict(threading.RLock)
 
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Changes a setting of the session for the length of the block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    """Changes a setting of the session for the length of the block; threads that change the same one take turns."""
+    with _setting_locks[name]:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -33,28 +39,31 @@ def settle(rows: DataFrame) -> DataFrame:
     """
     with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         # Spark reads the setting when a DataFrame is made, hence a new one.
-        return materialize(rows.select("*"))
+        tidy = rows.select("*")
+    return materialize(tidy)
 
 
-def one_wave(rows: DataFrame) -> DataFrame:
-    """Narrow rows in one task per core. Shuffle partitions are sized for texts, and would be mostly overhead."""
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+def _settle_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    stored = settle(rows)
+    n_rows = stored.count()
+    # Never one partition: Spark would then run the next aggregate or join in that one task, without a shuffle.
+    return stored.coalesce(2 + n_rows // ROWS_PER_TASK), n_rows
 
 
 def settle_narrow(rows: DataFrame) -> DataFrame:
-    """`settle` for ids, keys and counts, in one file per core."""
-    return settle(one_wave(rows))
+    """`settle` for ids, keys and counts. They are computed at full width, and read in as many tasks as they fill."""
+    return _settle_and_count(rows)[0]
 
 
 def are_few(stored: DataFrame) -> bool:
     """Whether narrow stored rows may be broadcast."""
-    return one_wave(stored).count() <= BROADCAST_ROWS
+    return stored.count() <= BROADCAST_ROWS
 
 
 def join_side(rows: DataFrame) -> DataFrame:
     """Stores narrow rows for a join on keys that are not hot; they are broadcast only if they prove to be few."""
-    stored = settle_narrow(rows)
-    return F.broadcast(stored) if are_few(stored) else stored
+    stored, n_rows = _settle_and_count(rows)
+    return F.broadcast(stored) if n_rows <= BROADCAST_ROWS else stored
 
 
 def salt_of(rows: DataFrame, column: str) -> Column:
@@ -68,8 +77,8 @@ def attach(rows: DataFrame, facts: DataFrame, key: str, spread_by: str, how: str
     Few facts are broadcast. Otherwise the rows of a key are salted by their `spread_by` column, and each fact goes
     to just the salts that its key has.
     """
-    stored = settle_narrow(facts)
-    if are_few(stored):
+    stored, n_facts = _settle_and_count(facts)
+    if n_facts <= BROADCAST_ROWS:
         return rows.join(F.broadcast(stored), key, how)
     salt = unused_name(rows, "salt")
     salted = rows.withColumn(salt, salt_of(rows, spread_by))
