@@ -4,9 +4,13 @@ In each of many independent trees, a node picks a token of the minwise signature
 per value of that token. Similar sets tend to stay together. Small nodes are compared exhaustively, large ones branch
 on, and the number of trees follows from the wanted recall. Every link is confirmed on the full sets.
 
-A large group of near copies would never fall apart by branching. Documents are therefore first compared with the
-*pivot*, the smallest id, that they meet most often. Those linked to it form a class and need no comparing with each
-other. A node is small if few of its documents, its *rim*, lie outside its largest class, the *bulk*.
+A large group of near copies would never fall apart by branching, and comparing all its members would take the square of
+its size. It is *probed* instead: cut at random into small chunks, twice, and only those are compared. The links are
+merged into *classes*, whose members need no comparing with each other, and nodes of one class are dropped. A node's
+largest class is its *bulk*, and the rest its *rim*. The nodes of all trees with one bulk class are a *family*: that
+class and all their rims. It is compared as one node as soon as its rim is small. Families with large nodes are probed
+again for as long as that halves their rims, and branch on when it does not. Probing only adds links, so it costs no
+recall.
 """
 
 import math
@@ -21,18 +25,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutline.execution import spread, stack
+from cutline.execution import small_table, spread, stack
 from cutline.llm.batches import groups_of
 from cutline.llm.components import LINKS, connected_components, smallest_linked
 from cutline.llm.corpus import keep_marked, texts_by_id
 from cutline.llm.shingles import PROFILES, SIGNATURE_TOKENS, overlaps, profiles, shingle_sets
-from cutline.llm.staging import attach, join_side, salt_of, settle, settle_narrow
+from cutline.llm.staging import are_few, attach, join_side, salt_of, settle, settle_narrow
 
 # Nodes are first looked at after this many tokens, and then after every stride; each look costs a shuffle.
-_TRUNK, _STRIDE, _BRANCHINGS = 4, 3, 3
+_TRUNK, _STRIDE = 4, 3
+# Most large nodes fall apart within this many branchings, which are therefore kept narrow.
+_NARROW_BRANCHINGS = 2
+# A rim of up to this many chunks is small: it costs no more to compare in full than to probe or to branch.
+_SMALL_RIM_CHUNKS = 4
 # A long document counts as several towards the size of a node, which bounds the memory for comparing it.
 _SHINGLES_PER_WEIGHT = 2000
-_ROWS_PER_BATCH = 10_000
+_ROWS_PER_BATCH, _TILES_PER_BATCH = 10_000, 1000
 _MEMBER = ["node", "doc_id", "weight"]
 
 
@@ -40,8 +48,8 @@ _MEMBER = ["node", "doc_id", "weight"]
 class Similarity:
     """When documents are linked, and how surely.
 
-    `recall` is the chance of finding a pair that lies right at the threshold and whose nodes branch as often as they
-    can. More similar pairs, and those in less crowded nodes, are missed far more rarely.
+    `recall` is the chance of finding a pair that lies right at the threshold, however often its nodes
+    branch. More similar pairs, and those in less crowded nodes, are missed far more rarely.
     """
 
     shingle_words: int = 5
@@ -54,26 +62,33 @@ class Similarity:
         if not (0.3 <= self.threshold <= 1 and 0 < self.recall < 1 and self.shingle_words > 0 and self.leaf_size > 0):
             raise ValueError("need a threshold from 0.3 to 1, a recall between 0 and 1, and positive sizes")
 
-    @property
-    def fanout(self) -> int:
-        """Enough branches that a pair at the threshold expects to stay together in one."""
-        return math.ceil(self.threshold**-_STRIDE)
+    def fanout(self, depth: int) -> int:
+        """Enough branches that a pair at the threshold expects to stay together in one.
+
+        Further down, that holds even for pairs whose signatures happen to agree less, so that depth costs no recall.
+        """
+        unlucky = max(self._agreeing_but_for(1 / 10), 1) / SIGNATURE_TOKENS
+        return max(2, math.ceil((self.threshold if depth < _NARROW_BRANCHINGS else unlucky) ** -_STRIDE))
 
     def _agreement_chances(self) -> np.ndarray:
         """The chance that the signatures of a pair at the threshold agree in none, one, ... or all of their tokens."""
         total, p = SIGNATURE_TOKENS, self.threshold
         return np.array([math.comb(total, k) * p**k * (1 - p) ** (total - k) for k in range(total + 1)])
 
+    def _agreeing_but_for(self, share_of_misses: float) -> int:
+        """In how many tokens the pairs at the threshold agree, but for this share of those that may be missed."""
+        return int(np.searchsorted(np.cumsum(self._agreement_chances()), (1 - self.recall) * share_of_misses))
+
     @property
     def fewest_agreeing(self) -> int:
         """Signatures that agree in fewer tokens are not worth confirming; that costs a thousandth of the misses."""
-        return int(np.searchsorted(np.cumsum(self._agreement_chances()), (1 - self.recall) / 1000))
+        return self._agreeing_but_for(1 / 1000)
 
     @property
     def n_trees(self) -> int:
         agreement, found = np.linspace(0, 1, SIGNATURE_TOKENS + 1), 1.0
-        for _ in range(_BRANCHINGS):
-            found = 1 - (1 - agreement**_STRIDE * found) ** self.fanout
+        for depth in reversed(range(SIGNATURE_TOKENS)):
+            found = 1 - (1 - agreement**_STRIDE * found) ** self.fanout(depth)
         missed, chances = 1 - agreement**_TRUNK * found, self._agreement_chances()
         missed[: self.fewest_agreeing] = 1
         return next(trees for trees in count(1) if chances @ missed**trees <= 1 - self.recall)
@@ -118,31 +133,22 @@ def _deal(tiles: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _compare_signatures(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """Shrinks tiles to the groups in which members of different classes may be similar, before any text moves.
-
-    A group is named after its largest class. What many trees find around one class thus becomes one node, whose texts
-    move once.
-    """
+    """Shrinks tiles to the groups in which members of different classes may be similar, before any text moves."""
     fewest, threshold = similarity.fewest_agreeing, similarity.threshold - 1e-9
 
-    def commonest(classes: np.ndarray) -> int:
-        names, counts = np.unique(classes, return_counts=True)
-        return names[counts.argmax()]
-
-    def members() -> Iterator[list[int]]:
+    def groups() -> Iterator[np.ndarray]:
         for columns in groups_of(batches):
-            ids, weights, classes, sizes, signatures = map(np.array, columns)
-            rim, signatures = np.flatnonzero(classes != commonest(classes)), signatures.astype(np.int16)
-            agreeing = np.array([(signatures == signatures[row]).sum(axis=1) for row in rim])
+            ids, classes, sizes, signatures = map(np.array, columns)
+            names, counts = np.unique(classes, return_counts=True)
+            rim, signatures = np.flatnonzero(classes != names[counts.argmax()]), signatures.astype(np.int16)
+            agreeing = np.array([(signatures == signatures[row]).sum(axis=1) for row in rim]).reshape(-1, len(ids))
             ratio = np.minimum(sizes[rim, None], sizes) / np.maximum(sizes[rim, None], sizes)
             rows, others = np.nonzero((agreeing >= fewest) & (ratio >= threshold) & (classes[rim, None] != classes))
             roots = smallest_linked(len(ids), rim[rows], others)
-            for root in np.unique(roots[others]):
-                group = np.column_stack([ids, weights, classes])[roots == root]
-                yield from np.insert(group, 0, commonest(group[:, -1]), axis=1).tolist()
+            yield from (ids[roots == root] for root in np.unique(roots[others]))
 
-    for part in batched(members(), _ROWS_PER_BATCH):
-        yield pa.record_batch(list(zip(*part, strict=True)), [*_MEMBER, "class"])
+    for part in batched(groups(), _TILES_PER_BATCH):
+        yield pa.record_batch({"ids": pa.array(part, pa.list_(pa.int64()))})
 
 
 def _compare_sets(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -161,84 +167,131 @@ def _compare_sets(batches: Iterable[pa.RecordBatch], similarity: Similarity) ->
 
 
 def _with_pivots(members: DataFrame) -> DataFrame:
-    """The members that are not alone in their node, with its `pivot`; salted, since a node may be hot."""
+    """The members that are not alone in their node. Until there are classes, its smallest id names its `family`."""
     salted = members.withColumn("salt", salt_of(members, "doc_id"))
-    pivot = F.when(F.count("*") > 1, F.min("doc_id")).alias("pivot")
-    pivots = salted.groupBy("node").agg(pivot, F.collect_set("salt").alias("salt")).dropna(subset="pivot")
+    pivot = F.when(F.count("*") > 1, F.min("doc_id")).alias("family")
+    pivots = salted.groupBy("node").agg(pivot, F.collect_set("salt").alias("salt")).dropna(subset="family")
     return salted.join(pivots.withColumn("salt", F.explode("salt")), ["node", "salt"]).drop("salt")
 
 
-def _pivot_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document beside the pivot that it meets in most trees, if that is often enough to suggest a link."""
+def _probes(members: DataFrame, leaf_size: int, fewest_nodes: float, attempt: int) -> DataFrame:
+    """Tiles that cut families into random chunks, each with the document that names the family.
+
+    A document that has company in enough nodes is in two tiles, however large its group: one of the family that it is
+    most often in, and one of the next if it is often there too. That ties together the families of one group.
+    """
+    first, second = F.col("ranked")[0], F.get("ranked", 1)
+    chosen = F.array(first, F.when(2 * second["count"] >= fewest_nodes, second).otherwise(first))["family"]
     followers = settle_narrow(
-        members.where(F.col("doc_id") != F.col("pivot"))
+        members.where(F.col("doc_id") != F.col("family"))
         .repartition("doc_id")
-        .groupBy("doc_id", "weight", "pivot")
+        .groupBy("doc_id", "weight", "family")
         .count()
-        .where(F.col("count") >= similarity.n_trees * similarity.threshold**_TRUNK / 2)
         .groupBy("doc_id", "weight")
-        .agg(F.min_by("pivot", F.struct(-F.col("count"), "pivot")).alias("node"))
+        .agg(F.sort_array(F.collect_list(F.struct("count", "family")), asc=False).alias("ranked"), F.sum("count"))
+        .where(F.col("sum(count)") >= fewest_nodes)
+        .select("doc_id", "weight", F.posexplode(chosen).alias("cut", "family"))
+        .withColumn("cut", F.xxhash64("family", "cut", F.lit(attempt)))
+    )
+    sizes = followers.groupBy("cut").agg(F.ceil(F.sum("weight") / leaf_size).alias("n_chunks"))
+    return (
+        attach(followers, sizes, "cut", "doc_id")
+        .groupBy("family", "cut", F.pmod(F.xxhash64("cut", "doc_id"), "n_chunks"))
+        .agg(F.sort_array(F.array_append(F.collect_list("doc_id"), F.col("family"))).alias("ids"))
+        .select("ids")
     )
-    stars = followers.groupBy("node").agg(F.sum("weight").alias("bulk"), F.lit(1).alias("rim"))
-    pivots = stars.withColumns({"doc_id": F.col("node"), "in_bulk": F.lit(False)})
-    followers = attach(followers, stars, "node", "doc_id").withColumn("in_bulk", F.lit(True))
-    return _tiles(stack([followers, pivots]), similarity.leaf_size)
 
 
-def _of_mixed_nodes(members: DataFrame) -> DataFrame:
-    """The members of nodes that have several classes, with the weights of `bulk` and `rim`, and `in_bulk`."""
-    nodes = (
+def _mixed_nodes(members: DataFrame) -> DataFrame:
+    """The nodes that have several classes, with their `family` and the weights of `bulk` and `rim`."""
+    return (
         members.groupBy("node", "class")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("node")
         .agg(
-            F.max_by("class", F.struct("weight", "class")).alias("bulk_class"),
+            F.max_by("class", F.struct("weight", "class")).alias("family"),
             F.max("weight").alias("bulk"),
             (F.sum("weight") - F.max("weight")).alias("rim"),
         )
+        .where("rim > 0")
     )
-    mixed = attach(members, nodes.where("rim > 0"), "node", "doc_id")
-    return mixed.withColumn("in_bulk", F.col("class") == F.col("bulk_class"))
-
-
-def _leaves(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Branches until the nodes are small or hold a single class; what is large after the last round is tiled whole."""
-    leaves = []
-    for rounds_left in range(_BRANCHINGS, -1, -1):
-        mixed = settle_narrow(_of_mixed_nodes(members))
-        large = mixed.where(F.col("rim") > similarity.leaf_size).select(*_MEMBER, "class")
-        if not rounds_left or not large.count():
-            break
-        leaves.append(mixed.where(F.col("rim") <= similarity.leaf_size))
-        signed = large.join(sets.select("doc_id", "signature"), "doc_id")
-        members = settle_narrow(_descend(signed, similarity.fanout, _STRIDE))
-    return stack([*leaves, mixed])
-
-
-def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Confirmed links that connect the distinct sets just as all their similar pairs would."""
-
-    def confirmed(tiles: DataFrame) -> DataFrame:
-        dealt = _deal(tiles, texts.withColumn("text", F.col("text").cast("binary")))
-        return settle_narrow(dealt.mapInArrow(partial(_compare_sets, similarity=similarity), LINKS))
-
-    weight = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT), F.lit(similarity.leaf_size))
-    sets = sets.withColumns({"node": F.lit(similarity.seed).cast("long"), "weight": weight})
-    trunks = _descend(sets, similarity.n_trees, _TRUNK).select(*_MEMBER)
-    members = settle_narrow(_with_pivots(trunks))
-    to_pivots = confirmed(_pivot_tiles(members, similarity))
-
-    parents = join_side(to_pivots.groupBy("doc_id").agg(F.min("parent").alias("parent")))
 
-    def classified(rows: DataFrame) -> DataFrame:
-        return rows.join(parents, "doc_id", "left").withColumn("class", F.coalesce("parent", "doc_id"))
 
-    leaves = _leaves(classified(members).select(*_MEMBER, "class"), sets, similarity)
-    signatures = classified(sets).select("doc_id", "weight", "class", "n_shingles", "signature")
-    dealt = _deal(_tiles(leaves, similarity.leaf_size), signatures)
-    compare = partial(_compare_signatures, similarity=similarity)
-    plausible = settle_narrow(dealt.mapInArrow(compare, "node long, doc_id long, weight long, class long").distinct())
-    return stack([to_pivots, confirmed(_tiles(_of_mixed_nodes(plausible), similarity.leaf_size))])
+class _Join:
+    """One similarity join of distinct sets. `stars` link each document to the smallest id of its class so far."""
+
+    def __init__(self, sets: DataFrame, texts: DataFrame, similarity: Similarity):
+        weight = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT), F.lit(similarity.leaf_size))
+        self.sets = sets.withColumns({"node": F.lit(similarity.seed).cast("long"), "weight": weight})
+        self.texts, self.similarity = texts.withColumn("text", F.col("text").cast("binary")), similarity
+        self.stars = small_table(sets.sparkSession, [], LINKS)
+
+    def _link(self, tiles: DataFrame) -> None:
+        """Confirms the similar pairs of each tile on their full sets, and merges their classes."""
+        links = _deal(tiles, self.texts).mapInArrow(partial(_compare_sets, similarity=self.similarity), LINKS)
+        self.stars = connected_components(stack([self.stars, settle_narrow(links)]))
+
+    def _classified(self, rows: DataFrame) -> DataFrame:
+        parents = F.broadcast(self.stars) if are_few(self.stars) else self.stars
+        return rows.join(parents, "doc_id", "left").withColumn("class", F.coalesce("parent", "doc_id")).drop("parent")
+
+    def _families(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Each family as one node, with the weight `held` by its nodes in the trees and their `widest` rim.
+
+        Its bulk is taken from the class itself, so a large class is not gathered again from every tree.
+        """
+        rims = attach(members, nodes.select("node", "family"), "node", "doc_id").where("class != family")
+        classes = self._classified(self.sets.select("doc_id", "weight")).withColumn("family", F.col("class"))
+        bulks = attach(classes, nodes.select("family").distinct(), "family", "doc_id")
+        node, in_bulk = F.col("family").alias("node"), (F.col("class") == F.col("family")).alias("in_bulk")
+        each_once = settle_narrow(stack([rims, bulks]).select(node, "doc_id", "weight", in_bulk).distinct())
+
+        of_members = each_once.selectExpr("node", "if(in_bulk, weight, 0) AS bulk", "if(in_bulk, 0, weight) AS rim")
+        of_nodes = nodes.select(node, (F.col("bulk") + F.col("rim")).alias("held"), F.col("rim").alias("widest"))
+        sums = (F.sum(name).alias(name) for name in ("bulk", "rim", "held"))
+        totals = stack([of_members, of_nodes]).groupBy("node").agg(*sums, F.max("widest").alias("widest"))
+        return attach(each_once, totals, "node", "doc_id")
+
+    def _leaves(self, members: DataFrame) -> Iterator[DataFrame]:
+        """The nodes to compare exhaustively. Large ones are probed, or branch, until none is left."""
+        leaf_size, depth, last_rim = self.similarity.leaf_size, 0, math.inf
+        rim, small = F.col("rim"), _SMALL_RIM_CHUNKS * leaf_size
+        for attempt in count(1):
+            members = self._classified(members.select(*_MEMBER))
+            nodes = settle_narrow(_mixed_nodes(members))
+            families, is_done = self._families(members, nodes), rim <= small
+            open_rims = families.where(~is_done & ~F.col("in_bulk"))
+            n_open, crowded_rim = open_rims.agg(F.count("*"), F.count_if(F.col("widest") > small)).first()
+            probing_pays, last_rim = 0 < crowded_rim <= last_rim / 2, crowded_rim
+            if not probing_pays:
+                # A family that does not fall apart only gains rows, until comparing it in full is the cheaper way.
+                is_done |= F.ceil(rim / leaf_size) * (rim + F.col("bulk")) <= F.col("held")
+            yield families.where(is_done)
+            if not n_open:
+                return
+
+            unfinished = families.where(~is_done & (F.col("doc_id") == F.col("node"))).selectExpr("node AS family")
+            members = settle_narrow(attach(members, attach(nodes, unfinished, "family", "node"), "node", "doc_id"))
+            if probing_pays:
+                self._link(_probes(members, leaf_size, 1, attempt))
+                continue
+            yield members.where(rim <= small).withColumn("in_bulk", F.col("class") == F.col("family"))
+            if (large := members.where(rim > small).select(*_MEMBER)).isEmpty():
+                return
+            signed = large.join(self.sets.select("doc_id", "signature"), "doc_id")
+            members, depth = settle_narrow(_descend(signed, self.similarity.fanout(depth), _STRIDE)), depth + 1
+
+    def run(self) -> DataFrame:
+        """Stars that connect the sets just as all their similar pairs would."""
+        similarity, n_trees = self.similarity, self.similarity.n_trees
+        members = settle_narrow(_with_pivots(_descend(self.sets, n_trees, _TRUNK).select(*_MEMBER)))
+        self._link(_probes(members, similarity.leaf_size, n_trees * similarity.threshold**_TRUNK / 2, 0))
+
+        tiles = _tiles(stack(self._leaves(members)), similarity.leaf_size)
+        signatures = self._classified(self.sets).select("doc_id", "class", "n_shingles", "signature")
+        compare = partial(_compare_signatures, similarity=similarity)
+        self._link(_deal(tiles, signatures).mapInArrow(compare, "ids array<long>"))
+        return self.stars
 
 
 def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -247,7 +300,7 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     Words are split at ASCII white space and have A to Z in lower case. Documents are linked if the Jaccard similarity
     of their sets of shingles, as 64-bit hashes, reaches the threshold; a tie with it links. A text with fewer words
     than a shingle is one shingle. Null, empty and blank texts are linked with nothing. Equal sets enter the join
-    once. Ids follow `corpus.one_per_id`.
+    once. Ids follow `corpus.one_per_id`, and an empty table gives no rows.
     """
     texts = texts_by_id(docs)
     profile = partial(profiles, size=similarity.shingle_words, seed=similarity.seed)
@@ -257,8 +310,8 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     profiled = attach(profiled, repeated, "digest", "doc_id", "left")
     profiled = settle(profiled.withColumn("set_id", F.coalesce("set_id", "doc_id")).drop("digest"))
 
-    links = _links(profiled.where("n_shingles > 0 AND doc_id = set_id"), texts, similarity)
-    roots = connected_components(links).withColumnRenamed("doc_id", "set_id")
+    stars = _Join(profiled.where("n_shingles > 0 AND doc_id = set_id"), texts, similarity).run()
+    roots = stars.withColumnRenamed("doc_id", "set_id")
     component = F.coalesce("parent", "set_id")
     return attach(profiled.drop("signature"), roots, "set_id", "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")

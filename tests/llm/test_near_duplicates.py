@@ -1,12 +1,13 @@
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
 from cutline.execution import small_table
-from cutline.llm import queries, shingles
-from cutline.llm.components import LINKS, connected_components
+from cutline.llm import near_duplicates, queries, shingles
+from cutline.llm.components import LINKS, connected_components, smallest_linked
 from cutline.llm.near_duplicates import Similarity, find_near_copies
 from tests.llm.corpora import UNSOUND_IDS, by_id, documents, prose, stored_rows
 from tests.support import assert_same_rows
@@ -60,6 +61,48 @@ def test_pairs_right_at_the_threshold_reach_the_recall(spark):
     assert find_near_copies(documents(spark, enumerate(texts))).where("NOT kept").count() >= 0.999 * 2000
 
 
+def all_pairs_at_once(texts, size):
+    """The components by one product of the whole incidence matrix, for groups too large for `brute_force`."""
+    sets = [shingle_set(text, size) for text in texts]
+    repeated = [shingle for shingle, count in Counter(shingle for own in sets for shingle in own).items() if count > 1]
+    incidence = np.array([[shingle in own for shingle in repeated] for own in sets], np.float32)
+    sizes = np.array([len(own) for own in sets])
+    return smallest_linked(len(sets), *np.nonzero(9 * (incidence @ incidence.T) >= 4 * (sizes[:, None] + sizes)))
+
+
+def components_of(spark, texts, similarity):
+    found = find_near_copies(documents(spark, enumerate(texts)), similarity)
+    return found.orderBy("doc_id").toArrow()["component_id"].to_numpy()
+
+
+@pytest.mark.parametrize(("size", "n_edits"), [(5, 3), (2, 6)])
+def test_the_work_on_a_large_connected_group_follows_its_size(spark, monkeypatch, size, n_edits):
+    def counted_deal(tiles, rows):
+        tile_rows.append(tiles.distinct().selectExpr("explode(ids)").count())
+        return deal(tiles, rows)
+
+    deal, base = near_duplicates._deal, prose(3, 200)
+    monkeypatch.setattr(near_duplicates, "_deal", counted_deal)
+    for n_docs in (1000, 4000):
+        texts, tile_rows = [edited(base, n_edits, seed) for seed in range(n_docs)], []
+        assert (components_of(spark, texts, Similarity(size)) == all_pairs_at_once(texts, size)).all()
+        # Each document is in two probes, and in at most two tiles of signatures and two of texts.
+        assert sum(tile_rows) <= 6 * n_docs
+
+
+def test_pairs_at_the_threshold_are_found_inside_crowded_nodes(spark, monkeypatch):
+    def counted_descend(members, branches, levels):
+        branchings.append(branches)
+        return descend(members, branches, levels)
+
+    descend, branchings, passage = near_duplicates._descend, [], [f"common{word}" for word in range(33)]
+    monkeypatch.setattr(near_duplicates, "_descend", counted_descend)
+    own = ([f"p{pair}w{word}" for word in range(size - 33)] for pair in range(1500) for size in (44, 54))
+    found = components_of(spark, [" ".join(passage + words) for words in own], Similarity(leaf_size=16))
+    assert len(branchings) > 2 and (found[::2] == np.arange(0, 3000, 2)).all()
+    assert (found[1::2] == found[::2]).sum() >= 0.999 * 1500
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert find_near_copies(documents(spark, [])).count() == 0
 
