@@ -1,9 +1,11 @@
 """Exact deduplication through an extendible-hash index on shared files (Fagin and others, 1979).
 
 A text's key is its hash. The directory maps the leading bits of a key to a bucket; an overfull bucket is split by one
-more bit, and the directory doubles whenever a bucket needs more bits than it has. Different texts with one key form a
-chain, and are told apart by their bytes. Only texts whose key occurs more than once are stored or shuffled for that
-comparison. All of it is done with built-in functions.
+more bit, and the directory doubles whenever a bucket needs more bits than it has. It is grown from the keys alone,
+before any text is compared. The owner of each range of buckets then chains the different texts of a key, telling them
+apart by their bytes, and each link of a chain is one group of copies. A key with many rows reaches its owner over
+several lanes, each of which sends every distinct text once. Only texts whose key occurs more than once are stored or
+shuffled. All of it is done with built-in functions.
 """
 
 from typing import NamedTuple
@@ -17,8 +19,11 @@ from cutline.llm.staging import attach, folder_or_scratch, settle, settle_narrow
 
 BUCKET_BYTES = 2**18
 _ENTRY_BYTES = 64
-# Doublings allowed beyond those that an even spread needs. A bucket that is overfull even then holds a few huge texts.
-_SPARE_DOUBLINGS = 3
+# A text counts for at most this share of a bucket, as if the rest lay on overflow pages. Otherwise any two huge texts
+# would have to be parted, and the directory would grow with the square of their number.
+_LARGEST_SHARE = 1 / 4
+# Splits are worked out this many bits further at a time.
+_BITS_PER_PASS = 4
 
 
 class Directory(NamedTuple):
@@ -38,25 +43,34 @@ def _size(text: str) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + _ENTRY_BYTES
 
 
-def _grow_directory(entries: DataFrame, bucket_bytes: int, key_bits: int) -> Directory:
-    """The directory after all entries are inserted into one empty bucket.
-
-    A bucket is split exactly if its keys overfill it, whatever the order of insertion. The loads of all key prefixes
-    thus give every split at once, and the deepest split gives the number of doublings.
-    """
-    total = entries.agg(F.sum(_size("witness"))).first()[0] or 0
-    deepest = min(key_bits, (total // bucket_bytes).bit_length() + _SPARE_DOUBLINGS)
-    overfull = settle_narrow(
-        entries.groupBy(F.shiftright("key", key_bits - deepest).alias("cell"))
-        .agg(F.sum(_size("witness")).alias("load"), F.min("key").alias("low"), F.max("key").alias("high"))
-        .withColumn("local_depth", F.explode(F.sequence(F.lit(0), F.lit(deepest - 1))))
+def _overfull_prefixes(loads: DataFrame, bucket_bytes: int, key_bits: int, deepest: int) -> DataFrame:
+    """The prefixes of up to `deepest` bits that have too much for one bucket, and more than one key."""
+    return settle_narrow(
+        loads.groupBy(F.shiftright("key", key_bits - deepest).alias("cell"))
+        .agg(F.sum("load").alias("load"), F.count("*").alias("n_keys"))
+        .withColumn("local_depth", F.explode(F.sequence(F.lit(0), F.lit(deepest))))
         .groupBy("local_depth", F.expr(f"shiftright(cell, {deepest} - local_depth)").alias("prefix"))
-        .agg(((F.sum("load") > bucket_bytes) & (F.min("low") < F.max("high"))).alias("splits"))
+        .agg(((F.sum("load") > bucket_bytes) & (F.sum("n_keys") > 1)).alias("splits"))
         .where("splits")
         .drop("splits")
     )
-    depth = overfull.agg(F.max("local_depth") + 1).first()[0] or 0
-    first = entries.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("local_depth"), F.col("id").alias("prefix"))
+
+
+def _grow_directory(keys: DataFrame, bucket_bytes: int, key_bits: int) -> Directory:
+    """The directory after all keys are inserted into one empty bucket, which splits until every part fits.
+
+    A bucket is split exactly if its keys overfill it, whatever the order of insertion. The loads of all key prefixes
+    thus give every split at once, and the deepest split gives the number of doublings.
+    """
+    stored_bytes = F.when(F.col("n_rows") > 1, F.least("largest", F.lit(bucket_bytes * _LARGEST_SHARE)))
+    loads = keys.select("key", F.coalesce(stored_bytes, F.lit(_ENTRY_BYTES)).alias("load"))
+    deepest = int((loads.agg(F.sum("load")).first()[0] or 0) // bucket_bytes).bit_length()
+    while True:
+        deepest = min(key_bits, deepest + _BITS_PER_PASS)
+        overfull = _overfull_prefixes(loads, bucket_bytes, key_bits, deepest)
+        if (depth := overfull.agg(F.max("local_depth") + 1).first()[0] or 0) <= deepest:
+            break
+    first = keys.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("local_depth"), F.col("id").alias("prefix"))
     halves = overfull.selectExpr("local_depth + 1 AS local_depth", "explode(array(2 * prefix, 2 * prefix + 1)) prefix")
     # Every doubling after a bucket's last split doubles the slots that point to it.
     n_slots = F.expr(f"shiftleft(1L, {depth} - local_depth)")
@@ -69,39 +83,46 @@ def _grow_directory(entries: DataFrame, bucket_bytes: int, key_bits: int) -> Dir
     return Directory(slots, depth, key_bits)
 
 
-def _probes(texts: DataFrame, bucket_bytes: int, key_bits: int) -> DataFrame:
-    """Each document's key. Where the key is shared, the text goes along as `witness`, over one of `n_lanes` lanes."""
-    keyed = texts.withColumn("key", F.shiftrightunsigned(F.xxhash64("text"), 64 - key_bits))
-    n_lanes = F.least(F.ceil(F.sum(_size("text")) / bucket_bytes), F.count("*"), F.lit(task_count(texts.sparkSession)))
-    shared = keyed.groupBy("key").agg(F.when(F.count("*") > 1, n_lanes).alias("n_lanes")).dropna()
-    return settle(
-        attach(keyed, shared, "key", "doc_id", "left").select(
-            "doc_id",
-            "key",
-            F.sha2("text", 256).alias("text_sha256"),
-            F.when(F.col("n_lanes").isNotNull(), F.col("text")).alias("witness"),
-            F.coalesce("n_lanes", F.lit(1)).alias("n_lanes"),
-        )
-    )
+def _census(keyed: DataFrame, bucket_bytes: int) -> DataFrame:
+    """Per key: its `n_rows`, the size of its `largest` text, and the `n_lanes` that its rows fill."""
+    n_lanes = F.least(F.ceil(F.sum(_size("text")) / bucket_bytes), F.count("*"), F.lit(task_count(keyed.sparkSession)))
+    figures = {"n_rows": F.count("*"), "largest": F.max(_size("text")), "n_lanes": n_lanes}
+    return settle_narrow(keyed.groupBy("key").agg(*(figure.alias(name) for name, figure in figures.items())))
+
 
+def _in_lanes(keyed: DataFrame, keys: DataFrame, directory: Directory) -> DataFrame:
+    """Each document in a lane of its bucket, with the `delegate` that stands for its bytes there.
 
-def _write_index(probes: DataFrame, folder: str, bucket_bytes: int, key_bits: int) -> tuple[Directory, DataFrame]:
-    """Writes the directory and the buckets. Each owner task writes one range of keys, and chains its collisions."""
+    Where the key is shared, the delegate keeps the text as its `witness`.
+    """
+    probes = attach(keyed, keys.where("n_rows > 1").select("key", "n_lanes"), "key", "doc_id", "left").select(
+        "doc_id",
+        "key",
+        F.sha2("text", 256).alias("text_sha256"),
+        F.when(F.col("n_lanes").isNotNull(), F.col("text")).alias("witness"),
+        F.pmod(F.xxhash64("doc_id"), F.coalesce("n_lanes", F.lit(1))).alias("lane"),
+    )
+    same_bytes = Window.partitionBy("bucket", "lane", "key", "witness")
+    return settle(
+        spread(directory.route(probes, "doc_id"), "bucket", "lane")
+        .withColumns({"delegate": F.max("doc_id").over(same_bytes), "n_copies": F.count("*").over(same_bytes)})
+        .withColumn("witness", F.when(F.col("doc_id") == F.col("delegate"), F.col("witness")))
+    )
 
-    def stored(name: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-    entries = settle(
-        probes.groupBy("key", "witness", "n_lanes").agg(
-            F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+def _chains(laned: DataFrame) -> DataFrame:
+    """The entries of the buckets. Each owner task takes a range of them, and compares bytes along each key's chain."""
+    owned = laned.where("doc_id = delegate").repartitionByRange(task_count(laned.sparkSession), "bucket")
+    return (
+        owned.withColumn("link", F.dense_rank().over(Window.partitionBy("bucket", "key").orderBy("witness")))
+        .groupBy("bucket", "key", "link")
+        .agg(
+            F.first("witness").alias("witness"),
+            F.max("delegate").alias("keep_id"),
+            F.sum("n_copies").alias("group_size"),
+            F.collect_list("delegate").alias("delegates"),
         )
     )
-    directory = _grow_directory(entries, bucket_bytes, key_bits)
-    directory = directory._replace(slots=stored("directory", directory.slots))
-    owned = directory.route(entries, "keep_id").repartitionByRange(task_count(probes.sparkSession), "bucket")
-    chain = Window.partitionBy("bucket", "key").orderBy("witness")
-    return directory, stored("buckets", owned.withColumn("link", F.row_number().over(chain)))
 
 
 def find_copies(
@@ -111,24 +132,24 @@ def find_copies(
 
     Null and empty texts are one group. Ids follow `corpus.one_per_id`, so a repeated row is not its own copy. The
     result is exact for any `key_bits`; fewer only make the chains longer. The index is kept, as the tables `directory`
-    and `buckets`, only if `index_dir` is given.
+    and `buckets`, only if `index_dir` is given. An empty table gives no rows.
     """
     if not 1 <= key_bits <= 62:
         raise ValueError("key_bits must be from 1 to 62")
-    probes = _probes(texts_by_id(docs), bucket_bytes, key_bits)
+    keyed = texts_by_id(docs).withColumn("key", F.shiftrightunsigned(F.xxhash64("text"), 64 - key_bits))
+    keys = _census(keyed, bucket_bytes)
     with folder_or_scratch(docs.sparkSession, index_dir) as folder:
-        directory, buckets = _write_index(probes, folder, bucket_bytes, key_bits)
-        # A large group of copies asks over many lanes, and each lane's owner gets the key's chain.
-        asking = directory.route(probes, "doc_id").withColumn("lane", F.pmod(F.xxhash64("doc_id"), "n_lanes"))
-        chains = buckets.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
-        same_bytes = Window.partitionBy("bucket", "lane", "key", "witness")
-        answered = (
-            spread(stack([chains, asking]), "bucket", "lane")
-            .withColumns({name: F.max(name).over(same_bytes) for name in ("keep_id", "group_size")})
-            .dropna(subset="doc_id")
-        )
+
+        def stored(name: str, rows: DataFrame) -> DataFrame:
+            rows.write.parquet(f"{folder}/{name}")
+            return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+        directory = _grow_directory(keys, bucket_bytes, key_bits)
+        laned = _in_lanes(keyed, keys, directory._replace(slots=stored("directory", directory.slots)))
+        buckets = stored("buckets", _chains(laned))
+        answers = buckets.select(F.explode("delegates").alias("delegate"), "keep_id", "group_size")
         kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
-        return settle(answered.select("doc_id", "keep_id", "group_size", kept, "text_sha256"))
+        return settle(laned.join(answers, "delegate").select("doc_id", "keep_id", "group_size", kept, "text_sha256"))
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 
-from cutline.llm import queries, sql
+from cutline.llm import exact_duplicates, queries, sql
 from cutline.llm.exact_duplicates import drop_copies, find_copies
-from tests.llm.corpora import UNSOUND_IDS, by_id, by_statement, documents, prose, sha256
+from tests.llm.corpora import UNSOUND_IDS, by_id, by_statement, documents, prose, sha256, stored_rows
 from tests.support import assert_same_rows, grouped
 
 LONG = prose(0, 100_000)
@@ -26,7 +26,8 @@ def test_colliding_keys_are_chained_and_told_apart_by_their_bytes(spark, tmp_pat
     assert all(sorted(entry["link"] for entry in chain) == list(range(1, len(chain) + 1)) for chain in chains.values())
 
 
-def test_the_directory_doubles_until_the_buckets_fit(spark, tmp_path):
+def test_the_directory_doubles_until_the_buckets_fit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_duplicates, "_BITS_PER_PASS", 1)
     rows = ROWS[:350]
     assert_same_rows(find_copies(documents(spark, rows), tmp_path, bucket_bytes=800), brute_force(rows))
     slots = sorted(pq.read_table(tmp_path / "directory").to_pylist(), key=lambda row: row["slot"])
@@ -44,6 +45,7 @@ def test_an_empty_table_stays_empty_and_keeps_its_columns(spark):
     assert kept.count() == 0 and kept.columns == docs.columns
 
 
-def test_the_query_agrees_with_sql(spark, medium_data):
-    expected = by_statement(sql.EXACT_DUPLICATE_GROUPS, medium_data)
-    assert_same_rows(queries.exact_duplicate_groups(spark, medium_data), expected)
+def test_the_query_agrees_with_sql_and_with_brute_force(spark, medium_data):
+    found = queries.exact_duplicate_groups(spark, medium_data).toArrow()
+    assert_same_rows(found, by_statement(sql.EXACT_DUPLICATE_GROUPS, medium_data))
+    assert_same_rows(found, brute_force(stored_rows(medium_data, "documents", "doc_id", "text")))
