@@ -78,7 +78,7 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed or blocked, by the listed rules or else by trees that learned from them."""
+    """Whether each page is allowed or blocked, by the listed rules or else by trees trained on weak labels."""
     judged = judge_urls(read(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 

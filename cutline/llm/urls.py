@@ -13,8 +13,14 @@ from cutline.llm.spans import let
 from cutline.llm.staging import attach, sample_at_most, settle, settle_narrow
 
 MAX_EXAMPLES = 100_000
-# A suffix needs this many labelled URLs for figures of its own; with fewer, they would give its own label away.
+# Words by which the hosts of commonly blocked kinds go: adult, advertising, drugs, fraud, gambling and piracy.
+UNWANTED_WORDS = (
+    "ads adserver adult bet bets betting casino escort gambling keygen malware payday phishing pills poker porn scam "
+    "slots spam viagra warez xxx"
+).split()
+# A suffix needs this many labelled URLs for figures of its own.
 _FEWEST_PER_SUFFIX = 5
+_HOST_FOLDS = 5
 _AFTER_SCHEME = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -72,12 +78,34 @@ def url_features(urls: DataFrame) -> DataFrame:
     return _parsed(urls).select("url", *(value.alias(name) for name, value in _lexical_features().items()))
 
 
+def label_by_words(urls: DataFrame, words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
+    """Weak labels for want of reviewed ones: a `url` with a host is `blocked` if one of the words stands in that."""
+    is_named = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)).cast("array<string>"))
+    return _parsed(urls).where(F.col("host") != "").select("url", is_named.alias("blocked"))
+
+
+def _host_fold() -> Column:
+    return F.pmod(F.hash("host"), F.lit(_HOST_FOLDS))
+
+
+def _suffix_statistics(examples: DataFrame, suffix: str) -> DataFrame:
+    """Per value of the suffix and for each fold of hosts, the number and blocked share of the other folds' URLs."""
+    outside = (F.when(_host_fold() != fold, F.col("label")) for fold in range(_HOST_FOLDS))
+    by_fold = (
+        F.when(F.count(label) >= _FEWEST_PER_SUFFIX, F.struct(F.count(label).alias("n"), F.avg(label).alias("share")))
+        for label in outside
+    )
+    figures = examples.groupBy(suffix).agg(F.array(*by_fold).alias(f"{suffix}_figures"))
+    return settle_narrow(figures.where(F.exists(f"{suffix}_figures", F.isnotnull)))
+
+
 class UrlClassifier:
     """Gradient-boosted trees, trained from rows with a `url` and whether it is `blocked`.
 
-    Suffix statistics, the number and the blocked share of a suffix's URLs, count all distinct labelled rows. The trees
-    are fitted on a sample of at most `max_examples`. Rows without a label are ignored. If the labels are all alike,
-    every URL gets that label, and without any label none is blocked.
+    Suffix statistics, the number and the blocked share of a suffix's URLs, come from all distinct labelled rows. Each
+    URL gets those of the hosts outside its own fold, so they never tell it the label of its own host. The trees are
+    fitted on a sample of at most `max_examples`. Rows without a label are ignored. If the labels are all alike, every
+    URL gets that label, and without any label none is blocked.
     """
 
     def __init__(
@@ -86,14 +114,7 @@ class UrlClassifier:
         labelled = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna(subset="label")
         examples = settle_narrow(_parsed(labelled.distinct(), "label"))
         self._prior, self._model = examples.agg(F.avg("label")).first()[0] or 0.0, None
-        self._suffixes = {
-            suffix: settle_narrow(
-                examples.groupBy(suffix)
-                .agg(F.count("*").alias(f"{suffix}_urls"), F.avg("label").alias(f"{suffix}_blocked"))
-                .where(F.col(f"{suffix}_urls") >= _FEWEST_PER_SUFFIX)
-            )
-            for suffix in ("top_level", "site", "section")
-        }
+        self._suffixes = {suffix: _suffix_statistics(examples, suffix) for suffix in ("top_level", "site", "section")}
         if 0 < self._prior < 1:
             sample = self._with_features(sample_at_most(examples, "url", max_examples, seed))
             # Boosting passes over the bounded sample once per level of every tree, so more tasks only add overhead.
@@ -105,7 +126,8 @@ class UrlClassifier:
         features = list(_lexical_features().values())
         for suffix, statistics in self._suffixes.items():
             parsed = attach(parsed, statistics, suffix, "url", "left")
-            features += [F.coalesce(f"{suffix}_urls", F.lit(0)), F.coalesce(f"{suffix}_blocked", F.lit(self._prior))]
+            others = F.col(f"{suffix}_figures")[_host_fold()]
+            features += [F.coalesce(others["n"], F.lit(0)), F.coalesce(others["share"], F.lit(self._prior))]
         return parsed.withColumn("features", array_to_vector(F.array(*(value.cast("double") for value in features))))
 
     def score(self, urls: DataFrame) -> DataFrame:
@@ -139,13 +161,14 @@ def judge_urls(
     """Adds `host`, `path`, `block_probability`, the deciding `rule` or null, and the `verdict`, allow or block.
 
     The host follows the first `://` and has A to Z in lower case; for a null URL or one without `://`, host and path
-    are empty. Where no rule fits, the classifier blocks above the threshold. If none is given, it is trained on the
-    URLs that the rules decide. Every row stays, also repeated ones and those without an id, and columns with the
-    names of the results are replaced.
+    are empty. The longest rule that fits decides, and of equally long ones a block. Where none fits, the classifier
+    blocks above the threshold. If none is given, it is trained on `label_by_words` of these pages: rules state a policy
+    for some sites, and would teach it nothing about the others. Every row stays, also repeated ones and those without
+    an id; columns with the names of the results are replaced, and an empty table stays empty.
     """
     ruling = _ruling(rules)
     if classifier is None:
-        classifier = UrlClassifier(_parsed(pages).select("url", (ruling["verdict"] == "block").alias("blocked")))
+        classifier = UrlClassifier(label_by_words(pages))
     learned = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
     verdict = F.coalesce(ruling["verdict"], learned)
     return classifier.score(pages).withColumns({"rule": ruling["rule"], "verdict": verdict})

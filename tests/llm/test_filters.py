@@ -2,14 +2,20 @@
 
 import math
 import random
+import re
+from collections import Counter
+from functools import cache
+from itertools import pairwise
 
 import pytest
 
 from cutline.execution import small_table
+from cutline.functions.randomness import random_stream, uniform
 from cutline.llm import queries
+from cutline.llm.batches import extend_hash, token_hashes
 from cutline.llm.corpus import read
 from cutline.llm.importance import good_ids, gumbel_top_k, resample
-from cutline.llm.urls import UrlClassifier, UrlRule, judge_urls, url_features
+from cutline.llm.urls import UrlClassifier, UrlRule, judge_urls, label_by_words, url_features
 from tests.llm.corpora import UNSOUND_IDS, by_id, documents, prose, stored_rows, with_clashing_columns
 from tests.support import keyed, records
 
@@ -34,6 +40,33 @@ def test_gumbel_top_k_draws_in_proportion_to_the_weights(spark):
     assert {row.doc_id for row in again} == set(drawn)
 
 
+def test_weights_and_sample_equal_a_count_of_one_n_gram_at_a_time(spark):
+    @cache
+    def bucket(*gram: bytes) -> int:
+        hashes = [token_hashes([token], bytes(byte > 32 for byte in range(256)))[0] for token in gram]
+        return (int((extend_hash(*hashes) if len(gram) > 1 else hashes[0])[0]) >> 32) * n_buckets >> 32
+
+    def features(text: str) -> list[int]:
+        pairs = list(pairwise(tokens := re.findall(rb"[0-9A-Za-z\x80-\xff]+|[!-/:-@\[-`{-\x7f]+", text.encode())))
+        of_pairs = (0 if at >= 2 and pair == pairs[at - 2] else bucket(*pair) for at, pair in enumerate(pairs))
+        return [*map(bucket, tokens), *of_pairs]
+
+    n_buckets, k = 300, 25
+    texts = [prose(seed, 5 * seed).replace(" ", ", " if seed % 3 else "! no no no ", seed) for seed in range(60)]
+    grams = list(map(features, texts))
+    raw, target = (Counter(gram for own in part for gram in own) for part in (grams, grams[:20]))
+    smoothed = {gram: target[gram] + 5 * n_buckets * count / raw.total() for gram, count in raw.items()}
+    ratios = {gram: math.log(smoothed[gram] / sum(smoothed.values()) * raw.total() / raw[gram]) for gram in raw}
+
+    targets = spark.range(20).toDF("doc_id")
+    found = resample(documents(spark, enumerate(texts)), targets, k, n_buckets=n_buckets).orderBy("doc_id")
+    found = records(found.withColumn("draw", uniform(random_stream(0, "gumbel", "doc_id"))))
+    weights = [255 * sum(map(ratios.get, own)) / (len(own) + 10) for own in grams]
+    assert [row["log_weight"] for row in found] == pytest.approx(weights, abs=1e-6)
+    keys = [weight - math.log(-math.log(row["draw"])) for weight, row in zip(weights, found)]
+    assert [row["kept"] for row in found] == [key >= sorted(keys)[-k] for key in keys]
+
+
 def test_resampling_copes_with_awkward_rows(spark):
     shouted = [prose(seed, 200).upper().replace(" ", "!! ") for seed in range(5)]
     texts = [*(prose(seed, 200) for seed in range(20)), *shouted, prose(0, 200), prose(7, 100_000), None, ""]
@@ -80,12 +113,20 @@ def test_the_longest_fitting_rule_decides(spark):
 def test_labels_of_one_kind_or_none_need_no_trees(spark):
     pages = small_table(spark, [(1, "http://a.example/"), (2, "http://b.test/")], PAGES)
     assert [row.verdict for row in judge_urls(pages, []).collect()] == ["allow", "allow"]
-    assert [row.verdict for row in judge_urls(pages, [UrlRule("block", "test", "/")]).collect()] == ["block", "block"]
+    strict = UrlClassifier(small_table(spark, [("http://b.test/", True)], "url string, blocked boolean"))
+    assert [row.verdict for row in judge_urls(pages, [], strict).collect()] == ["block", "block"]
     assert judge_urls(pages.limit(0), queries.URL_RULES).count() == 0
     with pytest.raises(ValueError, match="allow or block"):
         judge_urls(pages, [UrlRule("deny", "test", "/")])
 
 
+def test_of_equally_long_rules_a_block_wins(spark):
+    pages = small_table(spark, [(1, "http://a.test/b/")], PAGES)
+    for verdicts in (["allow", "block"], ["block", "allow"]):
+        rules = [UrlRule(verdicts[0], "a.test", "/"), UrlRule(verdicts[1], "test", "/b/")]
+        assert judge_urls(pages, rules).first().verdict == "block"
+
+
 def test_trees_tell_unseen_hosts_by_their_spelling(spark, without_broadcasts):
     draws = random.Random(0)
 
@@ -110,9 +151,29 @@ def test_lexical_features_of_a_worked_example(spark):
     assert (found.digit_ratio, found.entropy) == pytest.approx((4 / 42, entropy))
 
 
-def test_the_url_query_judges_every_page_and_its_trees_learn_the_rules(spark, medium_data):
-    found = keyed(queries.url_verdicts(spark, medium_data), "page_id")
-    assert sorted(found) == sorted(page_id for (page_id,) in stored_rows(medium_data, "pages", "page_id"))
-    ruled = [row for row in found.values() if row["rule"]]
-    agreeing = [(row["block_probability"] > 0.5) == (row["verdict"] == "block") for row in ruled]
-    assert sum(agreeing) > 0.9 * len(agreeing)
+def by_the_rules(url):
+    host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
+    host = host.encode().lower().decode()
+    fitting = [one for one in queries.URL_RULES if f".{host}".endswith(f".{one.host}") and path.startswith(one.path)]
+    return host, path, max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+
+
+def test_the_url_query_follows_the_rules_and_gives_both_verdicts_beyond_them(spark, large_data):
+    found = keyed(queries.url_verdicts(spark, large_data), "page_id")
+    pages = stored_rows(large_data, "pages", "page_id", "url")
+    assert len(found) == len(pages)
+    for page_id, url in pages:
+        row, (host, path, rule) = found[page_id], by_the_rules(url)
+        assert (row["host"], row["path"], row["rule"]) == (host, path, rule and rule.host + rule.path)
+        assert rule is None or row["verdict"] == rule.verdict
+    unruled = Counter(row["verdict"] for row in found.values() if row["rule"] is None)
+    assert 0 < unruled["block"] < 0.1 * unruled["allow"]
+
+
+@pytest.mark.parametrize("held_out", ["url LIKE '%.net/%'", "url LIKE '%://m.%'"])
+def test_trees_judge_suffixes_and_hosts_that_they_never_saw(spark, large_data, held_out):
+    labelled = label_by_words(read(spark, large_data, "pages"))
+    scored = records(UrlClassifier(labelled.where(f"NOT {held_out}"), n_trees=5).score(labelled.where(held_out)))
+    for kind in (False, True):
+        verdicts = [row["block_probability"] > 0.5 for row in scored if row["blocked"] == kind]
+        assert verdicts.count(kind) > 0.95 * len(verdicts)
