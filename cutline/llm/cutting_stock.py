@@ -5,23 +5,44 @@ It works on a histogram of sizes, so its cost depends on the capacity of a bin a
 
 import numpy as np
 
-# The linear program stops once it is proven to be this close to its optimum, or else after that many pricings.
-# Every basis on the way is a valid plan, so stopping early costs only padding.
-GAP, MAX_PRICINGS = 1e-4, 500
+# The linear program stops once it is proven to be this close to its optimum; `coarsen` may cost as much.
+GAP = 1e-3
 _TINY = 1e-9
-_PIVOTS_PER_PRICING = 8
+_PIVOTS_PER_PRICING = 48
+_PULL = 0.9999
+_COMMON_SIZES = 48
+
+
+def coarsen(demand: dict[int, int], n_sizes: int) -> list[int]:
+    """At most `n_sizes` of the lengths, such that rounding every piece up to the next of them wastes little room.
+
+    The length whose pieces lose least by moving up is given up first. Common lengths thus stay exact, however short.
+    """
+    sizes, counts = np.array(sorted(demand.items()), np.int64).reshape(-1, 2).T
+    while len(sizes) > n_sizes:
+        cheapest = (counts[:-1] * np.diff(sizes)).argmin()
+        counts[cheapest + 1] += counts[cheapest]
+        sizes, counts = np.delete(sizes, cheapest), np.delete(counts, cheapest)
+    return sizes.tolist()
 
 
 def price(sizes: np.ndarray, values: np.ndarray, capacity: int) -> np.ndarray:
     """For each of the ascending sizes, the most valuable pattern that has it, from one unbounded knapsack table."""
-    best, patterns = np.zeros(capacity + 1), np.zeros((capacity + 1, len(sizes)))
-    for room, n_fitting in enumerate(np.searchsorted(sizes, np.arange(capacity + 1), "right").tolist()):
-        if n_fitting:
-            worth = values[:n_fitting] + best[room - sizes[:n_fitting]]
-            if worth[last := worth.argmax()] > 0:
-                best[room], patterns[room] = worth[last], patterns[room - sizes[last]]
-                patterns[room, last] += 1
-    return patterns[capacity - sizes] + np.eye(len(sizes))
+    best, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+    for at, (size, value) in enumerate(zip(sizes.tolist(), values.tolist(), strict=True)):
+        # A size that smaller ones can replace adds nothing. Of any other, 1, 2, 4, ... copies make up every count.
+        is_useful = value > best[size]
+        while is_useful and size <= capacity:
+            worth = best[:-size] + value
+            last[size:][worth > best[size:]] = at
+            np.maximum(best[size:], worth, out=best[size:])
+            size, value = 2 * size, 2 * value
+
+    patterns, rooms = np.eye(len(sizes)), capacity - sizes
+    while len(unfilled := np.flatnonzero(last[rooms] >= 0)):
+        patterns[unfilled, last[rooms[unfilled]]] += 1
+        rooms[unfilled] -= sizes[last[rooms[unfilled]]]
+    return patterns
 
 
 def _largest_first(sizes: np.ndarray, supply: np.ndarray, capacity: int) -> np.ndarray:
@@ -46,24 +67,28 @@ def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.nda
     return np.array(patterns, float)
 
 
-def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, one per row, and the fractional number of bins of each that meets the demand with the fewest bins.
 
-    The dual values of the simplex method are the knapsack's values. Of the patterns that are then worth more than one
-    bin, those along the steepest edges enter the basis.
+    The dual values of the simplex method are the knapsack's values. They swing widely at first, so they are drawn
+    towards each size's share of a bin for as long as that finds better patterns (Wentges, 1997). Of the patterns that
+    are worth more than one bin, those along the steepest edges enter the basis.
     """
     # Uneven crumbs of extra demand break the ties on which the simplex method could cycle.
-    demand = demand + np.random.default_rng(0).uniform(1e-5, 2e-5, len(sizes))
+    demand = demand + (draws := np.random.default_rng(0)).uniform(1e-5, 2e-5, len(sizes))
     patterns = _first_basis(sizes, demand, capacity)
     inverse, fewest = np.linalg.inv(patterns.T), demand @ sizes / capacity
     bins = np.maximum(inverse @ demand, 0)
-    for _ in range(MAX_PRICINGS):
-        offers = price(sizes, inverse.sum(axis=0), capacity)
+    pull = _PULL
+    while True:
+        values = pull * sizes / capacity + (1 - pull) * inverse.sum(axis=0)
+        # The best patterns often rest on a rare size and can fill few bins, so more are made of some common ones.
+        common = np.isin(sizes, draws.choice(sizes, _COMMON_SIZES, p=demand / demand.sum()))
+        offers = np.vstack([price(sizes, values, capacity), price(sizes, values * common, capacity)])
         edges = inverse @ offers.T
-        # Scaled down by the best pattern's worth the duals are feasible, which bounds the optimum (Farley, 1990).
-        fewest = max(fewest, bins.sum() / edges.sum(axis=0).max())
-        if bins.sum() <= max(fewest * (1 + GAP), np.ceil(fewest)):
-            break
+        # Scaled down by the best pattern's worth the values are feasible duals, which bound the optimum (Farley, 1990).
+        fewest = max(fewest, demand @ values / (offers @ values).max())
+        is_stuck = edges.sum(axis=0).max() <= 1 + gap
         for _ in range(_PIVOTS_PER_PRICING):
             slopes = (edges.sum(axis=0) - 1) / np.sqrt(1 + np.einsum("ij,ij->j", edges, edges))
             if slopes[entering := slopes.argmax()] <= _TINY:
@@ -76,13 +101,17 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tu
                 table -= direction[:, None] * row
                 table[leaving] = row
             patterns[leaving], bins = offers[entering], np.maximum(bins, 0)
-    return patterns.astype(np.int64), bins
+        if bins.sum() <= max(fewest * (1 + gap), np.ceil(fewest)) or (is_stuck and not pull):
+            return patterns.astype(np.int64), bins
+        if is_stuck:
+            pull = max(0, 2 * pull - 1)
 
 
-def plan_bins(demand: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
+def plan_bins(demand: dict[int, int], capacity: int, gap: float = GAP) -> list[tuple[dict[int, int], int]]:
     """Patterns, as pieces per size, and how many bins get each, such that the pieces add up to the demand exactly.
 
-    The fractional solution is rounded down, and the pieces that are left go by first fit, largest first.
+    The fractional solution is within `gap` of the best. It is rounded down, and the pieces that are left go by first
+    fit, largest first.
     """
     if not demand:
         return []
@@ -95,7 +124,7 @@ def plan_bins(demand: dict[int, int], capacity: int) -> list[tuple[dict[int, int
             left[at] -= n_bins * pattern[at]
             plan.append((dict(zip(sizes[at].tolist(), pattern[at].tolist(), strict=True)), n_bins))
 
-    for pattern, n_bins in zip(*solve_relaxation(sizes, left, capacity), strict=True):
+    for pattern, n_bins in zip(*solve_relaxation(sizes, left, capacity, gap), strict=True):
         use(pattern, n_bins + 1e-3)
     while left.any():
         use(_largest_first(sizes, left, capacity), np.inf)

@@ -4,6 +4,7 @@ Only the histogram of lengths leaves the cluster. Column generation turns it int
 are ranked, and a piece's rank tells its pattern and its sequence.
 """
 
+from bisect import bisect_left
 from collections import Counter
 
 import numpy as np
@@ -12,12 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutline.execution import small_table, task_count
-from cutline.llm.cutting_stock import plan_bins
+from cutline.llm.cutting_stock import GAP, coarsen, plan_bins
 from cutline.llm.staging import settle
 from cutline.llm.tokens import ID_BYTES
 
 SEQUENCE_LENGTH = 4096
-# Lengths are rounded up to this many sizes, which are the rows of the linear program.
+# The linear program has a row per size. Beyond this many lengths, the rarer ones are rounded up to a near one.
 N_SIZES = 512
 
 
@@ -55,23 +56,30 @@ def _slots(plan: list[tuple[dict[int, int], int]]) -> list[tuple[int, int, int,
     return slots
 
 
-def pack(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, n_sizes: int = N_SIZES) -> DataFrame:
+def pack(
+    pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, n_sizes: int = N_SIZES, gap: float = GAP
+) -> DataFrame:
     """Adds each piece's `sequence_id`, counted from 0, and its `offset` there; a sequence is filled without gaps.
 
     Pieces need `doc_id`, `start` and a `length` from 1 to the sequence length, as `cut_pieces` gives; any other length
     is an error. Further columns go along, and those with the results' names are replaced. Every row gets a place,
-    and pieces of equal length get theirs by id, so a rerun with the same settings gives the same sequences.
+    and pieces of equal length get theirs by id, so a rerun with the same settings gives the same sequences. No
+    pieces give no rows.
     """
-    unit = -(-sequence_length // n_sizes)
-    capacity, length = sequence_length // unit, F.col("length")
-    size = F.when(length.between(1, sequence_length), F.least(F.ceil(length / unit), F.lit(capacity)))
-    sized = settle(pieces.select(F.struct("*").alias("piece"), size.alias("size")))
-    demand = dict(sized.groupBy("size").count().collect())
-    if None in demand:
-        raise ValueError(f"{demand[None]} pieces have no length from 1 to {sequence_length}")
-
+    spark, length = pieces.sparkSession, F.col("length")
+    fitting = F.when(length.between(1, sequence_length), length.cast("long"))
+    stored = settle(pieces.select(F.struct("*").alias("piece"), fitting.alias("length")))
+    histogram = dict(stored.groupBy("length").count().collect())
+    if None in histogram:
+        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {sequence_length}")
+
+    sizes, demand = coarsen(histogram, n_sizes), Counter()
+    size_of = {length: sizes[bisect_left(sizes, length)] for length in histogram}
+    for length, count in histogram.items():
+        demand[size_of[length]] += count
+    sized = stored.join(F.broadcast(small_table(spark, size_of.items(), "length long, size long")), "length")
     schema = "size long, first_rank long, last_rank long, copies long, first_sequence long"
-    slots = F.broadcast(small_table(pieces.sparkSession, _slots(plan_bins(demand, capacity)), schema))
+    slots = F.broadcast(small_table(spark, _slots(plan_bins(demand, sequence_length, gap)), schema))
     placed = (
         _ranked(sized, demand)
         .join(slots, "size")
