@@ -64,6 +64,37 @@ def _is_iban(match: Column) -> Column:
     return let(F.translate(match, " ", ""), lambda account: F.length(account).between(15, 34) & passes_mod97(account))
 
 
+def _iban_pattern() -> str:
+    """A listed country's number ends at its length, whatever follows. Any other runs on in groups of four."""
+    listed = (
+        f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
+    other = "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return f"(?=[A-Z]{{2}}[0-9])(?<![A-Za-z0-9])(?:{'|'.join(listed)}|{other})(?![A-Za-z0-9])"
+
+
+# The countries of the IBAN registry (ISO 13616), by the length of their account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 _PHONE_WORDS = ("call", "cell", "fax", "mobile", "phone", "tel", "telephone")
 # These score high enough to be reported at the default threshold in any context.
 CORE_RECOGNIZERS = (
@@ -89,13 +120,7 @@ CORE_RECOGNIZERS = (
 )
 # The last two are ordinary numbers unless a word nearby says otherwise.
 FURTHER_RECOGNIZERS = (
-    Recognizer(
-        "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-        _is_iban,
-        0.8,
-        ("account", "bank", "iban", "transfer"),
-    ),
+    Recognizer("iban", _iban_pattern(), _is_iban, 0.8, ("account", "bank", "iban", "transfer")),
     Recognizer(
         "ssn",
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
@@ -161,7 +186,7 @@ def find_personal_data(
     try. Context is the 40 characters on each side, as far as the neighbouring match of that kind: a supporting word
     adds 0.3, and a doubting one takes 0.2 away. Null and empty texts get an empty array. Every row stays, also
     repeated ones and those without an id, and a column named `personal_data` is replaced. Nothing is shuffled.
-    `spans.redact` masks what was found.
+    An empty table stays empty. `spans.redact` masks what was found.
     """
 
     def all_kinds(text: Column) -> Column:

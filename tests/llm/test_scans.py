@@ -112,6 +112,8 @@ def test_validators_confirm_and_context_words_move_the_score(spark):
         "card" + " x" * 30 + " 4111111111111111": [("card", 0.7)],
         "card 4111111111111112": [],
         "GB82 WEST 1234 5698 7654 32": [("iban", 0.8)],
+        "IBAN ES91 2100 0418 4502 0005 1332 BIC CAIXESBB": [("iban", 1.0)],
+        "IBAN BE68 5390 0754 7034 EUR": [("iban", 1.0)],
         "bank GB83 WEST 1234 5698 7654 32": [],
         "SSN: 078-05-1120": [("ssn", 0.5)],
         "part 078-05-1120": [],
