@@ -17,6 +17,7 @@ from cutline.llm.corpus import text_of
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 # Keywords are sought without regard to case and with all hexadecimal digits alike, so a run of them is a keyword too.
 _FOLD = bytes(ord("0") if chr(byte) in string.hexdigits else byte for byte in bytes(range(256)).lower())
+_STRETCH = 2**16
 _BASE62 = string.digits + string.ascii_uppercase + string.ascii_lowercase
 # The alphabet and the generator of Bech32, as in BIP 173.
 _BECH32 = "qpzry9x8gf2tvdw0s3jn54khce6mua7l"
@@ -83,16 +84,24 @@ class _Scanner:
             for keyword in map(self.folded, rule.keywords):
                 self.automaton.add_word(keyword, [*self.automaton.get(keyword, []), (len(keyword), index)])
         self.automaton.make_automaton()
+        self.longest = max(map(len, self.automaton.keys()))
 
     @staticmethod
     def folded(text: str) -> str:
         """One ASCII character for each code point, so that offsets stay as they are."""
         return text.encode("ascii", "replace").translate(_FOLD).decode()
 
+    def _hits(self, text: str) -> Iterator[tuple[int, int]]:
+        """The start and rule of every keyword, in order. They can be many, so one stretch is sorted at a time."""
+        folded = self.folded(text)
+        for first in range(0, len(text), _STRETCH):
+            found = self.automaton.iter(folded[first : first + _STRETCH + self.longest])
+            starts = sorted((first + last + 1 - size, index) for last, uses in found for size, index in uses)
+            yield from (hit for hit in starts if hit[0] < first + _STRETCH)
+
     def scan(self, text: str) -> Iterator[tuple[str, int, int]]:
-        hits = self.automaton.iter(self.folded(text))
         resume_at = [0] * len(self.rules)
-        for start, index in sorted((last + 1 - size, index) for last, uses in hits for size, index in uses):
+        for start, index in self._hits(text):
             if start >= resume_at[index] and (match := self.patterns[index].match(text, start)):
                 resume_at[index] = match.end()
                 if self.rules[index].accepts(match):
@@ -104,7 +113,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
 
     Matches of one kind are leftmost and do not overlap, and a refused match is not searched again; spans of different
     kinds may overlap. Null and empty texts get an empty array. Every row stays, also repeated ones and those without
-    an id, and a column named `secrets` is replaced. `spans.redact` masks what was found.
+    an id, and a column named `secrets` is replaced. An empty table stays empty. `spans.redact` masks what was found.
     """
 
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
