@@ -27,6 +27,11 @@ FAN_IN = 128
 _BLOCK_LINES, _BATCH_LINES = 256, 10_000
 # `monotonically_increasing_id` has the number of the partition above these bits.
 _ROW_BITS = 33
+# Spark's JSON would keep only the milliseconds.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 _INDEX_COLUMNS = ["url_key", "timestamp", "position", "capture_no"]
 
 
@@ -112,7 +117,7 @@ def capture_histories(captures: DataFrame, fan_in: int = FAN_IN, memory_bytes: i
         raise ValueError("fan_in must be at least 2")
     spark, captures = captures.sparkSession, captures.drop(*_INDEX_COLUMNS)
     timestamp = F.rpad(F.regexp_replace(text_of("date"), "[^0-9]", ""), 14, "0")
-    line = F.concat_ws(" ", url_key(text_of("url")), timestamp, F.to_json(F.struct("*"))).cast("binary")
+    line = F.concat_ws(" ", url_key(text_of("url")), timestamp, F.to_json(F.struct("*"), _EXACT_TIMES)).cast("binary")
     lines = captures.select(line.alias("line")).sortWithinPartitions("line")
     runs = settle(lines.select(F.monotonically_increasing_id().alias("place"), "line"))
 
@@ -139,7 +144,7 @@ def capture_histories(captures: DataFrame, fan_in: int = FAN_IN, memory_bytes: i
             {
                 "position": F.col("position") + F.coalesce("lines_before", F.lit(0)),
                 "capture_no": F.col("capture_no") + continued,
-                "capture": F.from_json("json", captures.schema),
+                "capture": F.from_json("json", captures.schema, _EXACT_TIMES),
             }
         )
         .select(*_INDEX_COLUMNS, "capture.*")

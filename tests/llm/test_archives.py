@@ -63,6 +63,12 @@ def test_histories_are_in_global_order_also_for_a_url_that_spans_ranges(spark):
         assert row["capture_no"] == seen[row["url_key"]]
 
 
+def test_further_columns_keep_their_microseconds(spark):
+    moment = "'2020-05-06 07:08:09.123456'"
+    captures = spark.sql(f"SELECT 'http://a.test/' url, '' date, TIMESTAMP{moment} seen, TIMESTAMP_NTZ{moment} local")
+    assert capture_histories(captures).select(captures.columns).collect() == captures.collect()
+
+
 def test_archives_hold_the_payloads_and_can_be_read_at_an_offset(spark, tmp_path):
     rows = [(n, f"<p>{prose(n, 50)}\r\n\r\nWARC/1.1", f"http://a.test/{n} x\r\nWARC-Type: forged") for n in range(12)]
     pages = small_table(spark, rows, PAGES).withColumn("seen", F.lit(datetime(2020, 5, 6, 7, 8, 9, tzinfo=UTC)))
