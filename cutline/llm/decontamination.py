@@ -49,7 +49,8 @@ def find_overlap(
 
     A window is `window_words` consecutive words of an item, or all of a shorter one. Null and empty texts have no
     words, on either side. An item without an id hits words but is not listed, and a repeated one is listed once.
-    Document ids follow `corpus.one_per_id`. The index is kept, as `postings`, only if `index_dir` is given.
+    Document ids follow `corpus.one_per_id`. The index is kept, as `postings`, only if `index_dir` is given. No
+    documents give no rows, and an empty benchmark hits nothing.
     """
     with folder_or_scratch(docs.sparkSession, index_dir) as folder:
         index = PositionalIndex.build(docs, f"{folder}/postings")

@@ -108,7 +108,7 @@ def resample(
     target model is fitted on a sample of at most `max_targets` of them, the raw model on all documents. Without k, as
     many are drawn as pass for the target within the tolerance, so a corpus without junk stays whole. Null and empty
     texts have weight 1, as has every document if there are no targets, and the noise breaks ties. Ids follow
-    `corpus.one_per_id`.
+    `corpus.one_per_id`, and an empty table gives no rows.
     """
     texts = texts_by_id(docs)
     target_ids = targets.select(F.col("doc_id").cast("long").alias("doc_id")).dropna().distinct()
@@ -126,5 +126,9 @@ def good_ids(labels: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
-    """The documents that resampling towards the well-labelled ones draws, with all their columns."""
-    return keep_marked(docs, resample(docs, good_ids(labels), seed=seed))
+    """The documents that resampling towards the well-labelled ones draws, with all their columns.
+
+    Null, empty and blank texts go too: the models have no opinion of them, but there is nothing in them to train on.
+    """
+    drawn = resample(docs, good_ids(labels), seed=seed)
+    return keep_marked(docs, drawn.withColumn("kept", F.col("kept") & (F.col("n_features") > 0)))

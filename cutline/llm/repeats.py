@@ -294,6 +294,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, **tuning: int) -> DataFra
     """Every document without its `repeated_spans`: `doc_id`, `n_bytes`, the `removed` spans and the `kept` bytes.
 
     A span can end inside a character, so `kept` need not be valid UTF-8; `text` has such ends replaced by U+FFFD.
+    An empty table gives no rows.
     """
     texts = texts_by_id(docs)
     spans = repeated_spans(texts, length, **tuning)

@@ -89,7 +89,7 @@ def write_archives(
     Of pages with the same payload of at least `min_revisit_bytes`, the smallest `page_id` is the response and the
     others revisit it. Null html is an empty payload, a null or empty `url` becomes `about:blank`, and spaces and
     control characters in one are percent-encoded. Without a time, a page is dated 1970. Ids follow
-    `corpus.one_per_id`. A folder that has a manifest already is refused.
+    `corpus.one_per_id`. No pages give an empty manifest. A folder that has a manifest already is refused.
     """
     spark, folder = pages.sparkSession, str(folder).rstrip("/")
     epoch = F.timestamp_seconds(F.lit(0))

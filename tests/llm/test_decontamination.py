@@ -5,7 +5,16 @@ from cutline.execution import small_table
 from cutline.llm import queries, sql
 from cutline.llm.decontamination import find_overlap
 from cutline.llm.postings import PositionalIndex
-from tests.llm.corpora import UNSOUND_IDS, by_id, by_statement, documents, prose, with_clashing_columns
+from tests.llm.corpora import (
+    UNSOUND_IDS,
+    by_id,
+    by_statement,
+    documents,
+    prose,
+    sha256,
+    stored_rows,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows
 
 ITEMS = "item_id long, text string"
@@ -84,5 +93,12 @@ def test_empty_tables(spark):
     assert find_overlap(documents(spark, [(1, "a b")]), no_items).collect() == [(1, 2, 0, [])]
 
 
-def test_the_query_agrees_with_sql(spark, medium_data):
-    assert_same_rows(queries.benchmark_overlap(spark, medium_data), by_statement(sql.BENCHMARK_OVERLAP, medium_data))
+def test_the_query_agrees_with_sql_and_with_brute_force(spark, medium_data):
+    found = queries.benchmark_overlap(spark, medium_data).toArrow()
+    assert_same_rows(found, by_statement(sql.BENCHMARK_OVERLAP, medium_data))
+    docs = stored_rows(medium_data, "documents", "doc_id", "text")
+    expected = list(brute_force(docs, stored_rows(medium_data, "benchmark", "item_id", "text")))
+    for row in expected:
+        ids = row.pop("item_ids")
+        row |= {"n_items": len(ids), "items_sha256": sha256(",".join(ids)), "contaminated": row["n_hit"] > 0}
+    assert_same_rows(found, expected)

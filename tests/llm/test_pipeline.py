@@ -1,10 +1,11 @@
 """The whole pipeline on a made-up corpus with one planted case for each stage."""
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from cutline.execution import small_table
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import UNSOUND_IDS, by_id, documents, prose
 
 
 def write_inputs(spark, folder, rows, good_ids, items):
@@ -24,12 +25,26 @@ def test_each_stage_removes_its_planted_case_and_nothing_else(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
 
     left = set(range(47))
-    for stage, gone in {"quality": {40}, "exact_dedup": {1, 45}, "near_dedup": {42}, "decontamination": {43}}.items():
+    removed = {"quality": {40, 45, 46}, "exact_dedup": {1}, "near_dedup": {42}, "decontamination": {43}}
+    for stage, gone in removed.items():
         kept, left = pq.read_table(tmp_path / "out" / stage), left - gone
         assert kept.column_names == columns and sorted(kept["doc_id"].to_pylist()) == sorted(left)
     assert {row.doc_id for row in pieces.collect()} == left
 
 
+@pytest.mark.parametrize(
+    ("stage", "gone"), [("exact_dedup", {0, 2}), ("near_dedup", {1}), ("decontamination", {0, 1, 901})]
+)
+def test_a_stage_alone_copes_with_what_the_first_would_have_removed(spark, tmp_path, stage, gone):
+    rows = [*enumerate([prose(1, 50), prose(1, 50), None, ""]), *UNSOUND_IDS]
+    columns = write_inputs(spark, tmp_path, rows, [], [prose(1, 12), "last word", "stray"])
+    kept = dict(corpus_pipeline.STAGES)[stage](spark, documents(spark, rows), str(tmp_path))
+    assert kept.columns == columns
+    assert sorted((row.doc_id, row.text or "") for row in kept.collect()) == [
+        row for row in by_id(rows).items() if row[0] not in gone
+    ]
+
+
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     write_inputs(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
