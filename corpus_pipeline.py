@@ -4,7 +4,7 @@
 
 Each stage is written as Parquet and read again by the next. The first four return the columns that they are given,
 whatever these are called. Rows without a `doc_id` go, and rows that share one are one document. A null text counts
-as empty, so at most one such document is left to be packed. No documents give no pieces.
+as empty, and the first stage drops both. No documents give no pieces.
 """
 
 import argparse
