@@ -1,10 +1,11 @@
-"""Preparing text corpora for training language models: filtering, deduplication, scrubbing, archiving and packing.
+"""Preparing text corpora for training language models: from extraction and filtering to packing and manifests.
 
-Operators take a DataFrame of documents (`doc_id`, `text`) or of pages (`page_id`, `url`, `html`). They agree on
-awkward input:
+Operators take a DataFrame of documents (`doc_id`, `text`), of pages (`page_id`, `url`, `html`) or of the turns of
+conversations (`conv_id`, `turn`, `role`, `text`). They agree on awkward input:
 
 - A null text is an empty text, no text is cut short, and an empty table gives an empty result.
 - Operators that judge a row by itself keep every row and column; their results replace columns of the same name.
 - Operators that relate rows to each other read only the columns they need, and refer to rows by id. There, a row
-  without an id is left out, and rows that share an id are one document: see `corpus.one_per_id`.
+  without an id is left out, and rows that share an id are one document: see `corpus.one_per_id`. A manifest is the
+  exception, since it has to vouch for every row as it is.
 """
