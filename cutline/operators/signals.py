@@ -100,10 +100,15 @@ def _bucket(day: str) -> Column:
     return F.floor(F.unix_date(day) / _DAYS_PER_BUCKET)
 
 
+def _by_bucket(windows: DataFrame) -> DataFrame:
+    """Each row once for every `bucket` of days that its window touches."""
+    ordered = windows.where(F.col("window_start") <= F.col("window_end"))
+    return ordered.withColumn("bucket", F.explode(F.sequence(*map(_bucket, WINDOW))))
+
+
 def _stretches(requests: DataFrame, subject: str) -> DataFrame:
-    """Each distinct window of a subject, once for every `bucket` of days that it touches."""
-    windows = requests.select(subject, *WINDOW).where(F.col("window_start") <= F.col("window_end")).distinct()
-    return windows.withColumn("bucket", F.explode(F.sequence(*map(_bucket, WINDOW))))
+    """Contestants who share a subject and a window share the work."""
+    return _by_bucket(requests.select(subject, *WINDOW).distinct())
 
 
 def points_in_windows(requests: DataFrame, points: DataFrame, subject: str, day: str) -> DataFrame:
@@ -124,7 +129,7 @@ def _latest_in_windows(requests: DataFrame, fetched: DataFrame, subject: str, da
     days = F.array(*(F.max(F.when(place == at, fetch)) for at in range(_DAYS_PER_BUCKET))).alias("days")
     date = F.date_from_unix_date((F.col("bucket") * _DAYS_PER_BUCKET + F.col("place")).cast("int"))
     return (
-        keep_requested(fetched.withColumn("bucket", _bucket(day)), stretches.select(*key))
+        keep_requested(fetched.withColumn("bucket", _bucket(day)), _by_bucket(requests).select(*key))
         .groupBy(*key)
         .agg(days)
         .join(stretches, key)
