@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cutline.execution import stack
 from cutline.llm.interval_trees import BLOCK_NODES, Forest, combined
-from cutline.llm.staging import attach, settle, settle_narrow
+from cutline.llm.staging import attach, settle, settle_narrow, unused_name
 from cutline.operators.numbering import numbered
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -108,8 +108,8 @@ def verify(entries: DataFrame, docs: DataFrame, fields: Sequence[str] = FIELDS)
     The entries may have been stored long ago. A row that is gone has a null folded root. Columns with the names of the
     results are replaced.
     """
-    changes = differences(entries, docs, fields).dropna(subset="leaf")
-    checked = attach(entries, changes.select("leaf", F.struct("found_leaf").alias("change")), "leaf", "rank", "left")
-    current = F.when(F.col("change").isNull(), F.col("leaf")).otherwise(F.col("change.found_leaf"))
-    folded = checked.withColumn("folded_root", fold(current, F.col("proof"))).drop("change")
+    changes, change = differences(entries, docs, fields).dropna(subset="leaf"), unused_name(entries, "change")
+    checked = attach(entries, changes.select("leaf", F.struct("found_leaf").alias(change)), "leaf", "rank", "left")
+    current = F.when(F.col(change).isNull(), F.col("leaf")).otherwise(F.col(change)["found_leaf"])
+    folded = checked.withColumn("folded_root", fold(current, F.col("proof"))).drop(change)
     return folded.withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
