@@ -94,7 +94,8 @@ class _Reader:
                 if self.top.box.tag == ended:
                     self._close(self.top.box)
         element = Element(tag, self.top, frozenset(), self.top.is_link, self.top.is_unseen or tag in _UNSEEN)
-        if attributes:
+        # A page may hide its whole body until its scripts have run.
+        if attributes and tag not in ("body", "html"):
             values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
             labels = " ".join([values.get(name, "") for name in ("class", "id", "itemprop", "role")])
             element.names = frozenset(map(str.lower, _NAME_PART.findall(_DESCRIPTION.sub("", labels))))

@@ -91,9 +91,7 @@ def _marks(blocks: Sequence[Block], boxes: Sequence[Element]) -> dict[Element, b
         around = marks[box.parent.box]
         signs = (box.names & BOILERPLATE_NAMES | {box.tag} & BOILERPLATE_TAGS) - ({"header"} if around else set())
         is_chief = box in has_title and (box.tag == "article" or 2 * length[box] > length[boxes[0]])
-        if box.tag in ("body", "html"):
-            marks[box] = around
-        elif signs and box not in has_main and not is_chief:
+        if signs and box not in has_main and not is_chief:
             marks[box] = False
         else:
             is_named = box.tag in CONTENT_TAGS or not box.names.isdisjoint(CONTENT_NAMES)

@@ -54,6 +54,7 @@ def test_the_cut_is_the_cheapest_labelling_with_the_fewest_nodes(data):
         ("<p title='a>b' data-x=\"<p>\">1 < 2 <3</p><![if x]><?php y ?>", ["1 < 2 <3"]),
         ('a<span hidden>b</span><div style="DISPLAY: none">c<p>d</div>e<button>f</button><svg/>g', ["aeg"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><dl><dt>d<dd>e</dl></div></p>f", ["a", "b", "c", "d", "e", "f"]),
+        ("<html hidden><body style='visibility:hidden'>a", ["a"]),
         ("<b><p>a</b>b</p><script src=x />c<script>never closed", ["ab", "c"]),
     ],
 )
