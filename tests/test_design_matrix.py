@@ -15,7 +15,7 @@ from tests.test_effects import contestants, dense_gls, dense_ols, design_of, ind
 from tests.test_models import frame
 
 
-def survey(n: int = 200) -> pd.DataFrame:
+def people(n: int = 200) -> pd.DataFrame:
     """With zeros, a missing number, a missing category, and levels that differ only in case or in a space."""
     random = np.random.default_rng(0)
     rows = pd.DataFrame({"id": np.arange(n), "height": random.normal(size=n), "visits": random.integers(0, 3, n)})
@@ -43,7 +43,7 @@ def test_rows_are_numbered_in_order_across_partitions(spark, many_partitions):
 @pytest.mark.parametrize("broadcast_levels", [100, 2])
 def test_the_sparse_matrix_equals_treatment_coding(spark, monkeypatch, many_partitions, broadcast_levels):
     monkeypatch.setattr(levels, "BROADCAST_LEVELS", broadcast_levels)
-    matrix, rows = design_matrix(frame(spark, survey()), ["height", "visits"], ["trade", "floor"]), survey().dropna()
+    matrix, rows = design_matrix(frame(spark, people()), ["height", "visits"], ["trade", "floor"]), people().dropna()
     coded = [indicators(rows[name])[:, 1:] for name in ("trade", "floor")]
     expected = np.column_stack([np.ones(len(rows)), rows.height, rows.visits, *coded])
 
