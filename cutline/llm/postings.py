@@ -1,20 +1,41 @@
 """A positional inverted index of a corpus, built and searched with built-in functions alone."""
 
+import math
 import string
+from functools import reduce
+from operator import or_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cutline.execution import collect_at_most, task_count
 from cutline.llm.corpus import texts_by_id
-from cutline.llm.staging import are_few, attach, setting, settle_narrow
+from cutline.llm.staging import attach, join_side, setting, settle_narrow
+
+# The text that one task inverts in memory.
+SEGMENT_BYTES = 2**23
+# A segment with more distinct terms than this has the rest of its postings sorted, on disk if need be.
+LISTS_IN_MEMORY = 2**18
+# Row groups are what a scan can skip, so they are small.
+ROW_GROUP_BYTES = 2**20
+# Up to this many terms are named in the scan's filter. More are found by their bands and a join.
+PUSHED_TERMS = 2000
 
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 # No word is empty, so this term can mark the end of each document.
-_END = ""
-_TERM_SHARDS, _END_SHARD = 8, -1
-_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_END, _END_BAND = "", 0
+_BLOCKS = "band int, term string, size int, doc_ids array<long>, positions array<int>"
+_VOCABULARY = "term string, frequency long, bands long"
+_SORT_BEYOND = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+# Single rows can be long, so the writer has to check the size of its pages and row groups after each.
+_SIZE_CHECKS = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.page.row.count.limit": 1024,
+}
 _MATCH = ["query_id", "doc_id", "start"]
+_PROBE = ["query_id", "offset", "term"]
 
 
 def words(text: Column) -> Column:
@@ -23,34 +44,62 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(plain, " "), "")
 
 
-def _shard() -> Column:
-    return F.when(F.col("term") == _END, _END_SHARD).otherwise(F.pmod(F.hash("term"), F.lit(_TERM_SHARDS)))
+def _blocks(texts: DataFrame, segment_bytes: int) -> DataFrame:
+    """Deals the texts into segments and inverts each in its own task. Only texts are shuffled, never postings."""
+    n_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + 1)).first()[0] or 0
+    n_segments = max(task_count(texts.sparkSession), math.ceil(n_bytes / segment_bytes))
+    terms = F.concat(words(F.col("text")), F.array(F.lit(_END)))
+    band = F.when(F.col("term") == _END, _END_BAND).otherwise(F.length(F.bin("size")))
+    return (
+        texts.withColumn("segment", F.pmod(F.xxhash64("doc_id"), F.lit(n_segments)).cast("int"))
+        .repartitionById(n_segments, "segment")
+        .select("segment", "doc_id", F.posexplode(terms).alias("position", "term"))
+        .groupBy("segment", "term")
+        .agg(F.collect_list("doc_id").alias("doc_ids"), F.collect_list("position").alias("positions"))
+        .withColumn("size", F.size("positions"))
+        .select(band.alias("band"), "term", "size", "doc_ids", "positions")
+        .sortWithinPartitions("band", "term")
+    )
+
+
+def _postings(blocks: DataFrame) -> DataFrame:
+    entries = blocks.select("term", "positions", F.posexplode("doc_ids").alias("entry", "doc_id"))
+    return entries.select("term", "doc_id", F.col("positions")[F.col("entry")].alias("position"))
 
 
 class PositionalIndex:
-    """Stored postings: `term`, `doc_id` and the word's `position` from 0.
+    """Stored postings, each a `doc_id` and the word's `position` from 0, and a vocabulary that tells where they lie.
 
-    A term's list lies in the shard that its hash names, and a search reads only the shards of its terms. Each task
-    streams its documents into one file per shard, so building needs neither a shuffle nor a sort, and the list of a
-    frequent word is spread over many files. The ends of documents have a shard of their own.
+    The corpus is cut into segments of bounded size, one file each. A *block* holds one term's postings in one
+    segment, so the list of a frequent word is spread over all files. Blocks are sorted by their *band*, the number
+    of binary digits of their size, and then by term. Short lists therefore share no row group with the few long ones
+    that make up most of the index, and a search for rare terms skips those unread.
+
+    The vocabulary has every term's `frequency` in the corpus, and its `bands` as the bits of a number.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.postings = spark.read.schema("term string, doc_id long, position int, shard int").parquet(path)
+        self.blocks = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
+        self.vocabulary = spark.read.schema(_VOCABULARY).parquet(f"{path}/vocabulary")
 
     @classmethod
-    def build(cls, docs: DataFrame, path: str) -> Self:
-        """Indexes every word of every text in a new folder. Null has no words; ids follow `corpus.one_per_id`."""
-        terms = F.concat(words(F.col("text")), F.array(F.lit(_END)))
-        postings = texts_by_id(docs).select("doc_id", F.posexplode(terms).alias("position", "term"))
-        # Spark falls back to sorting once a task has this many files open, so the limit lies above the shards.
-        with setting(docs.sparkSession, _OPEN_FILES, str(_TERM_SHARDS + 2)):
-            postings.withColumn("shard", _shard()).write.partitionBy("shard").parquet(path)
-        return cls(docs.sparkSession, path)
+    def build(cls, docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> Self:
+        """Indexes every word of every text in a new folder. Null has no words; ids follow `corpus.one_per_id`.
+
+        A segment has about `segment_bytes` of whole texts. No documents give an empty index.
+        """
+        spark = docs.sparkSession
+        blocks = _blocks(texts_by_id(docs), segment_bytes)
+        with setting(spark, _SORT_BEYOND, str(LISTS_IN_MEMORY)):
+            blocks.write.option("parquet.block.size", ROW_GROUP_BYTES).options(**_SIZE_CHECKS).parquet(f"{path}/blocks")
+        stored = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks").where(F.col("band") != _END_BAND)
+        bands = F.bit_or(F.expr("shiftleft(1L, band)")).alias("bands")
+        stored.groupBy("term").agg(F.sum("size").alias("frequency"), bands).write.parquet(f"{path}/vocabulary")
+        return cls(spark, path)
 
     def lengths(self) -> DataFrame:
         """`doc_id` and `n_words` of every document, also of those without words."""
-        ends = self.postings.where(F.col("shard") == _END_SHARD)
+        ends = _postings(self.blocks.where(F.col("band") == _END_BAND))
         return ends.select("doc_id", F.col("position").cast("long").alias("n_words"))
 
     def phrase_matches(self, queries: DataFrame) -> DataFrame:
@@ -64,28 +113,25 @@ class PositionalIndex:
         terms = queries.select("query_id", F.lit(0).alias("offset"), F.explode("words").alias("term"))
         return self._intersect(terms, span - 1)
 
-    def _shards_of(self, terms: DataFrame) -> DataFrame:
-        """The postings of the shards that hold any of the terms."""
-        shards = terms.where(F.col("term") != _END).agg(F.collect_set(_shard())).first()[0]
-        return self.postings.where(F.col("shard").isin(shards)).drop("shard")
-
     def _lists(self, terms: DataFrame, within: DataFrame | None = None) -> DataFrame:
-        """The postings of the terms, if wanted only in some documents.
+        """The postings of terms that come with their `bands`, if wanted only in some documents.
 
-        Ids are cheaper to look up than terms, so they go first, unless they are so many that they need a shuffle.
+        Other terms' blocks are skipped by the scan, or else dropped before they are unpacked.
         """
-
-        def of_terms(postings: DataFrame) -> DataFrame:
-            wanted = terms.where(F.col("term") != _END).select("term").distinct()
-            return attach(postings, wanted, "term", "doc_id", "left_semi")
-
-        stored = self._shards_of(terms)
+        known = terms.where(F.col("bands").isNotNull()).select("term", "bands").distinct()
+        if (few := collect_at_most(known, PUSHED_TERMS)) is not None:
+            bands = reduce(or_, (row["bands"] for row in few), 0)
+            blocks = self._in_bands(bands).where(F.col("term").isin([row["term"] for row in few]))
+        else:
+            bands = known.agg(F.bit_or("bands")).first()[0]
+            first_ids = self._in_bands(bands).withColumn("first_id", F.col("doc_ids")[0])
+            blocks = attach(first_ids, known.select("term"), "term", "first_id", "left_semi")
         if within is None:
-            return of_terms(stored)
-        ids = settle_narrow(within.select("doc_id").distinct())
-        if are_few(ids):
-            return of_terms(stored.join(F.broadcast(ids), "doc_id", "semi"))
-        return of_terms(stored).join(ids, "doc_id", "semi")
+            return _postings(blocks)
+        return _postings(blocks).join(join_side(within.select("doc_id").distinct()), "doc_id", "semi")
+
+    def _in_bands(self, bands: int) -> DataFrame:
+        return self.blocks.where(F.col("band").isin([band for band in range(bands.bit_length()) if bands >> band & 1]))
 
     def _intersect(self, terms: DataFrame, slack: int) -> DataFrame:
         """The starts from which each term of a query lies at its offset, or up to `slack` words further on.
@@ -98,18 +144,19 @@ class PositionalIndex:
             reached_from = F.sequence(F.greatest(F.col("position") - slack, F.lit(0)), "position")
             return lists.withColumn("position", F.explode(reached_from)).distinct() if slack else lists
 
-        frequencies = self._lists(terms).groupBy("term").count()
-        rarest_first = Window.partitionBy("query_id").orderBy(F.asc_nulls_first("count"), "term", "offset")
-        counted = attach(terms.distinct(), frequencies, "term", "query_id", "left")
-        ranked = settle_narrow(counted.withColumn("rarity", F.row_number().over(rarest_first)).drop("count"))
+        distinct = settle_narrow(terms.distinct())
+        entries = self.vocabulary.join(join_side(distinct.select("term").distinct()), "term", "semi")
+        rarest_first = Window.partitionBy("query_id").orderBy(F.asc_nulls_first("frequency"), "term", "offset")
+        counted = attach(distinct, entries, "term", "query_id", "left")
+        ranked = settle_narrow(counted.withColumn("rarity", F.row_number().over(rarest_first)).drop("frequency"))
 
-        rarest = ranked.where((F.col("rarity") == 1) & (F.col("term") != _END))
-        proposed = slackened(attach(self._shards_of(rarest), rarest, "term", "doc_id"))
+        rarest = ranked.where("rarity = 1")
+        proposed = slackened(attach(self._lists(rarest), rarest.select(*_PROBE), "term", "doc_id"))
         start = (F.col("position") - F.col("offset")).alias("start")
         matches = settle_narrow(proposed.select("query_id", "doc_id", start).where(F.col("start") >= 0))
         for step in (ranked.where("rarity = 2"), ranked.where("rarity > 2")):
             lists = slackened(self._lists(step, matches)).withColumn("is_there", F.lit(True))
-            probes = attach(matches, step, "query_id", "doc_id", "left")
+            probes = attach(matches, step.select(*_PROBE), "query_id", "doc_id", "left")
             matches = settle_narrow(
                 probes.withColumn("position", F.col("start") + F.col("offset"))
                 .join(lists, ["doc_id", "position", "term"], "left")

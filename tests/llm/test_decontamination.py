@@ -1,8 +1,12 @@
 import random
 import re
+from collections import Counter
+
+import pyarrow.parquet as pq
+import pytest
 
 from cutline.execution import small_table
-from cutline.llm import queries, sql
+from cutline.llm import postings, queries, sql
 from cutline.llm.decontamination import find_overlap
 from cutline.llm.postings import PositionalIndex
 from tests.llm.corpora import (
@@ -58,7 +62,9 @@ def test_overlap_equals_brute_force(spark, without_broadcasts):
     assert_same_rows(find_overlap(documents(spark, rows), benchmark), list(brute_force(rows, items)))
 
 
-def test_a_kept_index_answers_phrase_and_proximity_queries(spark, tmp_path):
+@pytest.mark.parametrize("pushed_terms", [postings.PUSHED_TERMS, 0])
+def test_a_kept_index_answers_phrase_and_proximity_queries(spark, tmp_path, monkeypatch, pushed_terms):
+    monkeypatch.setattr(postings, "PUSHED_TERMS", pushed_terms)
     draws = random.Random(0)
     docs = [draws.choices("abcde", [9, 5, 3, 2, 1], k=draws.randint(0, 40)) for _ in range(30)]
     asked = [*(draws.choices("abcde", k=size) for size in (1, 2, 2, 3, 3, 4)), ["a", "unseen"], [], None]
@@ -74,17 +80,45 @@ def test_a_kept_index_answers_phrase_and_proximity_queries(spark, tmp_path):
     assert sorted(index.proximity_matches(table, 5).collect()) == starts(lambda query, rest: {*query} <= {*rest[:5]})
 
 
-def test_a_search_reads_only_the_shards_of_its_terms(spark, tmp_path):
-    folder = tmp_path / "index"
-    index = PositionalIndex.build(documents(spark, [(1, f"rare phrase {prose(5, 200)}")]), str(folder))
-    needed = {f"shard={row.shard}" for row in index.postings.where("term IN ('rare', 'phrase')").collect()}
-    others = [file for file in folder.glob("*/*.parquet") if file.parent.name not in needed]
-    assert len({file.parent for file in others}) > 1
-    for file in others:
-        # Damage made up for the test: reading such a file fails.
-        file.write_bytes(b"unreadable")
-    asked = small_table(spark, [(7, ["rare", "phrase"])], "query_id long, words array<string>")
-    assert index.phrase_matches(asked).collect() == [(7, 1, 0)]
+@pytest.mark.parametrize("lists_in_memory", [postings.LISTS_IN_MEMORY, 5])
+def test_segments_follow_the_corpus_and_hold_every_posting(spark, tmp_path, monkeypatch, lists_in_memory):
+    monkeypatch.setattr(postings, "LISTS_IN_MEMORY", lists_in_memory)
+    rows = [(doc_id, f"{'the ' * 20}{prose(doc_id, 40)}") for doc_id in range(-100, 100)]
+    index = PositionalIndex.build(documents(spark, rows), str(tmp_path), segment_bytes=5000)
+    expected = sorted((term, doc_id, at) for doc_id, text in rows for at, term in enumerate(words(text)))
+    blocks = index.blocks.where("term != ''").collect()
+    assert sorted((row.term, *entry) for row in blocks for entry in zip(row.doc_ids, row.positions)) == expected
+    assert dict(index.vocabulary.select("term", "frequency").collect()) == Counter(term for term, _, _ in expected)
+    hot_sizes = [row.size for row in blocks if row.term == "the"]
+    assert len(hot_sizes) > 10 and max(hot_sizes) < sum(hot_sizes) / 5
+
+
+@pytest.mark.parametrize("pushed_terms", [postings.PUSHED_TERMS, 0])
+def test_a_search_for_rare_words_skips_the_long_lists(spark, tmp_path, monkeypatch, pushed_terms):
+    monkeypatch.setattr(postings, "PUSHED_TERMS", pushed_terms)
+    monkeypatch.setattr(postings, "ROW_GROUP_BYTES", 2**12)
+    index = PositionalIndex.build(documents(spark, [(1, f"rare phrase {f'{prose(5, 50)} ' * 500}")]), str(tmp_path))
+    n_groups = n_damaged = 0
+    for file in tmp_path.glob("blocks/*.parquet"):
+        footer, data = pq.read_metadata(file), bytearray(file.read_bytes())
+        for group in map(footer.row_group, range(footer.num_row_groups)):
+            n_groups += 1
+            if group.column(0).statistics.min > 1:
+                n_damaged += 1
+                for chunk in map(group.column, range(group.num_columns)):
+                    # Damage made up for the test: reading such a row group fails.
+                    data[chunk.data_page_offset : chunk.data_page_offset + 16] = b"\xff" * 16
+        file.write_bytes(data)
+        file.with_name(f".{file.name}.crc").unlink()
+    assert n_damaged > 0.9 * n_groups
+
+    def matches(*phrase):
+        return index.phrase_matches(small_table(spark, [(7, phrase)], "query_id long, words array<string>")).collect()
+
+    assert matches("rare", "phrase") == [(7, 1, 0)]
+    assert index.lengths().collect() == [(1, 25_002)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        matches(prose(5, 1))
 
 
 def test_empty_tables(spark):
