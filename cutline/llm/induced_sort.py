@@ -7,7 +7,7 @@ stretches between them and sorting the suffixes of the string of names, which is
 
 As in Bingmann, Fischer and Osipov (2013), a sweep never holds the array. It drains a disk-backed priority queue of
 tuples, each a position and the bytes shared with the suffix before, and queues the tuples that they induce. The
-symbols themselves are looked up in columns that are mapped from files when they are large.
+symbols themselves are looked up a batch at a time in columns, which are read in pages from files when they are large.
 """
 
 import math
@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 
 from cutline.llm.batches import changes, steps_within
-from cutline.llm.spill import Spill
+from cutline.llm.spill import Lookup, Spill, bytes_at
 
 # A tuple is one number: the position in the upper half, and the value that travels with it in the lower.
 _VALUE = _UNKNOWN = 2**32 - 1
@@ -64,12 +64,12 @@ class _Level(NamedTuple):
 
     size: int
     # Twice the symbol, plus 1 where the suffix rises; followed by padding.
-    codes: np.ndarray
+    codes: Lookup
     # Followed by `size`.
-    valleys: np.ndarray
+    valleys: Lookup
     lane_bounds: np.ndarray
     # The byte at which each symbol begins, and then the end of the text; None for the text itself.
-    origins: np.ndarray | None
+    origins: Lookup | None
 
     def offsets(self, positions: np.ndarray) -> np.ndarray:
         return positions if self.origins is None else self.origins.take(positions).astype(np.int64)
@@ -98,12 +98,11 @@ def _stable_order(priorities: np.ndarray) -> np.ndarray:
     return np.sort(priorities.astype(np.int64) << 31 | np.arange(len(priorities))) & (2**31 - 1)
 
 
-def _shared_bytes(array: np.ndarray, left: np.ndarray, right: np.ndarray, most: np.ndarray) -> np.ndarray:
-    """For pairs of byte offsets into a padded array, how many bytes agree, up to `most`."""
-    chunks = np.ndarray(array.nbytes - _COMPARED_AT_ONCE + 1, f"V{_COMPARED_AT_ONCE}", array, 0, (1,))
+def _shared_bytes(column: Lookup, left: np.ndarray, right: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """For pairs of byte offsets into a padded column, how many bytes agree, up to `most`."""
     shared, pairs, done = np.zeros(len(left), np.int64), np.flatnonzero(most > 0), np.int64(0)
     while len(pairs):
-        ours, theirs = (chunks[side.take(pairs) + done].view(np.uint8) for side in (left, right))
+        ours, theirs = (bytes_at(column, side.take(pairs) + done, _COMPARED_AT_ONCE) for side in (left, right))
         differing = np.packbits(ours != theirs, bitorder="little").view("<u4")
         shared[pairs] = done + np.bitwise_count(~differing & (differing - 1))
         done += _COMPARED_AT_ONCE
@@ -128,7 +127,7 @@ class SuffixSorter:
     It works in batches of about `batch` suffixes, by default in proportion to the square root of the size.
     """
 
-    def __init__(self, text: np.ndarray, longest: int, spill: Spill, batch: int | None = None):
+    def __init__(self, text: Lookup, longest: int, spill: Spill, batch: int | None = None):
         self.size = len(text) - len(PADDING)
         if self.size > MAX_BYTES:
             raise ValueError(f"a shard may hold {MAX_BYTES} bytes, not {self.size}")
@@ -150,13 +149,13 @@ class SuffixSorter:
             queue.push(part >> 32, part)
         return (np.sort(part) for part, _, _ in queue.drain())
 
-    def _parts(self, array: np.ndarray) -> Iterator[np.ndarray]:
+    def _parts(self, array: Lookup) -> Iterator[np.ndarray]:
         return (array[low : low + self.batch].astype(np.int64) for low in range(0, len(array), self.batch))
 
     def _backwards(self, parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         return map(self._spill.take, reversed([self._spill.put(part) for part in parts if len(part)]))
 
-    def _level(self, symbols: np.ndarray, alphabet: int, landmarks: np.ndarray, origins: np.ndarray | None) -> _Level:
+    def _level(self, symbols: Lookup, alphabet: int, landmarks: np.ndarray, origins: Lookup | None) -> _Level:
         """Classifies the suffixes from right to left. `landmarks` are the symbols at every batch of sorted order."""
         code_type, spill = np.min_scalar_type(2 * alphabet), self._spill
         codes, valleys, trend_ahead = [], [], -1

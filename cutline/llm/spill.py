@@ -2,13 +2,15 @@
 
 import uuid
 from collections.abc import Iterable
-from itertools import chain, count
+from itertools import chain, count, pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
+_SMALLEST_PAGE = 64
+
 
 class Block:
     """The receipt for an array: it holds the array itself, or the place to which it was written."""
@@ -19,9 +21,67 @@ class Block:
         self.array, self.place = array, None
 
 
+def _windows(data: np.ndarray | bytes, n_bytes: int, width: int) -> np.ndarray:
+    """A view with one element for the `width` bytes from each offset."""
+    return np.ndarray(n_bytes - width + 1, f"V{width}", data, 0, (1,))
+
+
+class StoredColumn:
+    """A read-only array in a file on any store, of which at most one page is in memory at a time.
+
+    A batch of lookups is put in file order and costs one ranged read per page that it touches.
+    """
+
+    def __init__(self, file: pa.NativeFile, dtype: np.dtype, items: range, page_bytes: int):
+        self.dtype, self.itemsize = dtype, dtype.itemsize
+        self._file, self._items, self._page_bytes = file, items, page_bytes
+
+    def __len__(self) -> int:
+        return len(self._items)
+
+    def __getitem__(self, at: slice | np.ndarray) -> Self | np.ndarray:
+        """The values at an array of indices, or a stretch of the column, which is not read yet."""
+        if isinstance(at, slice):
+            return StoredColumn(self._file, self.dtype, self._items[at], self._page_bytes)
+        return self.take(at)
+
+    def astype(self, dtype: type) -> np.ndarray:
+        """Reads all values."""
+        data = self._file.read_at(len(self) * self.itemsize, self._items.start * self.itemsize)
+        return np.frombuffer(data, self.dtype).astype(dtype)
+
+    def take(self, indices: np.ndarray, mode: str = "raise") -> np.ndarray:
+        """The values at indices of any shape. One outside the column is an error, unless `mode` is `clip`."""
+        inside = indices.astype(np.int64).clip(0, len(self) - 1)
+        if mode != "clip" and (inside != indices).any():
+            raise IndexError(f"an index lies outside a column of {len(self)} values")
+        return self.bytes_at(inside.ravel() * self.itemsize, self.itemsize).view(self.dtype).reshape(indices.shape)
+
+    def bytes_at(self, offsets: np.ndarray, width: int) -> np.ndarray:
+        order, found = np.argsort(offsets), np.empty(len(offsets), f"V{width}")
+        rising = offsets[order] + self._items.start * self.itemsize
+        firsts = np.flatnonzero(np.diff(rising // self._page_bytes, prepend=-1)).tolist()
+        for first, end in pairwise([*firsts, len(rising)]):
+            low, high = int(rising[first]), int(rising[end - 1]) + width
+            page = _windows(self._file.read_at(high - low, low), high - low, width)
+            found[order[first:end]] = page[rising[first:end] - low]
+        return found
+
+
+Lookup = np.ndarray | StoredColumn
+
+
+def bytes_at(column: Lookup, offsets: np.ndarray, width: int) -> np.ndarray:
+    """The `width` bytes from each byte offset into a column, one after the other."""
+    if isinstance(column, StoredColumn):
+        return column.bytes_at(offsets, width).view(np.uint8)
+    return _windows(column, column.nbytes, width)[offsets].view(np.uint8)
+
+
 class Spill:
     """A task's scratch space. Its files lie in a folder of their own, which goes when the `with` block ends.
 
+    Queued arrays and columns each take at most `memory_bytes`, besides the page that is being read.
     Nothing outlives the task, so a retry on another executor simply starts anew.
     """
 
@@ -29,6 +89,7 @@ class Spill:
         self.spilled_bytes = 0
         self._uri, self._budget = folder_uri, memory_bytes
         self._held, self._held_bytes = {}, 0
+        self._column_bytes = 0
         self._files, self._folder, self._numbers = None, None, count()
         self._readers, self._unread = {}, {}
 
@@ -83,22 +144,21 @@ class Spill:
             self._files.delete_file(path)
         return array
 
-    def column(self, parts: Iterable[np.ndarray]) -> np.ndarray:
-        """The parts as one array for lookups. Beyond the budget it is a mapped file.
-
-        A remote store cannot be mapped; from there the array is read back whole.
-        """
+    def column(self, parts: Iterable[np.ndarray]) -> Lookup:
+        """The parts as one array for lookups. It is stored if the columns in memory leave no room for it."""
         parts, first_parts, size = iter(parts), [], 0
         for part in parts:
             first_parts.append(part)
             size += part.nbytes
-            if size > self._budget:
+            if self._column_bytes + size > self._budget:
                 break
         else:
+            self._column_bytes += size
             return np.concatenate(first_parts)
-        path = self._new_path()
+        path, dtype = self._new_path(), first_parts[0].dtype
         with self._files.open_output_stream(path, buffer_size=2**20) as file:
-            self.spilled_bytes += sum(file.write(np.ascontiguousarray(part)) for part in chain(first_parts, parts))
-        open_file = pa.memory_map if isinstance(self._files, fs.LocalFileSystem) else self._files.open_input_file
-        with open_file(path) as file:
-            return np.frombuffer(file.read_buffer(), first_parts[0].dtype)
+            size = sum(file.write(np.ascontiguousarray(part)) for part in chain(first_parts, parts))
+        self.spilled_bytes += size
+        self._readers[path] = self._files.open_input_file(path)
+        page_bytes = max(_SMALLEST_PAGE, self._budget // 2)
+        return StoredColumn(self._readers[path], dtype, range(size // dtype.itemsize), page_bytes)

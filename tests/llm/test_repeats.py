@@ -3,6 +3,7 @@ import tracemalloc
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from cutline.llm import queries
 from cutline.llm.induced_sort import PADDING, SuffixSorter
 from cutline.llm.repeats import remove_repeats
-from cutline.llm.spill import Spill
+from cutline.llm.spill import Spill, StoredColumn, bytes_at
 from tests.llm.corpora import UNSOUND_IDS, by_id, documents, prose, sha256, stored_rows
 from tests.support import assert_same_rows, keyed
 
@@ -51,18 +52,42 @@ def test_induced_order_and_prefixes_equal_plain_sorting(tmp_path_factory, phrase
     assert common == [min(longest, len(commonprefix([text[a:], text[b:]]))) for a, b in pairs]
 
 
-def test_a_shard_is_sorted_in_far_less_memory_than_its_suffix_array_takes(tmp_path):
-    text = (prose(0, 150_000) * 2).encode()
-    with Spill(tmp_path.as_uri(), 2**17) as spill:
+def test_a_shard_of_many_budgets_is_sorted_in_far_less_memory_than_its_suffix_array_takes(tmp_path, monkeypatch):
+    monkeypatch.delattr(pa, "memory_map")
+    text, budget, buffered_before = (prose(0, 150_000) * 2).encode(), 2**17, pa.total_allocated_bytes()
+    assert len(text) > 10 * budget
+    with Spill(tmp_path.as_uri(), budget) as spill:
         sorter = SuffixSorter(spill.column([np.frombuffer(text, np.uint8), PADDING]), 100, spill, 2**13)
         tracemalloc.start()
-        heads = [(len(positions), text[positions[0] : positions[0] + 50]) for positions, _ in sorter.descending()]
+        heads = [(len(at), text[at[0] : at[0] + 50], pa.total_allocated_bytes()) for at, _ in sorter.descending()]
         peak = tracemalloc.get_traced_memory()[1]
         tracemalloc.stop()
-    sizes, prefixes = zip(*heads)
+    sizes, prefixes, buffered = zip(*heads)
     assert sum(sizes) == len(text) and list(prefixes) == sorted(prefixes, reverse=True)
     array_bytes = 8 * len(text)
     assert peak < array_bytes / 3 and spill.spilled_bytes > array_bytes
+    assert max(buffered) - buffered_before <= budget
+
+
+def test_a_stored_column_answers_like_an_array(tmp_path):
+    draws = np.random.default_rng(0)
+    values, at = draws.integers(2**32, size=5000, dtype=np.uint32), draws.integers(-9, 5009, size=(40, 70))
+    with Spill(tmp_path.as_uri(), 300) as spill:
+        column, inside = spill.column(np.array_split(values, 7)), at.ravel() % 4000
+        assert isinstance(column, StoredColumn) and len(column) == len(values)
+        assert np.array_equal(column.take(at, mode="clip"), values.take(at, mode="clip"))
+        assert np.array_equal(column[11:-1][inside], values[11:-1][inside])
+        assert np.array_equal(column[11:][:50].astype(np.int64), values[11:61])
+        assert np.array_equal(bytes_at(column, inside, 32), bytes_at(values, inside, 32))
+        assert len(column[inside[:0]]) == len(column[:0].astype(np.int64)) == 0
+        with pytest.raises(IndexError):
+            column.take(np.array([5000]))
+
+
+def test_columns_share_one_budget(tmp_path):
+    with Spill(tmp_path.as_uri(), 1000) as spill:
+        columns = [spill.column([np.zeros(400, np.uint8)]) for _ in range(3)]
+        assert [type(column) for column in columns] == [np.ndarray, np.ndarray, StoredColumn]
 
 
 def test_awkward_documents_equal_brute_force(spark, without_broadcasts):
