@@ -6,13 +6,20 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cutline.execution import small_table
+from cutline.functions.randomness import random_stream, uniform
 from cutline.llm.corpus import texts_by_id
 from cutline.llm.staging import are_few, attach, setting, settle_narrow
 
+SAMPLE_DOCUMENTS = 2000
+# The table of common terms is broadcast, so both their number and their length are bounded.
+COMMON_TERMS, _LONGEST_COMMON_TERM = 4**7 - 1, 64
+
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 # No word is empty, so this term can mark the end of each document.
 _END = ""
-_TERM_SHARDS, _END_SHARD = 8, -1
+_RARE_SHARDS, _END_SHARD = 8, -1
+_COMMON = "rank int, term string"
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _MATCH = ["query_id", "doc_id", "start"]
 
@@ -23,30 +30,72 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(plain, " "), "")
 
 
-def _shard() -> Column:
-    return F.when(F.col("term") == _END, _END_SHARD).otherwise(F.pmod(F.hash("term"), F.lit(_TERM_SHARDS)))
+def _common_terms(texts: DataFrame, sample_documents: int) -> DataFrame:
+    """The most frequent terms of a sample of the texts, each with its `rank` from 1."""
+    share = sample_documents / max(texts.count(), 1)
+    sample = texts.where(uniform(random_stream(0, "index layout", "doc_id")) < share)
+    terms = sample.select(F.explode(words(F.col("text"))).alias("term"))
+    counts = terms.where(F.length("term") <= _LONGEST_COMMON_TERM).groupBy("term").count().where("count > 1")
+    found = counts.orderBy(F.desc("count"), "term").limit(COMMON_TERMS).collect()
+    return small_table(texts.sparkSession, enumerate((row["term"] for row in found), 1), _COMMON)
+
+
+def _with_shards(rows: DataFrame, common: DataFrame) -> DataFrame:
+    """Adds each term's `rank`, null for a rare one, and its `shard`. Ranks 1-3, 4-15, 16-63 and so on share one."""
+    tier = F.shiftright(F.length(F.bin("rank")) - 1, 1)
+    placed = common.withColumn("shard", _RARE_SHARDS + tier)
+    by_hash = F.when(F.col("term") == _END, _END_SHARD).otherwise(F.pmod(F.hash("term"), F.lit(_RARE_SHARDS)))
+    return rows.join(F.broadcast(placed), "term", "left").withColumn("shard", F.coalesce("shard", by_hash))
+
+
+def _lists(stored: DataFrame, terms: DataFrame, within: DataFrame | None = None) -> DataFrame:
+    """The stored postings of the terms, if wanted only in some documents.
+
+    Ids are cheaper to look up than terms, so they go first, unless they are so many that they need a shuffle.
+    """
+
+    def of_terms(postings: DataFrame) -> DataFrame:
+        return attach(postings, terms.select("term").distinct(), "term", "doc_id", "left_semi")
+
+    if within is None:
+        return of_terms(stored)
+    ids = settle_narrow(within.select("doc_id").distinct())
+    if are_few(ids):
+        return of_terms(stored.join(F.broadcast(ids), "doc_id", "semi"))
+    return of_terms(stored).join(ids, "doc_id", "semi")
 
 
 class PositionalIndex:
     """Stored postings: `term`, `doc_id` and the word's `position` from 0.
 
-    A term's list lies in the shard that its hash names, and a search reads only the shards of its terms. Each task
-    streams its documents into one file per shard, so building needs neither a shuffle nor a sort, and the list of a
-    frequent word is spread over many files. The ends of documents have a shard of their own.
+    Common terms, whose lists make up most of the index, lie in tiers by their frequency. The other terms lie in the
+    shard that their hash names, and the ends of documents in a shard of their own. A search reads only the shards of
+    its terms, so it starts from rare words without touching the long lists.
+
+    Each task streams its documents into one file per shard. Postings are therefore neither shuffled nor sorted, and
+    the list of a frequent word is spread over many files.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.postings = spark.read.schema("term string, doc_id long, position int, shard int").parquet(path)
+        self.postings = spark.read.schema("term string, doc_id long, position int, shard int").parquet(f"{path}/lists")
+        self.common = spark.read.schema(_COMMON).parquet(f"{path}/common")
 
     @classmethod
-    def build(cls, docs: DataFrame, path: str) -> Self:
-        """Indexes every word of every text in a new folder. Null has no words; ids follow `corpus.one_per_id`."""
+    def build(cls, docs: DataFrame, path: str, sample_documents: int = SAMPLE_DOCUMENTS) -> Self:
+        """Indexes every word of every text in a new folder. Null has no words; ids follow `corpus.one_per_id`.
+
+        The tiers are fitted on about `sample_documents` texts. They decide where a list lies and when it is read,
+        never what a search finds. No documents give an empty index.
+        """
+        spark, texts = docs.sparkSession, texts_by_id(docs)
+        common = _common_terms(texts, sample_documents)
+        common.write.parquet(f"{path}/common")
         terms = F.concat(words(F.col("text")), F.array(F.lit(_END)))
-        postings = texts_by_id(docs).select("doc_id", F.posexplode(terms).alias("position", "term"))
+        postings = _with_shards(texts.select("doc_id", F.posexplode(terms).alias("position", "term")), common)
         # Spark falls back to sorting once a task has this many files open, so the limit lies above the shards.
-        with setting(docs.sparkSession, _OPEN_FILES, str(_TERM_SHARDS + 2)):
-            postings.withColumn("shard", _shard()).write.partitionBy("shard").parquet(path)
-        return cls(docs.sparkSession, path)
+        with setting(spark, _OPEN_FILES, str(_RARE_SHARDS + COMMON_TERMS.bit_length() + 2)):
+            postings.drop("rank").write.partitionBy("shard").parquet(f"{path}/lists")
+        return cls(spark, path)
 
     def lengths(self) -> DataFrame:
         """`doc_id` and `n_words` of every document, also of those without words."""
@@ -66,49 +115,38 @@ class PositionalIndex:
 
     def _shards_of(self, terms: DataFrame) -> DataFrame:
         """The postings of the shards that hold any of the terms."""
-        shards = terms.where(F.col("term") != _END).agg(F.collect_set(_shard())).first()[0]
+        shards = terms.where(F.col("term") != _END).agg(F.collect_set("shard")).first()[0]
         return self.postings.where(F.col("shard").isin(shards)).drop("shard")
 
-    def _lists(self, terms: DataFrame, within: DataFrame | None = None) -> DataFrame:
-        """The postings of the terms, if wanted only in some documents.
-
-        Ids are cheaper to look up than terms, so they go first, unless they are so many that they need a shuffle.
-        """
-
-        def of_terms(postings: DataFrame) -> DataFrame:
-            wanted = terms.where(F.col("term") != _END).select("term").distinct()
-            return attach(postings, wanted, "term", "doc_id", "left_semi")
-
-        stored = self._shards_of(terms)
-        if within is None:
-            return of_terms(stored)
-        ids = settle_narrow(within.select("doc_id").distinct())
-        if are_few(ids):
-            return of_terms(stored.join(F.broadcast(ids), "doc_id", "semi"))
-        return of_terms(stored).join(ids, "doc_id", "semi")
-
     def _intersect(self, terms: DataFrame, slack: int) -> DataFrame:
         """The starts from which each term of a query lies at its offset, or up to `slack` words further on.
 
         The list of a query's rarest term proposes starts, and the next rarest strikes out most of them. The long
-        lists of common words are then read only for the documents that are left.
+        lists of common words are then read only for the documents that are left. The shards of rare terms are read
+        once for all steps.
         """
 
         def slackened(lists: DataFrame) -> DataFrame:
             reached_from = F.sequence(F.greatest(F.col("position") - slack, F.lit(0)), "position")
             return lists.withColumn("position", F.explode(reached_from)).distinct() if slack else lists
 
-        frequencies = self._lists(terms).groupBy("term").count()
-        rarest_first = Window.partitionBy("query_id").orderBy(F.asc_nulls_first("count"), "term", "offset")
-        counted = attach(terms.distinct(), frequencies, "term", "query_id", "left")
-        ranked = settle_narrow(counted.withColumn("rarity", F.row_number().over(rarest_first)).drop("count"))
+        placed, is_rare = settle_narrow(_with_shards(terms.distinct(), self.common)), F.col("rank").isNull()
+        short_lists = settle_narrow(_lists(self._shards_of(placed.where(is_rare)), placed.where(is_rare)))
+
+        def stored_for(step: DataFrame) -> DataFrame:
+            return short_lists.unionByName(self._shards_of(step.where(~is_rare)))
+
+        by_rarity = F.desc_nulls_first("rank"), F.asc_nulls_first("count"), "term", "offset"
+        rarity = F.row_number().over(Window.partitionBy("query_id").orderBy(*by_rarity))
+        counted = attach(placed, short_lists.groupBy("term").count(), "term", "query_id", "left")
+        ranked = settle_narrow(counted.withColumn("rarity", rarity).drop("count"))
 
-        rarest = ranked.where((F.col("rarity") == 1) & (F.col("term") != _END))
-        proposed = slackened(attach(self._shards_of(rarest), rarest, "term", "doc_id"))
+        rarest = ranked.where("rarity = 1")
+        proposed = slackened(attach(stored_for(rarest), rarest, "term", "doc_id"))
         start = (F.col("position") - F.col("offset")).alias("start")
         matches = settle_narrow(proposed.select("query_id", "doc_id", start).where(F.col("start") >= 0))
         for step in (ranked.where("rarity = 2"), ranked.where("rarity > 2")):
-            lists = slackened(self._lists(step, matches)).withColumn("is_there", F.lit(True))
+            lists = slackened(_lists(stored_for(step), step, matches)).withColumn("is_there", F.lit(True))
             probes = attach(matches, step, "query_id", "doc_id", "left")
             matches = settle_narrow(
                 probes.withColumn("position", F.col("start") + F.col("offset"))

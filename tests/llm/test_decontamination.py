@@ -1,8 +1,10 @@
 import random
 import re
 
+import pytest
+
 from cutline.execution import small_table
-from cutline.llm import queries, sql
+from cutline.llm import postings, queries, sql
 from cutline.llm.decontamination import find_overlap
 from cutline.llm.postings import PositionalIndex
 from tests.llm.corpora import (
@@ -58,11 +60,13 @@ def test_overlap_equals_brute_force(spark, without_broadcasts):
     assert_same_rows(find_overlap(documents(spark, rows), benchmark), list(brute_force(rows, items)))
 
 
-def test_a_kept_index_answers_phrase_and_proximity_queries(spark, tmp_path):
+@pytest.mark.parametrize(("sample", "common_terms"), [(0, 9), (5, 2), (99, 9)], ids=["rare", "mixed", "common"])
+def test_a_kept_index_answers_phrase_and_proximity_queries(spark, tmp_path, monkeypatch, sample, common_terms):
+    monkeypatch.setattr(postings, "COMMON_TERMS", common_terms)
     draws = random.Random(0)
     docs = [draws.choices("abcde", [9, 5, 3, 2, 1], k=draws.randint(0, 40)) for _ in range(30)]
     asked = [*(draws.choices("abcde", k=size) for size in (1, 2, 2, 3, 3, 4)), ["a", "unseen"], [], None]
-    PositionalIndex.build(documents(spark, enumerate(map(" ".join, docs))), str(tmp_path / "index"))
+    PositionalIndex.build(documents(spark, enumerate(map(" ".join, docs))), str(tmp_path / "index"), sample)
     index = PositionalIndex(spark, str(tmp_path / "index"))
     table = small_table(spark, enumerate(asked), "query_id long, words array<string>")
 
@@ -78,7 +82,7 @@ def test_a_search_reads_only_the_shards_of_its_terms(spark, tmp_path):
     folder = tmp_path / "index"
     index = PositionalIndex.build(documents(spark, [(1, f"rare phrase {prose(5, 200)}")]), str(folder))
     needed = {f"shard={row.shard}" for row in index.postings.where("term IN ('rare', 'phrase')").collect()}
-    others = [file for file in folder.glob("*/*.parquet") if file.parent.name not in needed]
+    others = [file for file in folder.glob("lists/*/*.parquet") if file.parent.name not in needed]
     assert len({file.parent for file in others}) > 1
     for file in others:
         # Damage made up for the test: reading such a file fails.
@@ -87,6 +91,15 @@ def test_a_search_reads_only_the_shards_of_its_terms(spark, tmp_path):
     assert index.phrase_matches(asked).collect() == [(7, 1, 0)]
 
 
+def test_rare_words_share_no_shard_with_the_long_lists(spark, tmp_path):
+    rows = [(doc_id, f"{'the of and ' * 30} {'to in ' * 5} only{doc_id}") for doc_id in range(100)]
+    index = PositionalIndex.build(documents(spark, rows), str(tmp_path))
+    shards = dict(index.postings.select("term", "shard").distinct().collect())
+    of_rare_words = {shard for term, shard in shards.items() if term.startswith("only")}
+    assert shards["the"] == shards["of"] != shards["to"] and len(of_rare_words) > 1
+    assert index.postings.where(index.postings["shard"].isin(of_rare_words)).count() == len(rows)
+
+
 def test_empty_tables(spark):
     no_items = small_table(spark, [], ITEMS)
     assert find_overlap(documents(spark, []), small_table(spark, [(1, "a b")], ITEMS)).count() == 0
