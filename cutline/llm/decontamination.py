@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutline.llm.corpus import keep_marked, text_of
-from cutline.llm.postings import PositionalIndex, words
+from cutline.llm.postings import SAMPLE_DOCUMENTS, PositionalIndex, words
 from cutline.llm.staging import attach, folder_or_scratch, settle_narrow
 
 WINDOW_WORDS = 10
@@ -53,7 +53,8 @@ def find_overlap(
     documents give no rows, and an empty benchmark hits nothing.
     """
     with folder_or_scratch(docs.sparkSession, index_dir) as folder:
-        index = PositionalIndex.build(docs, f"{folder}/postings")
+        # Tiers cost more to build than they save in one search.
+        index = PositionalIndex.build(docs, f"{folder}/postings", SAMPLE_DOCUMENTS if index_dir else 0)
         return settle_narrow(overlap_in_index(index, benchmark, window_words))
 
 

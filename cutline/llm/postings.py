@@ -85,10 +85,11 @@ class PositionalIndex:
         """Indexes every word of every text in a new folder. Null has no words; ids follow `corpus.one_per_id`.
 
         The tiers are fitted on about `sample_documents` texts. They decide where a list lies and when it is read,
-        never what a search finds. No documents give an empty index.
+        never what a search finds. With 0 there are no tiers, which makes building faster and every search slower.
+        No documents give an empty index.
         """
         spark, texts = docs.sparkSession, texts_by_id(docs)
-        common = _common_terms(texts, sample_documents)
+        common = _common_terms(texts, sample_documents) if sample_documents else small_table(spark, [], _COMMON)
         common.write.parquet(f"{path}/common")
         terms = F.concat(words(F.col("text")), F.array(F.lit(_END)))
         postings = _with_shards(texts.select("doc_id", F.posexplode(terms).alias("position", "term")), common)
@@ -122,8 +123,8 @@ class PositionalIndex:
         """The starts from which each term of a query lies at its offset, or up to `slack` words further on.
 
         The list of a query's rarest term proposes starts, and the next rarest strikes out most of them. The long
-        lists of common words are then read only for the documents that are left. The shards of rare terms are read
-        once for all steps.
+        lists of common words are then read only for the documents that are left. Where tiers hold those, the
+        other lists are short, and are read once for all steps.
         """
 
         def slackened(lists: DataFrame) -> DataFrame:
@@ -131,14 +132,16 @@ class PositionalIndex:
             return lists.withColumn("position", F.explode(reached_from)).distinct() if slack else lists
 
         placed, is_rare = settle_narrow(_with_shards(terms.distinct(), self.common)), F.col("rank").isNull()
-        short_lists = settle_narrow(_lists(self._shards_of(placed.where(is_rare)), placed.where(is_rare)))
+        rare_lists = _lists(self._shards_of(placed.where(is_rare)), placed.where(is_rare))
+        if has_tiers := not self.common.isEmpty():
+            rare_lists = settle_narrow(rare_lists)
 
         def stored_for(step: DataFrame) -> DataFrame:
-            return short_lists.unionByName(self._shards_of(step.where(~is_rare)))
+            return rare_lists.unionByName(self._shards_of(step.where(~is_rare))) if has_tiers else self._shards_of(step)
 
         by_rarity = F.desc_nulls_first("rank"), F.asc_nulls_first("count"), "term", "offset"
         rarity = F.row_number().over(Window.partitionBy("query_id").orderBy(*by_rarity))
-        counted = attach(placed, short_lists.groupBy("term").count(), "term", "query_id", "left")
+        counted = attach(placed, rare_lists.groupBy("term").count(), "term", "query_id", "left")
         ranked = settle_narrow(counted.withColumn("rarity", rarity).drop("count"))
 
         rarest = ranked.where("rarity = 1")

@@ -41,7 +41,8 @@ def brute_force(rows, items):
         yield {"doc_id": doc_id, "n_words": len(doc), "n_hit": len(hit), "item_ids": sorted(map(str, found))}
 
 
-def test_overlap_equals_brute_force(spark, without_broadcasts):
+@pytest.mark.parametrize("is_kept", [False, True])
+def test_overlap_equals_brute_force(spark, without_broadcasts, tmp_path, is_kept):
     passage = prose(1, 30)
     items = [(9, passage), (10, passage), (10, passage), (2, "Ha ha HA"), (3, "École"), (4, "?!"), (5, None)]
     items += [(None, "last word"), (6, "a phrase that occurs nowhere"), (7, "draft")]
@@ -57,7 +58,8 @@ def test_overlap_equals_brute_force(spark, without_broadcasts):
     ]
     rows = [*enumerate(texts), *UNSOUND_IDS]
     benchmark = with_clashing_columns(small_table(spark, items, ITEMS))
-    assert_same_rows(find_overlap(documents(spark, rows), benchmark), list(brute_force(rows, items)))
+    found = find_overlap(documents(spark, rows), benchmark, index_dir=str(tmp_path) if is_kept else None)
+    assert_same_rows(found, list(brute_force(rows, items)))
 
 
 @pytest.mark.parametrize(("sample", "common_terms"), [(0, 9), (5, 2), (99, 9)], ids=["rare", "mixed", "common"])
