@@ -117,6 +117,11 @@ def points_in_windows(requests: DataFrame, points: DataFrame, subject: str, day:
     return near.where(F.col(day).between(*map(F.col, WINDOW)))
 
 
+def near_windows(requests: DataFrame, fetched: DataFrame, subject: str, day: str) -> DataFrame:
+    """The fetched rows that may lie in a window of their subject, with their `bucket`. None of them is shuffled."""
+    return keep_requested(fetched.withColumn("bucket", _bucket(day)), _by_bucket(requests).select(subject, "bucket"))
+
+
 def _latest_in_windows(requests: DataFrame, fetched: DataFrame, subject: str, day: str, value: str) -> DataFrame:
     """For each distinct window of a subject, the value of the latest fetch of each of its days.
 
@@ -129,7 +134,7 @@ def _latest_in_windows(requests: DataFrame, fetched: DataFrame, subject: str, da
     days = F.array(*(F.max(F.when(place == at, fetch)) for at in range(_DAYS_PER_BUCKET))).alias("days")
     date = F.date_from_unix_date((F.col("bucket") * _DAYS_PER_BUCKET + F.col("place")).cast("int"))
     return (
-        keep_requested(fetched.withColumn("bucket", _bucket(day)), _by_bucket(requests).select(*key))
+        near_windows(requests, fetched, subject, day)
         .groupBy(*key)
         .agg(days)
         .join(stretches, key)

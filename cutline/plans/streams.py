@@ -65,11 +65,14 @@ def stream_page_view_signals(
     every: str | None = None,
     settings: SignalSettings = SignalSettings(),
 ) -> DataFrame:
-    """Keeps each contestant's page-view totals current as fetches arrive late, twice or revised."""
-    page_views = stream_table(spark, data_dir, "page_views", files_per_batch)
-    requests = article_windows(Inputs(spark, data_dir), settings)
+    """Keeps each contestant's page-view totals current as fetches arrive late, twice or revised.
+
+    Only requested fetches are stored. Each call also takes in the contestants, articles and windows that have changed.
+    """
+    inputs, page_views = Inputs(spark, data_dir), stream_table(spark, data_dir, "page_views", files_per_batch)
+    requests = article_windows(inputs, settings)
     folder = _folder(spark, output_dir, "stream_page_view_signals")
-    return PageViewJob(page_views, folder, requests, settings).run(every)
+    return PageViewJob(page_views, inputs.table("page_views"), folder, requests, settings).run(every)
 
 
 def stream_winner_concentration(

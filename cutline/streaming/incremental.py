@@ -55,6 +55,9 @@ class IncrementalJob(ABC):
     def refresh(self, version: int, changed: DataFrame) -> None:
         """Replaces the results that depend on the changed records."""
 
+    def catch_up(self) -> None:
+        """Brings the stored tables in line with whatever changed, beside the stream, since the last run."""
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         self.refresh(version, self.records.upsert_newer(version, self.reduce(batch), self.revision))
@@ -69,10 +72,12 @@ class IncrementalJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Starts or resumes the stream. It polls `every` so often, or else ends when it has caught up."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
+        progress = self._progress_folder()
+        self.catch_up()
         return (
             self.stream.writeStream.outputMode(self.output_mode)
             .foreachBatch(self.process)
-            .option("checkpointLocation", self._progress_folder())
+            .option("checkpointLocation", progress)
             .trigger(**trigger)
             .start()
         )

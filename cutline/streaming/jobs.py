@@ -89,26 +89,68 @@ class ComparisonJob(IncrementalJob):
 
 
 class PageViewJob(IncrementalJob):
-    """Page-view totals from a stream of fetches. A day's count changes the contestants whose window holds it."""
+    """Page-view totals from a stream of fetches. A day's count changes the contestants whose window holds it.
+
+    Fetches that nobody asked for go at the scan, so they are neither shuffled nor stored. The requests may differ from
+    those of the last run. Contestants who are gone then lose their row, and those who are new, or have another article
+    or window, get their earlier fetches from `archive`, which is the streamed table read as a batch.
+
+    Such catching up falls between two batches, so versions are counted per table and not by batch. Doing a step twice
+    is harmless all the same: only later fetches are stored, and totals are worked out anew from the stored ones.
+    """
 
     record_key, revision = signals.ARTICLE_DAY, signals.LATEST_FETCH
 
-    def __init__(self, page_views: DataFrame, folder: ResultFolder, requests: DataFrame, settings: SignalSettings):
-        self.settings, self.requests = settings, requests
+    def __init__(
+        self,
+        page_views: DataFrame,
+        archive: DataFrame,
+        folder: ResultFolder,
+        requests: DataFrame,
+        settings: SignalSettings,
+    ):
+        self.settings, self.requests, self.archive = settings, requests, archive
         super().__init__(page_views, folder)
         baseline = signals.page_view_signals(requests, self.no_records, settings)
         self.results = self.table("page_view_signals", baseline, CONTESTANT)
+        self.is_resumed = self.results.next_version() > 0
         self.start_from(baseline)
 
+    @staticmethod
+    def _daily(requests: DataFrame, fetches: DataFrame) -> DataFrame:
+        return signals.daily_views(signals.near_windows(requests, fetches, *signals.ARTICLE_DAY).drop("bucket"))
+
+    def _store(self, daily: DataFrame) -> None:
+        self.records.upsert_newer(self.records.next_version(), daily, self.revision)
+
+    def _totals(self, requests: DataFrame) -> DataFrame:
+        daily = self.records_of(requests.select("article").dropna().distinct())
+        return signals.page_view_signals(requests, daily, self.settings)
+
     def reduce(self, batch: DataFrame) -> DataFrame:
-        return signals.daily_views(batch)
+        return self._daily(self.requests, batch)
 
     def refresh(self, version: int, changed: DataFrame) -> None:
         window = ["article", *signals.WINDOW]
         touched = signals.points_in_windows(self.requests, changed, *signals.ARTICLE_DAY).select(*window).distinct()
-        affected = materialize(self.requests.join(touched, window))
-        daily = self.records_of(affected.select("article").distinct())
-        self.results.replace(version, signals.page_view_signals(affected, daily, self.settings))
+        self.results.replace(version, self._totals(materialize(self.requests.join(touched, window))))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        # Days that are stored already count as changed too: their totals may have been cut off by a crash.
+        daily = materialize(self.reduce(batch))
+        self._store(daily)
+        self.refresh(self.results.next_version(), daily)
+
+    def catch_up(self) -> None:
+        if not self.is_resumed:
+            return
+        served = self.results.read().select(*CONTESTANT, "article", *signals.WINDOW)
+        added = materialize(self.requests.select(*served.columns).subtract(served))
+        gone = materialize(served.join(self.requests, CONTESTANT, "left_anti").select(*CONTESTANT))
+        if has_added := not added.isEmpty():
+            self._store(self._daily(added, self.archive))
+        if has_added or not gone.isEmpty():
+            self.results.replace(self.results.next_version(), self._totals(added), gone)
 
 
 class ConcentrationJob(IncrementalJob):
