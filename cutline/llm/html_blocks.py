@@ -11,6 +11,8 @@ from typing import NamedTuple, Self
 
 # The elements of HTML by how they are laid out, and the open ones that each start tag closes, innermost first.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = frozenset(["blockquote", "p", "pre"])
+TEXT_LEVEL = PARAGRAPHS | HEADINGS | {"dd", "dt", "figcaption", "li"}
 _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
     footer form header hgroup html legend li main menu nav ol p pre search section summary table tbody td tfoot th thead
@@ -20,6 +22,8 @@ _VOID = frozenset("area base br col embed head hr img input link meta param sour
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 _CLOSES = {"li": ["li"], "dd": ["dd", "dt"], "dt": ["dd", "dt"], "td": ["td", "th"], "th": ["td", "th"]}
 _CLOSES["tr"] = ["td", "th", "tr"]
+# The words in classes and ids by which pages commonly mark an advert.
+ADVERT_NAMES = frozenset("ad ads advert advertisement advertising adverts promo sponsor sponsored".split())
 
 _MARKUP = re.compile(
     r"""<(?: !-- (?: -?> | .*? (?: --!?> | \Z) )
@@ -59,6 +63,10 @@ class Block(NamedTuple):
     link_share: float
     distance: int
 
+    @property
+    def ends_sentence(self) -> bool:
+        return self.text[-1] in ".!?…。"
+
 
 class _Reader:
     def __init__(self):
@@ -101,9 +109,14 @@ class _Reader:
             element.names = frozenset(map(str.lower, _NAME_PART.findall(_DESCRIPTION.sub("", labels))))
             element.is_link |= tag == "a" and "href" in values
             element.is_unseen |= "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-        if (tag in _BLOCKS or tag in ("br", "hr")) and not element.is_unseen:
+        # A custom element is named after what it is, and counts as block-level unless it stands in running text.
+        is_box = tag in _BLOCKS or ("-" in tag and self.top.box.tag not in TEXT_LEVEL)
+        if "-" in tag:
+            element.names |= frozenset(tag.split("-"))
+        element.is_unseen |= not is_box and not element.names.isdisjoint(ADVERT_NAMES)
+        if (is_box or tag in ("br", "hr")) and not element.is_unseen:
             self.end_block()
-        if tag in _BLOCKS:
+        if is_box:
             element.depth, element.box = self.top.depth + 1, element
             self.boxes.append(element)
         elif tag in _VOID or (attributes.endswith("/") and tag != "a"):
@@ -128,7 +141,7 @@ def read_blocks(page: str) -> tuple[list[Block], list[Element]]:
 
     A block ends at a line break and wherever a block-level element begins or ends. Its character references are
     decoded once, and its white space, that of Unicode included, is trimmed and reduced to single spaces. Comments,
-    scripts, styles, controls and hidden elements have no text.
+    scripts, styles, controls, hidden elements and adverts within a line have no text.
     """
     reader, position = _Reader(), int(page.startswith("\ufeff"))
     for markup in _MARKUP.finditer(page):

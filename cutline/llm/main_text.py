@@ -22,8 +22,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from cutline.functions.randomness import random_stream, uniform
 from cutline.llm.corpus import text_of
-from cutline.llm.html_blocks import HEADINGS, Block, Element, read_blocks
+from cutline.llm.html_blocks import ADVERT_NAMES, HEADINGS, PARAGRAPHS, Block, Element, read_blocks
 from cutline.llm.min_cut import source_side
+from cutline.llm.page_regions import Regions
 
 SAMPLE_PAGES, MAX_EXAMPLES = 2000, 50_000
 # The features of a block, with the weights that training starts from and is drawn back to.
@@ -35,21 +36,27 @@ PRIOR = {
     "is_paragraph": 0.5,
     "is_heading": 0.5,
     "is_title": 1.5,
-    "in_densest_box": 4.0,
+    "in_article": 4.0,
+    "in_entry": -1.0,
 }
 # The elements, and the words in classes, ids and roles, by which pages commonly mark their parts.
 BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
+_PARTS = ADVERT_NAMES | frozenset(
+    """alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
+    copyright dialog disclaimer discussion disqus foot footer header login masthead menu modal nav navigation newsletter
+    notice pager pagination popup recommended related replies reply search share sharing side signup social subscribe
+    toolbar topbar widget""".split()
+)
+# Such words are often run together with a place or a kind of box, as in `topnav`, `sidebar` and `commentlist`.
 BOILERPLATE_NAMES = frozenset(
-    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer header login
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies
-    reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    place + part + box
+    for place in ("", "bottom", "left", "main", "page", "right", "site", "sub", "top", "user")
+    for part in _PARTS
+    for box in ("", "area", "bar", "block", "box", "list", "slot", "unit", "wrap", "wrapper")
 )
 CONTENT_TAGS = frozenset(["article", "main"])
 CONTENT_NAMES = frozenset("article entry main post story".split())
 
-_PARAGRAPHS = frozenset(["blockquote", "p", "pre"])
-_TEXT_LEVEL = _PARAGRAPHS | HEADINGS | {"dd", "dt", "figcaption", "li"}
 _PRIOR_STRENGTH, _NEWTON_STEPS = 0.1, 25
 _UNITS_PER_NAT = 1000
 _BLOCKS = pa.list_(pa.struct({"text": pa.string(), "features": pa.list_(pa.float64()), "is_content": pa.bool_()}))
@@ -76,6 +83,7 @@ def _marks(blocks: Sequence[Block], boxes: Sequence[Element]) -> dict[Element, b
 
     Boilerplate passes down to all that it holds. A wrapper of the whole page, such as a form or a `sidebar-left`, is
     none: it has the main element, or the title and most of the text. Nor are a titled article and its own header.
+    If there is such an article, nothing around it is content, and a smaller article within it is a comment.
     """
     length, has_title, has_main = Counter(), set(), set()
     for block in blocks:
@@ -86,41 +94,30 @@ def _marks(blocks: Sequence[Block], boxes: Sequence[Element]) -> dict[Element, b
             if box.tag == tag or box in holders:
                 holders.update((box, box.parent.box))
 
-    marks = {boxes[0]: None}
+    stories = {box for box in has_title if box.tag == "article" and length[box]}
+    marks, longest_story = {boxes[0]: None}, max((length[box] for box in stories), default=0)
     for box in boxes[1:]:
         around = marks[box.parent.box]
         signs = (box.names & BOILERPLATE_NAMES | {box.tag} & BOILERPLATE_TAGS) - ({"header"} if around else set())
         is_chief = box in has_title and (box.tag == "article" or 2 * length[box] > length[boxes[0]])
-        if signs and box not in has_main and not is_chief:
+        is_reply = around and box.tag == "article" and length[box] < longest_story
+        if (signs or is_reply) and box not in has_main and not is_chief:
             marks[box] = False
         else:
             is_named = box.tag in CONTENT_TAGS or not box.names.isdisjoint(CONTENT_NAMES)
-            marks[box] = True if is_named and around is None else around
+            marks[box] = True if around is None and (box in stories if stories else is_named) else around
     return marks
 
 
-def _densest(blocks: Sequence[Block], boxes: Sequence[Element], marks: dict[Element, bool | None]) -> set[Element]:
-    """The element with the most unlinked text in it or just below it, and all elements that it holds."""
-    credit = Counter()
-    for block in blocks:
-        if marks[block.box] is not False:
-            holder = block.box.parent.box if block.box.tag in _TEXT_LEVEL else block.box
-            credit[holder] += (length := len(block.text) * (1 - block.link_share))
-            credit[holder.parent and holder.parent.box] += 0.6 * length
-    inside = {max(credit, key=credit.get)} if credit else set()
-    for box in boxes[1:]:
-        if box.parent.box in inside:
-            inside.add(box)
-    return inside
-
-
 class _Page:
     """A page's blocks with their features, and for each whether its markup calls it content."""
 
     def __init__(self, source: str):
         self.blocks, boxes = read_blocks(source)
         marks = _marks(self.blocks, boxes)
-        densest = _densest(self.blocks, boxes, marks)
+        regions = Regions(self.blocks, boxes)
+        entries = regions.entries()
+        article = regions.article(marks, entries)
         self.marks = [marks[block.box] for block in self.blocks]
         # A title often links to its own page.
         self.unlinked = [1.0 if block.box.tag == "h1" else 1 - block.link_share for block in self.blocks]
@@ -128,15 +125,16 @@ class _Page:
             [
                 (
                     1,
-                    math.log(len(text)),
+                    math.log(len(block.text)),
                     1 - unlinked,
-                    text[-1] in ".!?…。",
-                    box.tag in _PARAGRAPHS,
-                    box.tag in HEADINGS,
-                    box.tag == "h1",
-                    (box in densest) * unlinked,
+                    block.ends_sentence,
+                    block.box.tag in PARAGRAPHS,
+                    block.box.tag in HEADINGS,
+                    block.box.tag == "h1",
+                    (block.box in article) * unlinked,
+                    block.box in entries,
                 )
-                for (text, box, _, _), unlinked in zip(self.blocks, self.unlinked, strict=True)
+                for block, unlinked in zip(self.blocks, self.unlinked, strict=True)
             ],
             float,
         ).reshape(-1, len(PRIOR))

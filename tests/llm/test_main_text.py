@@ -17,6 +17,7 @@ from cutline.llm.html_blocks import read_blocks
 from cutline.llm.main_text import PRIOR, Costs, extract_main_text, fit_weights, learn_from_markup, page_blocks
 from cutline.llm.min_cut import source_side
 from tests.llm.corpora import prose, stored_rows, with_clashing_columns
+from tests.llm.layouts import LAYOUTS, page_in
 from tests.support import records
 
 PAGES = "page_id long, html string"
@@ -54,6 +55,7 @@ def test_the_cut_is_the_cheapest_labelling_with_the_fewest_nodes(data):
         ("<p title='a>b' data-x=\"<p>\">1 < 2 <3</p><![if x]><?php y ?>", ["1 < 2 <3"]),
         ('a<span hidden>b</span><div style="DISPLAY: none">c<p>d</div>e<button>f</button><svg/>g', ["aeg"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><dl><dt>d<dd>e</dl></div></p>f", ["a", "b", "c", "d", "e", "f"]),
+        ("<p>a <span class=ad>b</span><x-date>c</x-date> d</p>e<x-card>f</x-card>g", ["a c d", "e", "f", "g"]),
         ("<html hidden><body style='visibility:hidden'>a", ["a"]),
         ("<b><p>a</b>b</p><script src=x />c<script>never closed", ["ab", "c"]),
     ],
@@ -131,6 +133,14 @@ def test_what_marked_pages_teach_holds_on_unseen_pages_without_any_marks(spark):
     assert len(found & wanted) > 0.98 * max(len(found), len(wanted))
 
 
+def test_common_layouts_give_their_article_with_weights_learned_on_other_pages(spark, medium_data):
+    weights = learn_from_markup(spark.read.parquet(f"{medium_data}/pages.parquet"))
+    for layout in LAYOUTS:
+        sources, articles = zip(*(page_in(layout, seed) for seed in range(1000, 1100)))
+        found = extracted(spark, sources, weights)
+        assert sum(text.split("\n") == lines for text, lines in zip(found, articles, strict=True)) >= 95, layout
+
+
 def test_training_follows_its_labels(spark):
     blocks = page_blocks(small_table(spark, [(seed, laid_out(seed, True)[0]) for seed in range(20)], PAGES))
     rows = records(blocks)
