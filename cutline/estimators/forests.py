@@ -1,4 +1,9 @@
-"""Random forests from MLlib: held-out predictions by fold, and a fit on all rows for its importances."""
+"""Random forests: held-out predictions by fold, and a fit on all rows for its importances.
+
+A regression whose inputs take a checked number of distinct values is grown from sums, for all folds at once; see
+`cell_forest`. Any other forest is grown by MLlib, which passes over the rows for each level and fold, and cuts an input
+at no more than 32 places.
+"""
 
 import math
 from collections.abc import Iterator, Sequence
@@ -13,6 +18,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cutline.estimators.cell_forest import CellForest, find_cells, fit_on_cells
 from cutline.estimators.folds import MAX_FOLDS, for_training, level
 from cutline.estimators.sums import indicators
 from cutline.execution import cached, collect_levels, materialize, run_together, small_table, stack
@@ -89,6 +95,22 @@ class _Trainer:
         name, actual = F.lit(forest.target).alias("target_name"), F.col(forest.target).cast("double").alias("actual")
         return self.rows.select(name, *self.key, "fold", actual, inputs.alias("x")).dropna(subset="actual")
 
+    def _widths(self, forest: Forest) -> list[int]:
+        return [len(self.levels[name]) if name in forest.categories else 1 for name in forest.columns]
+
+    def shares(self, forest: Forest, importances: np.ndarray) -> list[float]:
+        """Each column's part of the importance; that of a category is the sum over its indicators."""
+        widths = self._widths(forest)
+        return (np.add.reduceat(importances, np.cumsum(widths) - widths) / (importances.sum() or 1)).tolist()
+
+    def run_on_cells(self, forest: Forest, held_folds: Sequence[int]) -> CellForest | None:
+        """All fits of a forest from sums per cell, or None if it is not one for that."""
+        examples = self._examples(forest)
+        if forest.is_classifier or not (cells := find_cells(examples, sum(self._widths(forest)))):
+            return None
+        shape = {"n_trees": forest.n_trees, "max_depth": forest.max_depth, "min_leaf": forest.min_leaf}
+        return fit_on_cells(examples, cells, self.key, held_folds, seed=self.seed, **shape)
+
     def _grow(self, forest: Forest, training: DataFrame, n_distinct: int) -> Iterator[tuple[Model, float]]:
         """Each grove with its share of the trees. All of them read the same cached vectors."""
         label = F.round("actual", 12).alias("label", metadata=_TWO_CLASSES if forest.is_classifier else {})
@@ -113,17 +135,16 @@ class _Trainer:
 
         asked = materialize(test.select("x").distinct().withColumn("vector_no", F.monotonically_increasing_id()))
         vote = vector_to_array(F.col("probability"))[1] if forest.is_classifier else F.col("prediction")
-        widths = [len(self.levels[name]) if name in forest.categories else 1 for name in forest.columns]
-        votes, importances = [], np.zeros(len(forest.columns))
+        votes, importances = [], np.zeros(sum(self._widths(forest)))
         for grove, weight in self._grow(forest, training, n_distinct):
             voted = grove.transform(asked.withColumn("features", array_to_vector(F.col("x"))))
             votes.append(materialize(voted.select("vector_no", (weight * vote).alias("vote"))))
             if fold is None:
-                importances += weight * np.add.reduceat(grove.featureImportances.toArray(), np.cumsum(widths) - widths)
+                importances += weight * grove.featureImportances.toArray()
 
         tally = stack(votes).groupBy("vector_no").agg(clip(F.sum("vote"), low, high).alias("predicted"))
         predictions = materialize(test.join(asked.join(tally, "vector_no"), "x").drop("x", "vector_no"))
-        return predictions, (importances / (importances.sum() or 1)).tolist()
+        return predictions, self.shares(forest, importances)
 
 
 def train_forests(
@@ -131,12 +152,22 @@ def train_forests(
 ) -> ForestResults:
     """Trains all forests side by side on rows with a `fold`. No model outlives the storing of its predictions."""
     spark, trainer = rows.sparkSession, _Trainer(rows, key, forests, seed)
-    folds = [None, *(trainer.folds if cross_validate else [])]
+    held_folds = trainer.folds if cross_validate else []
+    on_cells = run_together(spark, [partial(trainer.run_on_cells, one, held_folds) for one in forests], _FITS_AT_ONCE)
+    held_out, in_sample, importances, others = [], [], [], []
+    for forest, fitted in zip(forests, on_cells, strict=True):
+        if fitted is None:
+            others.append(forest)
+            continue
+        held_out.append(fitted.held_out)
+        in_sample.append(fitted.in_sample)
+        weights = trainer.shares(forest, fitted.importances)
+        importances += [(forest.target, *pair) for pair in zip(forest.columns, weights, strict=True)]
+
     # The forests with the most inputs take longest, so they start first.
-    runs = [(forest, fold) for forest in sorted(forests, key=lambda one: -len(one.columns)) for fold in folds]
+    others.sort(key=lambda one: -len(one.columns))
+    runs = [(forest, fold) for forest in others for fold in (None, *held_folds)]
     outcomes = run_together(spark, [partial(trainer.run, *run) for run in runs], _FITS_AT_ONCE)
-
-    held_out, in_sample, importances = [], [], []
     for (forest, fold), (predictions, weights) in zip(runs, outcomes, strict=True):
         if fold is None:
             in_sample.append(predictions)

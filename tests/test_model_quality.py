@@ -42,6 +42,7 @@ def test_all_groves_read_vectors_that_were_laid_out_once(spark, monkeypatch, cap
     fit = RandomForestRegressor.fit
     monkeypatch.setattr(RandomForestRegressor, "fit", explained_fit)
     monkeypatch.setattr(trainer, "GROVE_NODES", 20)
+    monkeypatch.setattr("cutline.estimators.cell_forest.MAX_CELLS", 4)
     rows = pd.DataFrame({"id": range(90), "fold": 0, "x": np.arange(90) % 5, "y": np.arange(90) % 5 * 2.0})
     trained = train_forests(frame(spark, rows), ["id"], [Forest("y", ["x"], [], 5, 1, n_trees=6)], 1, False)
     plans = capsys.readouterr().out

@@ -109,7 +109,9 @@ def test_a_fold_without_usable_training_rows_gets_no_prediction(spark):
     assert np.isnan(column(train_forests(alone, ["id"], [forest], seed=1).held_out, "predicted")).sum() == 20
 
 
-def test_forests_find_the_planted_signal(spark):
+@pytest.mark.parametrize("max_cells", [10, 1000])
+def test_forests_find_the_planted_signal(spark, monkeypatch, max_cells):
+    monkeypatch.setattr("cutline.estimators.cell_forest.MAX_CELLS", max_cells)
     rows = examples(900).assign(bent=lambda rows: np.where(rows.id % 10 == 0, np.nan, rows.signal.abs()))
     specs = [
         Forest("bent", ["signal", "noise", "age"], ["pro_name"], max_depth=6, min_leaf=2, n_trees=30),
