@@ -22,7 +22,7 @@ from cutline.functions.randomness import random_stream, uniform
 # The inputs of all cells are broadcast, and take at most 16 megabytes.
 CELL_NUMBERS = 2**21
 MAX_CELLS = 100_000
-_POISSON_STEPS = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(12)))
+POISSON_STEPS = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(12)))
 _TREE = "held_out array<double>, in_sample array<double>, importances array<double>"
 
 
@@ -47,8 +47,8 @@ def bootstrap_draws(rows: DataFrame, key: Sequence[str], n_trees: int, seed: int
     trees = F.explode(F.sequence(F.lit(1), F.lit(n_trees)))
     per_tree = rows.withColumn("row", F.xxhash64(*key)).withColumn("tree", trees)
     drawn = per_tree.withColumn("draw", uniform(random_stream(seed, "bootstrap", "row", "tree")))
-    times = sum((F.col("draw") > step).cast("int") for step in _POISSON_STEPS)
-    return drawn.where(F.col("draw") > _POISSON_STEPS[0]).select(*rows.columns, "tree", times.alias("times"))
+    times = sum((F.col("draw") > step).cast("int") for step in POISSON_STEPS)
+    return drawn.where(F.col("draw") > POISSON_STEPS[0]).select(*rows.columns, "tree", times.alias("times"))
 
 
 def _grow(draws: DataFrame, cells: pa.Table, held_folds: Sequence[int], max_depth: int, min_leaf: int) -> DataFrame:

@@ -1,12 +1,13 @@
 """Random forests: held-out predictions by fold, and a fit on all rows for its importances.
 
 A regression whose inputs take a checked number of distinct values is grown from sums, for all folds at once; see
-`cell_forest`. Any other forest is grown by MLlib, which passes over the rows for each level and fold, and cuts an input
-at no more than 32 places.
+`cell_forest`. Beyond that an input is cut at no more than 32 places. A large regression still grows all its trees and
+folds together; see `binned_forest`. Any other forest is grown by MLlib, which passes over the rows for each grove, level
+and fold.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,9 +16,10 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cutline.estimators.binned_forest import LEVEL_NUMBERS, N_BINS, fit_on_bins
 from cutline.estimators.cell_forest import CellForest, find_cells, fit_on_cells
 from cutline.estimators.folds import MAX_FOLDS, for_training, level
 from cutline.estimators.sums import indicators
@@ -29,10 +31,11 @@ from cutline.functions.numeric import clip, or_zero
 GROVE_NODES = 500_000
 # MLlib's trees keep a bin for every input of every row, so each level of a category widens all rows.
 MAX_LEVELS = 10_000
+# MLlib's many passes are affordable up to this many rows.
+SMALL_TABLE = 25_000
 _FITS_AT_ONCE = 6
 _HISTOGRAM_MEGABYTES = 64
 _LEVELS_PER_CHECKPOINT = 8
-_BINS = 32
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -62,6 +65,10 @@ class ForestResults:
     importances: DataFrame
 
 
+def _position(category: str, levels: list[str]) -> Column:
+    return F.array(F.array_position(F.lit(levels).cast("array<string>"), F.col(category)) - 1.0)
+
+
 class _Trainer:
     """Rows that are laid out and stored once, for all forests, folds and groves.
 
@@ -82,16 +89,16 @@ class _Trainer:
             maxDepth=forest.max_depth,
             minInstancesPerNode=forest.min_leaf,
             featureSubsetStrategy="sqrt" if forest.is_classifier else "all",
-            maxBins=_BINS,
+            maxBins=N_BINS,
             maxMemoryInMB=_HISTOGRAM_MEGABYTES,
             cacheNodeIds=True,
             checkpointInterval=_LEVELS_PER_CHECKPOINT,
             seed=self.seed + (int(trees[0]) << 32),
         )
 
-    def _examples(self, forest: Forest) -> DataFrame:
+    def _examples(self, forest: Forest, encode: Callable[[str, list[str]], Column] = indicators) -> DataFrame:
         numbers = F.array(*(or_zero(F.col(name)).cast("double") for name in forest.numeric))
-        inputs = F.concat(numbers, *(indicators(f"{name}_level", self.levels[name]) for name in forest.categories))
+        inputs = F.concat(numbers, *(encode(f"{name}_level", self.levels[name]) for name in forest.categories))
         name, actual = F.lit(forest.target).alias("target_name"), F.col(forest.target).cast("double").alias("actual")
         return self.rows.select(name, *self.key, "fold", actual, inputs.alias("x")).dropna(subset="actual")
 
@@ -103,13 +110,21 @@ class _Trainer:
         widths = self._widths(forest)
         return (np.add.reduceat(importances, np.cumsum(widths) - widths) / (importances.sum() or 1)).tolist()
 
-    def run_on_cells(self, forest: Forest, held_folds: Sequence[int]) -> CellForest | None:
-        """All fits of a forest from sums per cell, or None if it is not one for that."""
-        examples = self._examples(forest)
-        if forest.is_classifier or not (cells := find_cells(examples, sum(self._widths(forest)))):
+    def run_on_sums(self, forest: Forest, held_folds: Sequence[int]) -> tuple[CellForest, list[float]] | None:
+        """All fits of a forest from sums per cell or per bin, and its `shares`; None if it is not one for that."""
+        if forest.is_classifier:
             return None
+        examples, widths, n_numeric = self._examples(forest), self._widths(forest), len(forest.numeric)
         shape = {"n_trees": forest.n_trees, "max_depth": forest.max_depth, "min_leaf": forest.min_leaf}
-        return fit_on_cells(examples, cells, self.key, held_folds, seed=self.seed, **shape)
+        if cells := find_cells(examples, sum(widths)):
+            fitted = fit_on_cells(examples, cells, self.key, held_folds, seed=self.seed, **shape)
+            return fitted, self.shares(forest, fitted.importances)
+        n_cuts = N_BINS * n_numeric + sum(widths[n_numeric:])
+        if n_cuts * 2 ** (forest.max_depth - 1) > LEVEL_NUMBERS or examples.count() <= SMALL_TABLE:
+            return None
+        examples = self._examples(forest, _position)
+        fitted = fit_on_bins(examples, n_numeric, widths[n_numeric:], self.key, held_folds, seed=self.seed, **shape)
+        return fitted, (fitted.importances / (fitted.importances.sum() or 1)).tolist()
 
     def _grow(self, forest: Forest, training: DataFrame, n_distinct: int) -> Iterator[tuple[Model, float]]:
         """Each grove with its share of the trees. All of them read the same cached vectors."""
@@ -153,15 +168,15 @@ def train_forests(
     """Trains all forests side by side on rows with a `fold`. No model outlives the storing of its predictions."""
     spark, trainer = rows.sparkSession, _Trainer(rows, key, forests, seed)
     held_folds = trainer.folds if cross_validate else []
-    on_cells = run_together(spark, [partial(trainer.run_on_cells, one, held_folds) for one in forests], _FITS_AT_ONCE)
+    on_sums = run_together(spark, [partial(trainer.run_on_sums, one, held_folds) for one in forests], _FITS_AT_ONCE)
     held_out, in_sample, importances, others = [], [], [], []
-    for forest, fitted in zip(forests, on_cells, strict=True):
-        if fitted is None:
+    for forest, outcome in zip(forests, on_sums, strict=True):
+        if outcome is None:
             others.append(forest)
             continue
+        fitted, weights = outcome
         held_out.append(fitted.held_out)
         in_sample.append(fitted.in_sample)
-        weights = trainer.shares(forest, fitted.importances)
         importances += [(forest.target, *pair) for pair in zip(forest.columns, weights, strict=True)]
 
     # The forests with the most inputs take longest, so they start first.
