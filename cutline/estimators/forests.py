@@ -2,8 +2,8 @@
 
 A regression whose inputs take a checked number of distinct values is grown from sums, for all folds at once; see
 `cell_forest`. Beyond that an input is cut at no more than 32 places. A large regression still grows all its trees and
-folds together; see `binned_forest`. Any other forest is grown by MLlib, which passes over the rows for each grove, level
-and fold.
+folds together; see `binned_forest`. Any other forest is grown by MLlib, which passes over the rows for each grove,
+level and fold.
 """
 
 import math
