@@ -23,6 +23,7 @@ from cutline.functions.randomness import random_stream, uniform
 CELL_NUMBERS = 2**21
 MAX_CELLS = 100_000
 POISSON_STEPS = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(12)))
+_ROWS_PER_PART = 10_000
 _TREE = "held_out array<double>, in_sample array<double>, importances array<double>"
 
 
@@ -35,9 +36,10 @@ class CellForest(NamedTuple):
 
 
 def find_cells(examples: DataFrame, width: int) -> pa.Table | None:
-    """Each `cell` by its `fold` and inputs `x`, with its `low` and `high` target; None if there are too many."""
+    """Each `cell` by its `fold` and inputs `x`, with `n_rows` and its `low` and `high` target; None if too many."""
     limit = min(MAX_CELLS, CELL_NUMBERS // max(width, 1))
-    cells = examples.groupBy("fold", "x").agg(F.min("actual").alias("low"), F.max("actual").alias("high"))
+    extent = [F.min("actual").alias("low"), F.max("actual").alias("high")]
+    cells = examples.groupBy("fold", "x").agg(F.count("*").alias("n_rows"), *extent)
     found = cells.limit(limit + 1).toArrow()
     return found.append_column("cell", pa.array(range(len(found)), pa.int32())) if len(found) <= limit else None
 
@@ -51,6 +53,15 @@ def bootstrap_draws(rows: DataFrame, key: Sequence[str], n_trees: int, seed: int
     return drawn.where(F.col("draw") > POISSON_STEPS[0]).select(*rows.columns, "tree", times.alias("times"))
 
 
+def _by_cell(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Brings a cell's rows together before they fan out to the trees, so that their draws add up within a task.
+
+    A large cell is dealt over several tasks.
+    """
+    part = F.pmod(F.xxhash64(*key), F.ceil(F.col("n_rows") / _ROWS_PER_PART)).alias("part")
+    return spread(rows.select(*key, "actual", "cell", part), "cell", "part").sortWithinPartitions("cell", *key)
+
+
 def _grow(draws: DataFrame, cells: pa.Table, held_folds: Sequence[int], max_depth: int, min_leaf: int) -> DataFrame:
     """One stored row per tree: its votes on all cells, and its importances."""
     x = cells["x"].combine_chunks().flatten().to_numpy().reshape(len(cells), -1).T
@@ -102,9 +113,10 @@ def fit_on_cells(
     Predictions stay within the range of the training targets, and are null for a fold without training rows.
     """
     spark = examples.sparkSession
-    numbers = F.broadcast(spark.createDataFrame(cells.select(["fold", "x", "cell"])))
-    rows = examples.join(numbers, ["fold", "x"]).select(*examples.drop("x").columns, "cell")
-    trees = _grow(bootstrap_draws(rows, key, n_trees, seed), cells, held_folds, max_depth, min_leaf)
+    numbers = F.broadcast(spark.createDataFrame(cells.select(["fold", "x", "cell", "n_rows"])))
+    numbered = examples.join(numbers, ["fold", "x"])
+    rows = numbered.select(*examples.drop("x").columns, "cell")
+    trees = _grow(bootstrap_draws(_by_cell(numbered, key), key, n_trees, seed), cells, held_folds, max_depth, min_leaf)
 
     def averaged(name: str) -> DataFrame:
         """A tree that drew none of the training rows has no vote."""
